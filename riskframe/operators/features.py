@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numbers import ratio, smoothed_ratio, years_ago
 from riskframe.functions.text import map_values, standardize
 from riskframe.operators.summaries import Summary, summarize
-from riskframe.sources.schemas import APPLICATION_FEATURES, CATEGORY_COLUMNS, KEY
+from riskframe.sources.schemas import APPLICATION_FEATURES, APPLICATIONS, CATEGORY_COLUMNS, KEY
 
 # The value of days_employed that means "not employed", and the income that stands in for 0.
 NOT_EMPLOYED = 365243
@@ -109,15 +109,16 @@ def application_features(applications: DataFrame, keep: Iterable[str] = ()) -> D
     return derived.select(*[name for name in APPLICATION_FEATURES if name in present], *keep)
 
 
-def attach_histories(applications: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:
-    """Add per-applicant summaries to every application; null where the applicant has none.
+def join_features(tables: Mapping[str, DataFrame], keep: Iterable[str] = ()) -> DataFrame:
+    """Every application's features and four history summaries; null where it has no history.
 
     Every side has one row per id and the summaries arrive partitioned by it, so the joins are
     free of skew and only the applications are shuffled for them.
     """
-    for summary in summaries:
-        applications = applications.join(summary, KEY, "left")
-    return applications
+    joined = application_features(tables[APPLICATIONS], keep)
+    for name in HISTORIES:
+        joined = joined.join(history_features(tables[name], name), KEY, "left")
+    return joined
 
 
 def unavailable_ratios(

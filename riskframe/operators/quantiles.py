@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.frames import union_all
 from riskframe.operators.ranks import RankedValues, as_series
+from riskframe.sources.tables import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 RANK_ERROR = 0.001
 
+_NAMES = {"table_name": "string", "column_name": "string"}
+_FIGURES = {"n_values": "bigint", "q1": "double", "median": "double", "q3": "double"}
+
 
 def quantile_ranks(n: int, p: float) -> tuple[int, int]:
     """The two ranks, from 0, that quantile ``p`` of ``n`` sorted values lies between."""
@@ -59,3 +64,34 @@ def estimated_quantiles(
     """Aggregate: values of the column whose ranks are within ``rank_error`` of the wanted ones."""
     # The sketch gets half of the allowance; the rest covers rounding when sketches are merged.
     return F.percentile_approx(value, list(probabilities), math.ceil(2 / rank_error))
+
+
+def quartile_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The exact quartiles of every column of several numeric tables, which hold no NaN."""
+    names, values = _all_series(tables)
+    ranked = RankedValues(values)
+    found = exact_quantiles(ranked, len(names), QUARTILES)
+    rows = [(*name, ranked.counts(at).present, *found[at]) for at, name in enumerate(names)]
+    return small_table(values.sparkSession, rows, _NAMES | _FIGURES)
+
+
+def estimated_quartile_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``quartile_report`` from one pass, in which tasks exchange only small sketches."""
+    names, values = _all_series(tables)
+    sketched = values.groupBy("series").agg(
+        F.count("value").alias("n"), estimated_quantiles("value", QUARTILES).alias("q")
+    )
+    listed = [(at, *name) for at, name in enumerate(names)]
+    columns = small_table(values.sparkSession, listed, {"series": "int"} | _NAMES)
+    return columns.join(sketched, "series", "left").selectExpr(
+        *_NAMES, "coalesce(n, 0) AS n_values", "q[0] AS q1", "q[1] AS median", "q[2] AS q3"
+    )
+
+
+def _all_series(tables: Mapping[str, DataFrame]) -> tuple[list[tuple[str, str]], DataFrame]:
+    """Every column as a series, and for each series its table and column name."""
+    names, series = [], []
+    for table_name, df in tables.items():
+        series.append(as_series(df, df.columns, first=len(names)))
+        names += [(table_name, column) for column in df.columns]
+    return names, union_all(series)

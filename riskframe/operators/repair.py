@@ -86,17 +86,23 @@ class ColumnRepair:
 
     @property
     def leaves_infinities(self) -> bool:
-        return self.median is not None and not all(map(math.isfinite, self.bounds))
+        return self.q1 is not None and not all(map(math.isfinite, self.bounds))
 
     def filled(self) -> Column:
         """The column with its gaps filled."""
         return F.coalesce(self.name, F.lit(self.median))
 
     def clipped(self) -> Column:
-        """The filled column within its fences."""
+        """The filled column within its fences; without quartiles there are none."""
+        if self.q1 is None:
+            return self.filled()
         lower, upper = self.bounds
         return F.least(F.greatest(self.filled(), F.lit(lower)), F.lit(upper))
 
+    def is_capped(self) -> Column:
+        """Whether a row's value lies outside the fences."""
+        return ~F.col(self.name).between(*self.bounds)
+
     def repaired(self) -> Column:
         """The finished column."""
         if self.leaves_infinities:

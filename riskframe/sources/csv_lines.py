@@ -16,7 +16,9 @@ from riskframe.functions.numbers import parse_number
 from riskframe.operators.frames import with_column_once
 from riskframe.sources.csv_files import unless_missing
 from riskframe.sources.schemas import CSV_LINES, Schema, quoted
-from riskframe.sources.tables import read_table, small_table
+from riskframe.sources.tables import read_table, small_table, write_table
+
+REJECTED_LINES = "rejected_lines"
 
 BAD_QUOTING = "bad_quoting"
 WRONG_FIELD_COUNT = "wrong_field_count"
@@ -79,6 +81,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*CSV_LINES, "reason")
 
 
+def accept_or_quarantine(lines: DataFrame, schema: Schema, folder: str) -> DataFrame:
+    """Return the sound records, after writing the broken lines to a table in ``folder``."""
+    parsed = parse_lines(lines, schema)
+    write_table(rejected_lines(parsed), folder, REJECTED_LINES)
+    return accepted_lines(parsed)
+
+
 def infer_column_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The type that every value of a text column fits, and how many values are of each kind."""
     kind = (

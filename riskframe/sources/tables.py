@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 
 from riskframe.session import concurrently
 from riskframe.sources import files, schemas
-from riskframe.sources.csv_files import read_csv
+from riskframe.sources.csv_files import read_csv, write_csv
 from riskframe.sources.schemas import KEY, LABEL, Schema
 from riskframe.sources.versions import current_version
 
 FINAL_TABLE_NAME = "application_final"
+FILE_FORMATS = ("csv", "parquet")
 
 
 def find_table(spark: SparkSession, location: str, name: str) -> str:
@@ -52,6 +53,23 @@ def read_table(
     return df.withColumns({column: F.col(column).cast(schema[column]) for column in retyped})
 
 
+def write_table(df: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
+    """Write a new table where ``read_table`` finds it, as Parquet or as headed CSV."""
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
+    path = f"{folder}/{name}.{file_format}"
+    if file_format == "csv":
+        write_csv(df, path)
+    else:
+        df.write.parquet(path)
+
+
+def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a new Parquet table and go on with the written rows."""
+    write_table(df, folder, name)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}.parquet")
+
+
 def read_source(spark: SparkSession, location: str, name: str, multiline: bool = True) -> DataFrame:
     """One of the five raw sources, as delivered."""
     schema = schemas.SOURCES[name]
@@ -70,14 +88,23 @@ def read_sources(
 
 
 def read_applications(
-    spark: SparkSession, location: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    location: str,
+    columns: Sequence[str] | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """One row per application, uncleaned: its id and ``columns`` (all by default).
 
     Rows of one id are copies, so only the wanted columns need to be scanned and compared.
     """
-    rows = read_source(spark, location, schemas.APPLICATIONS).where(F.isnotnull(KEY))
-    return (rows if columns is None else rows.select(KEY, *columns)).distinct()
+    name = schemas.APPLICATIONS
+    if columns is None:
+        rows = read_source(spark, location, name)
+    else:
+        wanted = {column: schemas.SOURCES[name][column] for column in (KEY, *columns)}
+        rows = read_table(spark, location, name, wanted, optional)
+        rows = rows.select(*[column for column in wanted if column in rows.columns])
+    return rows.where(F.isnotnull(KEY)).distinct()
 
 
 def read_labelled(
