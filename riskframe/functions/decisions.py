@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_THRESHOLD = 0.5
-CAUTIOUS_THRESHOLD = 0.3
+# The thresholds at which the two kinds of model are compared.
+MODEL_THRESHOLDS = {"logistic": DEFAULT_THRESHOLD, "boosted": 0.3}
 HIGH_RISK = "High Risk"
 LOW_RISK = "Low Risk"
 

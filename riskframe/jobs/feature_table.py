@@ -14,7 +14,7 @@ from riskframe.operators import features
 from riskframe.operators.cleaning import AuditedCleaning, clean_table, day_columns
 from riskframe.operators.repair import ColumnRepair, apply_repairs, plan_repairs
 from riskframe.session import concurrently
-from riskframe.sources.schemas import APPLICATIONS, KEY, LABEL, numeric_columns
+from riskframe.sources.schemas import KEY, LABEL, numeric_columns
 from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import FINAL_TABLE_NAME, read_sources, write_table
 from riskframe.sources.versions import new_version, write_report
@@ -29,6 +29,7 @@ def run(
     exact: bool = True,
     file_format: str = "csv",
     multiline: bool = True,
+    tag: str | None = None,
 ) -> str:
     """Build ``application_final`` and report what was changed; returns the written folder.
 
@@ -47,7 +48,7 @@ def run(
     counted = finished.joined.observe(
         capping, F.array(*[F.count_if(repair.is_capped()) for repair in kept]).alias("counts")
     )
-    with new_version(spark, output) as folder:
+    with new_version(spark, output, tag) as folder:
         write_table(replace(finished, joined=counted).rows(), folder, FINAL_TABLE_NAME, file_format)
         capped = zip(kept, capping.get["counts"])
         report = {

@@ -75,7 +75,7 @@ class CodeBook:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CodeBook:
-        """Read what ``save`` wrote."""
+        """Use a code table that was written as Parquet."""
         return cls.from_table(spark.read.schema(ddl(CODE_TABLE)).parquet(path))
 
     @classmethod
@@ -92,10 +92,6 @@ class CodeBook:
         numbered = number_rows(values, ["column_name"], keys or ["value"], "code")
         return cls.from_table(conform(numbered, CODE_TABLE))
 
-    def save(self, path: str) -> None:
-        """Write the code tables as one Parquet table."""
-        self.table.write.parquet(path)
-
     def size(self, column: str) -> int:
         """The number of known values, which is also the code of unseen text."""
         return self.sizes.get(column, 0)
@@ -104,6 +100,10 @@ class CodeBook:
         """Whether the column has entries beyond the head."""
         return len(self.head.get(column, ())) < self.size(column)
 
+    def listed(self, column: str) -> list[str]:
+        """The column's values in the order of their codes; empty if they are too many to list."""
+        return [] if self.has_rare_values(column) else list(self.head.get(column, ()))
+
     def encode(self, df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
         """Replace text by its code. Null stays null. ``key`` tells the rows of ``df`` apart."""
         coded = df

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD
 from riskframe.functions.numbers import ratio_or_zero
+from riskframe.functions.text import map_values
 from riskframe.operators.frames import aggregate_rows, named
 from riskframe.operators.running import running_totals
 from riskframe.sources.schemas import LABEL
@@ -25,7 +26,7 @@ Scores = Mapping[str, Column]
 
 
 def threshold_metrics(
-    df: DataFrame, scores: Scores, thresholds: Mapping[str, Sequence[float]], label: str = LABEL
+    df: DataFrame, scores: Scores, thresholds: Sequence[float], label: str = LABEL
 ) -> DataFrame:
     """Confusion counts, accuracy and F1 of each scorer at each of its thresholds, in one pass."""
     positive = F.col(label) == 1
@@ -43,20 +44,15 @@ def threshold_metrics(
             "tn": F.count_if(negative & passed),
         }
 
-    counts = aggregate_rows(df, [confusion(name, t) for name in scores for t in thresholds[name]])
-    return counts.withColumns(
-        {
-            "accuracy": F.expr("try_divide(tp + tn, tp + fp + fn + tn)"),
-            "f1": ratio_or_zero(F.expr("2 * tp"), F.expr("2 * tp + fp + fn")),
-        }
-    )
+    counts = aggregate_rows(df, [confusion(name, t) for name in scores for t in thresholds])
+    return _with_rates(counts)
 
 
 def classification_report(
     df: DataFrame, scores: Scores, threshold: float = DEFAULT_THRESHOLD, label: str = LABEL
 ) -> DataFrame:
     """Precision, recall, F1 and support per class, with accuracy and two kinds of average."""
-    counts = threshold_metrics(df, scores, dict.fromkeys(scores, [threshold]), label)
+    counts = threshold_metrics(df, scores, [threshold], label)
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     n_negative, n_positive = tn + fp, tp + fn
     n_rows = n_negative + n_positive
@@ -148,10 +144,21 @@ def scorecard(
     df: DataFrame, scores: Scores, thresholds: Mapping[str, float], label: str = LABEL
 ) -> DataFrame:
     """One row per scorer: ``threshold_metrics`` at its threshold, ``n_rows`` and ``roc_auc``."""
-    counts = threshold_metrics(df, scores, {name: [thresholds[name]] for name in scores}, label)
-    areas = roc_auc(df, scores, label)
-    areas = areas.selectExpr("scorer", "n_positive + n_negative AS n_rows", "roc_auc")
-    return counts.join(areas, "scorer")
+    flagged = F.col("score") > map_values(F.col("scorer"), thresholds)
+    counts = (
+        _ranked_scores(df, scores, label)
+        .withColumn("flagged", flagged)
+        .groupBy("scorer")
+        .agg(
+            F.expr("sum(positives + negatives) AS n_rows"),
+            F.expr("sum(IF(flagged, positives, 0)) AS tp"),
+            F.expr("sum(IF(flagged, negatives, 0)) AS fp"),
+            F.expr("sum(IF(flagged, 0, positives)) AS fn"),
+            F.expr("sum(IF(flagged, 0, negatives)) AS tn"),
+            _area().alias("roc_auc"),
+        )
+    )
+    return _with_rates(counts).withColumn("threshold", map_values(F.col("scorer"), thresholds))
 
 
 def risk_by_segment(scored: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
@@ -168,6 +175,14 @@ def risk_by_segment(scored: DataFrame, columns: Sequence[str], label: str = LABE
     )
 
 
+def _with_rates(confusion: DataFrame) -> DataFrame:
+    return confusion.selectExpr(
+        "*",
+        "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
+        "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0D) AS f1",
+    )
+
+
 def _long_scores(df: DataFrame, scores: Scores, label: str) -> DataFrame:
     wide = df.select((F.col(label) == 1).alias("positive"), *named(scores))
     return wide.unpivot("positive", list(scores), "scorer", "score").where("score IS NOT NULL")

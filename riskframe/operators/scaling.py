@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import finite_or_zero
 from riskframe.operators.ranks import as_series
-from riskframe.sources.schemas import ddl
+from riskframe.sources.schemas import ddl, literal, quoted
 from riskframe.sources.tables import small_table
 
 SCALE_TABLE = {"feature": "string", "scale_mean": "double", "scale_std": "double"}
@@ -22,9 +22,9 @@ class Scale(NamedTuple):
     mean: float = 0.0
     std: float = 1.0
 
-    def apply(self, value: Column) -> Column:
-        """The standardised value."""
-        return value if self == Scale() else (value - self.mean) / self.std
+    def sql(self, value: str) -> str:
+        """SQL for the standardised value."""
+        return f"({value} - {literal(self.mean)}) / {literal(self.std)}"
 
 
 def zero_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,8 +38,9 @@ def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     MLlib's ``StandardScaler`` is no substitute: it divides by the sample deviation.
     """
     figures = [F.avg("value"), F.stddev_pop("value"), F.min("value")]
+    measured = as_series(df, columns).groupBy("series").agg(*figures)
     scales = dict.fromkeys(columns, Scale())
-    for series, mean, std, least in as_series(df, columns).groupBy("series").agg(*figures).collect():
+    for series, mean, std, least in measured.collect():
         scales[columns[series]] = Scale(mean, std) if std else Scale(least or 0.0)
     return scales
 
@@ -47,7 +48,7 @@ def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 def apply_scales(df: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Standardise those of the fitted columns that the table has."""
     present = [name for name in df.columns if name in scales]
-    return df.withColumns({name: scales[name].apply(F.col(name)) for name in present})
+    return df.withColumns({name: F.expr(scales[name].sql(quoted(name))) for name in present})
 
 
 def save_scales(spark: SparkSession, scales: Mapping[str, Scale], path: str) -> None:

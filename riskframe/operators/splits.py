@@ -64,6 +64,11 @@ def stratified_split(
     return df.withColumn("split", F.when(classes.part(n_test) == 0, TEST).otherwise(TRAIN))
 
 
+def is_test() -> Column:
+    """Whether a row of a split table is held out."""
+    return F.col("split") == TEST
+
+
 def stable_split(
     df: DataFrame, test_share: Fraction = TEST_SHARE, key: str = KEY, seed: int = SEED
 ) -> DataFrame:
@@ -92,13 +97,16 @@ def sample_rows(
     background: int = BACKGROUND_SIZE,
     key: str = KEY,
     seed: int = SEED,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Draw up to ``size`` rows uniformly, and flag up to ``background`` of them ``in_background``.
 
     Only the keys take part in finding the smallest draws; the rows are then picked by a filter.
+    ``keys`` may name a frame with the same keys that is cheaper to read.
     """
     ticket = draw("sample", key, seed=seed)
-    smallest = df.select(ticket.alias("ticket")).distinct().orderBy("ticket").take(size)
+    tickets = (df if keys is None else keys).select(ticket.alias("ticket"))
+    smallest = tickets.orderBy("ticket").take(size)
 
     def among_first(n: int) -> Column:
         winners = smallest[:n]

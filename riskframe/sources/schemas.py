@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ _APPLICANT = {
 _DAYS = {"days_birth": "int", "days_employed": "int"}
 
 CATEGORY_COLUMNS = tuple(name for name, kind in _APPLICANT.items() if kind == "string")
+NUMBER_COLUMNS = tuple(name for name in _APPLICANT | _DAYS if name not in CATEGORY_COLUMNS)
 
 NEW_APPLICATION = {KEY: "bigint", **_APPLICANT, **_DAYS}
 
@@ -137,6 +139,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: float | str | None) -> str:
+    """A number, text or null as SQL that gives back exactly this value."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, float):
+        return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
+    return "NULL" if value is None else str(value)
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -64,6 +64,12 @@ def write_table(df: DataFrame, folder: str, name: str, file_format: str = "parqu
         df.write.parquet(path)
 
 
+def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write several new Parquet tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    concurrently(spark, [partial(write_table, df, folder, name) for name, df in tables.items()])
+
+
 def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a new Parquet table and go on with the written rows."""
     write_table(df, folder, name)
