@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.sources.schemas import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
@@ -19,13 +21,15 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly expressions, which are then computed once per row.
 
-    Catalyst copies a projected expression into every filter that mentions it, but it pushes no
-    filter through a generator.
+    Catalyst copies a projected expression into every filter that mentions it, and a filter on many
+    such columns takes exponential time to plan. It pushes no filter through a generator.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    computed = df.withColumn("_once", F.explode(F.array(F.struct(*named(columns)))))
+    names = dict.fromkeys([*df.columns, *columns])
+    return computed.selectExpr(*[f"_once.{quoted(n)}" if n in columns else quoted(n) for n in names])
 
 
 def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:

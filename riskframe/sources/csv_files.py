@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import nan_to_null
+from riskframe.operators.frames import with_columns_once
 from riskframe.sources.schemas import Schema, float_columns, quoted
 
 # The texts that mean "no value" in a CSV field: the default list of pandas.
@@ -80,7 +81,7 @@ def read_csv(
         )
         for name in names
     }
-    return text.toDF(*names).withColumns(columns)
+    return with_columns_once(text.toDF(*names), columns)
 
 
 def _parse(text: Column, kind: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import parse_number
-from riskframe.operators.frames import with_column_once
+from riskframe.operators.frames import with_columns_once
 from riskframe.sources.csv_files import unless_missing
 from riskframe.sources.schemas import CSV_LINES, Schema, quoted
 from riskframe.sources.tables import read_table, small_table, write_table
@@ -48,7 +48,7 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     fields = {name: F.get("_fields", place) for place, name in enumerate(columns)}
     return (
-        with_column_once(records, "_fields", _fields(line))
+        with_columns_once(records, {"_fields": _fields(line)})
         .withColumns({"reason": reason, **fields})
         .withColumns({name: unless_missing(name) for name in columns})
         .drop("_fields")
@@ -57,18 +57,15 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """``split_lines`` in the declared types; a number that does not fit is a further ``reason``."""
-    numbers = {name: parse_number(name, kind) for name, kind in schema.items() if kind != "string"}
-    parsed = with_column_once(
-        split_lines(lines, list(schema)),
-        "_numbers",
-        F.struct(*[number.alias(name) for name, number in numbers.items()]),
-    )
-    typed = {name: F.col(f"_numbers.{quoted(name)}") for name in numbers}
+    typed = {name: f"_typed_{name}" for name, kind in schema.items() if kind != "string"}
+    numbers = {typed[name]: parse_number(name, schema[name]) for name in typed}
+    parsed = with_columns_once(split_lines(lines, list(schema)), numbers)
     misfits = [
         F.when(F.isnotnull(name) & F.isnull(number), f"{BAD_NUMBER}:{name}")
         for name, number in typed.items()
     ]
-    return parsed.withColumns({"reason": F.coalesce("reason", *misfits), **typed}).drop("_numbers")
+    values = {name: F.col(number) for name, number in typed.items()}
+    return parsed.withColumns({"reason": F.coalesce("reason", *misfits), **values}).drop(*numbers)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from riskframe.operators.frames import with_columns_once
 from riskframe.session import concurrently
 from riskframe.sources import files, schemas
 from riskframe.sources.csv_files import read_csv, write_csv
@@ -43,14 +44,14 @@ def read_table(
     if path.endswith(".csv"):
         df = read_csv(spark, path, schema, **csv_options)
     else:
-        df = spark.read.parquet(path)
-        df = df.toDF(*[column.lower() for column in df.columns])
+        df = _read_parquet(spark, path)
     found = dict(df.dtypes)
     lacking = [column for column in schema if column not in found and column not in optional]
     if lacking:
         raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
     retyped = [column for column, kind in found.items() if schema.get(column, kind) != kind]
-    return df.withColumns({column: F.col(column).cast(schema[column]) for column in retyped})
+    casts = {column: F.col(column).cast(schema[column]) for column in retyped}
+    return with_columns_once(df, casts) if casts else df
 
 
 def write_table(df: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
@@ -144,3 +145,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     struct = StructType.fromDDL(schemas.ddl(schema))
     records = [dict(zip(schema, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with its column names in lower case."""
+    df = spark.read.parquet(path)
+    lowered = StructType([StructField(field.name.lower(), field.dataType) for field in df.schema])
+    return df if lowered.names == df.columns else spark.read.schema(lowered).parquet(path)
