@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Scalar expressions. Each takes and returns Spark SQL text, for ``selectExpr`` or ``F.expr``.
+
+They use only built-in functions and so run inside the JVM. As text, the hundreds of expressions of
+a wide table get there in a few calls; ``Column`` objects would take several calls per operator.
+"""

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from riskframe.functions.sql import first_case, literal
 
 DEFAULT_THRESHOLD = 0.5
 # The thresholds at which the two kinds of model are compared.
@@ -12,11 +11,12 @@ HIGH_RISK = "High Risk"
 LOW_RISK = "Low Risk"
 
 
-def decide(probability: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:
+def decide(probability: str, threshold: float = DEFAULT_THRESHOLD) -> str:
     """1 if the probability is strictly above the threshold, else 0."""
-    return (probability > threshold).cast("int")
+    return f"int({probability} > {literal(threshold)})"
 
 
-def risk_label(probability: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:
+def risk_label(probability: str, threshold: float = DEFAULT_THRESHOLD) -> str:
     """The decision in words; null without a probability."""
-    return F.when(probability > threshold, HIGH_RISK).when(probability <= threshold, LOW_RISK)
+    above = f"{probability} > {literal(threshold)}"
+    return first_case({above: HIGH_RISK, f"NOT ({above})": LOW_RISK})

@@ -6,20 +6,19 @@ hash of the key gives the same draw on any cluster, after any failure and as the
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from riskframe.functions.sql import literal, quoted
 
 SEED = 42
 
 
-def draw(purpose: str, *key: Column | str, seed: int = SEED) -> Column:
+def draw(purpose: str, *key_columns: str, seed: int = SEED) -> str:
     """A uniform 64-bit integer. Draws for different purposes are independent.
 
     The hash is one-to-one on a single integer key, so distinct ids never tie.
     """
-    return F.xxhash64(F.lit(f"{seed}:{purpose}"), *key)
+    return f"xxhash64({', '.join([literal(f'{seed}:{purpose}'), *map(quoted, key_columns)])})"
 
 
-def unit_draw(purpose: str, *key: Column | str, seed: int = SEED) -> Column:
+def unit_draw(purpose: str, *key_columns: str, seed: int = SEED) -> str:
     """A uniform double in ``[0, 1)``."""
-    return F.shiftrightunsigned(draw(purpose, *key, seed=seed), 11) / float(2**53)
+    return f"(shiftrightunsigned({draw(purpose, *key_columns, seed=seed)}, 11) / {2**53}D)"

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from riskframe.functions.sql import INFINITY, literal
 
 DAYS_PER_YEAR = 365
 
@@ -13,57 +10,52 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def parse_number(text: str, kind: str = "double") -> Column:
-    """The plain decimal number in a text column, as ``kind``; null if there is none that fits.
+def parse_number(text: str, kind: str = "double") -> str:
+    """The plain decimal number in a text, as ``kind``; null if there is none that fits.
 
     A bare cast would also accept texts such as "Infinity", "1d" or "0x1p3".
     """
-    syntax = _DECIMAL if kind == "double" else _INTEGER
-    return F.when(F.rlike(text, F.lit(syntax)), F.trim(text).try_cast(kind))
+    syntax = literal(_DECIMAL if kind == "double" else _INTEGER)
+    return f"IF(rlike({text}, {syntax}), try_cast({text} AS {kind}), NULL)"
 
 
-def nan_to_null(value: Column | str) -> Column:
+def nan_to_null(value: str) -> str:
     """Null in place of NaN, which Spark would treat as the largest number."""
-    return F.nanvl(value, F.lit(None))
-
-
-def finite(value: Column) -> Column:
-    """The value if it is a finite number, else null."""
-    return F.when(F.abs(value.cast("double")) < math.inf, value)
+    return f"nanvl({value}, NULL)"
 
 
-def finite_or_zero(value: Column) -> Column:
-    """The value as a double, with 0 for null, NaN and infinities."""
-    return F.coalesce(finite(value), F.lit(0.0))
+def finite(value: str, otherwise: float | None = None) -> str:
+    """The value if it is a finite number, else ``otherwise``."""
+    return f"IF(abs(double({value})) < {INFINITY}, {value}, {literal(otherwise)})"
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
+def ratio(numerator: str, denominator: str) -> str:
     """Real division: a non-zero number over 0 is infinite, and 0 over 0 is null."""
-    return nan_to_null(
-        F.when(denominator == 0, numerator * math.inf).otherwise(numerator / denominator)
-    )
+    quotient = f"try_divide({numerator}, {denominator})"
+    return nan_to_null(f"IF({denominator} = 0, ({numerator}) * {INFINITY}, {quotient})")
 
 
-def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio_or_zero(numerator: str, denominator: str) -> str:
     """Division that gives 0 where it is undefined, as classification metrics do."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
-def smoothed_ratio(numerator: Column, denominator: Column) -> Column:
+def smoothed_ratio(numerator: str, denominator: str) -> str:
     """``numerator / (denominator + 1)``; null unless the result is finite."""
-    return finite(F.try_divide(numerator, denominator + 1.0))
+    return finite(f"try_divide({numerator}, {denominator} + 1D)")
 
 
-def years_ago(days: Column) -> Column:
+def years_ago(days: str) -> str:
     """Whole years in a day count whose past is negative: -731 gives 2, and 1 gives -1."""
-    return F.floor(days / -float(DAYS_PER_YEAR)).cast("double")
+    return f"double(floor(({days}) / -{DAYS_PER_YEAR}D))"
 
 
-def clip(value: Column, lower: float, upper: float) -> Column:
+def clip(value: str, lower: float, upper: float) -> str:
     """The value moved into ``[lower, upper]``; null stays null."""
-    return F.when(F.isnotnull(value), F.least(F.greatest(value, F.lit(lower)), F.lit(upper)))
+    within = f"least(greatest({value}, {literal(lower)}), {literal(upper)})"
+    return f"IF(isnull({value}), NULL, {within})"
 
 
-def sigmoid(margin: Column) -> Column:
+def sigmoid(margin: str) -> str:
     """The probability that belongs to log-odds."""
-    return 1.0 / (1.0 + F.exp(-margin))
+    return f"(1D / (1D + exp(-({margin}))))"

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from riskframe.functions.sql import first_case, literal
 
 MISSING_CATEGORY = "Nan"
 
@@ -15,27 +14,31 @@ _OUTER_SPACE = rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z"
 _PLAIN_WORDS = r"\A[a-zA-Z ]*+\z"
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: str) -> str:
     """Remove Unicode white space from both ends; Spark's ``trim`` only removes blanks."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return _replace(text, _OUTER_SPACE, "")
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: str) -> str:
     """Upper-case every letter that follows no cased letter, and lower-case the others.
 
     ``initcap`` only starts a word after a blank, so each run of letters borrows one.
     """
-    spaced = F.regexp_replace(text, f"{_CASED}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
+    spaced = _replace(text, f"{_CASED}++", " $0")
+    return _replace(f"initcap({spaced})", f" (?={_CASED})", "")
 
 
-def standardize(text: Column | str, missing: str | None = MISSING_CATEGORY) -> Column:
+def standardize(text: str, missing: str | None = MISSING_CATEGORY) -> str:
     """Strip and title-case a category. Null becomes ``missing``, or stays null if that is None."""
     # Most categories are plain words, for which the built-ins give the same result much faster.
-    plain = F.when(F.rlike(text, F.lit(_PLAIN_WORDS)), F.initcap(F.trim(text)))
-    return F.coalesce(plain, title_case(strip(text)), F.lit(missing))
+    plain = f"IF(rlike({text}, {literal(_PLAIN_WORDS)}), initcap(trim({text})), NULL)"
+    return f"coalesce({plain}, {title_case(strip(text))}, {literal(missing)})"
 
 
-def map_values(text: Column, values: Mapping[str, float]) -> Column:
+def map_values(text: str, values: Mapping[str, float]) -> str:
     """The number that ``values`` gives to exactly this text; null for any other text."""
-    return F.coalesce(*[F.when(text == known, number) for known, number in values.items()])
+    return first_case({f"{text} = {literal(known)}": number for known, number in values.items()})
+
+
+def _replace(text: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"

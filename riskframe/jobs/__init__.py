@@ -1 +1 @@
-"""Batch jobs. Each module's ``run`` reads from locations and writes one new version of its output."""
+"""Batch jobs. Each ``run`` reads from locations and writes a new version of its output."""

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import MODEL_THRESHOLDS, decide
 from riskframe.functions.draws import draw
+from riskframe.functions.sql import array, literal, struct
 from riskframe.kernels.growth import Setting
 from riskframe.models import search
 from riskframe.models.boosting import TrainingSet
@@ -20,9 +20,10 @@ from riskframe.models.preparation import Preparation
 from riskframe.models.release import Release
 from riskframe.models.scoring import probability
 from riskframe.operators import metrics
+from riskframe.operators.frames import with_columns
 from riskframe.operators.resampling import Classes, oversample
 from riskframe.operators.scaling import apply_scales
-from riskframe.operators.splits import is_test, stratified_split
+from riskframe.operators.splits import IS_TEST, IS_TRAIN, stratified_split
 from riskframe.session import concurrently
 from riskframe.sources.schemas import KEY, LABEL
 from riskframe.sources.scratch import materialize
@@ -59,7 +60,7 @@ def run(
     table = materialize(labelled(read_final_table(spark, data)))
     prepared = Preparation.fit(table)
     rows = stratified_split(table)
-    training = materialize(prepared.numeric(rows.where(~is_test())))
+    training = materialize(prepared.numeric(rows.where(IS_TRAIN)))
     balanced = materialize(oversample(training, prepared.names, exact=exact_neighbors))
     prepared = prepared.standardized(balanced, prepared.names)
     scaled = apply_scales(balanced, prepared.scales)
@@ -67,7 +68,8 @@ def run(
     importance = forest_importance(spark, TrainingSet(scaled, prepared.names).fit(), prepared.names)
     prepared = prepared.restricted(_selected(importance) or prepared.names)
     # Synthetic rows share the key of their source, so folds need a key of their own.
-    scaled = scaled.select(draw("row", KEY, "gap").alias(KEY), LABEL, *prepared.names)
+    scaled = with_columns(scaled, {KEY: draw("row", KEY, "gap")})
+    scaled = scaled.select(KEY, LABEL, *prepared.names)
     settings = settings or search.grid_settings()
     logistic, tuned = concurrently(
         spark,
@@ -102,17 +104,12 @@ def _assessment(rows: DataFrame, release: Release) -> dict[str, DataFrame]:
     risks = {"logistic": probability(release.logistic), "boosted": probability(release.boosted)}
     scored = release.preparation.as_trained(rows).withColumns(risks)
     scored = materialize(scored.select(KEY, LABEL, "split", *risks))
-    decisions = [
-        F.struct(
-            F.lit(model).alias("model"),
-            F.col(model).alias("probability"),
-            decide(F.col(model), threshold).alias("prediction"),
-        )
-        for model, threshold in MODEL_THRESHOLDS.items()
-    ]
-    held_out, scores = scored.where(is_test()), {model: F.col(model) for model in risks}
+    decisions = array(
+        struct({"model": literal(name), "probability": name, "prediction": decide(name, threshold)})
+        for name, threshold in MODEL_THRESHOLDS.items()
+    )
     return {
-        SCORES: scored.select("*", F.inline(F.array(*decisions))).select(*SCORE_TABLE),
-        "test_metrics": metrics.scorecard(held_out, scores, MODEL_THRESHOLDS),
-        "test_roc_curve": metrics.roc_curve(held_out, {"boosted": scores["boosted"]}),
+        SCORES: scored.selectExpr("*", f"inline({decisions})").select(*SCORE_TABLE),
+        "test_metrics": metrics.scorecard(scored.where(IS_TEST), MODEL_THRESHOLDS),
+        "test_roc_curve": metrics.roc_curve(scored.where(IS_TEST), ["boosted"]),
     }

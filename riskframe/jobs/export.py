@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD
+from riskframe.functions.sql import quoted
 from riskframe.models.release import Release, load_release
 from riskframe.models.scoring import score
 from riskframe.operators.metrics import scorecard
@@ -55,9 +55,9 @@ def write_predictions(
 
 def predict(table: DataFrame, release: Release) -> DataFrame:
     """The table as it stands, the features that it lacks as 0, and each row's decision."""
-    added = [F.lit(0.0).alias(name) for name in release.preparation.absent(table)]
+    added = [f"0D AS {quoted(name)}" for name in release.preparation.absent(table)]
     scored = score(release.preparation.aligned(table), release.model)
-    return scored.select(*table.columns, *added, *DECISION)
+    return scored.selectExpr(*map(quoted, table.columns), *added, *DECISION)
 
 
 def predict_as_trained(table: DataFrame, release: Release, key: str = KEY) -> DataFrame:
@@ -65,14 +65,14 @@ def predict_as_trained(table: DataFrame, release: Release, key: str = KEY) -> Da
 
     ``n_unseen`` counts a row's texts that training never saw.
     """
-    kept = [name for name in table.columns if name not in release.preparation.names]
+    kept = [quoted(name) for name in table.columns if name not in release.preparation.names]
     scored = score(release.preparation.as_trained(table, key), release.model)
-    return scored.select(*kept, "probability", "prediction", "n_unseen")
+    return scored.selectExpr(*kept, "probability", "prediction", "n_unseen")
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row: confusion counts, accuracy and ROC-AUC over the rows whose outcome is known."""
-    card = scorecard(labelled(scored), {"model": F.col("probability")}, {"model": DEFAULT_THRESHOLD})
+    card = scorecard(labelled(scored), {"probability": DEFAULT_THRESHOLD})
     return card.select("n_rows", "tp", "fp", "fn", "tn", "accuracy", "roc_auc")
 
 

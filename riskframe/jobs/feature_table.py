@@ -7,11 +7,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import features
 from riskframe.operators.cleaning import AuditedCleaning, clean_table, day_columns
+from riskframe.operators.counters import Counters
 from riskframe.operators.repair import ColumnRepair, apply_repairs, plan_repairs
 from riskframe.session import concurrently
 from riskframe.sources.schemas import KEY, LABEL, numeric_columns
@@ -44,17 +44,14 @@ def run(
     joined = features.join_features({name: audit.cleaned for name, audit in audits.items()})
     finished = finish(joined, exact)
     kept = [repair for repair in finished.feature_repairs if not repair.dropped]
-    capping = Observation()
-    counted = finished.joined.observe(
-        capping, F.array(*[F.count_if(repair.is_capped()) for repair in kept]).alias("counts")
-    )
+    capped = Counters(finished.joined, {repair.name: repair.count_capped() for repair in kept})
+    rows = apply_repairs(capped.rows, finished.repairs)
     with new_version(spark, output, tag) as folder:
-        write_table(replace(finished, joined=counted).rows(), folder, FINAL_TABLE_NAME, file_format)
-        capped = zip(kept, capping.get["counts"])
+        write_table(rows, folder, FINAL_TABLE_NAME, file_format)
         report = {
             "sources": {name: audit.figures() for name, audit in audits.items()},
             "dropped_columns": [repair.name for repair in finished.repairs if repair.dropped],
-            "capped_values": {repair.name: n for repair, n in capped if n},
+            "capped_values": {name: n for name, n in capped.read().items() if n},
             "exact_quantiles": exact,
             "quantiles": {r.name: {"q1": r.q1, "median": r.median, "q3": r.q3} for r in kept},
         }

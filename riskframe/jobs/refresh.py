@@ -12,7 +12,9 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskframe.functions.sql import quoted
 from riskframe.operators.cleaning import blank_invalid_numbers, distinct_rows
 from riskframe.operators.features import HISTORIES, application_features
 from riskframe.operators.frames import union_all
@@ -20,7 +22,7 @@ from riskframe.operators.prefilter import possible_matches
 from riskframe.operators.summaries import merge_summaries, partial_summaries
 from riskframe.session import concurrently
 from riskframe.sources.keyed_table import KeyedTable
-from riskframe.sources.schemas import APPLICATIONS, FINAL_TABLE, KEY, SOURCES, quoted
+from riskframe.sources.schemas import APPLICATIONS, FINAL_TABLE, KEY, SOURCES
 from riskframe.sources.tables import read_sources, store_table
 from riskframe.sources.versions import complete_versions, new_version
 
@@ -53,7 +55,7 @@ def apply_delivery(spark: SparkSession, delivery: Mapping[str, DataFrame], store
         # All five sides pass the same filter, so an applicant who slips through is complete too.
         joined = so_far(APPLICATIONS)
         for name, summaries in HISTORIES.items():
-            joined = joined.join(merge_summaries(so_far(name), KEY, summaries()), KEY, "left")
+            joined = joined.join(merge_summaries(so_far(name), KEY, summaries), KEY, "left")
         stored_features(spark, store).upsert(joined)
 
 
@@ -62,13 +64,13 @@ def _record(name: str, rows: DataFrame, earlier: Sequence[str], folder: str) ->
     new = distinct_rows(rows.where(f"{KEY} IS NOT NULL"))
     if earlier:
         seen = possible_matches(_read_all(new, earlier, name), new, new.columns)
-        equal = [new[column].eqNullSafe(seen[column]) for column in map(quoted, new.columns)]
-        new = new.join(seen, equal, "left_anti")
+        equal = " AND ".join(f"new.{c} <=> seen.{c}" for c in map(quoted, new.columns))
+        new = new.alias("new").join(seen.alias("seen"), F.expr(equal), "left_anti")
     cleaned = blank_invalid_numbers(store_table(new, folder, name))
     if name == APPLICATIONS:
         digest = application_features(cleaned)
     else:
-        digest = partial_summaries(cleaned, KEY, HISTORIES[name]())
+        digest = partial_summaries(cleaned, KEY, HISTORIES[name])
     return store_table(digest, folder, _digest_name(name))
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.decisions import risk_label
+from riskframe.functions.sql import first_case, named
 from riskframe.functions.text import standardize
 from riskframe.models.release import Release, load_release
-from riskframe.models.scoring import probability
+from riskframe.models.scoring import score
 from riskframe.operators.cleaning import blank_invalid_numbers, day_columns
-from riskframe.operators.features import age_and_tenure
+from riskframe.operators.features import AGE_AND_TENURE
+from riskframe.operators.frames import with_columns
 from riskframe.sources import requests
-from riskframe.sources.requests import REQUEST_KEY, TEXT_COLUMNS
+from riskframe.sources.requests import IS_VALID, REQUEST_KEY, TEXT_COLUMNS
 from riskframe.sources.schemas import REQUEST_LOG, ddl
 from riskframe.sources.tables import find_table
 from riskframe.sources.versions import new_version
@@ -42,20 +43,19 @@ def respond(deliveries: DataFrame, release: Release) -> DataFrame:
 
     The model sees the request's numbers as they were sent, and 0 for every other feature.
     """
-    valid = requests.is_valid()
     checked = requests.validate_deliveries(deliveries).drop(*TEXT_COLUMNS)
-    prepared = release.preparation.aligned(checked)
-    outcome = F.when(valid, ANSWERED).otherwise(REJECTED)
-    answer = _answer(F.when(valid, probability(release.model)))
-    return prepared.withColumns({**answer, "outcome": outcome}).select(*RESPONSE_TABLE)
+    scored = score(release.preparation.aligned(checked), release.model)
+    outcome = {"outcome": first_case({IS_VALID: ANSWERED}, REJECTED)}
+    answer = _answer(f"IF({IS_VALID}, probability, NULL)")
+    return scored.selectExpr(*REJECTIONS, *named(answer | outcome))
 
 
 def decide_as_trained(valid: DataFrame, release: Release) -> DataFrame:
     """Answers to distinct valid requests, from all eight fields treated as in training."""
     cleaned = blank_invalid_numbers(valid, signed=day_columns(valid))
-    derived = age_and_tenure() | {name: standardize(name) for name in TEXT_COLUMNS}
-    prepared = release.preparation.as_trained(cleaned.withColumns(derived), REQUEST_KEY)
-    return prepared.withColumns(_answer(probability(release.model))).select(*ANSWERS)
+    derived = with_columns(cleaned, AGE_AND_TENURE | {n: standardize(n) for n in TEXT_COLUMNS})
+    scored = score(release.preparation.as_trained(derived, REQUEST_KEY), release.model)
+    return scored.selectExpr(REQUEST_KEY, "sent_at", *named(_answer("probability")))
 
 
 def read_responses(spark: SparkSession, location: str) -> DataFrame:
@@ -63,5 +63,5 @@ def read_responses(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(ddl(RESPONSE_TABLE)).parquet(find_table(spark, location, RESPONSES))
 
 
-def _answer(risk: Column) -> dict[str, Column]:
-    return {"prediction": risk_label(risk), "probability": F.round(risk, PROBABILITY_DECIMALS)}
+def _answer(risk: str) -> dict[str, str]:
+    return {"prediction": risk_label(risk), "probability": f"round({risk}, {PROBABILITY_DECIMALS})"}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD
 from riskframe.jobs.export import predict_as_trained
@@ -18,7 +17,7 @@ from riskframe.operators import metrics
 from riskframe.operators.features import unavailable_ratios
 from riskframe.operators.resampling import Classes, rebalance
 from riskframe.operators.scaling import apply_scales
-from riskframe.operators.splits import is_test, stratified_split
+from riskframe.operators.splits import IS_TEST, IS_TRAIN, stratified_split
 from riskframe.sources.schemas import KEY, LABEL, text_columns
 from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import labelled, read_final_table, store_table, write_tables
@@ -54,11 +53,11 @@ def run(
     rows = stratified_split(table)
     values = materialize(prepared.numeric(rows))
     numbers = [name for name in prepared.names if name not in text_columns(table)]
-    prepared = prepared.standardized(values.where(~is_test()), numbers)
+    prepared = prepared.standardized(values.where(IS_TRAIN), numbers)
     scaled = apply_scales(values, prepared.scales)
-    balanced = materialize(rebalance(scaled.where(~is_test()), prepared.names, exact_neighbors))
+    balanced = materialize(rebalance(scaled.where(IS_TRAIN), prepared.names, exact_neighbors))
     settings = settings or search.spread_settings()
-    tuned = search.validate(balanced, scaled.where(is_test()), prepared.names, settings)
+    tuned = search.validate(balanced, scaled.where(IS_TEST), prepared.names, settings)
 
     with new_version(spark, output, tag) as folder:
         Release(prepared, tuned.model).save(spark, folder)
@@ -80,8 +79,8 @@ def score_with_saved(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _assessment(scored: DataFrame) -> dict[str, DataFrame]:
-    held_out, scores = scored.where(is_test()), {"boosted": F.col("probability")}
+    held_out = scored.where(IS_TEST).withColumnRenamed("probability", "boosted")
     return {
-        "test_metrics": metrics.scorecard(held_out, scores, {"boosted": DEFAULT_THRESHOLD}),
-        "test_class_report": metrics.classification_report(held_out, scores),
+        "test_metrics": metrics.scorecard(held_out, {"boosted": DEFAULT_THRESHOLD}),
+        "test_class_report": metrics.classification_report(held_out, ["boosted"]),
     }

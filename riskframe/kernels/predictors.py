@@ -77,4 +77,5 @@ class Linear(NamedTuple):
 
 def probabilities(model: Forest | Linear, inputs: np.ndarray) -> np.ndarray:
     """Each row's probability of default."""
-    return 0.5 + 0.5 * np.tanh(0.5 * model.margins(inputs))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-model.margins(inputs)))

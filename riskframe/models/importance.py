@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.numbers import ratio_or_zero
+from riskframe.functions.sql import literal
 from riskframe.kernels.predictors import Forest
 from riskframe.models.release import trees_table
+from riskframe.operators.frames import aggregate, with_columns
 from riskframe.sources.tables import small_table
 
 MIN_IMPORTANCE = 0.01
@@ -21,23 +22,19 @@ def gain_importance(trees: DataFrame, features: DataFrame) -> DataFrame:
 
     ``trees`` and ``features`` have the form of ``model_trees`` and ``model_features``.
     """
-    splits = trees.select(F.inline("nodes")).select("feature", "gain").where("feature IS NOT NULL")
-    gains = (
-        splits.unionByName(features.select("feature"), allowMissingColumns=True)
-        .groupBy("feature")
-        .agg(F.avg("gain").alias("mean_gain"), F.count("gain").alias("n_splits"))
-    )
-    share = ratio_or_zero("mean_gain", F.sum("mean_gain").over(Window.partitionBy()))
-    return gains.withColumn("importance", share).select(
-        "feature", feature_rank("importance").alias("importance_rank"), "importance", "n_splits"
-    )
+    splits = trees.selectExpr("inline(nodes)").where("feature IS NOT NULL")
+    gains = splits.select("feature", "gain").union(features.selectExpr("feature", "NULL AS gain"))
+    means = aggregate(gains.groupBy("feature"), {"mean": "avg(gain)", "n_splits": "count(gain)"})
+    shares = with_columns(means, {"importance": ratio_or_zero("mean", "sum(mean) OVER ()")})
+    rank = f"{feature_rank('importance')} AS importance_rank"
+    return shares.selectExpr("feature", rank, "importance", "n_splits")
 
 
 def forest_importance(spark: SparkSession, forest: Forest, features: Sequence[str]) -> DataFrame:
     """``gain_importance`` of a fitted model, with ``selected`` for shares above 0.01."""
     names = small_table(spark, zip(features), {"feature": "string"})
     importance = gain_importance(trees_table(spark, forest, features), names)
-    return importance.withColumn("selected", F.col("importance") > MIN_IMPORTANCE)
+    return with_columns(importance, {"selected": f"importance > {literal(MIN_IMPORTANCE)}"})
 
 
 def most_important(ranked: DataFrame, n: int = N_MOST_IMPORTANT) -> DataFrame:
@@ -45,6 +42,6 @@ def most_important(ranked: DataFrame, n: int = N_MOST_IMPORTANT) -> DataFrame:
     return ranked.where(f"importance_rank <= {n}")
 
 
-def feature_rank(value: Column | str) -> Column:
-    """The rank by falling value, ties by name. For frames with just one row per feature."""
-    return F.row_number().over(Window.orderBy(F.desc(value), "feature"))
+def feature_rank(value: str) -> str:
+    """SQL for the rank by falling value, ties by name. For frames with just one row per feature."""
+    return f"row_number() OVER (ORDER BY {value} DESC, feature)"

@@ -7,12 +7,14 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from riskframe.functions.numbers import finite
+from riskframe.functions.sql import array, literal, quoted
 from riskframe.operators.encoding import NULL_AS_TEXT, CodeBook
 from riskframe.operators.features import TRAINING_RATIOS, with_smoothed_ratios
+from riskframe.operators.frames import with_columns
 from riskframe.operators.scaling import Scale, fit_scales, zero_gaps
-from riskframe.sources.schemas import KEY, LABEL, literal, quoted, text_columns
+from riskframe.sources.schemas import KEY, LABEL, text_columns
 
 # Array columns with one number per feature, before and after scaling.
 VALUES = "feature_values"
@@ -96,7 +98,7 @@ class Preparation:
         A value that is still missing counts as the training mean. No row depends on another.
         """
         unseen = [f"int({quoted(name)} <=> {self.codes.size(name)})" for name in self._texts(df)]
-        counted = self.numeric(df, key).withColumn("n_unseen", F.expr(" + ".join(["0", *unseen])))
+        counted = with_columns(self.numeric(df, key), {"n_unseen": " + ".join(["0", *unseen])})
         return self._with_arrays(counted, self.names, [f.scale.mean for f in self.features])
 
     def aligned(self, df: DataFrame, key: str = KEY) -> DataFrame:
@@ -108,7 +110,7 @@ class Preparation:
         copy_of = {name: f"_coded_{name}" for name in self._texts(df)}
         copies = list(copy_of.values())
         if copies:
-            df = df.withColumns({copy: F.col(name) for name, copy in copy_of.items()})
+            df = with_columns(df, {copy: quoted(name) for name, copy in copy_of.items()})
             df = CodeBook.first_appearance(df, copies, key).encode(df, copies, key)
         columns = [copy_of.get(name, name) for name in self.names]
         return self._with_arrays(df, columns, [0.0] * len(columns)).drop(*copies)
@@ -116,24 +118,18 @@ class Preparation:
     def by_feature(self, df: DataFrame, **arrays: str) -> DataFrame:
         """One row per row and ``feature``, with its ``ordinal`` and its item of each array."""
         listed = [f"({literal(f.name)} AS feature, {f.ordinal} AS ordinal)" for f in self.features]
-        items = [f"{array}[_place] AS {name}" for name, array in arrays.items()]
-        rows = df.selectExpr("*", f"posexplode({_array(listed)}) AS (_place, _feature)")
-        return rows.selectExpr(*map(quoted, df.columns), "_feature.*", *items)
+        items = [f"{column}[_place] AS {name}" for name, column in arrays.items()]
+        rows = df.selectExpr("*", f"posexplode({array(listed)}) AS (_place, _feature)")
+        return rows.selectExpr("* EXCEPT (_place, _feature)", "_feature.*", *items)
 
     def _texts(self, df: DataFrame) -> list[str]:
         return [name for name in text_columns(df) if name in self.names]
 
     def _with_arrays(self, df: DataFrame, columns: Sequence[str], gaps: Sequence[float]):
         """Add both arrays, given each feature's column and its value where that has none."""
-        present = set(map(quoted, df.columns))
         values = [
-            f"IF(abs(double({name})) < double('inf'), {name}, {gap})" if name in present else gap
-            for name, gap in zip(map(quoted, columns), map(literal, gaps))
+            finite(quoted(name), gap) if name in df.columns else literal(gap)
+            for name, gap in zip(columns, gaps)
         ]
         inputs = [f.scale.sql(f"{VALUES}[{at}]") for at, f in enumerate(self.features)]
-        with_values = df.withColumn(VALUES, F.expr(_array(values)))
-        return with_values.withColumn(INPUTS, F.expr(_array(inputs)))
-
-
-def _array(items: Sequence[str]) -> str:
-    return f"array({', '.join(items)})"
+        return with_columns(with_columns(df, {VALUES: array(values)}), {INPUTS: array(inputs)})

@@ -23,7 +23,7 @@ from riskframe.operators.scaling import Scale
 from riskframe.session import concurrently
 from riskframe.sources import files
 from riskframe.sources.schemas import ddl
-from riskframe.sources.tables import find_table, small_table, write_table
+from riskframe.sources.tables import find_table, small_table, write_tables
 from riskframe.sources.versions import current_version
 
 FEATURES = "model_features"
@@ -79,13 +79,12 @@ class Release:
             (name, ordinal, prepared.codes.listed(name), *scale)
             for name, ordinal, scale in prepared.features
         ]
-        small = {FEATURES: small_table(spark, rows, _SCHEMAS[FEATURES])}
+        tables = {FEATURES: small_table(spark, rows, _SCHEMAS[FEATURES])}
         if self.boosted is not None:
-            small[TREES] = trees_table(spark, self.boosted, prepared.names)
+            tables[TREES] = trees_table(spark, self.boosted, prepared.names)
         if self.logistic is not None:
-            small[LOGISTIC] = terms_table(spark, self.logistic, prepared.names)
-        tables = {name: df.coalesce(1) for name, df in small.items()} | {CODES: prepared.codes.table}
-        concurrently(spark, [partial(write_table, df, folder, name) for name, df in tables.items()])
+            tables[LOGISTIC] = terms_table(spark, self.logistic, prepared.names)
+        write_tables(folder, tables | {CODES: prepared.codes.table})
         options = {"smoothed_ratios": prepared.smoothed_ratios, "zero_gaps": prepared.zero_gaps}
         files.write_json(spark, f"{folder}/{OPTIONS_FILE}", options)
 
@@ -94,7 +93,8 @@ def load_release(spark: SparkSession, location: str, models: Sequence[str] = (TR
     """Load the preparation and the named models. Fails if any of them is missing or empty."""
     folder = current_version(spark, location)
     names = [FEATURES, *models]
-    loaded = dict(zip(names, concurrently(spark, [partial(_load, spark, folder, n) for n in names])))
+    readers = [partial(_load, spark, folder, name) for name in names]
+    loaded = dict(zip(names, concurrently(spark, readers)))
     prepared = _preparation(spark, folder, loaded[FEATURES])
     return Release(
         prepared,
@@ -124,7 +124,7 @@ def trees_table(spark: SparkSession, forest: Forest, features: Sequence[str]) ->
     records = pa.StructArray.from_arrays(fields, list(_NODE))
     lists = pa.ListArray.from_arrays(np.cumsum([0, *sizes]), records)
     table = pa.table({"tree_id": np.arange(len(sizes)), "nodes": lists})
-    return spark.createDataFrame(table, ddl(_SCHEMAS[TREES]))
+    return spark.createDataFrame(table, ddl(_SCHEMAS[TREES])).coalesce(1)
 
 
 def terms_table(spark: SparkSession, linear: Linear, features: Sequence[str]) -> DataFrame:

@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD, decide
 from riskframe.functions.numbers import sigmoid
+from riskframe.functions.sql import literal
 from riskframe.kernels.batches import to_matrix
-from riskframe.kernels.predictors import Forest, Linear
+from riskframe.kernels.predictors import Forest, Linear, probabilities
 from riskframe.models.preparation import INPUTS
-from riskframe.sources.schemas import literal
+from riskframe.operators.frames import with_columns
 
 
 def probability(model: Forest | Linear) -> Column:
     """The probability of default that belongs to a row's ``model_inputs``."""
     if isinstance(model, Linear):
         terms = [f"{literal(weight)} * {INPUTS}[{at}]" for at, weight in model.weights.items()]
-        return sigmoid(F.expr(" + ".join([literal(model.intercept), *terms])))
+        return F.expr(sigmoid(" + ".join([literal(model.intercept), *terms])))
 
     # Thousands of splits are too many for generated code, so trees run on Arrow batches.
     @F.arrow_udf("double")
-    def margin(inputs: pa.Array) -> pa.Array:
-        return pa.array(model.margins(to_matrix(inputs)))
+    def tree_probability(inputs: pa.Array) -> pa.Array:
+        return pa.array(probabilities(model, to_matrix(inputs)))
 
-    return sigmoid(margin(INPUTS))
+    return tree_probability(INPUTS)
 
 
 def score(df: DataFrame, model: Forest | Linear, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add ``probability``, and ``prediction``, which is 1 strictly above the threshold."""
-    scored = df.withColumn("probability", probability(model))
-    return scored.withColumn("prediction", decide(F.col("probability"), threshold))
+    scored = df.select("*", probability(model).alias("probability"))
+    return with_columns(scored, {"prediction": decide("probability", threshold)})

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.draws import SEED, draw
 from riskframe.functions.numbers import sigmoid
+from riskframe.functions.sql import array, literal
 from riskframe.kernels.attribution import mean_margin, sampled_contributions, tree_contributions
 from riskframe.kernels.batches import to_lists, to_matrix
 from riskframe.kernels.predictors import Forest, Linear, probabilities
 from riskframe.models.importance import feature_rank, most_important
 from riskframe.models.preparation import INPUTS, VALUES, Preparation
+from riskframe.operators.frames import with_columns
 from riskframe.session import task_count
-from riskframe.sources.schemas import KEY, literal
+from riskframe.sources.schemas import KEY
 
 CONTRIBUTIONS = "contributions"
 N_FEATURE_SETS = 200
@@ -45,9 +47,7 @@ def linear_shapley(df: DataFrame, linear: Linear, n_features: int) -> DataFrame:
     weights = [linear.weights.get(at, 0.0) for at in places]
     terms = [f"{literal(weights[at])} * ({INPUTS}[{at}] - {literal(means[at])})" for at in places]
     base = linear.intercept + float(np.dot(weights, means))
-    return df.selectExpr(
-        "*", f"array({', '.join(terms)}) AS {CONTRIBUTIONS}", f"{literal(base)} AS base_value"
-    )
+    return with_columns(df, {CONTRIBUTIONS: array(terms), "base_value": literal(base)})
 
 
 def sampled_shapley(
@@ -76,7 +76,7 @@ def sampled_shapley(
     base = float(probabilities(model, background).mean()) if flagged else None
     return _spread(df, key).withColumns(
         {
-            CONTRIBUTIONS: attribute(INPUTS, draw("orders", key, seed=seed)),
+            CONTRIBUTIONS: attribute(INPUTS, F.expr(draw("orders", key, seed=seed))),
             "base_value": F.lit(base).cast("double"),
         }
     )
@@ -86,25 +86,25 @@ def most_influential(
     explained: DataFrame, prepared: Preparation, n: int = N_MOST_INFLUENTIAL
 ) -> DataFrame:
     """The ``n`` features with the highest mean absolute contribution."""
-    means = ", ".join(f"avg(abs({CONTRIBUTIONS}[{at}]))" for at in range(len(prepared.features)))
-    totals = explained.selectExpr(f"array({means}) AS means", "count(*) AS n_rows")
+    means = array(f"avg(abs({CONTRIBUTIONS}[{at}]))" for at in range(len(prepared.features)))
+    totals = explained.selectExpr(f"{means} AS means", "count(*) AS n_rows")
     features = prepared.by_feature(totals.where("n_rows > 0"), mean_abs_contribution="means")
-    rank = feature_rank("mean_abs_contribution").alias("importance_rank")
-    return most_important(features.select("feature", rank, "mean_abs_contribution"), n)
+    rank = f"{feature_rank('mean_abs_contribution')} AS importance_rank"
+    return most_important(features.selectExpr("feature", rank, "mean_abs_contribution"), n)
 
 
 def single_explanation(
     explained: DataFrame, prepared: Preparation, in_margin_units: bool = True, key: str = KEY
 ) -> DataFrame:
     """The features of one explained row, the most decisive first, and the row's probability."""
-    total = F.aggregate(CONTRIBUTIONS, "base_value", lambda so_far, value: so_far + value)
-    scored = explained.withColumn("probability", sigmoid(total) if in_margin_units else total)
-    return prepared.by_feature(scored, feature_value=VALUES, contribution=CONTRIBUTIONS).select(
+    total = f"aggregate({CONTRIBUTIONS}, base_value, (so_far, value) -> so_far + value)"
+    scored = with_columns(explained, {"probability": sigmoid(total) if in_margin_units else total})
+    return prepared.by_feature(scored, feature_value=VALUES, contribution=CONTRIBUTIONS).selectExpr(
         key,
         "feature",
         "feature_value",
         "contribution",
-        feature_rank(F.abs("contribution")).alias("contribution_rank"),
+        f"{feature_rank('abs(contribution)')} AS contribution_rank",
         "base_value",
         "probability",
     )

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from riskframe.functions.numbers import finite, nan_to_null
-from riskframe.operators.frames import named
-from riskframe.sources.schemas import float_columns, numeric_columns, quoted
+from riskframe.functions.sql import INFINITY, quoted
+from riskframe.operators.counters import Counters
+from riskframe.operators.frames import aggregate, with_columns
+from riskframe.sources.schemas import float_columns, numeric_columns
 
 COPIES = "_copies"
 
@@ -27,7 +27,7 @@ def day_columns(df: DataFrame) -> list[str]:
 
 def nans_to_null(df: DataFrame) -> DataFrame:
     """Make null the only missing value."""
-    return df.withColumns({name: nan_to_null(quoted(name)) for name in float_columns(df)})
+    return with_columns(df, {name: nan_to_null(quoted(name)) for name in float_columns(df)})
 
 
 def drop_blank_rows(df: DataFrame) -> DataFrame:
@@ -45,15 +45,10 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def blank_invalid_numbers(df: DataFrame, signed: Collection[str] = ()) -> DataFrame:
     """Turn infinities into null, and negative numbers outside identifiers and ``signed``."""
-    floats = float_columns(df)
-    valid = {}
-    for name in numeric_columns(df):
-        if not (is_identifier(name) or name in signed):
-            value = F.col(quoted(name))
-            valid[name] = F.when(value >= 0, finite(value) if name in floats else value)
-        elif name in floats:
-            valid[name] = finite(F.col(quoted(name)))
-    return df.withColumns(valid)
+    valid = {name: finite(quoted(name)) for name in float_columns(df)}
+    for name in _unsigned_columns(df, signed):
+        valid[name] = f"IF({quoted(name)} >= 0, {valid.get(name, quoted(name))}, NULL)"
+    return with_columns(df, valid)
 
 
 def clean_table(df: DataFrame, signed: Collection[str] = ()) -> DataFrame:
@@ -66,48 +61,45 @@ def clean_table(df: DataFrame, signed: Collection[str] = ()) -> DataFrame:
 
 def count_copies(df: DataFrame) -> DataFrame:
     """The distinct rows, the blank one included, each with the number of times it occurs."""
-    return nans_to_null(df).groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(COPIES))
+    return aggregate(nans_to_null(df).groupBy(*map(quoted, df.columns)), {COPIES: "count(*)"})
 
 
-def row_accounts(columns: Collection[str]) -> dict[str, Column]:
+def row_accounts(columns: Collection[str]) -> dict[str, str]:
     """Aggregates over ``count_copies`` that say what cleaning does with the rows."""
-    blank = F.expr(" AND ".join(f"{quoted(name)} IS NULL" for name in columns))
-    rows_in = F.coalesce(F.sum(COPIES), F.lit(0))
-    blank_rows = F.coalesce(F.sum(F.when(blank, F.col(COPIES))), F.lit(0))
-    rows_out = F.count(F.when(~blank, 1))
+    blank = " AND ".join(f"{quoted(name)} IS NULL" for name in columns)
     return {
-        "rows_in": rows_in,
-        "blank_rows": blank_rows,
-        "repeats_removed": rows_in - blank_rows - rows_out,
-        "rows_out": rows_out,
+        "rows_in": f"coalesce(sum({COPIES}), 0)",
+        "blank_rows": f"coalesce(sum(IF({blank}, {COPIES}, 0)), 0)",
+        "repeats_removed": f"coalesce(sum(IF({blank}, 0, {COPIES} - 1)), 0)",
+        "rows_out": f"count_if(NOT ({blank}))",
     }
 
 
-def count_negative(value: Column) -> Column:
+def count_negative(value: str) -> str:
     """Aggregate: the number of finite values below 0."""
-    return F.count(F.when((value < 0) & (value > -math.inf), 1))
+    return f"count_if({value} < 0 AND {value} > -{INFINITY})"
 
 
 class AuditedCleaning:
     """``clean_table`` with its figures counted along the way, at no extra pass over the table.
 
-    The figures are monitoring counters: work that Spark repeats after a failure may be counted
-    again. The reports in ``profiling`` give the same figures as query results.
+    The reports in ``profiling`` give the same figures as query results.
     """
 
     def __init__(self, df: DataFrame, signed: Collection[str] = ()):
-        self._unsigned = [
-            name for name in numeric_columns(df) if not (is_identifier(name) or name in signed)
-        ]
-        negatives = F.array(*[count_negative(F.col(quoted(name))) for name in self._unsigned])
-        self._observation = Observation()
-        counted = count_copies(df).observe(
-            self._observation, *named({**row_accounts(df.columns), "negatives": negatives})
-        )
-        self.cleaned = blank_invalid_numbers(drop_blank_rows(counted.drop(COPIES)), signed)
+        self._accounts = row_accounts(df.columns)
+        negatives = {name: count_negative(quoted(name)) for name in _unsigned_columns(df, signed)}
+        self._counters = Counters(count_copies(df), self._accounts | negatives)
+        rows = drop_blank_rows(self._counters.rows.drop(COPIES))
+        self.cleaned = blank_invalid_numbers(rows, signed)
 
     def figures(self) -> Mapping[str, object]:
         """The counts of the first action that consumed ``cleaned``; waits until there is one."""
-        figures = dict(self._observation.get)
-        negatives = zip(self._unsigned, figures.pop("negatives", ()))
-        return {**figures, "negatives_nulled": {name: n for name, n in negatives if n}}
+        counts = self._counters.read()
+        rows = {name: n for name, n in counts.items() if name in self._accounts}
+        negatives = {name: n for name, n in counts.items() if n and name not in rows}
+        return {**rows, "negatives_nulled": negatives}
+
+
+def _unsigned_columns(df: DataFrame, signed: Collection[str]) -> list[str]:
+    return [name for name in numeric_columns(df) if not (is_identifier(name) or name in signed)]

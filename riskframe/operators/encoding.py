@@ -7,24 +7,27 @@ values is broadcast; the rare rest, which has no hot keys left, is looked up by
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import finite_or_zero, parse_number
+from riskframe.functions.numbers import finite, parse_number
+from riskframe.functions.sql import array, literal, named, quoted, struct
 from riskframe.functions.text import standardize
-from riskframe.operators.frames import named
+from riskframe.operators.frames import aggregate, with_columns
 from riskframe.operators.running import number_rows
 from riskframe.sources.schemas import conform, ddl, text_columns
+from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import small_table
 
 CODE_TABLE = {"column_name": "string", "value": "string", "code": "int", "n_rows": "bigint"}
 NULL_AS_TEXT = "nan"
 
-# Together these bound what is broadcast to 32 MiB.
+# Together these bound what is collected and broadcast to 32 MiB.
 MAX_HEAD_VALUES = 4096
 MAX_HEAD_VALUE_BYTES = 8192
 
@@ -54,43 +57,50 @@ class CodeBook:
     @classmethod
     def from_lists(cls, spark: SparkSession, lists: Mapping[str, Sequence[str]]) -> CodeBook:
         """Code each value by its place in its column's list."""
-        head = {name: {v: at for at, v in enumerate(values)} for name, values in lists.items()}
-        rows = [(name, *entry, None) for name, codes in head.items() for entry in codes.items()]
-        sizes = {name: len(codes) for name, codes in head.items()}
-        return cls(small_table(spark, rows, CODE_TABLE).coalesce(1), head, sizes)
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> CodeBook:
-        """Use a code table of any size."""
-        short = F.when(F.octet_length("value") <= MAX_HEAD_VALUE_BYTES, F.col("value"))
-        frequent = table.withColumn("value", short).orderBy(F.desc("n_rows"))
-        entries = frequent.limit(MAX_HEAD_VALUES).collect()
-        head = {}
-        for entry in sorted(entries, key=lambda entry: entry.code):
-            if entry.value is not None:
-                head.setdefault(entry.column_name, {})[entry.value] = entry.code
-        if sum(map(len, head.values())) == len(entries) < MAX_HEAD_VALUES:
-            return cls.from_lists(table.sparkSession, {name: list(head[name]) for name in head})
-        return cls(table, head, dict(table.groupBy("column_name").count().collect()))
+        return cls._whole(spark, [(name, v, None) for name in lists for v in lists[name]])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CodeBook:
         """Use a code table that was written as Parquet."""
-        return cls.from_table(spark.read.schema(ddl(CODE_TABLE)).parquet(path))
+        return cls._from_values(spark.read.schema(ddl(CODE_TABLE)).parquet(path), "code")
 
     @classmethod
     def _fit(cls, df: DataFrame, columns: Sequence[str], key: str | None) -> CodeBook:
         if not columns:
             return cls.from_lists(df.sparkSession, {})
-        keys = [key] if key else []
-        values = (
-            df.unpivot(keys, list(columns), "column_name", "value")
-            .where("value IS NOT NULL")
-            .groupBy("column_name", "value")
-            .agg(F.count("*").alias("n_rows"), *[F.min(name).alias(name) for name in keys])
-        )
-        numbered = number_rows(values, ["column_name"], keys or ["value"], "code")
-        return cls.from_table(conform(numbered, CODE_TABLE))
+        firsts = {"first_key": "min(row_key)"} if key else {}
+        cells = _cells(df, {name: quoted(name) for name in columns}, key).where("value IS NOT NULL")
+        values = aggregate(cells.groupBy("column_name", "value"), {"n_rows": "count(*)"} | firsts)
+        return cls._from_values(materialize(values), "first_key" if key else "value")
+
+    @classmethod
+    def _from_values(cls, values: DataFrame, order: str) -> CodeBook:
+        """Number distinct values: here if the head holds them all, else on the cluster."""
+        entries = _most_frequent(values)
+        if len(entries) < MAX_HEAD_VALUES and all(entry.value is not None for entry in entries):
+            entries.sort(key=lambda entry: entry[order])
+            whole = [(entry.column_name, entry.value, entry.n_rows) for entry in entries]
+            return cls._whole(values.sparkSession, whole)
+
+        if order != "code":
+            numbered = number_rows(values, ["column_name"], [order], "code")
+            values = materialize(conform(numbered, CODE_TABLE))
+            entries = _most_frequent(values)
+        head = {}
+        for entry in sorted(entries, key=lambda entry: entry.code):
+            if entry.value is not None:
+                head.setdefault(entry.column_name, {})[entry.value] = entry.code
+        return cls(values, head, dict(values.groupBy("column_name").count().collect()))
+
+    @classmethod
+    def _whole(cls, spark: SparkSession, entries: Sequence[tuple]) -> CodeBook:
+        """A book that is all head, from (column, value, rows) in the order of the codes."""
+        head, rows, sizes = {}, [], Counter()
+        for name, value, n_rows in entries:
+            head.setdefault(name, {})[value] = sizes[name]
+            rows.append((name, value, sizes[name], n_rows))
+            sizes[name] += 1
+        return cls(small_table(spark, rows, CODE_TABLE), head, sizes)
 
     def size(self, column: str) -> int:
         """The number of known values, which is also the code of unseen text."""
@@ -106,42 +116,37 @@ class CodeBook:
 
     def encode(self, df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
         """Replace text by its code. Null stays null. ``key`` tells the rows of ``df`` apart."""
-        coded = df
-        for name in columns:
-            schema = {name: "string", _head_code(name): "int"}
-            head = small_table(df.sparkSession, self.head.get(name, {}).items(), schema)
-            coded = coded.join(F.broadcast(head), name, "left")
-        lookups = {name: [_head_code(name)] for name in columns}
-
-        open_ended = [name for name in columns if self.has_rare_values(name)]
-        if open_ended:
-            coded = coded.join(self._rare_codes(coded, open_ended, key), key, "left")
-            for name in open_ended:
-                lookups[name].append(_rare_code(name))
-
-        codes = {
-            name: F.when(F.isnotnull(name), F.coalesce(*found, F.lit(self.size(name))))
-            for name, found in lookups.items()
-        }
-        return coded.withColumns(codes).select(*df.columns)
-
-    def _rare_codes(self, coded: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-        """The codes that the head lacks, as one row per affected key, however many columns."""
-        missed = {name: F.when(F.isnull(_head_code(name)), F.col(name)) for name in columns}
-        cells = coded.select(key, *named(missed)).unpivot(key, columns, "column_name", "value")
+        if not columns:
+            return df
+        coded = self._with_head_codes(df, columns)
+        found = {name: f"_head_{at}[{at}]" for at, name in enumerate(columns)}
+        if missed := {name: found[name] for name in columns if self.has_rare_values(name)}:
+            coded = coded.join(self._rare_codes(coded, missed, key), key, "left")
+            found |= {name: f"nvl({found[name]}, _rare[{at}])" for at, name in enumerate(missed)}
         codes = {
-            _rare_code(name): F.max(F.when(F.col("column_name") == name, F.col("code")))
+            name: f"IF({quoted(name)} IS NULL, NULL, nvl({found[name]}, {self.size(name)}))"
             for name in columns
         }
-        return cells.join(self.table, ["column_name", "value"]).groupBy(key).agg(*named(codes))
-
-
-def _head_code(column: str) -> str:
-    return f"_head_code_{column}"
-
-
-def _rare_code(column: str) -> str:
-    return f"_rare_code_{column}"
+        return coded.selectExpr(*named({name: quoted(name) for name in df.columns} | codes))
+
+    def _with_head_codes(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Look every column up in one table of each value's codes, which is broadcast only once."""
+        heads = [self.head.get(name, {}) for name in columns]
+        rows = [(value, [head.get(value) for head in heads]) for value in set().union(*heads)]
+        schema = {"value": "string", "codes": "array<int>"}
+        known = F.broadcast(small_table(df.sparkSession, rows, schema))
+        for at, name in enumerate(columns):
+            matches = F.expr(f"{quoted(name)} = _value_{at}")
+            df = df.join(known.toDF(f"_value_{at}", f"_head_{at}"), matches, "left")
+        return df
+
+    def _rare_codes(self, coded: DataFrame, head_codes: Mapping[str, str], key: str) -> DataFrame:
+        """The codes that the head lacks, as one row per affected key, however many columns."""
+        missed = {n: f"IF({code} IS NULL, {quoted(n)}, NULL)" for n, code in head_codes.items()}
+        cells = _cells(coded, missed, key)
+        codes = array(f"max(IF(column_name = {literal(name)}, code, NULL))" for name in missed)
+        matched = cells.join(self.table, ["column_name", "value"])
+        return aggregate(matched.groupBy(F.col("row_key").alias(key)), {"_rare": codes})
 
 
 def label_encode(df: DataFrame, key: str) -> tuple[DataFrame, CodeBook]:
@@ -165,18 +170,18 @@ def one_hot(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """
     codes = CodeBook.sorted_order(df, columns)
     *offsets, n_indicators = accumulate(map(codes.size, columns), initial=0)
-    coded = codes.encode(df.withColumn("_values", F.array(*columns)), columns, key)
-
-    def indicator(place: int, name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("field_name"),
-            F.concat(F.lit(f"{name}_"), F.get("_values", place)).alias("indicator_name"),
-            (F.col(name) + offsets[place]).alias("ordinal"),
-        )
+    coded = codes.encode(with_columns(df, {"_texts": array(map(quoted, columns))}), columns, key)
+
+    def indicator(at: int, name: str) -> dict[str, str]:
+        return {
+            "field_name": literal(name),
+            "indicator_name": f"concat({literal(name)}, '_', _texts[{at}])",
+            "ordinal": f"{quoted(name)} + {offsets[at]}",
+            "n_indicators": literal(n_indicators),
+        }
 
-    indicators = F.array(*[indicator(place, name) for place, name in enumerate(columns)])
-    ones = coded.select(key, F.inline(indicators), F.lit(n_indicators).alias("n_indicators"))
-    return ones.where("ordinal IS NOT NULL")
+    indicators = array(struct(indicator(at, name)) for at, name in enumerate(columns))
+    return coded.selectExpr(quoted(key), f"inline({indicators})").where("ordinal IS NOT NULL")
 
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str], key: str) -> tuple[DataFrame, list[str]]:
@@ -185,20 +190,31 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str], key: str) -> tuple[Dat
     A column is parsed if more than half of all rows hold a number in it, with 0 for anything else.
     Otherwise it is coded by first appearance, and null is a value of its own.
     """
-    numbers = {name: parse_number(name) for name in columns}
-    n_rows, *n_numbers = df.agg(F.count("*"), *map(F.count, numbers.values())).first()
-    coded = [name for name, n in zip(columns, n_numbers) if 2 * n <= n_rows]
+    numbers = {name: parse_number(quoted(name)) for name in columns}
+    mostly = df.selectExpr(*[f"2 * count({numbers[name]}) > count(*)" for name in columns]).first()
+    coded = [name for name, is_numeric in zip(columns, mostly) if not is_numeric]
     # The prefix keeps null apart from every text, the empty one included.
-    tagged = {name: F.coalesce(F.concat(F.lit("="), name), F.lit("")) for name in coded}
-    parsed = {name: finite_or_zero(numbers[name]) for name in columns if name not in coded}
-    matrix = factorize(df.withColumns(tagged | parsed), coded, key)
-    return matrix.withColumns({name: F.col(name).cast("double") for name in coded}), coded
+    tagged = {name: f"nvl(concat('=', {quoted(name)}), '')" for name in coded}
+    parsed = {name: finite(numbers[name], 0.0) for name in columns if name not in coded}
+    matrix = factorize(with_columns(df, tagged | parsed), coded, key)
+    return with_columns(matrix, {name: f"double({quoted(name)})" for name in coded}), coded
 
 
 def category_sizes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and standardised category, its rows and the raw spellings behind it."""
-    cells = df.unpivot([], list(columns), "column_name", "spelling")
-    spellings = cells.groupBy("column_name", "spelling").count()
-    return spellings.groupBy("column_name", standardize("spelling").alias("category")).agg(
-        F.sum("count").alias("n_rows"), F.count("*").alias("n_spellings")
-    )
+    cells = _cells(df, {name: quoted(name) for name in columns})
+    spellings = cells.groupBy("column_name", "value").count()
+    categories = spellings.groupBy("column_name", F.expr(f"{standardize('value')} AS category"))
+    return aggregate(categories, {"n_rows": "sum(count)", "n_spellings": "count(*)"})
+
+
+def _cells(df: DataFrame, texts: Mapping[str, str], key: str | None = None) -> DataFrame:
+    """Each row once per named text, as ``row_key``, ``column_name`` and ``value``."""
+    cells = array(struct({"column_name": literal(name), "value": texts[name]}) for name in texts)
+    return df.selectExpr(f"{quoted(key) if key else 'NULL'} AS row_key", f"inline({cells})")
+
+
+def _most_frequent(values: DataFrame) -> list[Row]:
+    """The rows that may form a head, with null in place of a value that is too long for it."""
+    short = f"IF(octet_length(value) <= {MAX_HEAD_VALUE_BYTES}, value, NULL)"
+    return with_columns(values, {"value": short}).orderBy(F.desc("n_rows")).take(MAX_HEAD_VALUES)

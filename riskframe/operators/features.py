@@ -6,13 +6,14 @@ All functions take cleaned tables (see ``cleaning``).
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from riskframe.functions.numbers import ratio, smoothed_ratio, years_ago
+from riskframe.functions.sql import literal, named, quoted
 from riskframe.functions.text import map_values, standardize
+from riskframe.operators.frames import with_columns
 from riskframe.operators.summaries import Summary, summarize
 from riskframe.sources.schemas import APPLICATION_FEATURES, APPLICATIONS, CATEGORY_COLUMNS, KEY
 
@@ -28,64 +29,45 @@ AMOUNT_RATIOS = {
 }
 TRAINING_RATIOS = {**AMOUNT_RATIOS, "employed_to_age": ("days_employed", "days_birth")}
 
-log = logging.getLogger(__name__)
+AGE_AND_TENURE = {
+    "age_years": years_ago("days_birth"),
+    "years_employed": years_ago(f"nullif(days_employed, {NOT_EMPLOYED})"),
+}
 
+_IS_ACTIVE = map_values("credit_active", {"Active": 1.0, "Closed": 0.0})
 
-def _bureau() -> dict[str, Summary]:
-    is_active = map_values(F.col("credit_active"), {"Active": 1.0, "Closed": 0.0})
-    return {
+# What is kept of each history table, per applicant.
+HISTORIES = {
+    "bureau": {
         "bureau_credit_mean": Summary("mean", "amt_credit_sum"),
         "bureau_credit_max": Summary("max", "amt_credit_sum"),
         "bureau_debt_mean": Summary("mean", "amt_credit_sum_debt"),
         "bureau_debt_total": Summary("sum", "amt_credit_sum_debt"),
-        "bureau_active_ratio": Summary("mean", is_active),
-    }
-
-
-def _previous_applications() -> dict[str, Summary]:
-    return {
+        "bureau_active_ratio": Summary("mean", _IS_ACTIVE),
+    },
+    "previous_application": {
         "prev_credit_mean": Summary("mean", "amt_credit"),
         "prev_credit_max": Summary("max", "amt_credit"),
         "prev_annuity_mean": Summary("mean", "amt_annuity"),
         "prev_days_decision_mean": Summary("mean", "days_decision"),
-    }
-
-
-def _installments() -> dict[str, Summary]:
-    share_paid = ratio(F.col("amt_payment"), F.col("amt_instalment"))
-    return {
-        "install_payment_ratio_mean": Summary("mean", share_paid),
+    },
+    "installments_payments": {
+        "install_payment_ratio_mean": Summary("mean", ratio("amt_payment", "amt_instalment")),
         "install_payment_delay_mean": Summary("mean", "days_entry_payment"),
-    }
-
-
-def _cards() -> dict[str, Summary]:
-    return {
+    },
+    "credit_card_balance": {
         "cc_balance_mean": Summary("mean", "amt_balance"),
         "cc_limit_mean": Summary("mean", "amt_credit_limit_actual"),
         "cc_dpd_mean": Summary("mean", "sk_dpd"),
-    }
-
-
-HISTORIES: Mapping[str, Callable[[], dict[str, Summary]]] = {
-    "bureau": _bureau,
-    "previous_application": _previous_applications,
-    "installments_payments": _installments,
-    "credit_card_balance": _cards,
+    },
 }
 
+log = logging.getLogger(__name__)
+
 
 def history_features(history: DataFrame, name: str) -> DataFrame:
     """One row per applicant in the history table called ``name``."""
-    return summarize(history, KEY, HISTORIES[name]())
-
-
-def age_and_tenure() -> dict[str, Column]:
-    """Age and time in employment in whole years, from the day counts."""
-    return {
-        "age_years": years_ago(F.col("days_birth")),
-        "years_employed": years_ago(F.nullif("days_employed", F.lit(NOT_EMPLOYED))),
-    }
+    return summarize(history, KEY, HISTORIES[name])
 
 
 def application_features(applications: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -93,20 +75,18 @@ def application_features(applications: DataFrame, keep: Iterable[str] = ()) -> D
 
     The target is optional. Columns named in ``keep`` pass through.
     """
-    income = F.col("amt_income_total")
-    income = F.when(income == 0, SMALLEST_INCOME).otherwise(income)
-    derived = applications.where(F.isnotnull(KEY)).withColumns(
-        {
-            **{name: standardize(name) for name in CATEGORY_COLUMNS},
-            **age_and_tenure(),
-            "cnt_children": F.col("cnt_children").cast("double"),
-            "amt_income_total": income,
-            "credit_income_ratio": F.try_divide("amt_credit", income),
-            "annuity_income_ratio": F.try_divide("amt_annuity", income),
-        }
-    )
-    present = set(derived.columns)
-    return derived.select(*[name for name in APPLICATION_FEATURES if name in present], *keep)
+    income = f"IF(amt_income_total = 0, {literal(SMALLEST_INCOME)}, amt_income_total)"
+    columns = {
+        **{name: quoted(name) for name in applications.columns},
+        **{name: standardize(name) for name in CATEGORY_COLUMNS},
+        **AGE_AND_TENURE,
+        "cnt_children": "double(cnt_children)",
+        "amt_income_total": income,
+        "credit_income_ratio": f"try_divide(amt_credit, {income})",
+        "annuity_income_ratio": f"try_divide(amt_annuity, {income})",
+    }
+    wanted = {name: columns[name] for name in (*APPLICATION_FEATURES, *keep) if name in columns}
+    return applications.where(f"{KEY} IS NOT NULL").selectExpr(*named(wanted))
 
 
 def join_features(tables: Mapping[str, DataFrame], keep: Iterable[str] = ()) -> DataFrame:
@@ -131,14 +111,9 @@ def unavailable_ratios(
 def with_smoothed_ratios(
     df: DataFrame, ratios: Mapping[str, tuple[str, str]] = TRAINING_RATIOS
 ) -> DataFrame:
-    """Set each ratio, null where it is not finite. One that lacks a column is skipped and logged."""
+    """Set each ratio, null where not finite. One that lacks a column is skipped and logged."""
     skipped = unavailable_ratios(df, ratios)
     for name in skipped:
         log.warning("skipping %s: it needs the columns %s and %s", name, *ratios[name])
-    return df.withColumns(
-        {
-            name: smoothed_ratio(F.col(numerator), F.col(denominator))
-            for name, (numerator, denominator) in ratios.items()
-            if name not in skipped
-        }
-    )
+    derived = {name: smoothed_ratio(*ratios[name]) for name in ratios if name not in skipped}
+    return with_columns(df, derived)

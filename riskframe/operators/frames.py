@@ -1,14 +1,14 @@
-"""Small reshaping helpers that the other operators share."""
+"""Small reshaping helpers that the other operators share. Expressions are SQL, by column name."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riskframe.sources.schemas import quoted
+from riskframe.functions.sql import array, named, quoted, struct
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,24 +16,33 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The expressions, each under its name."""
-    return [column.alias(name) for name, column in columns.items()]
+def with_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace or add columns in one projection."""
+    if columns.keys().isdisjoint(df.columns):
+        return df.selectExpr("*", *named(columns))
+    return df.selectExpr(*named(_unchanged(df) | columns))
 
 
-def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` for costly expressions, which are then computed once per row.
+def with_columns_once(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """``with_columns`` for costly expressions, which are then computed once per row.
 
     Catalyst copies a projected expression into every filter that mentions it, and a filter on many
     such columns takes exponential time to plan. It pushes no filter through a generator.
     """
-    computed = df.withColumn("_once", F.explode(F.array(F.struct(*named(columns)))))
-    names = dict.fromkeys([*df.columns, *columns])
-    return computed.selectExpr(*[f"_once.{quoted(n)}" if n in columns else quoted(n) for n in names])
+    computed = df.selectExpr("*", f"explode(array({struct(columns)})) AS _once")
+    results = {name: f"_once.{quoted(name)}" for name in columns}
+    return computed.selectExpr(*named(_unchanged(df) | results))
 
 
-def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:
+def aggregate(groups: DataFrame | GroupedData, figures: Mapping[str, str]) -> DataFrame:
+    """Named aggregates of each group, or of a whole table."""
+    return groups.agg(*map(F.expr, named(figures)))
+
+
+def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
     """Several rows of whole-table aggregates from one pass. An empty table still gives them all."""
-    rows = list(rows)
-    packed = df.agg(F.array(*[F.struct(*row.values()) for row in rows]).alias("rows"))
-    return packed.select(F.inline("rows")).toDF(*rows[0])
+    return df.selectExpr(f"{array(map(struct, rows))} AS _rows").selectExpr("inline(_rows)")
+
+
+def _unchanged(df: DataFrame) -> dict[str, str]:
+    return {name: quoted(name) for name in df.columns}

@@ -1,7 +1,7 @@
 """Quality of risk scores against known outcomes.
 
-Each function takes rows whose label is 0 or 1 and judges several named scores at once. A row
-whose score is null does not count for that scorer.
+Each function takes rows whose ``target`` is 0 or 1 and judges several score columns, the scorers,
+at once. A row whose score is null does not count for that scorer.
 """
 
 from __future__ import annotations
@@ -9,78 +9,84 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD
 from riskframe.functions.numbers import ratio_or_zero
+from riskframe.functions.sql import array, literal, quoted, struct
 from riskframe.functions.text import map_values
-from riskframe.operators.frames import aggregate_rows, named
+from riskframe.operators.frames import aggregate, aggregate_rows, with_columns
+from riskframe.operators.quantiles import estimated_quantiles
 from riskframe.operators.running import running_totals
 from riskframe.sources.schemas import LABEL
 from riskframe.sources.tables import small_table
 
 AUC_TOLERANCE = 0.001
 
-Scores = Mapping[str, Column]
+_RATES = {
+    "accuracy": "try_divide(tp + tn, tp + fp + fn + tn)",
+    "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
+}
+# An aggregate over ranked scores, in doubles because the number of pairs outgrows 64 bits.
+_AREA = """try_divide(
+    sum(negatives * (positives_so_far - positives / 2)), double(sum(positives)) * sum(negatives))"""
 
 
 def threshold_metrics(
-    df: DataFrame, scores: Scores, thresholds: Sequence[float], label: str = LABEL
+    df: DataFrame, scorers: Sequence[str], thresholds: Sequence[float]
 ) -> DataFrame:
-    """Confusion counts, accuracy and F1 of each scorer at each of its thresholds, in one pass."""
-    positive = F.col(label) == 1
-    negative = ~positive
+    """Confusion counts, accuracy and F1 of each scorer at each threshold, in one pass."""
 
-    def confusion(scorer: str, threshold: float) -> dict[str, Column]:
-        flagged = scores[scorer] > threshold
-        passed = ~flagged
+    def confusion(scorer: str, threshold: float) -> dict[str, str]:
+        flagged = f"({quoted(scorer)} > {literal(threshold)})"
         return {
-            "scorer": F.lit(scorer),
-            "threshold": F.lit(threshold),
-            "tp": F.count_if(positive & flagged),
-            "fp": F.count_if(negative & flagged),
-            "fn": F.count_if(positive & passed),
-            "tn": F.count_if(negative & passed),
+            "scorer": literal(scorer),
+            "threshold": literal(threshold),
+            "tp": f"count_if({LABEL} = 1 AND {flagged})",
+            "fp": f"count_if({LABEL} = 0 AND {flagged})",
+            "fn": f"count_if({LABEL} = 1 AND NOT {flagged})",
+            "tn": f"count_if({LABEL} = 0 AND NOT {flagged})",
         }
 
-    counts = aggregate_rows(df, [confusion(name, t) for name in scores for t in thresholds])
-    return _with_rates(counts)
+    counts = aggregate_rows(df, [confusion(name, t) for name in scorers for t in thresholds])
+    return with_columns(counts, _RATES)
 
 
 def classification_report(
-    df: DataFrame, scores: Scores, threshold: float = DEFAULT_THRESHOLD, label: str = LABEL
+    df: DataFrame, scorers: Sequence[str], threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Precision, recall, F1 and support per class, with accuracy and two kinds of average."""
-    counts = threshold_metrics(df, scores, [threshold], label)
-    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
-    n_negative, n_positive = tn + fp, tp + fn
-    n_rows = n_negative + n_positive
-
-    def figures(right: Column, predicted: Column, actual: Column) -> list[Column]:
-        f1 = ratio_or_zero(2 * right, predicted + actual)
-        return [ratio_or_zero(right, predicted), ratio_or_zero(right, actual), f1]
-
-    repaid, defaulted = figures(tn, tn + fn, n_negative), figures(tp, tp + fp, n_positive)
-    both = list(zip(repaid, defaulted))
-    nothing = F.lit(None).cast("double")
-    weighted = [ratio_or_zero(a * n_negative + b * n_positive, n_rows) for a, b in both]
-    entries = {
-        "0": [*repaid, n_negative],
-        "1": [*defaulted, n_positive],
-        "accuracy": [nothing, nothing, ratio_or_zero(tp + tn, n_rows), n_rows],
-        "macro avg": [*[(a + b) / 2 for a, b in both], n_rows],
-        "weighted avg": [*weighted, n_rows],
-    }
-    rows = F.array(*[F.struct(F.lit(entry), *values) for entry, values in entries.items()])
-    return counts.select("scorer", F.inline(rows)).toDF(
-        "scorer", "entry", "precision_score", "recall_score", "f1", "support"
-    )
 
+    def rates(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
+        return {
+            "precision_score": ratio_or_zero(hits, f"{hits} + {false_alarms}"),
+            "recall_score": ratio_or_zero(hits, f"{hits} + {misses}"),
+            "f1": ratio_or_zero(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
+        }
+
+    def entry(name: str, figures: Mapping[str, str], support: str = "tp + fp + fn + tn") -> str:
+        return struct({"entry": literal(name), **figures, "support": support})
+
+    repaid, defaulted = rates("tn", "fn", "fp"), rates("tp", "fp", "fn")
+
+    def average(weight_0: str, weight_1: str) -> dict[str, str]:
+        sums = {n: f"({weight_0}) * {repaid[n]} + ({weight_1}) * {defaulted[n]}" for n in repaid}
+        return {name: ratio_or_zero(sums[name], f"{weight_0} + {weight_1}") for name in sums}
 
-def roc_curve(df: DataFrame, scores: Scores, label: str = LABEL) -> DataFrame:
+    entries = [
+        entry("0", repaid, "tn + fp"),
+        entry("1", defaulted, "tp + fn"),
+        entry("accuracy", dict.fromkeys(repaid, "NULL") | {"f1": "coalesce(accuracy, 0D)"}),
+        entry("macro avg", average("1", "1")),
+        entry("weighted avg", average("tn + fp", "tp + fn")),
+    ]
+    counts = threshold_metrics(df, scorers, [threshold])
+    return counts.selectExpr("scorer", f"inline({array(entries)})")
+
+
+def roc_curve(df: DataFrame, scorers: Sequence[str]) -> DataFrame:
     """Every point of each ROC curve: one per distinct score, after a start at infinity."""
-    return _ranked_scores(df, scores, label).selectExpr(
+    return _ranked_scores(df, scorers).selectExpr(
         "scorer",
         "score AS threshold",
         "positives_so_far AS tp",
@@ -90,125 +96,86 @@ def roc_curve(df: DataFrame, scores: Scores, label: str = LABEL) -> DataFrame:
     )
 
 
-def roc_auc(df: DataFrame, scores: Scores, label: str = LABEL) -> DataFrame:
+def roc_auc(df: DataFrame, scorers: Sequence[str]) -> DataFrame:
     """The exact area under each ROC curve, ties counting half; null if a class is absent."""
-    return (
-        _ranked_scores(df, scores, label)
-        .groupBy("scorer")
-        .agg(
-            F.sum("positives").alias("n_positive"),
-            F.sum("negatives").alias("n_negative"),
-            _area().alias("roc_auc"),
-        )
-    )
+    figures = {"n_positive": "sum(positives)", "n_negative": "sum(negatives)", "roc_auc": _AREA}
+    return aggregate(_ranked_scores(df, scorers).groupBy("scorer"), figures)
 
 
 def estimate_roc_auc(
-    df: DataFrame, scores: Scores, tolerance: float = AUC_TOLERANCE, label: str = LABEL
+    df: DataFrame, scorers: Sequence[str], tolerance: float = AUC_TOLERANCE
 ) -> DataFrame:
     """The area under each ROC curve within ``tolerance``, from one pass and without a sort.
 
     Each class is replaced by ``2 / tolerance`` evenly spaced quantiles of its scores. That moves
     the class's distribution function, and so the area, by at most a quarter of the tolerance, and
-    the quantile sketch by another tenth, wherever the scores lie.
+    estimating the quantiles by another fifth, wherever the scores lie.
     """
     n_points = math.ceil(2 / tolerance)
-    grid = ", ".join(f"{(point + 0.5) / n_points!r}D" for point in range(n_points))
-    sketch = F.percentile_approx("score", F.expr(f"array({grid})"), math.ceil(10 / tolerance))
-    classes = (
-        _long_scores(df, scores, label)
-        .groupBy("scorer", "positive")
-        .agg(F.count("*").alias("n_rows"), sketch.alias("points"))
+    grid = [(point + 0.5) / n_points for point in range(n_points)]
+    classes = aggregate(
+        _long_scores(df, scorers).groupBy("scorer", LABEL),
+        {"n_rows": "count(*)", "points": estimated_quantiles("score", grid, tolerance / 5)},
     )
-    points = classes.selectExpr("scorer", "positive", "n_rows", "explode(points) AS score")
     counts = _count_by_score(
-        points,
-        scores,
-        F.expr("max(IF(positive, n_rows, 0)) AS n_positive"),
-        F.expr("max(IF(positive, 0, n_rows)) AS n_negative"),
+        classes.selectExpr("scorer", LABEL, "n_rows", "explode(points) AS score"),
+        scorers,
+        n_positive=f"max(IF({LABEL} = 1, n_rows, 0))",
+        n_negative=f"max(IF({LABEL} = 0, n_rows, 0))",
     )
     # A scorer has at most 2 * n_points + 1 rows here, so a plain window is enough.
-    falling = Window.partitionBy("scorer").orderBy(F.desc("score"))
-    return (
-        counts.withColumn("positives_so_far", F.sum("positives").over(falling))
-        .groupBy("scorer")
-        .agg(
-            F.expr("coalesce(max(n_positive), 0) AS n_positive"),
-            F.expr("coalesce(max(n_negative), 0) AS n_negative"),
-            _area().alias("auc_estimate"),
-        )
-    )
-
-
-def scorecard(
-    df: DataFrame, scores: Scores, thresholds: Mapping[str, float], label: str = LABEL
-) -> DataFrame:
-    """One row per scorer: ``threshold_metrics`` at its threshold, ``n_rows`` and ``roc_auc``."""
-    flagged = F.col("score") > map_values(F.col("scorer"), thresholds)
-    counts = (
-        _ranked_scores(df, scores, label)
-        .withColumn("flagged", flagged)
-        .groupBy("scorer")
-        .agg(
-            F.expr("sum(positives + negatives) AS n_rows"),
-            F.expr("sum(IF(flagged, positives, 0)) AS tp"),
-            F.expr("sum(IF(flagged, negatives, 0)) AS fp"),
-            F.expr("sum(IF(flagged, 0, positives)) AS fn"),
-            F.expr("sum(IF(flagged, 0, negatives)) AS tn"),
-            _area().alias("roc_auc"),
-        )
-    )
-    return _with_rates(counts).withColumn("threshold", map_values(F.col("scorer"), thresholds))
-
-
-def risk_by_segment(scored: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
-    """Predicted and observed default risk for every category of the text columns."""
-    outcome = F.when(F.col(label).isin(0, 1), F.col(label))
-    cells = scored.unpivot(
-        [label, "prediction", "probability"], list(columns), "column_name", "category"
-    )
-    return cells.groupBy("column_name", "category").agg(
-        F.count("*").alias("n_applications"),
-        F.sum("prediction").alias("n_high_risk"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg(outcome).alias("default_rate"),
-    )
-
-
-def _with_rates(confusion: DataFrame) -> DataFrame:
-    return confusion.selectExpr(
-        "*",
-        "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
-        "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0D) AS f1",
-    )
+    so_far = {"positives_so_far": "sum(positives) OVER (PARTITION BY scorer ORDER BY score DESC)"}
+    figures = {name: f"coalesce(max({name}), 0)" for name in ("n_positive", "n_negative")}
+    by_scorer = with_columns(counts, so_far).groupBy("scorer")
+    return aggregate(by_scorer, figures | {"auc_estimate": _AREA})
+
+
+def scorecard(df: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
+    """Per scorer, ``threshold_metrics`` at its own threshold together with the exact ROC-AUC."""
+    threshold = map_values("scorer", thresholds)
+    figures = {
+        "threshold": threshold,
+        "n_rows": "sum(positives + negatives)",
+        "tp": f"sum(IF(score > {threshold}, positives, 0))",
+        "fp": f"sum(IF(score > {threshold}, negatives, 0))",
+        "fn": f"sum(IF(score > {threshold}, 0, positives))",
+        "tn": f"sum(IF(score > {threshold}, 0, negatives))",
+        "roc_auc": _AREA,
+    }
+    by_scorer = _ranked_scores(df, list(thresholds)).groupBy("scorer")
+    return with_columns(aggregate(by_scorer, figures), _RATES)
+
+
+def risk_by_segment(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Predicted and observed risk for every category of the text columns. Takes any target."""
+    outcomes = [LABEL, "prediction", "probability"]
+    cells = scored.unpivot(outcomes, list(columns), "column_name", "category")
+    figures = {
+        "n_applications": "count(*)",
+        "n_high_risk": "sum(prediction)",
+        "mean_probability": "avg(probability)",
+        "default_rate": f"avg(IF({LABEL} IN (0, 1), {LABEL}, NULL))",
+    }
+    return aggregate(cells.groupBy("column_name", "category"), figures)
 
 
-def _long_scores(df: DataFrame, scores: Scores, label: str) -> DataFrame:
-    wide = df.select((F.col(label) == 1).alias("positive"), *named(scores))
-    return wide.unpivot("positive", list(scores), "scorer", "score").where("score IS NOT NULL")
+def _long_scores(df: DataFrame, scorers: Sequence[str]) -> DataFrame:
+    pairs = array(struct({"scorer": literal(name), "score": quoted(name)}) for name in scorers)
+    return df.selectExpr(LABEL, f"inline({pairs})").where("score IS NOT NULL")
 
 
-def _count_by_score(rows: DataFrame, scores: Scores, *figures: Column) -> DataFrame:
+def _count_by_score(rows: DataFrame, scorers: Sequence[str], **figures: str) -> DataFrame:
     """Class counts per distinct score, and an empty starting point for every scorer."""
-    counts = rows.groupBy("scorer", "score").agg(
-        F.expr("count_if(positive) AS positives"),
-        F.expr("count_if(NOT positive) AS negatives"),
-        *figures,
-    )
+    classes = {"positives": f"count_if({LABEL} = 1)", "negatives": f"count_if({LABEL} = 0)"}
+    counts = aggregate(rows.groupBy("scorer", "score"), classes | figures)
     starts = small_table(
         rows.sparkSession,
-        [(name, math.inf, 0, 0) for name in scores],
+        [(name, math.inf, 0, 0) for name in scorers],
         {"scorer": "string", "score": "double", "positives": "bigint", "negatives": "bigint"},
     )
     return counts.unionByName(starts, allowMissingColumns=True)
 
 
-def _ranked_scores(df: DataFrame, scores: Scores, label: str) -> DataFrame:
-    counts = _count_by_score(_long_scores(df, scores, label), scores)
-    return running_totals(counts, ["scorer"], [F.desc("score")], ["positives", "negatives"])
-
-
-def _area() -> Column:
-    """Aggregate over ranked scores, in doubles because the number of pairs outgrows 64 bits."""
-    pairs_in_order = F.expr("sum(negatives * (positives_so_far - positives / 2))")
-    return F.try_divide(pairs_in_order, F.expr("double(sum(positives)) * sum(negatives)"))
+def _ranked_scores(df: DataFrame, scorers: Sequence[str]) -> DataFrame:
+    counts = _count_by_score(_long_scores(df, scorers), scorers)
+    return running_totals(counts, ["scorer"], [counts["score"].desc()], ["positives", "negatives"])

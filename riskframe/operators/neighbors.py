@@ -128,7 +128,7 @@ class _Space:
 
     def least_sufficient_reach(self) -> float:
         """Search random probes at several reaches, and compare each with the exact search."""
-        probes = self.residents.where(unit_draw("probe", "id") < N_PROBES / self._n_points)
+        probes = self._sample(self.residents, "probe", N_PROBES)
         found = self.search(probes.withColumn("reach", F.explode(F.lit(list(TRIED_REACHES)))))
         exact_distance = F.when(F.col("reach") == EXACT_REACH, F.col("distance"))
         is_hit = F.col("distance") <= F.max(exact_distance).over(Window.partitionBy("id"))
@@ -138,11 +138,13 @@ class _Space:
         log.info("searching neighbours with reach %s, measured recall %.3f", reach, recall)
         return reach
 
+    def _sample(self, points: DataFrame, purpose: str, about: int) -> DataFrame:
+        return points.where(f"{unit_draw(purpose, 'id')} < {about} / {self._n_points}")
+
     def _cut_cells(self, points: DataFrame, width: int) -> Boxes:
         n_cells = max(MIN_CELLS, math.ceil(self._n_points / CELL_POINTS))
         n_cells = min(n_cells, MAX_SAMPLE_VALUES // (SAMPLES_PER_CELL * width))
-        share = n_cells * SAMPLES_PER_CELL / self._n_points
-        sample = points.where(unit_draw("cells", "id") < share).select("vector").toArrow()
+        sample = self._sample(points, "cells", n_cells * SAMPLES_PER_CELL).toArrow()
         # Halving leaves boxes between half full and full, hence the extra room.
         capacity = math.ceil(1.25 * len(sample) / n_cells)
         return Boxes(to_matrix(sample["vector"]), capacity)

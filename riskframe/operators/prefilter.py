@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.sources.schemas import quoted
+from riskframe.functions.sql import quoted
 
 # The filter is broadcast. It has at most this many 64-bit words, whatever it is built from.
 N_WORDS = 1 << 21
@@ -21,9 +21,9 @@ def possible_matches(large: DataFrame, small: DataFrame, columns: Sequence[str])
     more other rows as ``small`` grows beyond some ten million, but never loses a match.
     """
     hashed = f"xxhash64({', '.join(map(quoted, columns))})"
-    word = F.expr(f"shiftrightunsigned({hashed}, 32) % {N_WORDS}")
+    word = f"shiftrightunsigned({hashed}, 32) % {N_WORDS}"
     picks = [f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(BITS_PER_ROW)]
     bits = " | ".join(picks)
-    words = small.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _set"))
-    all_set = F.expr(f"(({bits}) & ~_set) = 0")
-    return large.join(F.broadcast(words), (word == F.col("_word")) & all_set, "left_semi")
+    words = small.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _set"))
+    all_set = F.expr(f"{word} = _word AND (({bits}) & ~_set) = 0")
+    return large.join(F.broadcast(words), all_set, "left_semi")

@@ -2,74 +2,62 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from riskframe.functions.sql import INFINITY, literal, named, quoted
 from riskframe.operators import cleaning
-from riskframe.operators.frames import aggregate_rows, named, union_all
-from riskframe.sources.schemas import numeric_columns, quoted
+from riskframe.operators.frames import aggregate_rows, union_all, with_columns
+from riskframe.sources.schemas import numeric_columns
 
+# A column of which strictly more than this share is missing is too sparse to keep.
 MAX_MISSING_SHARE = Fraction(3, 5)
 
 
-def too_sparse(n_missing, n_rows):
-    """Whether strictly more than 60% is missing. Takes whole numbers or columns of them."""
-    return n_missing * MAX_MISSING_SHARE.denominator > n_rows * MAX_MISSING_SHARE.numerator
-
-
 def for_each_table(
     tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """One report over several tables, told apart by ``table_name``."""
     return union_all(
-        report(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()
+        report(df).selectExpr(f"{literal(name)} AS table_name", "*") for name, df in tables.items()
     )
 
 
 def row_report(df: DataFrame) -> DataFrame:
     """How many rows came in, were blank, were repeats and remain."""
-    figures = {"n_columns": F.lit(len(df.columns)), **cleaning.row_accounts(df.columns)}
-    return cleaning.count_copies(df).agg(*named(figures))
+    figures = {"n_columns": literal(len(df.columns)), **cleaning.row_accounts(df.columns)}
+    return cleaning.count_copies(df).selectExpr(*named(figures))
 
 
 def invalid_values(df: DataFrame) -> DataFrame:
     """Per numeric column, the missing, infinite and negative values among the distinct rows."""
 
-    def figures(name: str):
-        value = F.col(quoted(name)).cast("double")
+    def figures(name: str) -> dict[str, str]:
         return {
-            "column_name": F.lit(name),
-            "n_missing": F.count_if(F.isnull(value)),
-            "n_infinite": F.count_if(F.abs(value) == math.inf),
-            "n_negative": cleaning.count_negative(value),
-            "exempt": F.lit(cleaning.is_identifier(name)),
+            "column_name": literal(name),
+            "n_missing": f"count(*) - count({quoted(name)})",
+            "n_infinite": f"count_if(abs(double({quoted(name)})) = {INFINITY})",
+            "n_negative": cleaning.count_negative(quoted(name)),
+            "exempt": literal(cleaning.is_identifier(name)),
         }
 
     counts = aggregate_rows(cleaning.distinct_rows(df), map(figures, numeric_columns(df)))
-    return counts.withColumn("n_blanked", F.expr("n_infinite + IF(exempt, 0, n_negative)"))
+    return with_columns(counts, {"n_blanked": "n_infinite + IF(exempt, 0, n_negative)"})
 
 
 def missing_values(df: DataFrame) -> DataFrame:
     """Per column, how much is null or NaN and whether that is too much to keep the column."""
-    n_rows = F.count("*")
-    counts = aggregate_rows(
-        cleaning.nans_to_null(df),
-        (
-            {
-                "column_name": F.lit(name),
-                "n_rows": n_rows,
-                "n_missing": n_rows - F.count(quoted(name)),
-            }
-            for name in df.columns
-        ),
-    )
-    return counts.withColumns(
-        {
-            "missing_ratio": F.try_divide("n_missing", "n_rows"),
-            "too_sparse": too_sparse(F.col("n_missing"), F.col("n_rows")),
-        }
-    )
+
+    def figures(name: str) -> dict[str, str]:
+        n_missing = f"count(*) - count({quoted(name)})"
+        return {"column_name": literal(name), "n_rows": "count(*)", "n_missing": n_missing}
+
+    allowed, out_of = MAX_MISSING_SHARE.as_integer_ratio()
+    verdict = {
+        "missing_ratio": "try_divide(n_missing, n_rows)",
+        "too_sparse": f"n_missing * {out_of} > n_rows * {allowed}",
+    }
+    counts = aggregate_rows(cleaning.nans_to_null(df), map(figures, df.columns))
+    return with_columns(counts, verdict)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from riskframe.operators.frames import union_all
+from riskframe.functions.sql import array, literal, quoted
+from riskframe.operators.frames import aggregate, union_all
 from riskframe.operators.ranks import RankedValues, as_series
 from riskframe.sources.tables import small_table
 
@@ -52,18 +52,19 @@ def exact_quantiles(
 
 
 def column_quantiles(
-    df: DataFrame, columns: Sequence[Column | str], probabilities: Sequence[float]
+    df: DataFrame, values: Sequence[str], probabilities: Sequence[float]
 ) -> list[list[float | None]]:
-    """Exact quantiles of the non-null values of each column. The columns must hold no NaN."""
-    return exact_quantiles(RankedValues(as_series(df, columns)), len(columns), probabilities)
+    """Exact quantiles of the non-null values of each expression, which must not give NaN."""
+    return exact_quantiles(RankedValues(as_series(df, values)), len(values), probabilities)
 
 
 def estimated_quantiles(
-    value: Column | str, probabilities: Sequence[float], rank_error: float = RANK_ERROR
-) -> Column:
-    """Aggregate: values of the column whose ranks are within ``rank_error`` of the wanted ones."""
+    value: str, probabilities: Sequence[float], rank_error: float = RANK_ERROR
+) -> str:
+    """Aggregate: an array of values whose ranks are within ``rank_error`` of the wanted ones."""
     # The sketch gets half of the allowance; the rest covers rounding when sketches are merged.
-    return F.percentile_approx(value, list(probabilities), math.ceil(2 / rank_error))
+    accuracy = math.ceil(2 / rank_error)
+    return f"percentile_approx({value}, {array(map(literal, probabilities))}, {accuracy})"
 
 
 def quartile_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,9 +79,8 @@ def quartile_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 def estimated_quartile_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``quartile_report`` from one pass, in which tasks exchange only small sketches."""
     names, values = _all_series(tables)
-    sketched = values.groupBy("series").agg(
-        F.count("value").alias("n"), estimated_quantiles("value", QUARTILES).alias("q")
-    )
+    figures = {"n": "count(value)", "q": estimated_quantiles("value", QUARTILES)}
+    sketched = aggregate(values.groupBy("series"), figures)
     listed = [(at, *name) for at, name in enumerate(names)]
     columns = small_table(values.sparkSession, listed, {"series": "int"} | _NAMES)
     return columns.join(sketched, "series", "left").selectExpr(
@@ -92,6 +92,6 @@ def _all_series(tables: Mapping[str, DataFrame]) -> tuple[list[tuple[str, str]],
     """Every column as a series, and for each series its table and column name."""
     names, series = [], []
     for table_name, df in tables.items():
-        series.append(as_series(df, df.columns, first=len(names)))
+        series.append(as_series(df, map(quoted, df.columns), first=len(names)))
         names += [(table_name, column) for column in df.columns]
     return names, union_all(series)

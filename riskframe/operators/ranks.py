@@ -15,9 +15,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.sql import array
+from riskframe.operators.frames import aggregate
 from riskframe.sources.tables import small_table
 
 CELLS_PER_DOUBLING = 64
@@ -71,17 +73,18 @@ class _Histogram(NamedTuple):
         ends = first + self.sizes.cumsum()
         at = ends.searchsorted(rank, side="right")
         size = int(self.sizes[at])
-        return _Cell(series, int(ends[at]) - size, size, self.least.item(at), self.greatest.item(at))
+        least, greatest = self.least.item(at), self.greatest.item(at)
+        return _Cell(series, int(ends[at]) - size, size, least, greatest)
 
     def counts(self) -> ValueCounts:
         infinite = [int(self.sizes[self.least == end].sum()) for end in (-math.inf, math.inf)]
         return ValueCounts(self.missing, int(self.sizes.sum()), *infinite)
 
 
-def as_series(df: DataFrame, columns: Sequence[Column | str], first: int = 0) -> DataFrame:
-    """Columns as ``(series, value)`` rows of doubles, with series numbered from ``first``."""
-    values = df.select(F.posexplode(F.array(*columns).cast("array<double>")))
-    return values.selectExpr(f"pos + {first} AS series", "col AS value")
+def as_series(df: DataFrame, values: Iterable[str], first: int = 0) -> DataFrame:
+    """Expressions as ``(series, value)`` rows of doubles, with series numbered from ``first``."""
+    cells = df.selectExpr(f"posexplode({array(f'double({value})' for value in values)})")
+    return cells.selectExpr(f"pos + {first} AS series", "double(col) AS value")
 
 
 class RankedValues:
@@ -93,8 +96,8 @@ class RankedValues:
 
     def __init__(self, values: DataFrame):
         self._values = values
-        magnitude = F.expr(f"rint(log2(abs(double(value))) * {CELLS_PER_DOUBLING})")
-        self._overview = _histograms(values, "series", F.signum("value"), magnitude)
+        magnitude = f"rint(log2(abs(double(value))) * {CELLS_PER_DOUBLING})"
+        self._overview = _histograms(values, "series", "signum(value)", magnitude)
 
     def counts(self, series: int) -> ValueCounts:
         """The size and make-up of a series; known without a further pass."""
@@ -137,14 +140,14 @@ class RankedValues:
         inside = self._values.join(F.broadcast(bounds), "series").where(
             "value >= low AND value <= high"
         )
-        part = F.expr(f"IF(few, value, floor((value - low) / (high - low) * {parts}))")
+        part = f"IF(few, value, floor((value - low) / (high - low) * {parts}))"
         return _histograms(inside, "cell", part)
 
 
-def _histograms(values: DataFrame, group: str, *cell: Column) -> dict[int, _Histogram]:
-    figures = [F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")]
-    cells = values.groupBy(group, *cell).agg(*figures).select(group, "n", "low", "high")
-    table = cells.toArrow().sort_by("low")
+def _histograms(values: DataFrame, group: str, *cell: str) -> dict[int, _Histogram]:
+    figures = {"n": "count(*)", "low": "min(value)", "high": "max(value)"}
+    cells = aggregate(values.groupBy(group, *map(F.expr, cell)), figures)
+    table = cells.selectExpr(group, *figures).toArrow().sort_by("low")
     groups, sizes, least, greatest = (column.fill_null(0).to_numpy() for column in table.columns)
     is_null = table["low"].is_null().to_numpy()
     histograms = {}

@@ -7,15 +7,17 @@ all measured in the same few passes over the table.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import clip, finite, nan_to_null
+from riskframe.functions.sql import literal, quoted
 from riskframe.operators import quantiles
-from riskframe.operators.profiling import missing_values, too_sparse
+from riskframe.operators.frames import aggregate, with_columns
+from riskframe.operators.profiling import MAX_MISSING_SHARE, missing_values
 from riskframe.operators.quantiles import column_quantiles, interpolate, quantile_ranks
 from riskframe.operators.ranks import RankedValues, ValueCounts, as_series
 from riskframe.sources.schemas import text_columns
@@ -41,22 +43,18 @@ def drop_sparse_columns(df: DataFrame) -> DataFrame:
 
 def fill_gaps(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Replace what is not finite in ``numbers`` by the exact median, and null text by 'Unknown'."""
-    values = [finite(F.col(name)) for name in numbers]
-    medians = column_quantiles(df, values, [0.5])
-    filled = {
-        name: F.coalesce(value.cast("double"), F.lit(median))
-        for name, value, (median,) in zip(numbers, values, medians)
-    }
-    return df.withColumns(filled).fillna(UNKNOWN_TEXT, text_columns(df))
+    values = {name: f"double({quoted(name)})" for name in numbers}
+    medians = column_quantiles(df, list(map(finite, values.values())), [0.5])
+    filled = {name: finite(values[name], median) for name, (median,) in zip(numbers, medians)}
+    return with_columns(df, filled).fillna(UNKNOWN_TEXT, text_columns(df))
 
 
 def cap_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Clip each column to the fences of its exact quartiles. NaN becomes null."""
-    values = [nan_to_null(name) for name in columns]
+    values = [nan_to_null(quoted(name)) for name in columns]
     quartiles = column_quantiles(df, values, [0.25, 0.75])
-    return df.withColumns(
-        {name: clip(value, *fences(*q)) for name, value, q in zip(columns, values, quartiles)}
-    )
+    capped = {name: clip(value, *fences(*q)) for name, value, q in zip(columns, values, quartiles)}
+    return with_columns(df, capped)
 
 
 @dataclass(frozen=True)
@@ -78,7 +76,7 @@ class ColumnRepair:
 
     @property
     def dropped(self) -> bool:
-        return too_sparse(self.n_missing, self.n_rows)
+        return self.n_missing > MAX_MISSING_SHARE * self.n_rows
 
     @property
     def bounds(self) -> tuple[float, float]:
@@ -88,27 +86,25 @@ class ColumnRepair:
     def leaves_infinities(self) -> bool:
         return self.q1 is not None and not all(map(math.isfinite, self.bounds))
 
-    def filled(self) -> Column:
-        """The column with its gaps filled."""
-        return F.coalesce(self.name, F.lit(self.median))
-
-    def clipped(self) -> Column:
-        """The filled column within its fences; without quartiles there are none."""
-        if self.q1 is None:
-            return self.filled()
-        lower, upper = self.bounds
-        return F.least(F.greatest(self.filled(), F.lit(lower)), F.lit(upper))
+    def filled(self) -> str:
+        """SQL for the column with its gaps filled."""
+        return f"coalesce({quoted(self.name)}, {literal(self.median)})"
 
-    def is_capped(self) -> Column:
-        """Whether a row's value lies outside the fences."""
-        return ~F.col(self.name).between(*self.bounds)
+    def clipped(self) -> str:
+        """SQL for the filled column within its fences; without quartiles there are none."""
+        return self.filled() if self.q1 is None else clip(self.filled(), *self.bounds)
 
-    def repaired(self) -> Column:
-        """The finished column."""
+    def repaired(self) -> str:
+        """SQL for the finished column."""
         if self.leaves_infinities:
-            return F.coalesce(finite(self.clipped()), F.lit(self.finite_median))
+            return finite(self.clipped(), self.finite_median)
         return self.clipped()
 
+    def count_capped(self) -> str:
+        """SQL aggregate: the number of values outside the fences."""
+        lower, upper = map(literal, self.bounds)
+        return f"count_if({quoted(self.name)} < {lower} OR {quoted(self.name)} > {upper})"
+
 
 def plan_repairs(df: DataFrame, columns: Sequence[str], exact: bool = True) -> list[ColumnRepair]:
     """Measure how to finish the columns, which hold no NaN. ``df`` is read two or more times.
@@ -128,7 +124,7 @@ def plan_repairs(df: DataFrame, columns: Sequence[str], exact: bool = True) -> l
 def apply_repairs(df: DataFrame, repairs: Sequence[ColumnRepair]) -> DataFrame:
     """Drop, fill and clip as planned, in one projection."""
     kept = {repair.name: repair.repaired() for repair in repairs if not repair.dropped}
-    return df.withColumns(kept).drop(*[repair.name for repair in repairs if repair.dropped])
+    return with_columns(df, kept).drop(*[repair.name for repair in repairs if repair.dropped])
 
 
 def repair_report(df: DataFrame, repairs: Sequence[ColumnRepair]) -> DataFrame:
@@ -139,18 +135,16 @@ def repair_report(df: DataFrame, repairs: Sequence[ColumnRepair]) -> DataFrame:
         {"series": "int", "feature": "string", "dropped": "boolean"}
         | dict.fromkeys(["fill_value", "q1", "q3", "low", "high"], "double"),
     )
-    value = F.coalesce("value", "fill_value")
-    moved = F.greatest(nan_to_null(F.col("low") - value), nan_to_null(value - F.col("high")))
-    counts = (
-        as_series(df, [repair.name for repair in repairs])
-        .join(F.broadcast(plan), "series")
-        .groupBy("series")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("value")).alias("n_filled"),
-            F.count_if(moved > NOTICEABLE_CHANGE).alias("n_capped"),
-        )
-    )
+    value = "coalesce(value, fill_value)"
+    excess = f"greatest({nan_to_null(f'low - {value}')}, {nan_to_null(f'{value} - high')})"
+    figures = {
+        "n_rows": "count(*)",
+        "n_filled": "count_if(value IS NULL)",
+        "n_capped": f"count_if({excess} > {literal(NOTICEABLE_CHANGE)})",
+    }
+    # The plan has one row per column.
+    cells = as_series(df, [quoted(r.name) for r in repairs]).join(F.broadcast(plan), "series")
+    counts = aggregate(cells.groupBy("series"), figures)
     return counts.join(F.broadcast(plan), "series").selectExpr(
         "feature",
         "n_filled / n_rows AS missing_ratio",
@@ -169,7 +163,7 @@ def _exact_repairs(df: DataFrame, columns: Sequence[str]) -> list[ColumnRepair]:
     The quartiles after filling thus sit at known ranks of the unfilled column, and are found
     together with the median.
     """
-    ranked = RankedValues(as_series(df, columns))
+    ranked = RankedValues(as_series(df, map(quoted, columns)))
     counts = [ranked.counts(series) for series in range(len(columns))]
     repairs = [ColumnRepair(name, c.rows, c.missing) for name, c in zip(columns, counts)]
     wanted = {
@@ -206,13 +200,13 @@ def _filled_lookup(
 
 
 def _estimated_repairs(df: DataFrame, columns: Sequence[str]) -> list[ColumnRepair]:
-    def sketch(values: Sequence[Column | str], probabilities: Sequence[float]):
+    def sketch(values: Iterable[str], probabilities: Sequence[float]) -> list[Row]:
         estimates = quantiles.estimated_quantiles("value", probabilities)
-        by_series = as_series(df, values).groupBy("series")
-        return by_series.agg(F.count("*"), F.count("value"), estimates).collect()
+        figures = {"n_rows": "count(*)", "n_present": "count(value)", "estimates": estimates}
+        return aggregate(as_series(df, values).groupBy("series"), figures).collect()
 
     repairs = [ColumnRepair(name, 0, 0) for name in columns]
-    for series, n_rows, n_present, medians in sketch(columns, [0.5]):
+    for series, n_rows, n_present, medians in sketch(map(quoted, columns), [0.5]):
         repair = ColumnRepair(columns[series], n_rows, n_rows - n_present)
         repairs[series] = repair if repair.dropped else replace(repair, median=medians[0])
     kept = [series for series, repair in enumerate(repairs) if not repair.dropped]

@@ -14,15 +14,16 @@ from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from riskframe.functions.draws import SEED, draw, unit_draw
+from riskframe.functions.sql import array, quoted
+from riskframe.operators.frames import with_columns
 from riskframe.operators.neighbors import N_NEIGHBORS, nearest_neighbors
 from riskframe.operators.running import number_rows
 from riskframe.operators.splits import CLASSES, ShuffledClasses
 from riskframe.session import concurrently, task_count
-from riskframe.sources.schemas import KEY, LABEL, quoted
+from riskframe.sources.schemas import KEY, LABEL
 
 # Sizes of the minority relative to the majority, after oversampling and after undersampling.
 OVERSAMPLED_SHARE = Fraction(3, 10)
@@ -42,7 +43,7 @@ class Classes(NamedTuple):
     @classmethod
     def of(cls, df: DataFrame) -> Classes:
         """Count the rows of a table."""
-        sizes = df.agg(*[F.count_if(F.col(LABEL) == target) for target in CLASSES]).first()
+        sizes = df.selectExpr(*[f"count_if({LABEL} = {target})" for target in CLASSES]).first()
         return cls(int(sizes[1] <= sizes[0]), min(sizes), max(sizes))
 
     @property
@@ -50,9 +51,9 @@ class Classes(NamedTuple):
         """The number of rows by target."""
         return {c: self.n_minority if c == self.minority else self.n_majority for c in CLASSES}
 
-    def is_minority(self) -> Column:
-        """Whether a row belongs to the rarer class."""
-        return F.col(LABEL) == self.minority
+    def minority_rows(self, df: DataFrame) -> DataFrame:
+        """The rows of the rarer class."""
+        return df.where(f"{LABEL} = {self.minority}")
 
     def n_lacking(self, share: Fraction) -> int:
         """How many synthetic rows bring the minority to ``share`` of the majority."""
@@ -116,8 +117,8 @@ def as_real(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _thinned(df: DataFrame, classes: Classes, n_kept: int, seed: int) -> DataFrame:
     if n_kept >= classes.n_majority:
         return df
-    majority = ShuffledClasses(df.where(~classes.is_minority()), "thin", KEY, LABEL, seed)
-    return df.where(majority.part({1 - classes.minority: [n_kept]}) == 0)
+    majority = ShuffledClasses(df.where(f"{LABEL} != {classes.minority}"), "thin", seed=seed)
+    return df.where(f"{majority.part({1 - classes.minority: [n_kept]})} = 0")
 
 
 def _with_synthetic(
@@ -130,11 +131,11 @@ def _with_synthetic(
     spark = df.sparkSession
     k = min(N_NEIGHBORS, classes.n_minority - 1)
     n_tasks = max(task_count(spark), n_new // DRAWS_PER_TASK)
-    draws = spark.range(0, n_new, numPartitions=n_tasks).select(
-        F.pmod(draw("segment", "id", seed=seed), classes.n_minority * k).alias("segment"),
-        unit_draw("gap", "id", seed=seed).alias("gap"),
+    draws = spark.range(0, n_new, numPartitions=n_tasks).selectExpr(
+        f"pmod({draw('segment', 'id', seed=seed)}, {classes.n_minority * k}) AS segment",
+        f"{unit_draw('gap', 'id', seed=seed)} AS gap",
     )
-    segments = _segments(df.where(classes.is_minority()), columns, k, exact)
+    segments = _segments(classes.minority_rows(df), columns, k, exact)
     between = [f"x[{i}] + gap * (y[{i}] - x[{i}]) AS {quoted(c)}" for i, c in enumerate(columns)]
     made = draws.join(segments, "segment").selectExpr(
         KEY, LABEL, "true AS synthetic", "neighbor_id", "gap", *between
@@ -144,7 +145,7 @@ def _with_synthetic(
 
 def _segments(minority: DataFrame, columns: Sequence[str], k: int, exact: bool) -> DataFrame:
     """The vectors ``x`` of a row and ``y`` of each of its neighbours, numbered without gaps."""
-    vectors = minority.select(KEY, LABEL, F.array(*columns).alias("x"))
+    vectors = minority.selectExpr(KEY, LABEL, f"{array(map(quoted, columns))} AS x")
     pairs, starts = concurrently(
         minority.sparkSession,
         [
@@ -153,5 +154,5 @@ def _segments(minority: DataFrame, columns: Sequence[str], k: int, exact: bool)
         ],
     )
     ends = vectors.selectExpr(f"{KEY} AS neighbor_id", "x AS y")
-    segment = F.expr(f"place * {k} + neighbor_rank - 1")
-    return pairs.join(starts, KEY).join(ends, "neighbor_id").withColumn("segment", segment)
+    segments = pairs.join(starts, KEY).join(ends, "neighbor_id")
+    return with_columns(segments, {"segment": f"place * {k} + neighbor_rank - 1"})

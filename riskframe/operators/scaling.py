@@ -6,11 +6,12 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import finite_or_zero
+from riskframe.functions.numbers import finite
+from riskframe.functions.sql import literal, quoted
+from riskframe.operators.frames import aggregate, with_columns
 from riskframe.operators.ranks import as_series
-from riskframe.sources.schemas import ddl, literal, quoted
+from riskframe.sources.schemas import ddl
 from riskframe.sources.tables import small_table
 
 SCALE_TABLE = {"feature": "string", "scale_mean": "double", "scale_std": "double"}
@@ -29,7 +30,7 @@ class Scale(NamedTuple):
 
 def zero_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make the columns doubles, with 0 for null, NaN and infinities."""
-    return df.withColumns({name: finite_or_zero(F.col(name)) for name in columns})
+    return with_columns(df, {name: finite(quoted(name), 0.0) for name in columns})
 
 
 def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
@@ -37,8 +38,8 @@ def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 
     MLlib's ``StandardScaler`` is no substitute: it divides by the sample deviation.
     """
-    figures = [F.avg("value"), F.stddev_pop("value"), F.min("value")]
-    measured = as_series(df, columns).groupBy("series").agg(*figures)
+    figures = {"mean": "avg(value)", "std": "stddev_pop(value)", "least": "min(value)"}
+    measured = aggregate(as_series(df, map(quoted, columns)).groupBy("series"), figures)
     scales = dict.fromkeys(columns, Scale())
     for series, mean, std, least in measured.collect():
         scales[columns[series]] = Scale(mean, std) if std else Scale(least or 0.0)
@@ -48,7 +49,7 @@ def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 def apply_scales(df: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Standardise those of the fitted columns that the table has."""
     present = [name for name in df.columns if name in scales]
-    return df.withColumns({name: F.expr(scales[name].sql(quoted(name))) for name in present})
+    return with_columns(df, {name: scales[name].sql(quoted(name)) for name in present})
 
 
 def save_scales(spark: SparkSession, scales: Mapping[str, Scale], path: str) -> None:

@@ -13,16 +13,19 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from riskframe.functions.draws import SEED, draw, unit_draw
+from riskframe.functions.sql import first_case, literal
+from riskframe.operators.frames import with_columns
 from riskframe.operators.ranks import RankedValues
 from riskframe.sources.schemas import KEY, LABEL
 
 CLASSES = (0, 1)
 TRAIN = "train"
 TEST = "test"
+IS_TRAIN = f"split = '{TRAIN}'"
+IS_TEST = f"split = '{TEST}'"
 TEST_SHARE = Fraction(1, 5)
 N_FOLDS = 3
 SAMPLE_SIZE = 1000
@@ -32,63 +35,51 @@ BACKGROUND_SIZE = 100
 class ShuffledClasses:
     """The rows of each class in a seeded random order."""
 
-    def __init__(self, df: DataFrame, purpose: str, key: str, label: str, seed: int):
-        self._label = F.col(label)
+    def __init__(self, df: DataFrame, purpose: str, key: str = KEY, seed: int = SEED):
         self._draw = draw(purpose, key, seed=seed)
-        draws = df.select(self._label.cast("int").alias("series"), self._draw.alias("value"))
-        self._ranked = RankedValues(draws)
+        self._ranked = RankedValues(df.selectExpr(f"{LABEL} AS series", f"{self._draw} AS value"))
         self.sizes = {target: self._ranked.counts(target).present for target in CLASSES}
 
-    def part(self, starts: Mapping[int, Sequence[int]]) -> Column:
-        """The part, from 0, that a row is in when each class is cut before the given places."""
+    def part(self, starts: Mapping[int, Sequence[int]]) -> str:
+        """SQL for a row's part, from 0, when each class is cut before the given places."""
         places = {c: [at for at in starts[c] if at < self.sizes[c]] for c in starts}
         cutoffs = self._ranked.at(places)
         passed = [
-            ((self._label == target) & (self._draw >= cutoffs[target][place])).cast("int")
+            f"int({LABEL} = {target} AND {self._draw} >= {cutoffs[target][place]})"
             for target in places
             for place in places[target]
         ]
-        return sum(passed, F.lit(0))
+        return f"({' + '.join(['0', *passed])})"
 
 
 def stratified_split(
-    df: DataFrame,
-    test_share: Fraction = TEST_SHARE,
-    key: str = KEY,
-    label: str = LABEL,
-    seed: int = SEED,
+    df: DataFrame, test_share: Fraction = TEST_SHARE, key: str = KEY, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``, which is 'test' for exactly the share of each class, to the nearest row."""
-    classes = ShuffledClasses(df, "split", key, label, seed)
+    classes = ShuffledClasses(df, "split", key, seed)
     n_test = {c: [math.floor(n * test_share + Fraction(1, 2))] for c, n in classes.sizes.items()}
-    return df.withColumn("split", F.when(classes.part(n_test) == 0, TEST).otherwise(TRAIN))
-
-
-def is_test() -> Column:
-    """Whether a row of a split table is held out."""
-    return F.col("split") == TEST
+    return _with_split(df, f"{classes.part(n_test)} = 0")
 
 
 def stable_split(
     df: DataFrame, test_share: Fraction = TEST_SHARE, key: str = KEY, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``, decided by the key alone, so no row changes sides as the table grows."""
-    held_out = unit_draw("holdout", key, seed=seed) < float(test_share)
-    return df.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
+    return _with_split(df, f"{unit_draw('holdout', key, seed=seed)} < {literal(float(test_share))}")
 
 
 def stratified_folds(
-    df: DataFrame, n_folds: int = N_FOLDS, key: str = KEY, label: str = LABEL, seed: int = SEED
+    df: DataFrame, n_folds: int = N_FOLDS, key: str = KEY, seed: int = SEED
 ) -> DataFrame:
     """Add ``fold``. Fold sizes differ by at most one row, within each class and in total."""
-    classes = ShuffledClasses(df, "fold", key, label, seed)
+    classes = ShuffledClasses(df, "fold", key, seed)
     starts, dealt = {}, 0
     for target, n in classes.sizes.items():
         # A class's leftover rows go to the folds that are next in turn after the class before.
         sizes = [n // n_folds + ((fold - dealt) % n_folds < n % n_folds) for fold in range(n_folds)]
         starts[target] = list(accumulate(sizes[:-1]))
         dealt += n
-    return df.withColumn("fold", classes.part(starts))
+    return with_columns(df, {"fold": classes.part(starts)})
 
 
 def sample_rows(
@@ -105,11 +96,15 @@ def sample_rows(
     ``keys`` may name a frame with the same keys that is cheaper to read.
     """
     ticket = draw("sample", key, seed=seed)
-    tickets = (df if keys is None else keys).select(ticket.alias("ticket"))
+    tickets = (df if keys is None else keys).selectExpr(f"{ticket} AS ticket")
     smallest = tickets.orderBy("ticket").take(size)
 
-    def among_first(n: int) -> Column:
+    def among_first(n: int) -> str:
         winners = smallest[:n]
-        return ticket <= winners[-1].ticket if winners else F.lit(False)
+        return f"{ticket} <= {winners[-1].ticket}" if winners else "false"
+
+    return with_columns(df.where(among_first(size)), {"in_background": among_first(background)})
+
 
-    return df.where(among_first(size)).withColumn("in_background", among_first(background))
+def _with_split(df: DataFrame, held_out: str) -> DataFrame:
+    return with_columns(df, {"split": first_case({held_out: TEST}, TRAIN)})

@@ -5,36 +5,34 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from riskframe.operators.frames import named
+from riskframe.functions.sql import quoted
+from riskframe.operators.frames import aggregate
+
+_MERGED_BY = {"sum": "sum", "count": "sum", "max": "max"}
 
 
 class Summary(NamedTuple):
-    """A statistic of the non-null values. Of no values, a sum or count is 0 and the others null."""
+    """A statistic of an expression's non-null values. Of none, a sum or count is 0, others null."""
 
     statistic: Literal["mean", "max", "sum", "count"]
-    value: Column | str
+    value: str
 
-    def partials(self) -> dict[str, Column]:
+    def partials(self) -> dict[str, str]:
         """The aggregates from which the statistic follows, and which add up across batches."""
         parts = ("sum", "count") if self.statistic == "mean" else (self.statistic,)
-        return {part: _AGGREGATE[part](self.value) for part in parts}
+        return {part: f"{part}({self.value})" for part in parts}
 
-    def result(self, partials: Mapping[str, Column]) -> Column:
+    def result(self, partials: Mapping[str, str]) -> str:
         """The statistic, given its partial aggregates over all rows."""
         if self.statistic == "mean":
-            return F.try_divide(partials["sum"], partials["count"])
+            return f"try_divide({partials['sum']}, {partials['count']})"
         if self.statistic == "sum":
-            return F.coalesce(partials["sum"], F.lit(0.0))
+            return f"coalesce({partials['sum']}, 0D)"
         return partials[self.statistic]
 
 
-_AGGREGATE = {"sum": F.sum, "count": F.count, "max": F.max}
-_MERGE = {"sum": F.sum, "count": F.sum, "max": F.max}
-
-
 def summarize(df: DataFrame, key: str, summaries: Mapping[str, Summary]) -> DataFrame:
     """One row per non-null key. Tasks aggregate before the shuffle, so no key is hot in it."""
     return _per_key(df, key, {name: s.result(s.partials()) for name, s in summaries.items()})
@@ -43,21 +41,22 @@ def summarize(df: DataFrame, key: str, summaries: Mapping[str, Summary]) -> Data
 def partial_summaries(df: DataFrame, key: str, summaries: Mapping[str, Summary]) -> DataFrame:
     """What must be kept of a batch of rows to summarise it later together with other batches."""
     partials = {
-        f"{name}_{part}": aggregate
+        f"{name}_{part}": figure
         for name, summary in summaries.items()
-        for part, aggregate in summary.partials().items()
+        for part, figure in summary.partials().items()
     }
     return _per_key(df, key, partials)
 
 
 def merge_summaries(partials: DataFrame, key: str, summaries: Mapping[str, Summary]) -> DataFrame:
     """``summarize`` of all the batches whose ``partial_summaries`` are given."""
-    merged = {
-        name: summary.result({part: _MERGE[part](f"{name}_{part}") for part in summary.partials()})
-        for name, summary in summaries.items()
-    }
-    return _per_key(partials, key, merged)
+
+    def merged(name: str, summary: Summary) -> str:
+        columns = {part: quoted(f"{name}_{part}") for part in summary.partials()}
+        return summary.result({part: f"{_MERGED_BY[part]}({columns[part]})" for part in columns})
+
+    return _per_key(partials, key, {name: merged(name, s) for name, s in summaries.items()})
 
 
-def _per_key(df: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
-    return df.where(F.isnotnull(key)).groupBy(key).agg(*named(aggregates))
+def _per_key(df: DataFrame, key: str, figures: Mapping[str, str]) -> DataFrame:
+    return aggregate(df.where(f"{quoted(key)} IS NOT NULL").groupBy(quoted(key)), figures)

@@ -31,7 +31,7 @@ def factorize_categories(spark: SparkSession, data: str) -> DataFrame:
 def one_hot_requests(spark: SparkSession, data: str) -> DataFrame:
     """For every valid request and text field, the one-hot indicator that is set."""
     checked = requests.validate_deliveries(requests.read_requests(spark, data))
-    texts = checked.where(requests.is_valid()).select(REQUEST_KEY, *TEXT_COLUMNS).distinct()
+    texts = checked.where(requests.IS_VALID).select(REQUEST_KEY, *TEXT_COLUMNS).distinct()
     fields = materialize(texts.toDF(REQUEST_KEY, *TEXT_FIELDS))
     return encoding.one_hot(fields, TEXT_FIELDS, REQUEST_KEY)
 
@@ -46,7 +46,7 @@ def standard_scale_features(spark: SparkSession, data: str) -> DataFrame:
 
 
 def prepare_explanation_matrix(spark: SparkSession, data: str) -> DataFrame:
-    """The model's features in untyped CSV lines as numbers: parsed if mostly numeric, else coded."""
+    """The model's features in untyped CSV lines: parsed if mostly numbers, otherwise coded."""
     columns = load_release(spark, data, models=()).preparation.among(NEW_APPLICATION)
     lines = csv_lines.read_application_lines(spark, data)
     records = csv_lines.accepted_lines(csv_lines.split_lines(lines, list(NEW_APPLICATION)))

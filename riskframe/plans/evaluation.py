@@ -2,44 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.decisions import MODEL_THRESHOLDS
 from riskframe.jobs import export
 from riskframe.models.release import LOGISTIC, TREES
 from riskframe.models.scoring import probability
 from riskframe.operators import metrics
+from riskframe.operators.frames import with_columns
 from riskframe.plans.scoring import table_and_release
 from riskframe.sources.schemas import CATEGORY_COLUMNS, LABEL
 from riskframe.sources.tables import labelled, read_labelled
 
-AGENCY_SCORES = ("ext_risk_1", "ext_risk_2", "ext_risk_3")
+AGENCIES = ("ext_risk_1", "ext_risk_2", "ext_risk_3")
 
 
 def threshold_metrics(spark: SparkSession, data: str) -> DataFrame:
     """Each agency's confusion counts, accuracy and F1 at the two decision thresholds in use."""
-    return metrics.threshold_metrics(*_agencies(spark, data), sorted(MODEL_THRESHOLDS.values()))
+    thresholds = sorted(MODEL_THRESHOLDS.values())
+    return metrics.threshold_metrics(_rated(spark, data), AGENCIES, thresholds)
 
 
 def classification_report(spark: SparkSession, data: str) -> DataFrame:
     """Each agency's precision, recall, F1 and support by class, with accuracy and averages."""
-    return metrics.classification_report(*_agencies(spark, data))
+    return metrics.classification_report(_rated(spark, data), AGENCIES)
 
 
 def roc_auc(spark: SparkSession, data: str) -> DataFrame:
     """Each agency's exact area under the ROC curve."""
-    return metrics.roc_auc(*_agencies(spark, data))
+    return metrics.roc_auc(_rated(spark, data), AGENCIES)
 
 
 def roc_auc_approx(spark: SparkSession, data: str) -> DataFrame:
     """``roc_auc`` within 0.001, without sorting the scores."""
-    return metrics.estimate_roc_auc(*_agencies(spark, data))
+    return metrics.estimate_roc_auc(_rated(spark, data), AGENCIES)
 
 
 def roc_curve(spark: SparkSession, data: str) -> DataFrame:
     """Every point of each agency's ROC curve."""
-    return metrics.roc_curve(*_agencies(spark, data))
+    return metrics.roc_curve(_rated(spark, data), AGENCIES)
 
 
 def evaluate_exported_predictions(spark: SparkSession, data: str) -> DataFrame:
@@ -52,7 +53,7 @@ def compare_stored_models(spark: SparkSession, data: str) -> DataFrame:
     table, release = table_and_release(spark, data, [TREES, LOGISTIC])
     rows = labelled(_with_outcomes(release.preparation.aligned(table)))
     risks = {"logistic": probability(release.logistic), "boosted": probability(release.boosted)}
-    return metrics.scorecard(rows, risks, MODEL_THRESHOLDS).selectExpr(
+    return metrics.scorecard(rows.withColumns(risks), MODEL_THRESHOLDS).selectExpr(
         "scorer AS model", "threshold", "n_rows", "nvl(accuracy, 0) AS accuracy", "f1", "roc_auc"
     )
 
@@ -63,12 +64,12 @@ def risk_by_segment(spark: SparkSession, data: str) -> DataFrame:
     return metrics.risk_by_segment(scored, CATEGORY_COLUMNS)
 
 
-def _agencies(spark: SparkSession, data: str) -> tuple[DataFrame, dict[str, Column]]:
-    """The labelled applications, and each agency's score where it is a probability."""
-    scores = {name: F.when(F.col(name).between(0, 1), F.col(name)) for name in AGENCY_SCORES}
-    return read_labelled(spark, data, AGENCY_SCORES), scores
+def _rated(spark: SparkSession, data: str) -> DataFrame:
+    """The labelled applications, with each agency's score where it is a probability."""
+    scores = {name: f"IF({name} >= 0 AND {name} <= 1, {name}, NULL)" for name in AGENCIES}
+    return with_columns(read_labelled(spark, data, AGENCIES), scores)
 
 
 def _with_outcomes(df: DataFrame) -> DataFrame:
     """A table whose target was too sparse to keep has no known outcomes."""
-    return df if LABEL in df.columns else df.withColumn(LABEL, F.lit(None).cast("int"))
+    return df if LABEL in df.columns else with_columns(df, {LABEL: "int(NULL)"})

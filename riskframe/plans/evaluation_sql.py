@@ -11,7 +11,8 @@ _AGENCIES = f"""
 WITH scorers AS (SELECT unnest(['ext_risk_1', 'ext_risk_2', 'ext_risk_3']) AS scorer),
 scores AS (
     SELECT scorer, target, score
-    FROM ({LABELLED_APPLICATIONS}) UNPIVOT (score FOR scorer IN (ext_risk_1, ext_risk_2, ext_risk_3))
+    FROM ({LABELLED_APPLICATIONS})
+    UNPIVOT (score FOR scorer IN (ext_risk_1, ext_risk_2, ext_risk_3))
     WHERE score BETWEEN 0 AND 1)
 """
 

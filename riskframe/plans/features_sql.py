@@ -97,7 +97,8 @@ def _final_table(signed_days: bool) -> str:
     return f"""
     {_finishing_steps(signed_days)},
     finished AS (
-        SELECT *, if(isfinite(y), y, median(y) FILTER (isfinite(y)) OVER (PARTITION BY feature)) AS z
+        SELECT sk_id_curr, feature,
+               if(isfinite(y), y, median(y) FILTER (isfinite(y)) OVER (PARTITION BY feature)) AS z
         FROM clipped),
     numbers AS (
         SELECT sk_id_curr, (max(z) FILTER (feature = 'target'))::INTEGER AS target,
@@ -120,8 +121,9 @@ APPLICATION_FINAL_SIGNED_DAYS = _final_table(signed_days=True)
 
 FINAL_TABLE_REPORT = f"""
 {_finishing_steps(signed_days=False)}
-SELECT feature, n_missing / n_rows AS missing_ratio, dropped, if(dropped, NULL, middle) AS fill_value,
-       if(dropped, NULL, n_missing) AS n_filled, q1, q3, n_capped
+SELECT feature, n_missing / n_rows AS missing_ratio, dropped,
+       if(dropped, NULL, middle) AS fill_value, if(dropped, NULL, n_missing) AS n_filled,
+       q1, q3, n_capped
 FROM gaps LEFT JOIN (
     SELECT feature, q1, q3, count(*) FILTER (x <> y AND abs(x - y) > 1e-6) AS n_capped
     FROM clipped GROUP BY ALL) USING (feature)

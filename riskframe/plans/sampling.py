@@ -36,7 +36,8 @@ def stratified_folds(spark: SparkSession, data: str) -> DataFrame:
 
 def sample_applications(spark: SparkSession, data: str) -> DataFrame:
     """1,000 applications to explain, 100 of them flagged as the background."""
-    return splits.sample_rows(read_applications(spark, data), keys=read_applications(spark, data, []))
+    ids = read_applications(spark, data, [])
+    return splits.sample_rows(read_applications(spark, data), keys=ids)
 
 
 def minority_neighbors(spark: SparkSession, data: str) -> DataFrame:
@@ -62,8 +63,8 @@ def undersample_majority(spark: SparkSession, data: str) -> DataFrame:
 def rebalance_training_set(spark: SparkSession, data: str) -> DataFrame:
     """A split whose training side is oversampled, then undersampled; the test side is untouched."""
     rows = splits.stratified_split(_vectors(spark, data))
-    training = resampling.rebalance(rows.where(~splits.is_test()), NUMBER_COLUMNS)
-    held_out = resampling.as_real(rows.where(splits.is_test()), NUMBER_COLUMNS)
+    training = resampling.rebalance(rows.where(splits.IS_TRAIN), NUMBER_COLUMNS)
+    held_out = resampling.as_real(rows.where(splits.IS_TEST), NUMBER_COLUMNS)
     return training.select(F.lit(splits.TRAIN).alias("split"), "*").unionByName(
         held_out.withColumn("split", F.lit(splits.TEST))
     )
@@ -79,4 +80,4 @@ def _vectors(spark: SparkSession, data: str) -> DataFrame:
 
 def _minority(spark: SparkSession, data: str) -> DataFrame:
     vectors = _vectors(spark, data)
-    return vectors.where(Classes.of(vectors).is_minority())
+    return Classes.of(vectors).minority_rows(vectors)

@@ -22,7 +22,8 @@ pairs AS (
     SELECT a.sk_id_curr, b.sk_id_curr AS neighbor_id,
            sqrt({each("(a.$ - b.$) * (a.$ - b.$)", NUMBER_COLUMNS, " + ")}) AS distance
     FROM minority AS a JOIN minority AS b ON a.sk_id_curr <> b.sk_id_curr)
-SELECT sk_id_curr, (row_number() OVER nearest_first)::INTEGER AS neighbor_rank, neighbor_id, distance
+SELECT sk_id_curr, (row_number() OVER nearest_first)::INTEGER AS neighbor_rank,
+       neighbor_id, distance
 FROM pairs WINDOW nearest_first AS (PARTITION BY sk_id_curr ORDER BY distance, neighbor_id)
 QUALIFY neighbor_rank <= 5
 """

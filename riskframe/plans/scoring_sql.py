@@ -38,7 +38,8 @@ def as_trained(rows: str, key: str, texts: Sequence[str]) -> str:
         UNPIVOT (number FOR feature IN (COLUMNS(* EXCLUDE ({key}))))),
     texts AS (FROM (SELECT {key}, {names} FROM given) UNPIVOT (category FOR feature IN ({names})))
     SELECT {key}, feature, NOT list_contains(categories, category) AS unseen,
-           coalesce(number, if(unseen, len(categories), list_position(categories, category) - 1)) AS x,
+           if(unseen, len(categories), list_position(categories, category) - 1) AS code,
+           coalesce(number, code) AS x,
            if(isfinite(x), (x - scale_mean) / scale_std, 0) AS model_input
     FROM (SELECT {key} FROM given) CROSS JOIN model_features
     LEFT JOIN numbers USING ({key}, feature) LEFT JOIN texts USING ({key}, feature)
@@ -59,7 +60,8 @@ texts AS (
     SELECT sk_id_curr, feature, min(sk_id_curr) OVER (PARTITION BY feature, category) AS first_id
     FROM final UNPIVOT (category FOR feature IN ({", ".join(CATEGORY_COLUMNS)}))),
 known AS (
-    SELECT sk_id_curr, feature, x FROM final UNPIVOT (x FOR feature IN ({each("$", NUMERIC_FEATURES)}))
+    SELECT sk_id_curr, feature, x
+    FROM final UNPIVOT (x FOR feature IN ({", ".join(NUMERIC_FEATURES)}))
     UNION ALL
     SELECT sk_id_curr, feature, dense_rank() OVER (PARTITION BY feature ORDER BY first_id) - 1
     FROM texts),
@@ -124,7 +126,8 @@ FROM checked LEFT JOIN ({tree_risk(_NUMBERS_AS_SENT, "request_id")}) USING (requ
 
 _REQUEST_FEATURES = f"""
 SELECT *, {AMOUNT_RATIOS}
-FROM (SELECT request_id, {each(_UNLESS_NEGATIVE, ["amt_income_total", "amt_credit", "amt_annuity"])},
+FROM (SELECT request_id,
+             {each(_UNLESS_NEGATIVE, ["amt_income_total", "amt_credit", "amt_annuity"])},
              {AGE_AND_TENURE}, {each(f"{STANDARDIZED} AS $", TEXT_COLUMNS)}
       FROM ({VALIDATED_REQUESTS}) WHERE status = 'ok')
 """

@@ -13,7 +13,9 @@ SELECT request_id, sent_at, prediction, probability
 FROM api_requests JOIN ({REQUEST_ANSWERS}) USING (request_id) WHERE status = 'ok'
 """
 
-REQUEST_DECISIONS = f"SELECT * FROM ({_SENT}) JOIN ({REQUEST_ANSWERS_AS_TRAINED}) USING (request_id)"
+REQUEST_DECISIONS = f"""
+SELECT * FROM ({_SENT}) JOIN ({REQUEST_ANSWERS_AS_TRAINED}) USING (request_id)
+"""
 
 HOURLY_OUTCOMES = f"""
 SELECT date_trunc('hour', sent_at) AS hour_start, count(*) AS n_requests,

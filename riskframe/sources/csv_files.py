@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.numbers import nan_to_null
-from riskframe.operators.frames import with_columns_once
-from riskframe.sources.schemas import Schema, float_columns, quoted
+from riskframe.functions.sql import literal, quoted
+from riskframe.operators.frames import with_columns, with_columns_once
+from riskframe.sources.schemas import Schema, float_columns
 
 # The texts that mean "no value" in a CSV field: the default list of pandas.
 MISSING_TOKENS = (
@@ -33,7 +33,6 @@ MISSING_TOKENS = (
     "nan",
     "null",
 )
-_MISSING_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim text when writing.
 _DIALECT = {
@@ -45,14 +44,14 @@ _DIALECT = {
 }
 
 
-def unless_missing(name: str) -> Column:
-    """A text column with null in place of the missing-value tokens."""
-    return F.expr(f"IF({quoted(name)} IN ({_MISSING_LIST}), NULL, {quoted(name)})")
+def unless_missing(text: str) -> str:
+    """SQL for a text with null in place of the missing-value tokens."""
+    return f"IF({text} IN ({', '.join(map(literal, MISSING_TOKENS))}), NULL, {text})"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of headed UTF-8 files. Null and NaN become empty fields."""
-    blanked = df.withColumns({name: nan_to_null(name) for name in float_columns(df)})
+    blanked = with_columns(df, {name: nan_to_null(quoted(name)) for name in float_columns(df)})
     blanked.write.options(**_DIALECT).csv(path)
 
 
@@ -73,19 +72,16 @@ def read_csv(
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
     text = reader.csv(path, multiLine=multiline)
     names = [name.lower() for name in text.columns]
-    columns = {
-        name: (
-            F.coalesce(name, F.lit(""))
-            if name in verbatim
-            else _parse(unless_missing(name), schema.get(name, "string"))
-        )
-        for name in names
-    }
+    columns = {name: _parse(quoted(name), schema.get(name, "string")) for name in names}
+    columns |= {name: f"nvl({quoted(name)}, '')" for name in names if name in verbatim}
     return with_columns_once(text.toDF(*names), columns)
 
 
-def _parse(text: Column, kind: str) -> Column:
-    if kind in ("int", "bigint"):
-        # Tools without nullable integers write 3 as "3.0" in a column that has gaps.
-        return F.coalesce(text.try_cast(kind), F.regexp_replace(text, r"\.0*$", "").try_cast(kind))
-    return text.try_cast(kind)
+def _parse(text: str, kind: str) -> str:
+    if kind == "string":
+        return unless_missing(text)
+    if kind == "double":
+        return nan_to_null(f"try_cast({text} AS double)")
+    # Tools without nullable integers write 3 as "3.0" in a column that has gaps.
+    whole = f"IF(endswith({text}, '.0'), substr({text}, 1, length({text}) - 2), {text})"
+    return f"try_cast({whole} AS {kind})"

@@ -9,13 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.numbers import parse_number
-from riskframe.operators.frames import with_columns_once
+from riskframe.functions.sql import array, first_case, literal, quoted
+from riskframe.operators.frames import aggregate, with_columns, with_columns_once
 from riskframe.sources.csv_files import unless_missing
-from riskframe.sources.schemas import CSV_LINES, Schema, quoted
+from riskframe.sources.schemas import CSV_LINES, Schema
 from riskframe.sources.tables import read_table, small_table, write_table
 
 REJECTED_LINES = "rejected_lines"
@@ -41,31 +41,24 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Missing-value tokens become null.
     """
     header = rf'\A("?){re.escape(columns[0].upper())}\1(?:,|\z)'
-    line = F.col("line_text")
-    records = lines.where((line != "") & ~line.rlike(header))
-    reason = F.when(F.isnull("_fields"), BAD_QUOTING).when(
-        F.size("_fields") != len(columns), WRONG_FIELD_COUNT
-    )
-    fields = {name: F.get("_fields", place) for place, name in enumerate(columns)}
-    return (
-        with_columns_once(records, {"_fields": _fields(line)})
-        .withColumns({"reason": reason, **fields})
-        .withColumns({name: unless_missing(name) for name in columns})
-        .drop("_fields")
-    )
+    records = lines.where(f"line_text != '' AND NOT rlike(line_text, {literal(header)})")
+    faults = {"_fields IS NULL": BAD_QUOTING, f"size(_fields) != {len(columns)}": WRONG_FIELD_COUNT}
+    fields = {name: unless_missing(f"get(_fields, {at})") for at, name in enumerate(columns)}
+    split = with_columns_once(records, {"_fields": _fields("line_text")})
+    return with_columns(split, {"reason": first_case(faults), **fields}).drop("_fields")
 
 
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """``split_lines`` in the declared types; a number that does not fit is a further ``reason``."""
-    typed = {name: f"_typed_{name}" for name, kind in schema.items() if kind != "string"}
-    numbers = {typed[name]: parse_number(name, schema[name]) for name in typed}
-    parsed = with_columns_once(split_lines(lines, list(schema)), numbers)
-    misfits = [
-        F.when(F.isnotnull(name) & F.isnull(number), f"{BAD_NUMBER}:{name}")
-        for name, number in typed.items()
-    ]
-    values = {name: F.col(number) for name, number in typed.items()}
-    return parsed.withColumns({"reason": F.coalesce("reason", *misfits), **values}).drop(*numbers)
+    kinds = {name: kind for name, kind in schema.items() if kind != "string"}
+    given = {"_given": array(f"{quoted(name)} IS NOT NULL" for name in kinds)}
+    numbers = {name: parse_number(quoted(name), kind) for name, kind in kinds.items()}
+    parsed = with_columns_once(split_lines(lines, list(schema)), given | numbers)
+    misfits = {
+        f"_given[{at}] AND {quoted(name)} IS NULL": f"{BAD_NUMBER}:{name}"
+        for at, name in enumerate(kinds)
+    }
+    return with_columns(parsed, {"reason": f"nvl(reason, {first_case(misfits)})"}).drop("_given")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -87,41 +80,32 @@ def accept_or_quarantine(lines: DataFrame, schema: Schema, folder: str) -> DataF
 
 def infer_column_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The type that every value of a text column fits, and how many values are of each kind."""
-    kind = (
-        F.when(F.isnull("text"), "n_missing")
-        .when(F.isnotnull(parse_number("text", "bigint")), "n_integer")
-        .when(F.isnotnull(parse_number("text", "double")), "n_decimal")
-        .otherwise("n_text")
-    )
-    kinds = ["n_missing", "n_integer", "n_decimal", "n_text"]
-    cells = records.select(F.posexplode(F.array(*columns)).alias("ordinal", "text"))
-    counts = cells.groupBy("ordinal", kind.alias("kind")).count()
+    tests = {
+        "text IS NULL": "n_missing",
+        f"{parse_number('text', 'bigint')} IS NOT NULL": "n_integer",
+        f"{parse_number('text', 'double')} IS NOT NULL": "n_decimal",
+    }
+    cells = records.selectExpr(f"posexplode({array(map(quoted, columns))}) AS (ordinal, text)")
+    kinds = cells.selectExpr("ordinal", f"{first_case(tests, 'n_text')} AS kind")
     header = small_table(
         records.sparkSession, enumerate(columns), {"ordinal": "int", "column_name": "string"}
     )
-    totals = [F.expr(f"sum(IF(kind = '{name}', count, 0)) AS {name}") for name in kinds]
-    inferred = (
-        F.when(F.expr("n_text > 0"), "string")
-        .when(F.expr("n_integer > 0 AND n_decimal = 0"), "bigint")
-        .otherwise("double")
-    )
-    return (
-        header.join(counts, "ordinal", "left")
-        .groupBy("column_name", "ordinal")
-        .agg(*totals)
-        .withColumn("inferred_type", inferred)
-    )
+    counts = header.join(kinds.groupBy("ordinal", "kind").count(), "ordinal", "left")
+    totals = {name: f"sum(IF(kind = '{name}', count, 0))" for name in [*tests.values(), "n_text"]}
+    verdicts = {"n_text > 0": "string", "n_integer > 0 AND n_decimal = 0": "bigint"}
+    by_column = aggregate(counts.groupBy("column_name", "ordinal"), totals)
+    return with_columns(by_column, {"inferred_type": first_case(verdicts, "double")})
 
 
-def _fields(line: Column) -> Column:
+def _fields(line: str) -> str:
     """The unquoted fields of a line; null if a quote is left open or followed by more text."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        plain = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), plain).otherwise(field)
-
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(raw_fields, unquote)
-    )
+    whole_line, next_field = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), literal(rf"\G({_FIELD}),")
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN rlike({line}, {whole_line}) THEN transform(
+            regexp_extract_all(concat({line}, ','), {next_field}, 1),
+            field -> IF(
+                startswith(field, '"'),
+                replace(substr(field, 2, length(field) - 2), '""', '"'),
+                field))
+        END"""

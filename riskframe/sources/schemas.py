@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from riskframe.functions.sql import quoted
+
 Schema = Mapping[str, str]
 
 KEY = "sk_id_curr"
@@ -134,20 +135,6 @@ FINAL_TABLE = {
 }
 
 
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def literal(value: float | str | None) -> str:
-    """A number, text or null as SQL that gives back exactly this value."""
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(value, float):
-        return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
-    return "NULL" if value is None else str(value)
-
-
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())

@@ -7,10 +7,10 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from riskframe.functions.sql import quoted
 from riskframe.operators.frames import with_columns_once
 from riskframe.session import concurrently
 from riskframe.sources import files, schemas
@@ -50,7 +50,7 @@ def read_table(
     if lacking:
         raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
     retyped = [column for column, kind in found.items() if schema.get(column, kind) != kind]
-    casts = {column: F.col(column).cast(schema[column]) for column in retyped}
+    casts = {column: f"CAST({quoted(column)} AS {schema[column]})" for column in retyped}
     return with_columns_once(df, casts) if casts else df
 
 
@@ -110,8 +110,8 @@ def read_applications(
     else:
         wanted = {column: schemas.SOURCES[name][column] for column in (KEY, *columns)}
         rows = read_table(spark, location, name, wanted, optional)
-        rows = rows.select(*[column for column in wanted if column in rows.columns])
-    return rows.where(F.isnotnull(KEY)).distinct()
+        rows = rows.selectExpr(*[column for column in wanted if column in rows.columns])
+    return rows.where(f"{KEY} IS NOT NULL").distinct()
 
 
 def read_labelled(
@@ -124,7 +124,7 @@ def read_labelled(
 
 def labelled(df: DataFrame) -> DataFrame:
     """The rows whose target is 0 or 1."""
-    return df.where(F.col(LABEL).isin(0, 1))
+    return df.where(f"{LABEL} IN (0, 1)")
 
 
 def read_final_table(spark: SparkSession, location: str) -> DataFrame:
@@ -144,7 +144,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     """A frame of a few rows known up front. Built through Arrow, it needs no Python workers."""
     struct = StructType.fromDDL(schemas.ddl(schema))
     records = [dict(zip(schema, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.operators.cleaning import blank_invalid_numbers, nans_to_null
 from riskframe.operators.features import HISTORIES
+from riskframe.operators.frames import with_columns
 from riskframe.operators.summaries import Summary, summarize
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import KEY, SOURCES, float_columns
@@ -26,12 +26,13 @@ FEATURE_TABLE = {
 def start(spark: SparkSession, data: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Upsert the features of applicants with new payments. A repeated row counts once."""
     payments = runs.read_stream(spark, data, PAYMENTS, SOURCES[PAYMENTS], pace)
-    payments = nans_to_null(payments.where(F.isnotnull(KEY)))
+    payments = nans_to_null(payments.where(f"{KEY} IS NOT NULL"))
     # State keys are compared as bytes, so -0.0 has to become 0.0 first.
-    payments = payments.withColumns({name: F.col(name) + 0.0 for name in float_columns(payments)})
-    summaries = {"n_payments": Summary("count", KEY), **HISTORIES[PAYMENTS]()}
+    payments = with_columns(payments, {name: f"{name} + 0D" for name in float_columns(payments)})
+    summaries = {"n_payments": Summary("count", KEY), **HISTORIES[PAYMENTS]}
     features = summarize(blank_invalid_numbers(runs.first_deliveries(payments)), KEY, summaries)
-    return runs.start(spark, runs.upsert_into(features, stored_features(spark, output)), output, pace)
+    writer = runs.upsert_into(features, stored_features(spark, output))
+    return runs.start(spark, writer, output, pace)
 
 
 def stored_features(spark: SparkSession, output: str) -> KeyedTable:

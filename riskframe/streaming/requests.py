@@ -13,7 +13,7 @@ from riskframe.functions.decisions import HIGH_RISK, LOW_RISK
 from riskframe.jobs.requests import ANSWERS, REJECTIONS, RESPONSES, decide_as_trained, respond
 from riskframe.models.release import load_release
 from riskframe.sources.keyed_table import KeyedTable
-from riskframe.sources.requests import REQUEST_KEY, REQUESTS_NAME, is_valid, validate_deliveries
+from riskframe.sources.requests import IS_VALID, REQUEST_KEY, REQUESTS_NAME, validate_deliveries
 from riskframe.sources.schemas import REQUEST_LOG
 from riskframe.streaming import runs
 from riskframe.streaming.runs import Pace
@@ -48,8 +48,8 @@ def start_deciding(
     def store(deliveries: DataFrame, _batch_id: int) -> None:
         checked = validate_deliveries(deliveries).distinct().persist()
         try:
-            rejections(spark, output).upsert(checked.where(~is_valid()))
-            decisions(spark, output).upsert(decide_as_trained(checked.where(is_valid()), release))
+            rejections(spark, output).upsert(checked.where(f"NOT {IS_VALID}"))
+            decisions(spark, output).upsert(decide_as_trained(checked.where(IS_VALID), release))
         finally:
             checked.unpersist()
 

@@ -40,7 +40,8 @@ def read_stream(
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, _, file_name = path.rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", pace.max_files).parquet(path)
+    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", pace.max_files)
+    return reader.parquet(path)
 
 
 def first_deliveries(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace
     for name in unset:
         spark.conf.set(name, STATE_OPTIONS[name])
     try:
-        return writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
     finally:
         # The query has taken its own copy of the settings.
         for name in unset:
