@@ -9,7 +9,6 @@ returns a number of cells that does not depend on the number of rows.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
@@ -29,21 +28,15 @@ MAX_SUBDIVISION = 8192
 
 
 class ValueCounts(NamedTuple):
-    """What a series consists of. ``present`` includes the infinities."""
+    """How many of a series' rows are null, and how many hold a value."""
 
     missing: int = 0
     present: int = 0
-    minus_infinite: int = 0
-    plus_infinite: int = 0
 
     @property
     def rows(self) -> int:
         return self.missing + self.present
 
-    @property
-    def finite(self) -> int:
-        return self.present - self.minus_infinite - self.plus_infinite
-
 
 class _Cell(NamedTuple):
     """The values of one series that have the ranks ``first`` to ``first + size - 1``."""
@@ -77,8 +70,7 @@ class _Histogram(NamedTuple):
         return _Cell(series, int(ends[at]) - size, size, least, greatest)
 
     def counts(self) -> ValueCounts:
-        infinite = [int(self.sizes[self.least == end].sum()) for end in (-math.inf, math.inf)]
-        return ValueCounts(self.missing, int(self.sizes.sum()), *infinite)
+        return ValueCounts(self.missing, int(self.sizes.sum()))
 
 
 def as_series(df: DataFrame, values: Iterable[str], first: int = 0) -> DataFrame:

@@ -42,6 +42,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Where this escape or the line end is left unset, the parser takes a NUL character for it.
+_STRICT_READING = {"charToEscapeQuoteEscaping": '"', "mode": "FAILFAST", "enforceSchema": False}
 
 
 def unless_missing(text: str) -> str:
@@ -69,8 +71,10 @@ def read_csv(
     except in the ``verbatim`` text columns. A record with the wrong number of fields fails the
     read. Pass ``multiline=False`` if no field holds a line break: Spark can then split large files.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
-    text = reader.csv(path, multiLine=multiline)
+    reader = spark.read.options(**_DIALECT, **_STRICT_READING)
+    text = reader.csv(path, multiLine=True, lineSep="\n") if multiline else reader.csv(path)
+    if text.columns[-1].endswith("\r"):
+        text = reader.csv(path, multiLine=True, lineSep="\r\n")
     names = [name.lower() for name in text.columns]
     columns = {name: _parse(quoted(name), schema.get(name, "string")) for name in names}
     columns |= {name: f"nvl({quoted(name)}, '')" for name in names if name in verbatim}

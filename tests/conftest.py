@@ -30,3 +30,11 @@ def data():
 def tiny_data():
     """Tables with about 200 applications."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep every shuffle partition, so that small tables are spread out as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
