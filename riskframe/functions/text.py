@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from riskframe.functions.sql import first_case, literal
+from riskframe.functions.sql import array, first_case, literal
 
 MISSING_CATEGORY = "Nan"
 
 _CASED = r"[a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _SPACE = r"\p{IsWhite_Space}"
 _OUTER_SPACE = rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z"
-_PLAIN_WORDS = r"\A[a-zA-Z ]*+\z"
+# Printable ASCII in which every run of letters starts the text or follows a blank.
+_PLAIN_WORDS = r"\A(?:[a-zA-Z]*+[!-@\[-`{-~]*+(?: ++|\z))*+\z"
 
 
 def strip(text: str) -> str:
@@ -35,6 +36,14 @@ def standardize(text: str, missing: str | None = MISSING_CATEGORY) -> str:
     return f"coalesce({plain}, {title_case(strip(text))}, {literal(missing)})"
 
 
+def standardize_all(texts: Iterable[str]) -> str:
+    """An array of ``standardize`` of each text, in one loop instead of one expression each.
+
+    Written out for several columns, the generated code is too long for the JVM to compile.
+    """
+    return f"transform({array(texts)}, spelling -> {standardize('spelling')})"
+
+
 def map_values(text: str, values: Mapping[str, float]) -> str:
     """The number that ``values`` gives to exactly this text; null for any other text."""
     return first_case({f"{text} = {literal(known)}": number for known, number in values.items()})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.numbers import ratio, smoothed_ratio, years_ago
 from riskframe.functions.sql import literal, named, quoted
-from riskframe.functions.text import map_values, standardize
+from riskframe.functions.text import map_values, standardize_all
 from riskframe.operators.frames import with_columns
 from riskframe.operators.summaries import Summary, summarize
 from riskframe.sources.schemas import APPLICATION_FEATURES, APPLICATIONS, CATEGORY_COLUMNS, KEY
@@ -78,7 +78,7 @@ def application_features(applications: DataFrame, keep: Iterable[str] = ()) -> D
     income = f"IF(amt_income_total = 0, {literal(SMALLEST_INCOME)}, amt_income_total)"
     columns = {
         **{name: quoted(name) for name in applications.columns},
-        **{name: standardize(name) for name in CATEGORY_COLUMNS},
+        **{name: f"_categories[{at}]" for at, name in enumerate(CATEGORY_COLUMNS)},
         **AGE_AND_TENURE,
         "cnt_children": "double(cnt_children)",
         "amt_income_total": income,
@@ -86,7 +86,8 @@ def application_features(applications: DataFrame, keep: Iterable[str] = ()) -> D
         "annuity_income_ratio": f"try_divide(amt_annuity, {income})",
     }
     wanted = {name: columns[name] for name in (*APPLICATION_FEATURES, *keep) if name in columns}
-    return applications.where(f"{KEY} IS NOT NULL").selectExpr(*named(wanted))
+    spelled = with_columns(applications, {"_categories": standardize_all(CATEGORY_COLUMNS)})
+    return spelled.where(f"{KEY} IS NOT NULL").selectExpr(*named(wanted))
 
 
 def join_features(tables: Mapping[str, DataFrame], keep: Iterable[str] = ()) -> DataFrame:
