@@ -12,7 +12,7 @@ from riskframe.operators import metrics
 from riskframe.operators.frames import with_columns
 from riskframe.plans.scoring import table_and_release
 from riskframe.sources.schemas import CATEGORY_COLUMNS, LABEL
-from riskframe.sources.tables import labelled, read_labelled
+from riskframe.sources.tables import labelled, read_labelled, with_outcomes
 
 AGENCIES = ("ext_risk_1", "ext_risk_2", "ext_risk_3")
 
@@ -45,13 +45,13 @@ def roc_curve(spark: SparkSession, data: str) -> DataFrame:
 
 def evaluate_exported_predictions(spark: SparkSession, data: str) -> DataFrame:
     """The stored model's confusion counts, accuracy and ROC-AUC on the whole training table."""
-    return export.evaluate(_with_outcomes(export.predict(*table_and_release(spark, data))))
+    return export.evaluate(export.predict(*table_and_release(spark, data)))
 
 
 def compare_stored_models(spark: SparkSession, data: str) -> DataFrame:
     """Accuracy, F1 and ROC-AUC of the stored logistic and boosted models."""
     table, release = table_and_release(spark, data, [TREES, LOGISTIC])
-    rows = labelled(_with_outcomes(release.preparation.aligned(table)))
+    rows = labelled(release.preparation.aligned(table))
     risks = {"logistic": probability(release.logistic), "boosted": probability(release.boosted)}
     return metrics.scorecard(rows.withColumns(risks), MODEL_THRESHOLDS).selectExpr(
         "scorer AS model", "threshold", "n_rows", "nvl(accuracy, 0) AS accuracy", "f1", "roc_auc"
@@ -60,7 +60,7 @@ def compare_stored_models(spark: SparkSession, data: str) -> DataFrame:
 
 def risk_by_segment(spark: SparkSession, data: str) -> DataFrame:
     """For a dashboard: predicted and observed default risk in every category of applicant."""
-    scored = _with_outcomes(export.predict(*table_and_release(spark, data)))
+    scored = with_outcomes(export.predict(*table_and_release(spark, data)))
     return metrics.risk_by_segment(scored, CATEGORY_COLUMNS)
 
 
@@ -68,8 +68,3 @@ def _rated(spark: SparkSession, data: str) -> DataFrame:
     """The labelled applications, with each agency's score where it is a probability."""
     scores = {name: f"IF({name} >= 0 AND {name} <= 1, {name}, NULL)" for name in AGENCIES}
     return with_columns(read_labelled(spark, data, AGENCIES), scores)
-
-
-def _with_outcomes(df: DataFrame) -> DataFrame:
-    """A table whose target was too sparse to keep has no known outcomes."""
-    return df if LABEL in df.columns else with_columns(df, {LABEL: "int(NULL)"})

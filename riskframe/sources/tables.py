@@ -124,7 +124,12 @@ def read_labelled(
 
 def labelled(df: DataFrame) -> DataFrame:
     """The rows whose target is 0 or 1."""
-    return df.where(f"{LABEL} IN (0, 1)")
+    return with_outcomes(df).where(f"{LABEL} IN (0, 1)")
+
+
+def with_outcomes(df: DataFrame) -> DataFrame:
+    """The table with a target column, which is null throughout if it had none."""
+    return df if LABEL in df.columns else df.selectExpr("*", f"int(NULL) AS {LABEL}")
 
 
 def read_final_table(spark: SparkSession, location: str) -> DataFrame:
