@@ -9,6 +9,7 @@ from riskframe.functions.sql import quoted
 from riskframe.models.release import Release, load_release
 from riskframe.models.scoring import score
 from riskframe.operators.metrics import scorecard
+from riskframe.session import concurrently
 from riskframe.sources.schemas import CATEGORY_COLUMNS, FINAL_TABLE, KEY, LABEL
 from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import labelled, read_final_table, read_table, write_table
@@ -46,10 +47,16 @@ def write_predictions(
 ) -> None:
     """Write ``prediction_results`` and a report, which has an evaluation if outcomes are known."""
     scored = materialize((predict_as_trained if as_trained else predict)(table, release))
-    write_table(scored, folder, PREDICTIONS, file_format)
+    _, evaluation = concurrently(
+        table.sparkSession,
+        [
+            lambda: write_table(scored, folder, PREDICTIONS, file_format),
+            lambda: evaluate(scored).collect() if LABEL in table.columns else None,
+        ],
+    )
     report = {} if as_trained else {"features_added_as_zero": release.preparation.absent(table)}
-    if LABEL in table.columns:
-        report["evaluation"] = evaluate(scored).first().asDict()
+    if evaluation:
+        report["evaluation"] = evaluation[0].asDict()
     write_report(table.sparkSession, folder, report)
 
 

@@ -83,7 +83,7 @@ class CodeBook:
             return cls._whole(values.sparkSession, whole)
 
         if order != "code":
-            numbered = number_rows(values, ["column_name"], [order], "code")
+            numbered = number_rows(values, "column_name", order, "code")
             values = materialize(conform(numbered, CODE_TABLE))
             entries = _most_frequent(values)
         head = {}

@@ -17,7 +17,7 @@ from riskframe.functions.sql import array, literal, quoted, struct
 from riskframe.functions.text import map_values
 from riskframe.operators.frames import aggregate, aggregate_rows, with_columns
 from riskframe.operators.quantiles import estimated_quantiles
-from riskframe.operators.running import running_totals
+from riskframe.operators.running import RANGE, running_totals, sorted_ranges, sum_so_far
 from riskframe.sources.schemas import LABEL
 from riskframe.sources.tables import small_table
 
@@ -27,9 +27,10 @@ _RATES = {
     "accuracy": "try_divide(tp + tn, tp + fp + fn + tn)",
     "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
 }
-# An aggregate over ranked scores, in doubles because the number of pairs outgrows 64 bits.
-_AREA = """try_divide(
-    sum(negatives * (positives_so_far - positives / 2)), double(sum(positives)) * sum(negatives))"""
+_CLASS_SIZES = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
+# Pairs are counted in doubles, because their number outgrows 64 bits.
+_ORDERED_PAIRS = "sum(negatives * (positives_so_far - positives / 2))"
+_ALL_PAIRS = "double(sum(positives)) * sum(negatives)"
 
 
 def threshold_metrics(
@@ -86,7 +87,8 @@ def classification_report(
 
 def roc_curve(df: DataFrame, scorers: Sequence[str]) -> DataFrame:
     """Every point of each ROC curve: one per distinct score, after a start at infinity."""
-    return _ranked_scores(df, scorers).selectExpr(
+    counts = _count_by_score(_long_scores(df, scorers), scorers)
+    return running_totals(counts, "scorer", "-score", ["positives", "negatives"]).selectExpr(
         "scorer",
         "score AS threshold",
         "positives_so_far AS tp",
@@ -98,8 +100,7 @@ def roc_curve(df: DataFrame, scorers: Sequence[str]) -> DataFrame:
 
 def roc_auc(df: DataFrame, scorers: Sequence[str]) -> DataFrame:
     """The exact area under each ROC curve, ties counting half; null if a class is absent."""
-    figures = {"n_positive": "sum(positives)", "n_negative": "sum(negatives)", "roc_auc": _AREA}
-    return aggregate(_ranked_scores(df, scorers).groupBy("scorer"), figures)
+    return _exact_areas(df, scorers, {"n_positive": "positives", "n_negative": "negatives"})
 
 
 def estimate_roc_auc(
@@ -124,26 +125,24 @@ def estimate_roc_auc(
         n_negative=f"max(IF({LABEL} = 0, n_rows, 0))",
     )
     # A scorer has at most 2 * n_points + 1 rows here, so a plain window is enough.
-    so_far = {"positives_so_far": "sum(positives) OVER (PARTITION BY scorer ORDER BY score DESC)"}
+    so_far = {"positives_so_far": sum_so_far("positives", "-score", "scorer")}
     figures = {name: f"coalesce(max({name}), 0)" for name in ("n_positive", "n_negative")}
-    by_scorer = with_columns(counts, so_far).groupBy("scorer")
-    return aggregate(by_scorer, figures | {"auc_estimate": _AREA})
+    figures["auc_estimate"] = f"try_divide({_ORDERED_PAIRS}, {_ALL_PAIRS})"
+    return aggregate(with_columns(counts, so_far).groupBy("scorer"), figures)
 
 
 def scorecard(df: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
     """Per scorer, ``threshold_metrics`` at its own threshold together with the exact ROC-AUC."""
     threshold = map_values("scorer", thresholds)
-    figures = {
-        "threshold": threshold,
-        "n_rows": "sum(positives + negatives)",
-        "tp": f"sum(IF(score > {threshold}, positives, 0))",
-        "fp": f"sum(IF(score > {threshold}, negatives, 0))",
-        "fn": f"sum(IF(score > {threshold}, 0, positives))",
-        "tn": f"sum(IF(score > {threshold}, 0, negatives))",
-        "roc_auc": _AREA,
+    counts = {
+        "n_rows": "positives + negatives",
+        "tp": f"IF(score > {threshold}, positives, 0)",
+        "fp": f"IF(score > {threshold}, negatives, 0)",
+        "fn": f"IF(score > {threshold}, 0, positives)",
+        "tn": f"IF(score > {threshold}, 0, negatives)",
     }
-    by_scorer = _ranked_scores(df, list(thresholds)).groupBy("scorer")
-    return with_columns(aggregate(by_scorer, figures), _RATES)
+    areas = _exact_areas(df, list(thresholds), counts)
+    return with_columns(areas, {"threshold": threshold, **_RATES})
 
 
 def risk_by_segment(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -176,6 +175,19 @@ def _count_by_score(rows: DataFrame, scorers: Sequence[str], **figures: str) ->
     return counts.unionByName(starts, allowMissingColumns=True)
 
 
-def _ranked_scores(df: DataFrame, scorers: Sequence[str]) -> DataFrame:
-    counts = _count_by_score(_long_scores(df, scorers), scorers)
-    return running_totals(counts, ["scorer"], [counts["score"].desc()], ["positives", "negatives"])
+def _exact_areas(df: DataFrame, scorers: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
+    """Per scorer, the sums of ``counts`` over its distinct scores, and ``roc_auc``.
+
+    Each sorted range of scores counts the ordered pairs within itself. Those across ranges follow
+    from the ranges' class sizes, so the second window sees just one row per range.
+    """
+    ranges = sorted_ranges(_count_by_score(_long_scores(df, scorers), scorers), "scorer", "-score")
+    ranked = {"positives_so_far": sum_so_far("positives", "-score", "scorer", RANGE)}
+    by_range = aggregate(
+        with_columns(ranges, ranked).groupBy("scorer", RANGE),
+        {"pairs": _ORDERED_PAIRS, **_CLASS_SIZES, **{n: f"sum({counts[n]})" for n in counts}},
+    )
+    above = {"above": f"double({sum_so_far('positives', RANGE, 'scorer')} - positives)"}
+    area = f"try_divide(sum(pairs + negatives * above), {_ALL_PAIRS})"
+    totals = {name: f"sum({name})" for name in counts}
+    return aggregate(with_columns(by_range, above).groupBy("scorer"), totals | {"roc_auc": area})

@@ -17,9 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import array
+from riskframe.functions.sql import array, literal, struct
 from riskframe.operators.frames import aggregate
-from riskframe.sources.tables import small_table
 
 CELLS_PER_DOUBLING = 64
 CELLS_PER_PASS = 1 << 18
@@ -122,18 +121,14 @@ class RankedValues:
 
     def _subdivide(self, cells: Sequence[_Cell]) -> dict[int, _Histogram]:
         parts = min(max(CELLS_PER_PASS // len(cells), MIN_SUBDIVISION), MAX_SUBDIVISION)
-        kind = dict(self._values.dtypes)["value"]
-        # At most one row per wanted rank, so this side is small enough to broadcast.
-        bounds = small_table(
-            self._values.sparkSession,
-            [(at, c.series, c.least, c.greatest, c.size <= parts) for at, c in enumerate(cells)],
-            {"cell": "int", "series": "int", "low": kind, "high": kind, "few": "boolean"},
-        )
-        inside = self._values.join(F.broadcast(bounds), "series").where(
-            "value >= low AND value <= high"
-        )
-        part = f"IF(few, value, floor((value - low) / (high - low) * {parts}))"
-        return _histograms(inside, "cell", part)
+        searched = [[] for _ in range(max(cell.series for cell in cells) + 1)]
+        for at, cell in enumerate(cells):
+            bounds = {"cell": at, "low": cell.least, "high": cell.greatest, "size": cell.size}
+            searched[cell.series].append(struct({name: literal(bounds[name]) for name in bounds}))
+        own_cells = f"get({array(map(array, searched))}, series)"
+        paired = self._values.selectExpr("value", f"inline({own_cells})")
+        part = f"IF(size <= {parts}, value, floor((value - low) / (high - low) * {parts}))"
+        return _histograms(paired.where("value >= low AND value <= high"), "cell", part)
 
 
 def _histograms(values: DataFrame, group: str, *cell: str) -> dict[int, _Histogram]:

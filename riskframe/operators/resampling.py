@@ -150,9 +150,10 @@ def _segments(minority: DataFrame, columns: Sequence[str], k: int, exact: bool)
         minority.sparkSession,
         [
             partial(nearest_neighbors, minority, columns, k, exact),
-            partial(number_rows, vectors, [LABEL], [KEY], "place"),
+            partial(number_rows, vectors, LABEL, KEY, "place"),
         ],
     )
+    # Many copies of one vector share their neighbours; adaptive execution splits such a hot key.
     ends = vectors.selectExpr(f"{KEY} AS neighbor_id", "x AS y")
     segments = pairs.join(starts, KEY).join(ends, "neighbor_id")
     return with_columns(segments, {"segment": f"place * {k} + neighbor_rank - 1"})

@@ -1,47 +1,50 @@
-"""Running totals and row numbers over groups too large for one task."""
+"""Running totals and row numbers over groups too large for one task.
+
+A plain window would put a whole group into one task. Here the rows are cut into sorted ranges, and
+each range adds up its own rows on top of the totals of the ranges before it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.frames import aggregate, with_columns
 from riskframe.sources.scratch import materialize
 
+RANGE = "_range"
+
+
+def sorted_ranges(df: DataFrame, group: str, order: str) -> DataFrame:
+    """Add ``_range``, which cuts each group into runs of task size along an expression."""
+    cut = df.repartitionByRange(group, F.expr(order))
+    return with_columns(cut, {RANGE: "spark_partition_id()"})
 
-def running_totals(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
-) -> DataFrame:
-    """Add ``<count>_so_far`` (this row included) and ``<count>_total`` within each group.
 
-    ``order`` must tell the rows of a group apart. A plain window would put a whole group into one
-    task, so the rows are cut into sorted ranges, and each range adds up its own rows on top of the
-    totals of the ranges before it.
-    """
-    ranges = df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+def sum_so_far(value: str, order: str, *partition: str) -> str:
+    """SQL for a running sum, this row included, over partitions that are known to be small."""
+    window = f"PARTITION BY {', '.join(partition)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    return f"sum({value}) OVER ({window})"
+
+
+def running_totals(df: DataFrame, group: str, order: str, counts: Sequence[str]) -> DataFrame:
+    """Add ``<count>_so_far`` and ``<count>_total``. ``order`` must tell a group's rows apart."""
     # Range boundaries come from a sample, so they are pinned before they are used twice.
-    ranges = materialize(ranges)
-
-    group = Window.partitionBy(*groups)
-    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranges.groupBy(*groups, "_range").agg(*[F.sum(name).alias(name) for name in counts])
-    offsets = sums.select(
-        *groups,
-        "_range",
-        *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_so_far") for n in counts],
-        *[F.sum(name).over(group).alias(f"{name}_total") for name in counts],
+    ranges = materialize(sorted_ranges(df, group, order))
+    sums = aggregate(ranges.groupBy(group, RANGE), {name: f"sum({name})" for name in counts})
+    offsets = sums.selectExpr(
+        group,
+        RANGE,
+        *[f"{sum_so_far(name, RANGE, group)} - {name} AS {name}_so_far" for name in counts],
+        *[f"sum({name}) OVER (PARTITION BY {group}) AS {name}_total" for name in counts],
     )
-
-    within = Window.partitionBy(*groups, "_range").orderBy(*order)
-    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    so_far = {f"{n}_so_far": F.col(f"{n}_so_far") + F.sum(n).over(within) for n in counts}
-    return ranges.join(offsets, [*groups, "_range"]).withColumns(so_far).drop("_range")
+    so_far = {f"{n}_so_far": f"{n}_so_far + {sum_so_far(n, order, group, RANGE)}" for n in counts}
+    return with_columns(ranges.join(offsets, [group, RANGE]), so_far).drop(RANGE)
 
 
-def number_rows(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
+def number_rows(df: DataFrame, group: str, order: str, name: str) -> DataFrame:
     """Number the rows of each group from 0, without gaps, in the given order."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), groups, order, ["_one"])
-    return counted.select(*df.columns, (F.col("_one_so_far") - 1).alias(name))
+    counted = running_totals(with_columns(df, {"_one": "1"}), group, order, ["_one"])
+    return with_columns(counted, {name: "_one_so_far - 1"}).select(*df.columns, name)

@@ -25,13 +25,24 @@ WHERE sk_id_curr <> 'SK_ID_CURR'
 
 _NUMBERS = {name: kind for name, kind in NEW_APPLICATION.items() if kind != "string"}
 _TYPED = ", ".join(f"try_cast(trim({name}) AS {kind}) AS {name}" for name, kind in _NUMBERS.items())
-_ALL_FIT = " AND ".join(
-    f"""({name} IS NULL OR {each(IS_NUMBER if kind == "double" else IS_INTEGER, [name])}
-         AND try_cast(trim({name}) AS {kind}) IS NOT NULL)"""
+_MISFITS = " ".join(
+    f"""WHEN NOT ({each(IS_NUMBER if kind == "double" else IS_INTEGER, [name])}
+                  AND try_cast(trim({name}) AS {kind}) IS NOT NULL)
+             AND {name} IS NOT NULL THEN 'bad_number:{name}'"""
     for name, kind in _NUMBERS.items()
 )
 
-TYPED_CSV_RECORDS = f"SELECT * REPLACE ({_TYPED}) FROM ({CSV_RECORDS}) WHERE {_ALL_FIT}"
+TYPED_CSV_RECORDS = f"""
+SELECT * REPLACE ({_TYPED}) FROM ({CSV_RECORDS}) WHERE CASE {_MISFITS} END IS NULL
+"""
+
+REJECTED_CSV_LINES = f"""
+SELECT line.*,
+       CASE WHEN NOT regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN 'bad_quoting'
+            WHEN record.line_id IS NULL THEN 'wrong_field_count' {_MISFITS} END AS reason
+FROM application_csv AS line LEFT JOIN ({CSV_RECORDS}) AS record USING (line_id)
+WHERE reason IS NOT NULL AND line_text <> '' AND split_part(line_text, ',', 1) <> 'SK_ID_CURR'
+"""
 
 CSV_COLUMN_TYPES = f"WITH records AS ({CSV_RECORDS}) " + union(
     f"""

@@ -55,6 +55,11 @@ def smote_oversample(spark: SparkSession, data: str) -> DataFrame:
     return resampling.oversample(_vectors(spark, data), NUMBER_COLUMNS)
 
 
+def smote_oversample_approx(spark: SparkSession, data: str) -> DataFrame:
+    """``smote_oversample`` between the neighbours that ``minority_neighbors_approx`` finds."""
+    return resampling.oversample(_vectors(spark, data), NUMBER_COLUMNS, exact=False)
+
+
 def undersample_majority(spark: SparkSession, data: str) -> DataFrame:
     """The minority, and as much of the majority as makes the minority 0.8 times its size."""
     return resampling.undersample(_outcomes(spark, data))

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.sources import files
 from riskframe.sources.schemas import Schema, conform, ddl
 from riskframe.sources.tables import small_table
-from riskframe.sources.versions import complete_versions, new_version, tag_of
+from riskframe.sources.versions import all_versions, is_complete, new_version, number_of, tag_of
 
-_WHOLE = "whole"
 _CHANGES = "changes"
+_MERGED_SINCE = "since-"
 
 
 @dataclass(frozen=True)
@@ -20,8 +21,8 @@ class KeyedTable:
     """One row per ``key``.
 
     An upsert writes only the changed rows, as a new version; reading takes each key's newest row.
-    Applying the same upsert twice is harmless, which makes replayed stream batches safe. After
-    ``max_versions`` the table is rewritten whole, so a key never has more rows than that to merge.
+    Applying the same upsert twice is harmless, which makes replayed stream batches safe. Versions
+    are merged once there are ``max_versions``, so a key never has more rows than that.
     """
 
     spark: SparkSession
@@ -32,22 +33,26 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, all or none. ``rows`` holds each key at most once."""
-        with new_version(self.spark, self.location, _CHANGES) as folder:
-            conform(rows, self.schema).write.parquet(folder)
-        if len(self._live_versions()) >= self.max_versions:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table as one version. Older ones are no longer read afterwards."""
-        merged = self.read()
-        with new_version(self.spark, self.location, _WHOLE) as folder:
-            merged.write.parquet(folder)
+        self._write(conform(rows, self.schema), _CHANGES)
+        if len(live := self._live_versions()) >= self.max_versions:
+            self._merge_newest(live)
 
     def read(self) -> DataFrame:
         """The table as of now."""
-        folders = self._live_versions()
-        if not folders:
-            return small_table(self.spark, [], self.schema)
+        live = self._live_versions()
+        return self._newest_rows(live) if live else small_table(self.spark, [], self.schema)
+
+    def _merge_newest(self, live: list[str]) -> None:
+        """A large old version is left alone until the newer ones together are half its size."""
+        sizes = [files.size_in_bytes(self.spark, folder) for folder in live]
+        n = next((n for n in range(2, len(live)) if sizes[n] > 2 * sum(sizes[:n])), len(live))
+        self._write(self._newest_rows(live[:n]), f"{_MERGED_SINCE}{_first_covered(live[n - 1])}")
+
+    def _write(self, rows: DataFrame, tag: str) -> None:
+        with new_version(self.spark, self.location, tag) as folder:
+            rows.write.parquet(folder)
+
+    def _newest_rows(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.schema(ddl(self.schema)).parquet(*folders)
         if len(folders) == 1:
             return rows
@@ -60,9 +65,18 @@ class KeyedTable:
         )
 
     def _live_versions(self) -> list[str]:
-        folders = []
-        for folder in complete_versions(self.spark, self.location):
-            folders.append(folder)
-            if tag_of(folder) == _WHOLE:
-                break
-        return folders
+        """The versions that no merge has replaced, newest first."""
+        live = []
+        for folder in all_versions(self.spark, self.location):
+            replaced = live and number_of(folder) >= _first_covered(live[-1])
+            if not replaced and is_complete(self.spark, folder):
+                live.append(folder)
+                if _first_covered(folder) == 1:
+                    break
+        return live
+
+
+def _first_covered(folder: str) -> int:
+    """The number of the oldest version whose rows this one holds."""
+    tag = tag_of(folder)
+    return number_of(folder) if tag == _CHANGES else int(tag.removeprefix(_MERGED_SINCE))

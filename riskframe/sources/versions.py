@@ -32,17 +32,26 @@ def new_version(spark: SparkSession, location: str, tag: str | None = None) -> I
     """Yield a fresh folder under ``location``; it becomes current if the block succeeds."""
     if tag is not None and not re.fullmatch(r"[\w.-]+", tag):
         raise ValueError(f"a version tag may hold letters, digits, '_', '.' and '-': {tag!r}")
-    newest = next(files.names_descending(spark, f"{location}/{_VERSION_PATTERN}"), "0")
-    folder = f"{location}/{int(newest[:_DIGITS]) + 1:0{_DIGITS}}-{tag or uuid.uuid4().hex[:8]}"
+    newest = next(map(number_of, all_versions(spark, location)), 0)
+    folder = f"{location}/{newest + 1:0{_DIGITS}}-{tag or uuid.uuid4().hex[:8]}"
     yield folder
     files.write_text(spark, f"{folder}/{COMPLETE_MARKER}", "")
 
 
+def all_versions(spark: SparkSession, location: str) -> Iterator[str]:
+    """The numbered folders under ``location``, finished or not, newest first."""
+    for name in files.names_descending(spark, f"{location}/{_VERSION_PATTERN}"):
+        yield f"{location}/{name}"
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote a version finished it."""
+    return files.exists(spark, f"{folder}/{COMPLETE_MARKER}")
+
+
 def complete_versions(spark: SparkSession, location: str) -> Iterator[str]:
     """The finished folders under ``location``, newest first."""
-    for name in files.names_descending(spark, f"{location}/{_VERSION_PATTERN}"):
-        if files.exists(spark, f"{location}/{name}/{COMPLETE_MARKER}"):
-            yield f"{location}/{name}"
+    return (folder for folder in all_versions(spark, location) if is_complete(spark, folder))
 
 
 def current_version(spark: SparkSession, location: str) -> str:
@@ -50,6 +59,11 @@ def current_version(spark: SparkSession, location: str) -> str:
     return next(complete_versions(spark, location), location)
 
 
+def number_of(folder: str) -> int:
+    """A version's place in the order of writing, from 1."""
+    return int(folder.rpartition("/")[2][:_DIGITS])
+
+
 def tag_of(folder: str) -> str:
     """The tag that a version was created with."""
     return folder.rpartition("/")[2][_DIGITS + 1 :]

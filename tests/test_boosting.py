@@ -93,10 +93,11 @@ def test_trees_are_offered_their_share_of_rows_and_features():
 
 def test_held_out_accuracy_is_on_a_par_with_mllib(spark, problem, forest):
     x, y = problem
-    table = VectorAssembler(inputCols=COLUMNS, outputCol="features").transform(as_frame(spark, x, y))
+    assembler = VectorAssembler(inputCols=COLUMNS, outputCol="features")
+    table = assembler.transform(as_frame(spark, x, y))
     rival = GBTClassifier(labelCol="target", maxIter=15, maxDepth=4, stepSize=0.3, seed=42)
     scored = rival.fit(table.where("fold = 0")).transform(table.where("fold != 0")).collect()
-    rival_area = pairwise_auc([row.target for row in scored], [row.probability[1] for row in scored])
+    rival_area = pairwise_auc(*zip(*[(row.target, row.probability[1]) for row in scored]))
     assert pairwise_auc(y[N_TRAINING:], forest.margins(x[N_TRAINING:])) > rival_area - 0.005
 
 

@@ -32,7 +32,8 @@ def test_ratio_divides_like_real_numbers(spark):
 
 def test_smoothed_ratio_is_null_unless_finite(spark):
     pairs = [(6, 2), (1, -1), (INF, 1), (NAN, 1), (1, INF), (None, 1)]
-    assert evaluate(spark, numbers.smoothed_ratio("a", "b"), pairs) == [2, None, None, None, 0, None]
+    ratios = evaluate(spark, numbers.smoothed_ratio("a", "b"), pairs)
+    assert ratios == [2, None, None, None, 0, None]
 
 
 def test_extreme_integers_do_not_overflow(spark):
@@ -101,7 +102,7 @@ def test_values_are_mapped_exactly(spark):
 
 
 def test_draws_are_uniform_and_independent(spark):
-    kinds = [draws.unit_draw("a", "id"), draws.unit_draw("b", "id"), draws.unit_draw("a", "id", seed=1)]
+    kinds = [draws.unit_draw(purpose, "id", seed=seed) for purpose, seed in zip("aba", [1, 1, 2])]
     drawn = np.array(spark.range(20_000).selectExpr("id", *kinds).collect())
     assert np.abs(np.corrcoef(drawn.T) - np.eye(4)).max() < 0.03
     assert np.abs(np.sort(drawn[:, 1]) - np.linspace(0, 1, 20_000)).max() < 0.015

@@ -11,10 +11,19 @@ import pytest
 
 from riskframe import cli
 from riskframe.jobs import explain, export, feature_table, new_applications, requests
-from riskframe.plans import encoding, features, features_sql, intake_sql, quality_sql, scoring_sql
+from riskframe.plans import (
+    encoding,
+    features,
+    features_sql,
+    intake_sql,
+    quality,
+    quality_sql,
+    scoring_sql,
+)
 from riskframe.sources.schemas import FINAL_TABLE, SOURCES, conform
 from riskframe.sources.tables import read_final_table
 from riskframe.streaming.runs import Pace
+from tests.odd_tables import empty_tables
 from tests.support import assert_matches_sql, derive_tables, report_of, run_sql, written
 
 DAY_FEATURES = [
@@ -162,6 +171,20 @@ def test_a_replay_keeps_rejections_apart_with_their_bodies(spark, tiny_data, tmp
     assert len(pd.read_parquet(f"{folder}/responses/outcome=answered")) == len(sent) - len(rejected)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (features.build_application_final, features_sql.APPLICATION_FINAL),
+        (quality.cleaning_report, quality_sql.CLEANING_REPORT),
+        (quality.amount_quartiles, quality_sql.AMOUNT_QUARTILES),
+    ],
+    ids=["final table", "cleaning report", "quartiles"],
+)
+def test_empty_sources(spark, tiny_data, tmp_path, query, sql):
+    sources = empty_tables(tiny_data, tmp_path)
+    assert_matches_sql(query(spark, sources), sql, sources)
+
+
 def test_a_missing_target_is_filled_with_a_whole_class(spark, tiny_data, tmp_path):
     def evenly_split(table):
         rows = [{"sk_id_curr": key, "target": target} for key, target in enumerate([0, 1, None])]

@@ -58,10 +58,10 @@ def test_estimated_amount_quartiles_keep_their_rank_error(spark, data):
 @pytest.mark.usefixtures("uncoalesced")
 def test_running_totals_cross_range_boundaries(spark):
     rows = spark.range(5000).selectExpr("IF(id % 10 = 0, 'few', 'many') AS g", "id", "id % 7 AS n")
-    found = running_totals(rows, ["g"], [rows["id"].desc()], ["n"]).toPandas()
+    found = running_totals(rows, "g", "-id", ["n"]).toPandas()
     found = found.sort_values("id", ascending=False)
     assert found.n_so_far.tolist() == found.groupby("g").n.cumsum().tolist()
     assert found.n_total.tolist() == found.groupby("g").n.transform("sum").tolist()
 
-    numbered = number_rows(rows, ["g"], ["id"], "place").toPandas().sort_values("id")
+    numbered = number_rows(rows, "g", "id", "place").toPandas().sort_values("id")
     assert numbered.place.tolist() == numbered.groupby("g").cumcount().tolist()

@@ -75,7 +75,8 @@ def test_fill_gaps(spark):
     ],
 )
 def test_cap_outliers(spark, values, expected):
-    assert [row.x for row in repair.cap_outliers(column(spark, values), ["x"]).collect()] == expected
+    capped = repair.cap_outliers(column(spark, values), ["x"])
+    assert [row.x for row in capped.collect()] == expected
 
 
 def test_drop_sparse_columns_takes_any_type(spark):

@@ -39,6 +39,14 @@ def test_oversampled_applications(spark, data):
     assert_between_near_neighbors(rows)
 
 
+def test_approximate_oversampling_uses_the_approximate_neighbours(spark, data):
+    rows = sampling.smote_oversample_approx(spark, data).toPandas()
+    pairs = sampling.minority_neighbors_approx(spark, data).select("sk_id_curr", "neighbor_id")
+    made = rows[rows.synthetic]
+    assert (rows.target == 0).sum() == (rows.target == 1).sum()
+    assert set(zip(made.sk_id_curr, made.neighbor_id)) <= set(tuples(pairs))
+
+
 def test_undersampled_applications(spark, data):
     everyone = run_sql(sampling_sql.VECTORS, data).to_pandas().groupby("target").sk_id_curr
     kept = sampling.undersample_majority(spark, data).toPandas().groupby("target").sk_id_curr
@@ -71,7 +79,9 @@ def test_nothing_is_added_without_need_or_neighbours(spark, given):
     assert sizes(resampling.oversample(classes(spark, *given), ["x"])) == given
 
 
-@pytest.mark.parametrize(("given", "kept"), [((7, 90), (7, 8)), ((10, 9), (10, 9)), ((9, 0), (0, 0))])
+@pytest.mark.parametrize(
+    ("given", "kept"), [((7, 90), (7, 8)), ((10, 9), (10, 9)), ((9, 0), (0, 0))]
+)
 def test_undersampled_sizes(spark, given, kept):
     assert sizes(resampling.undersample(classes(spark, *given))) == kept
 

@@ -21,7 +21,8 @@ def random_tree(random, depth, n_features, stop=0.15):
         if level < depth and (level == 0 or random.random() > stop):
             share = random.uniform(0.02, 0.98)
             children = grow(level + 1, cover * share), grow(level + 1, cover * (1 - share))
-            nodes[at] = (random.integers(n_features), random.integers(-2, 3), *children, 0, cover, 1)
+            split = random.integers(n_features), random.integers(-2, 3)
+            nodes[at] = (*split, *children, 0, cover, 1)
         return at
 
     grow(0, 100.0)
@@ -84,7 +85,8 @@ def risks(data):
 @pytest.mark.parametrize(("depth", "stop"), [(0, 0), (1, 0), (4, 0.15), (7, 0), (9, 0.05)])
 def test_trees_of_any_size_predict_by_following_their_splits(depth, stop):
     random = np.random.default_rng(depth)
-    tree, inputs = random_tree(random, depth, 6, stop), random.integers(-3, 4, (50, 6)).astype(float)
+    tree = random_tree(random, depth, 6, stop)
+    inputs = random.integers(-3, 4, (50, 6)).astype(float)
     expected = [expected_leaf(tree, row, range(6)) for row in inputs]
     assert Forest([tree]).margins(inputs).tolist() == expected
 
@@ -166,5 +168,6 @@ def test_sampled_values_of_the_stored_model(spark, data, release, risks):
     assert base == pytest.approx(risks[background.index].mean())
     np.testing.assert_allclose(base + found.sum(axis=1), risks[found.index], atol=1e-9)
 
-    settled = [sampled_contributions(model, x, background.values, 4000, 0) for x in inputs.values[:8]]
+    some = inputs.values[:8]
+    settled = [sampled_contributions(model, row, background.values, 4000, 0) for row in some]
     assert np.abs(found.values[:8] - settled).sum() < 0.15 * np.abs(settled).sum()

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from riskframe.kernels.predictors import Linear
@@ -38,7 +39,7 @@ def test_tables_are_read_in_their_declared_names_and_types(spark, tmp_path):
     assert (table.dtypes, tuples(table)) == ([("id", "bigint"), ("amount", "double")], [(1, 2.0)])
 
 
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
+def test_upserts_keep_the_newest_row_through_merges(spark, tmp_path):
     schema = {"k": "int", "v": "string"}
     table, expected = KeyedTable(spark, str(tmp_path), schema, "k", max_versions=3), {}
     assert tuples(table.read()) == []
@@ -48,6 +49,15 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
         assert tuples(table.read()) == sorted(expected.items())
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"k": "bigint", "v": "bigint"}, "k", max_versions=3)
+    table.upsert(spark.range(5000).selectExpr("id AS k", "xxhash64(id) AS v"))
+    for key in range(4):
+        table.upsert(frame(spark, [(key, 0)], k="bigint", v="bigint"))
+    assert [len(pq.read_table(folder)) for folder in sorted(tmp_path.iterdir())][::7] == [5000, 4]
+    assert tuple(table.read().selectExpr("count(*)", "count_if(v = 0)").first()) == (5000, 4)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_folder(spark, "x")
 
