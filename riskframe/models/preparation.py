@@ -125,11 +125,16 @@ class Preparation:
     def _texts(self, df: DataFrame) -> list[str]:
         return [name for name in text_columns(df) if name in self.names]
 
-    def _with_arrays(self, df: DataFrame, columns: Sequence[str], gaps: Sequence[float]):
-        """Add both arrays, given each feature's column and its value where that has none."""
-        values = [
-            finite(quoted(name), gap) if name in df.columns else literal(gap)
-            for name, gap in zip(columns, gaps)
-        ]
-        inputs = [f.scale.sql(f"{VALUES}[{at}]") for at, f in enumerate(self.features)]
-        return with_columns(with_columns(df, {VALUES: array(values)}), {INPUTS: array(inputs)})
+    def _with_arrays(
+        self, df: DataFrame, columns: Sequence[str], gaps: Sequence[float]
+    ) -> DataFrame:
+        """Add both arrays, given each feature's column and its value where that has none.
+
+        These are loops because, written out per feature, the code is too long to be compiled.
+        """
+        given = array(quoted(name) if name in df.columns else "double(NULL)" for name in columns)
+        fill = f"(x, gap) -> nvl({finite('x')}, gap)"
+        values = f"zip_with({given}, {array(map(literal, gaps))}, {fill})"
+        scales = array(array(map(literal, feature.scale)) for feature in self.features)
+        inputs = f"zip_with({VALUES}, {scales}, (x, scale) -> (x - scale[0]) / scale[1])"
+        return with_columns(with_columns(df, {VALUES: values}), {INPUTS: inputs})

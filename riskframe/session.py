@@ -15,7 +15,12 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression triples the time to build wide plans.
+    # The JVM interprets methods beyond this size; Spark then generates several small ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs repeat many small plans, so their generated code is kept and compiled locally.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
