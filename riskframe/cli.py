@@ -62,6 +62,7 @@ _SWITCHES = {
 _OPTIONS = {
     "file_format": ("--format", {"choices": FILE_FORMATS, "help": "format of the main output"}),
     "sample_size": ("--sample-size", {"type": int, "help": "number of applications to explain"}),
+    "csv_files": ("--csv-files", {"help": "path of the files that hold the new applications"}),
     "run_id": ("--run-id", {"help": "name of the run to begin or resume"}),
     "pace": (
         "--every",

@@ -79,7 +79,7 @@ def run(
         ],
     )
 
-    release = Release(prepared, tuned.model, logistic)
+    release = Release(prepared.with_gaps_as_mean(), tuned.model, logistic)
     with new_version(spark, output) as folder:
         release.save(spark, folder)
         tables = {"trials": tuned.table(spark), "feature_importance": most_important(importance)}

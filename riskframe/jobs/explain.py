@@ -41,21 +41,12 @@ def run(
 ) -> str:
     """Explain a release on a sample of the written ``application_final``; returns the folder."""
     table = read_final_table(spark, data)
-    release = load_any_model(spark, model)
+    release = _load_any_model(spark, model)
     with new_version(spark, output, tag) as folder:
         write_explanations(table, release, folder, as_trained=as_trained, sample_size=sample_size)
     return folder
 
 
-def load_any_model(spark: SparkSession, location: str) -> Release:
-    """A release with its trees or, if it has none, its logistic model. Fails without either."""
-    try:
-        return load_release(spark, location)
-    except FileNotFoundError as missing:
-        log.warning("%s; looking for a model without trees", missing)
-        return load_release(spark, location, [LOGISTIC])
-
-
 def write_explanations(
     table: DataFrame,
     release: Release,
@@ -92,3 +83,12 @@ def write_explanations(
     write_tables(folder, tables)
     report = {"n_sampled": n_sampled, "exact": exact, "unit": "margin" if exact else "probability"}
     write_report(table.sparkSession, folder, report)
+
+
+def _load_any_model(spark: SparkSession, location: str) -> Release:
+    """A release with its trees or, if it has none, its logistic model. Fails without either."""
+    try:
+        return load_release(spark, location)
+    except FileNotFoundError as missing:
+        log.warning("%s; looking for a model without trees", missing)
+        return load_release(spark, location, [LOGISTIC])

@@ -9,22 +9,33 @@ from riskframe.jobs.export import PREDICTIONS, predict_as_trained
 from riskframe.jobs.feature_table import join_sources
 from riskframe.models.release import load_release
 from riskframe.operators.features import HISTORIES
-from riskframe.sources.csv_lines import accept_or_quarantine, read_application_lines
+from riskframe.sources.csv_lines import (
+    accept_or_quarantine,
+    read_application_lines,
+    read_text_lines,
+)
 from riskframe.sources.schemas import APPLICATIONS, KEY, NEW_APPLICATION
 from riskframe.sources.tables import read_sources, write_table
 from riskframe.sources.versions import new_version
 
 
 def run(
-    spark: SparkSession, data: str, model: str, output: str, *, file_format: str = "parquet"
+    spark: SparkSession,
+    data: str,
+    model: str,
+    output: str,
+    *,
+    csv_files: str | None = None,
+    file_format: str = "parquet",
 ) -> str:
     """Write a decision per applicant, and the broken lines; returns the written folder.
 
-    Nothing is filled or capped, so no score depends on who else applied.
+    The lines are those of ``csv_files`` if given, else the table ``application_csv``. Nothing is
+    filled or capped, so no score depends on who else applied.
     """
     release = load_release(spark, model)
     histories = read_sources(spark, data, HISTORIES)
-    lines = read_application_lines(spark, data)
+    lines = read_text_lines(spark, csv_files) if csv_files else read_application_lines(spark, data)
     with new_version(spark, output) as folder:
         applications = _latest(accept_or_quarantine(lines, NEW_APPLICATION, folder))
         tables = {APPLICATIONS: applications, **histories}

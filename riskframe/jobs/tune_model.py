@@ -60,7 +60,7 @@ def run(
     tuned = search.validate(balanced, scaled.where(IS_TEST), prepared.names, settings)
 
     with new_version(spark, output, tag) as folder:
-        Release(prepared, tuned.model).save(spark, folder)
+        Release(prepared.with_gaps_as_mean(), tuned.model).save(spark, folder)
         importance = forest_importance(spark, tuned.model, prepared.names)
         tables = {"trials": tuned.table(spark), "feature_importance": most_important(importance)}
         scored = store_table(score_with_saved(rows, folder), folder, SCORES)

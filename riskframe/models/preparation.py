@@ -69,6 +69,10 @@ class Preparation:
         kept = [feature for feature in self.features if feature.name in names]
         return replace(self, features=[f._replace(ordinal=at) for at, f in enumerate(kept)])
 
+    def with_gaps_as_mean(self) -> Preparation:
+        """For a model trained on a table without gaps, to which 0 would be an extreme value."""
+        return replace(self, zero_gaps=False)
+
     def absent(self, df: DataFrame) -> list[str]:
         """The features that a table has no column for."""
         columns = set(df.columns)

@@ -94,7 +94,7 @@ class AuditedCleaning:
         self.cleaned = blank_invalid_numbers(rows, signed)
 
     def figures(self) -> Mapping[str, object]:
-        """The counts of the first action that consumed ``cleaned``; waits until there is one."""
+        """The counts of the first action that consumed ``cleaned``."""
         counts = self._counters.read()
         rows = {name: n for name, n in counts.items() if name in self._accounts}
         negatives = {name: n for name, n in counts.items() if n and name not in rows}

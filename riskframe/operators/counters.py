@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
+from threading import Thread
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sql import array
 
+MAX_WAIT_SECONDS = 300
+
 
 class Counters:
     """Named counts over a frame. Go on with ``rows`` in the frame's place.
@@ -23,11 +27,18 @@ class Counters:
         self.rows = df.observe(self._observation, F.expr(f"{array(counts.values())} AS counts"))
 
     def read(self) -> dict[str, int]:
-        """The counts of the first action on ``rows``; waits until there has been one.
+        """The counts of the first action on ``rows``, which must have finished.
 
-        There are none if Spark could answer that action without reading the rows.
+        There are none if Spark answered that action without reading the rows, or if it was too
+        busy to deliver them. Neither is a reason to hold up the job.
         """
-        try:
-            return dict(zip(self._names, self._observation.get.get("counts", ())))
-        except Py4JJavaError:
-            return {}
+        counts = {}
+
+        def receive() -> None:
+            with suppress(Py4JJavaError):
+                counts.update(zip(self._names, self._observation.get.get("counts", ())))
+
+        receiver = Thread(target=receive, daemon=True)
+        receiver.start()
+        receiver.join(MAX_WAIT_SECONDS)
+        return dict(counts)

@@ -121,7 +121,7 @@ class CodeBook:
         coded = self._with_head_codes(df, columns)
         found = {name: f"_head_{at}[{at}]" for at, name in enumerate(columns)}
         if missed := {name: found[name] for name in columns if self.has_rare_values(name)}:
-            coded = coded.join(self._rare_codes(coded, missed, key), key, "left")
+            coded = self._with_rare_codes(coded, missed, key)
             found |= {name: f"nvl({found[name]}, _rare[{at}])" for at, name in enumerate(missed)}
         codes = {
             name: f"IF({quoted(name)} IS NULL, NULL, nvl({found[name]}, {self.size(name)}))"
@@ -140,13 +140,16 @@ class CodeBook:
             df = df.join(known.toDF(f"_value_{at}", f"_head_{at}"), matches, "left")
         return df
 
-    def _rare_codes(self, coded: DataFrame, head_codes: Mapping[str, str], key: str) -> DataFrame:
-        """The codes that the head lacks, as one row per affected key, however many columns."""
+    def _with_rare_codes(self, df: DataFrame, head_codes: Mapping[str, str], key: str) -> DataFrame:
+        """Add the codes that the head lacks. Only the rows that need one are shuffled."""
         missed = {n: f"IF({code} IS NULL, {quoted(n)}, NULL)" for n, code in head_codes.items()}
-        cells = _cells(coded, missed, key)
+        all_found = f"coalesce({', '.join(missed.values())}) IS NULL"
+        rest = df.where(f"NOT {all_found}")
+        matched = _cells(rest, missed, key).join(self.table, ["column_name", "value"])
         codes = array(f"max(IF(column_name = {literal(name)}, code, NULL))" for name in missed)
-        matched = cells.join(self.table, ["column_name", "value"])
-        return aggregate(matched.groupBy(F.col("row_key").alias(key)), {"_rare": codes})
+        found = aggregate(matched.groupBy(F.col("row_key").alias(key)), {"_rare": codes})
+        completed = rest.join(found, key, "left")
+        return df.where(all_found).unionByName(completed, allowMissingColumns=True)
 
 
 def label_encode(df: DataFrame, key: str) -> tuple[DataFrame, CodeBook]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.numbers import parse_number
 from riskframe.functions.sql import array, first_case, literal, quoted
 from riskframe.operators.frames import aggregate, with_columns, with_columns_once
+from riskframe.operators.running import number_rows
 from riskframe.sources.csv_files import unless_missing
 from riskframe.sources.schemas import CSV_LINES, Schema
 from riskframe.sources.tables import read_table, small_table, write_table
@@ -34,6 +35,15 @@ def read_application_lines(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "application_csv", CSV_LINES)
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at a path, with ids that rise by file name and place in the file."""
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_name", "value AS line_text", f"{place} AS place", "0 AS delivery"
+    )
+    return number_rows(lines, "delivery", "place", "line_id").select(*CSV_LINES)
+
+
 def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add one text column per field, and a ``reason`` that is null unless the line is broken.
 

@@ -49,6 +49,17 @@ def test_lines_are_parsed_or_quarantined(spark, tmp_path):
     assert set(rejected.file_name) == {"a.csv"}
 
 
+def test_lines_of_split_files_are_numbered_in_reading_order(spark, tmp_path):
+    texts = [f"{number * 7919 % 1000},é" for number in range(600)]
+    (tmp_path / "a.csv").write_text("\r\n".join(texts[:200]))
+    (tmp_path / "b.csv").write_text("\n".join(texts[200:]))
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    assert tuples(csv_lines.read_text_lines(splitting, str(tmp_path))) == [
+        (number, "a.csv" if number < 200 else "b.csv", text) for number, text in enumerate(texts)
+    ]
+
+
 def test_very_long_fields_are_read_whole(spark):
     field = 'ab,"' * 100_000
     line = '1,"' + field.replace('"', '""') + '",2'
