@@ -3,10 +3,19 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from riskframe.kernels.growth import MIN_CHILD_CURVE, N_BINS, NO_SPLIT, Block, Setting, Trees
+from riskframe.kernels.growth import (
+    MIN_CHILD_CURVE,
+    N_BINS,
+    NEVER_FITTED,
+    NO_SPLIT,
+    Block,
+    Setting,
+    Team,
+    Trees,
+)
 from riskframe.kernels.predictors import LEAF
 from riskframe.models import boosting, search
-from riskframe.models.boosting import NEVER_FITTED, Fit, TrainingSet
+from riskframe.models.boosting import Fit, TrainingSet
 from tests.support import from_columns, pairwise_auc
 
 COLUMNS = ["x0", "x1", "x2", "x3", "noise", "constant"]
@@ -65,30 +74,32 @@ def plain_boosting(bins, labels, setting):
     return margins
 
 
-def test_one_block_is_ordinary_boosting():
+def test_one_block_is_ordinary_boosting_for_every_model_of_a_team():
     random = np.random.default_rng(3)
     bins = random.integers(0, 12, (701, 4)).astype(np.uint8)
     labels = (random.random(701) < (bins[:, 0] + bins[:, 1] * (bins[:, 2] > 5)) / 24).astype(int)
-    setting = Setting(6, 3, learning_rate=0.3, leaf_penalty=2.0, positive_weight=2.0)
+    settings = [Setting(6, 3, 0.3, leaf_penalty=2.0, positive_weight=2.0), Setting(6, 3, 0.1)]
 
-    block, start = Block(bins, labels), np.zeros(701, np.float32)
-    tests = block.propose(start, setting, setting.n_trees, [0])
-    trees = Trees(tests, setting.leaf_values(*block.weigh(start, setting, tests, [0])))
-    expected = plain_boosting(bins, labels, setting)
-    np.testing.assert_allclose(block.margins(0, [trees]), expected, atol=1e-5)
+    block, team = Block(bins, labels), Team(settings, [0, 0], NEVER_FITTED)
+    for n_trees in (2, 4):
+        tests = block.propose(team, n_trees, [0])
+        team.grown.append(Trees(tests, team.leaf_values(*block.weigh(team, tests, [0]))))
+    expected = [plain_boosting(bins, labels, setting) for setting in settings]
+    np.testing.assert_allclose(block.margins(team), expected, atol=1e-5)
 
 
 def test_trees_are_offered_their_share_of_rows_and_features():
     random = np.random.default_rng(4)
     block = Block(random.integers(0, 60, (4000, 10)).astype(np.uint8), random.integers(0, 2, 4000))
-    setting = Setting(max_depth=6, learning_rate=0.0, row_share=0.6, feature_share=0.3)
-    start = np.zeros(4000, np.float32)
-    tests = block.propose(start, setting, 10, [0])
-    used = [set(tree[tree != NO_SPLIT] // N_BINS) for tree in tests]
+    whole = Setting(max_depth=6, learning_rate=0.0)
+    team = Team([whole._replace(row_share=0.6, feature_share=0.3), whole], [0, 0], NEVER_FITTED)
+    tests = block.propose(team, 10, [0])
+    used = [set(tree[tree != NO_SPLIT] // N_BINS) for tree in tests[:, 0]]
     assert {len(features) for features in used} == {3}
     assert len(set().union(*used)) > 6
-    _, curves = block.weigh(start, setting, tests, [0])
-    assert curves.sum(axis=1) == pytest.approx(0.25 * 0.6 * 4000, rel=0.05)
+    _, curves = block.weigh(team, tests, [0])
+    assert curves[:, 0].sum(axis=1) == pytest.approx(0.25 * 0.6 * 4000, rel=0.05)
+    assert curves[:, 1].sum(axis=1) == pytest.approx(0.25 * 4000)
 
 
 def test_held_out_accuracy_is_on_a_par_with_mllib(spark, problem, forest):
@@ -151,6 +162,19 @@ def test_a_search_reports_the_f1_of_the_model_it_returns(spark, problem, monkeyp
     assert f1 > 0.6
 
 
+def test_cross_validated_models_equal_those_fitted_alone(spark, problem):
+    x, y = problem
+    folds = np.arange(len(x)) % 3
+    table = as_frame(spark, x, y).drop("fold").selectExpr("*", "sk_id_curr % 3 AS fold")
+    rows = TrainingSet(table, COLUMNS)
+    settings = [Setting(16, 3, 0.3), Setting(16, 3, 0.2, 0.8, 0.8, positive_weight=5.0)]
+    fits = [Fit(setting, fold) for setting in settings for fold in range(3)]
+    scores = rows.held_out_f1(fits)
+    assert len(set(scores)) == 6
+    flagged, actual = rows.fit(fits[4]).margins(x[folds == 1]) > 0, y[folds == 1]
+    assert scores[4] == pytest.approx(2 * actual[flagged].sum() / (flagged.sum() + actual.sum()))
+
+
 def test_models_too_large_for_a_task_are_refused(rows):
     with pytest.raises(ValueError, match="too many"):
         rows.fit(Fit(Setting(max_depth=20)))
