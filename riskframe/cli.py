@@ -55,7 +55,6 @@ _SWITCHES = {
     "signed_days": ("--signed-days", "keep negative day counts, and with them age and tenure"),
     "exact": ("--approximate", "estimate medians and quartiles"),
     "multiline": ("--single-line-csv", "no CSV field holds a line break, so files can be split"),
-    "exact_neighbors": ("--approximate-neighbors", "oversample by a faster neighbour search"),
     "as_trained": ("--as-trained", "apply the ratios and category codes of training"),
 }
 
@@ -63,6 +62,10 @@ _OPTIONS = {
     "file_format": ("--format", {"choices": FILE_FORMATS, "help": "format of the main output"}),
     "sample_size": ("--sample-size", {"type": int, "help": "number of applications to explain"}),
     "csv_files": ("--csv-files", {"help": "path of the files that hold the new applications"}),
+    "neighbor_recall": (
+        "--neighbor-recall",
+        {"type": float, "help": "share of true neighbours to find; below 1 oversampling is faster"},
+    ),
     "run_id": ("--run-id", {"help": "name of the run to begin or resume"}),
     "pace": (
         "--every",

@@ -21,6 +21,7 @@ from riskframe.models.release import Release
 from riskframe.models.scoring import probability
 from riskframe.operators import metrics
 from riskframe.operators.frames import with_columns
+from riskframe.operators.neighbors import EXACT
 from riskframe.operators.resampling import Classes, oversample
 from riskframe.operators.scaling import apply_scales
 from riskframe.operators.splits import IS_TEST, IS_TRAIN, stratified_split
@@ -49,7 +50,7 @@ def run(
     output: str,
     *,
     settings: Sequence[Setting] | None = None,
-    exact_neighbors: bool = True,
+    neighbor_recall: float = EXACT,
 ) -> str:
     """Train on the written ``application_final``; returns the folder of the new release.
 
@@ -61,7 +62,7 @@ def run(
     prepared = Preparation.fit(table)
     rows = stratified_split(table)
     training = materialize(prepared.numeric(rows.where(IS_TRAIN)))
-    balanced = materialize(oversample(training, prepared.names, exact=exact_neighbors))
+    balanced = materialize(oversample(training, prepared.names, recall=neighbor_recall))
     prepared = prepared.standardized(balanced, prepared.names)
     scaled = apply_scales(balanced, prepared.scales)
 

@@ -15,6 +15,7 @@ from riskframe.models.preparation import Preparation
 from riskframe.models.release import Release, load_release
 from riskframe.operators import metrics
 from riskframe.operators.features import unavailable_ratios
+from riskframe.operators.neighbors import EXACT
 from riskframe.operators.resampling import Classes, rebalance
 from riskframe.operators.scaling import apply_scales
 from riskframe.operators.splits import IS_TEST, IS_TRAIN, stratified_split
@@ -39,7 +40,7 @@ def run(
     output: str,
     *,
     settings: Sequence[Setting] | None = None,
-    exact_neighbors: bool = True,
+    neighbor_recall: float = EXACT,
     tag: str | None = None,
 ) -> str:
     """Train on the written ``application_final``; returns the folder of the new release.
@@ -55,7 +56,7 @@ def run(
     numbers = [name for name in prepared.names if name not in text_columns(table)]
     prepared = prepared.standardized(values.where(IS_TRAIN), numbers)
     scaled = apply_scales(values, prepared.scales)
-    balanced = materialize(rebalance(scaled.where(IS_TRAIN), prepared.names, exact_neighbors))
+    balanced = materialize(rebalance(scaled.where(IS_TRAIN), prepared.names, neighbor_recall))
     settings = settings or search.spread_settings()
     tuned = search.validate(balanced, scaled.where(IS_TEST), prepared.names, settings)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sql import array
 
-MAX_WAIT_SECONDS = 300
+MAX_WAIT_SECONDS = 60
 
 
 class Counters:

@@ -7,8 +7,8 @@
 4. Every point is sent to just the cells that this ball touches; each returns its ``k`` nearest.
 5. A window keeps the ``k`` nearest of these answers.
 
-With a few dimensions a ball rarely leaves its cell. With dozens it touches many, which is where
-the approximate search saves most: it shrinks the balls as far as a measured recall allows.
+With a few dimensions a ball rarely leaves its cell. With dozens it touches many. A lower recall
+shrinks the balls as far as a measurement allows, down to a search whose cost is linear.
 """
 
 from __future__ import annotations
@@ -23,12 +23,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.draws import unit_draw
+from riskframe.functions.sql import INFINITY
 from riskframe.kernels.batches import to_matrix
 from riskframe.kernels.proximity import Boxes, Cell
+from riskframe.operators.frames import with_columns
 from riskframe.sources.schemas import KEY
 from riskframe.sources.scratch import materialize
 
 N_NEIGHBORS = 5
+# Values of ``recall``: the least share of the returned pairs that are true nearest neighbours.
+EXACT = 1.0
+NEARLY_EXACT = 0.9
 
 CELL_POINTS = 1 << 15
 MIN_CELLS = 8
@@ -37,22 +42,26 @@ SAMPLES_PER_CELL = 24
 MAX_SAMPLE_VALUES = 1 << 24
 
 EXACT_REACH = 1.0
-TRIED_REACHES = (0.1, 0.2, 0.3, 0.4, 0.6, 0.8, EXACT_REACH)
+TRIED_REACHES = (0.01, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8, EXACT_REACH)
 N_PROBES = 1000
-# Measured on the probes, so it keeps over six standard errors from a true recall of 90%.
-MIN_PROBE_RECALL = 0.96
+# The probes must beat the wanted recall by this much, which at 90% is six standard errors.
+RECALL_MARGIN = 0.06
 
 log = logging.getLogger(__name__)
 
 
 def nearest_neighbors(
-    df: DataFrame, columns: Sequence[str], k: int = N_NEIGHBORS, exact: bool = True, key: str = KEY
+    df: DataFrame,
+    columns: Sequence[str],
+    k: int = N_NEIGHBORS,
+    recall: float = EXACT,
+    key: str = KEY,
 ) -> DataFrame:
     """One row per key and ``neighbor_rank``, with ``neighbor_id`` and Euclidean ``distance``.
 
-    The columns hold finite numbers and keys are unique integers; ties go to the smaller key. With
-    ``exact=False`` at least 90% of the pairs are as near as the true k-th neighbour. ``df`` is
-    read twice, so it should be a plain scan or materialized.
+    The columns hold finite numbers and keys are unique integers; ties go to the smaller key. At
+    least the share ``recall`` of the pairs are as near as the true k-th neighbour. ``df`` is read
+    twice, so it should be a plain scan or materialized.
     """
     vector = F.array(*columns).cast("array<double>")
     points = df.select(F.col(key).cast("bigint").alias("id"), vector.alias("vector"))
@@ -61,7 +70,7 @@ def nearest_neighbors(
     leaders = materialize(points.withColumn("copy", copy).where(f"copy <= {k + 1}"))
 
     space = _Space(leaders.drop("copy"), len(columns), k)
-    reach = EXACT_REACH if exact else space.least_sufficient_reach()
+    reach = EXACT_REACH if recall >= EXACT else space.least_reach(recall + RECALL_MARGIN)
     found = space.search(space.residents.withColumn("reach", F.lit(reach))).drop("reach")
     return found.unionByName(_further_copies(points, leaders, k)).withColumnRenamed("id", key)
 
@@ -126,14 +135,14 @@ class _Space:
         ranked = answers.select("id", "reach", rank, "neighbor_id", "distance")
         return ranked.where(f"neighbor_rank <= {k}")
 
-    def least_sufficient_reach(self) -> float:
-        """Search random probes at several reaches, and compare each with the exact search."""
+    def least_reach(self, wanted: float) -> float:
+        """The least reach at which random probes have the wanted recall of the exact search."""
         probes = self._sample(self.residents, "probe", N_PROBES)
         found = self.search(probes.withColumn("reach", F.explode(F.lit(list(TRIED_REACHES)))))
         exact_distance = F.when(F.col("reach") == EXACT_REACH, F.col("distance"))
         is_hit = F.col("distance") <= F.max(exact_distance).over(Window.partitionBy("id"))
         recalls = found.withColumn("hit", is_hit.cast("int")).groupBy("reach").avg("hit").collect()
-        enough = [(reach, recall) for reach, recall in recalls if recall >= MIN_PROBE_RECALL]
+        enough = [(reach, recall) for reach, recall in recalls if recall >= wanted]
         reach, recall = min(enough, default=(EXACT_REACH, 1.0))
         log.info("searching neighbours with reach %s, measured recall %.3f", reach, recall)
         return reach
@@ -174,7 +183,10 @@ class _Space:
         return by_cell.mapInArrow(measure, f"{located.schema.toDDL()}, radius double")
 
     def _visits(self, queries: DataFrame) -> DataFrame:
-        """A copy of each query for every cell that it has in reach."""
+        """A copy of each query for every cell that it has in reach.
+
+        At home a query has no radius, so that even a narrow search finds ``k`` neighbours.
+        """
         cells = self._cells
 
         def fan_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,5 +196,6 @@ class _Space:
                     visited = pa.array(np.full(len(rows), cell, np.int32))
                     yield batch.take(rows).append_column("cell", visited)
 
-        travelling = queries.drop("cell")
-        return travelling.mapInArrow(fan_out, f"{travelling.schema.toDDL()}, cell int")
+        travelling = queries.withColumnRenamed("cell", "home")
+        visits = travelling.mapInArrow(fan_out, f"{travelling.schema.toDDL()}, cell int")
+        return with_columns(visits, {"radius": f"IF(cell = home, {INFINITY}, radius)"}).drop("home")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.draws import SEED, draw, unit_draw
 from riskframe.functions.sql import array, quoted
 from riskframe.operators.frames import with_columns
-from riskframe.operators.neighbors import N_NEIGHBORS, nearest_neighbors
+from riskframe.operators.neighbors import EXACT, N_NEIGHBORS, nearest_neighbors
 from riskframe.operators.running import number_rows
 from riskframe.operators.splits import CLASSES, ShuffledClasses
 from riskframe.session import concurrently, task_count
@@ -76,17 +76,17 @@ def oversample(
     df: DataFrame,
     columns: Sequence[str],
     share: Fraction = Fraction(1),
-    exact: bool = True,
+    recall: float = EXACT,
     seed: int = SEED,
 ) -> DataFrame:
     """Add minority rows until that class is ``share`` of the other (SMOTE, Chawla et al., 2002).
 
     A new row lies at a random ``gap`` of the way from a random minority row, whose key it keeps,
-    to one of that row's five nearest neighbours in the class. ``exact=False`` allows near misses
-    among the neighbours.
+    to one of that row's five nearest neighbours in the class. A ``recall`` below 1 allows near
+    misses among the neighbours.
     """
     classes = Classes.of(df)
-    return _with_synthetic(df, columns, classes, classes.n_lacking(share), exact, seed)
+    return _with_synthetic(df, columns, classes, classes.n_lacking(share), recall, seed)
 
 
 def undersample(df: DataFrame, share: Fraction = UNDERSAMPLED_SHARE, seed: int = SEED) -> DataFrame:
@@ -96,7 +96,7 @@ def undersample(df: DataFrame, share: Fraction = UNDERSAMPLED_SHARE, seed: int =
 
 
 def rebalance(
-    df: DataFrame, columns: Sequence[str], exact: bool = True, seed: int = SEED
+    df: DataFrame, columns: Sequence[str], recall: float = EXACT, seed: int = SEED
 ) -> DataFrame:
     """Oversample the minority to 0.3 of the majority, then undersample until it is 0.8."""
     classes = Classes.of(df)
@@ -105,7 +105,7 @@ def rebalance(
     n_kept = min(classes.n_majority, math.floor(n_minority / UNDERSAMPLED_SHARE))
     log.info("classes after rebalancing: %s", Classes(classes.minority, n_minority, n_kept).sizes)
     thinned = _thinned(df, classes, n_kept, seed)
-    return _with_synthetic(thinned, columns, classes, n_new, exact, seed)
+    return _with_synthetic(thinned, columns, classes, n_new, recall, seed)
 
 
 def as_real(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -122,7 +122,7 @@ def _thinned(df: DataFrame, classes: Classes, n_kept: int, seed: int) -> DataFra
 
 
 def _with_synthetic(
-    df: DataFrame, columns: Sequence[str], classes: Classes, n_new: int, exact: bool, seed: int
+    df: DataFrame, columns: Sequence[str], classes: Classes, n_new: int, recall: float, seed: int
 ) -> DataFrame:
     real = as_real(df, columns)
     if n_new == 0:
@@ -135,7 +135,7 @@ def _with_synthetic(
         f"pmod({draw('segment', 'id', seed=seed)}, {classes.n_minority * k}) AS segment",
         f"{unit_draw('gap', 'id', seed=seed)} AS gap",
     )
-    segments = _segments(classes.minority_rows(df), columns, k, exact)
+    segments = _segments(classes.minority_rows(df), columns, k, recall)
     between = [f"x[{i}] + gap * (y[{i}] - x[{i}]) AS {quoted(c)}" for i, c in enumerate(columns)]
     made = draws.join(segments, "segment").selectExpr(
         KEY, LABEL, "true AS synthetic", "neighbor_id", "gap", *between
@@ -143,13 +143,13 @@ def _with_synthetic(
     return real.unionByName(made)
 
 
-def _segments(minority: DataFrame, columns: Sequence[str], k: int, exact: bool) -> DataFrame:
+def _segments(minority: DataFrame, columns: Sequence[str], k: int, recall: float) -> DataFrame:
     """The vectors ``x`` of a row and ``y`` of each of its neighbours, numbered without gaps."""
     vectors = minority.selectExpr(KEY, LABEL, f"{array(map(quoted, columns))} AS x")
     pairs, starts = concurrently(
         minority.sparkSession,
         [
-            partial(nearest_neighbors, minority, columns, k, exact),
+            partial(nearest_neighbors, minority, columns, k, recall),
             partial(number_rows, vectors, LABEL, KEY, "place"),
         ],
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import resampling, splits
-from riskframe.operators.neighbors import nearest_neighbors
+from riskframe.operators.neighbors import NEARLY_EXACT, nearest_neighbors
 from riskframe.operators.resampling import Classes
 from riskframe.operators.scaling import zero_gaps
 from riskframe.sources.schemas import NUMBER_COLUMNS
@@ -47,7 +47,7 @@ def minority_neighbors(spark: SparkSession, data: str) -> DataFrame:
 
 def minority_neighbors_approx(spark: SparkSession, data: str) -> DataFrame:
     """``minority_neighbors`` by a narrower search, which finds at least 90% of the pairs."""
-    return nearest_neighbors(_minority(spark, data), NUMBER_COLUMNS, exact=False)
+    return nearest_neighbors(_minority(spark, data), NUMBER_COLUMNS, recall=NEARLY_EXACT)
 
 
 def smote_oversample(spark: SparkSession, data: str) -> DataFrame:
@@ -57,7 +57,7 @@ def smote_oversample(spark: SparkSession, data: str) -> DataFrame:
 
 def smote_oversample_approx(spark: SparkSession, data: str) -> DataFrame:
     """``smote_oversample`` between the neighbours that ``minority_neighbors_approx`` finds."""
-    return resampling.oversample(_vectors(spark, data), NUMBER_COLUMNS, exact=False)
+    return resampling.oversample(_vectors(spark, data), NUMBER_COLUMNS, recall=NEARLY_EXACT)
 
 
 def undersample_majority(spark: SparkSession, data: str) -> DataFrame:

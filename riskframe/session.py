@@ -14,6 +14,8 @@ SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where partitions turn out small enough, joins hash them instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM interprets methods beyond this size; Spark then generates several small ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",

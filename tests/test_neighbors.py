@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from riskframe.kernels.proximity import Boxes
-from riskframe.operators.neighbors import nearest_neighbors
+from riskframe.operators import neighbors
 from riskframe.plans import sampling, sampling_sql
 from tests.support import from_columns, run_sql, tuples
 
@@ -23,7 +23,8 @@ def search(spark, points, **options):
     ids = np.random.default_rng(1).permutation(len(points)) * 2**40 - 2**45
     columns = {f"x{axis}": values.astype(float) for axis, values in enumerate(points.T)}
     table = from_columns(spark, sk_id_curr=ids, **columns)
-    return tuples(nearest_neighbors(table, list(columns), **options)), brute_force(ids, points)
+    found = neighbors.nearest_neighbors(table, list(columns), **options)
+    return tuples(found), brute_force(ids, points)
 
 
 def brute_force(ids, points):
@@ -51,7 +52,14 @@ def test_the_exact_search_equals_brute_force(spark, shape):
 @pytest.mark.parametrize("width", [3, 24])
 def test_the_approximate_search_keeps_its_recall(spark, width):
     points = np.random.default_rng(width).normal(size=(3000, width))
-    assert recall(*search(spark, points, exact=False)) >= 0.9
+    assert recall(*search(spark, points, recall=0.9)) >= 0.9
+
+
+def test_even_the_narrowest_search_gives_every_row_all_its_neighbours(spark):
+    random = np.random.default_rng(5)
+    sparse = (random.random((4000, 40)) < 0.06) * 2.0 ** random.integers(0, 3, (4000, 40))
+    found, exact = search(spark, sparse, recall=0)
+    assert [pair[:2] for pair in found] == [pair[:2] for pair in exact]
 
 
 def test_approximate_minority_neighbors(spark, data):
