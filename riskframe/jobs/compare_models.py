@@ -52,7 +52,7 @@ def run(
     settings: Sequence[Setting] | None = None,
     neighbor_recall: float = EXACT,
 ) -> str:
-    """Train on the written ``application_final``; returns the folder of the new release.
+    """Fit a logistic and a boosted model to ``application_final``; returns their release.
 
     A fifth of each class is held out. The rest is oversampled to equal classes and standardised,
     and a first boosted model selects the features on which both final models are fitted.

@@ -43,7 +43,7 @@ def run(
     neighbor_recall: float = EXACT,
     tag: str | None = None,
 ) -> str:
-    """Train on the written ``application_final``; returns the folder of the new release.
+    """Find the best boosted model for ``application_final``; returns the folder of its release.
 
     A fifth of each class is held out. The rest is standardised and rebalanced, and the setting
     with the best F1 on the held-out rows wins, so the reported F1 is slightly optimistic.
