@@ -3,6 +3,7 @@ import os
 import pytest
 
 from riskframe.session import build_session
+from tests.odd_tables import learnable_tables, odd_tables
 
 TEST_OPTIONS = {
     "spark.sql.shuffle.partitions": "8",
@@ -32,6 +33,16 @@ def tiny_data():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd_data(tiny_data, tmp_path_factory):
+    return odd_tables(tiny_data, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def learnable_data(odd_data, tmp_path_factory):
+    return learnable_tables(odd_data, tmp_path_factory.mktemp("learnable"))
+
+
 @pytest.fixture
 def uncoalesced(spark):
     """Keep every shuffle partition, so that small tables are spread out as large ones are."""

@@ -56,6 +56,21 @@ def odd_tables(model_source, target):
     return derive_tables(model_source, target, **{name: _replace(rows[name]) for name in rows})
 
 
+def learnable_tables(odd_source, target):
+    """``odd_tables`` with 600 applications, which mostly default if they ask for a large credit."""
+    draws = random.Random(1)
+
+    def application(key):
+        row = {name: draws.choice(VALUES[kind]) for name, kind in SOURCES[APPLICATIONS].items()}
+        credit = draws.uniform(1e4, 1e5)
+        defaults = draws.random() < (0.9 if credit > 8.5e4 else 0.01)
+        row |= {"sk_id_curr": key, "target": None if key % 50 == 0 else int(defaults)}
+        return row if key % 40 == 0 else row | {"amt_credit": credit}
+
+    rows = list(map(application, range(600)))
+    return derive_tables(odd_source, target, application_train=_replace([*rows, *rows[::7], {}]))
+
+
 def empty_tables(model_source, target):
     """A folder with the stored model of ``model_source`` and no other rows."""
     emptied = dict.fromkeys([*SOURCES, "application_csv", "api_requests"], _replace([]))

@@ -9,6 +9,11 @@ from tests.support import assert_matches_sql, run_sql, tuples
 COLUMNS = list(NUMBER_COLUMNS)
 
 
+@pytest.fixture(params=["data", "learnable_data"], ids=["shared", "odd"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def classes(spark, n_repaid, n_defaulted):
     ids = spark.range(n_repaid + n_defaulted)
     return ids.selectExpr("id AS sk_id_curr", f"int(id >= {n_repaid}) AS target", "sqrt(id) AS x")
@@ -27,13 +32,13 @@ def assert_between_near_neighbors(rows):
     assert (np.linalg.norm(x - y, axis=1) <= fifth_nearest * (1 + 1e-12)).all()
     assert (made.sk_id_curr != made.neighbor_id).all()
     assert made.gap.between(0, 1, "left").all()
-    assert made.gap.mean() == pytest.approx(0.5, abs=0.06)
+    assert made.gap.mean() == pytest.approx(0.5, abs=1 / len(made) ** 0.5)
 
 
-def test_oversampled_applications(spark, data):
-    balanced = sampling.smote_oversample(spark, data)
+def test_oversampled_applications(spark, tables):
+    balanced = sampling.smote_oversample(spark, tables)
     real = balanced.where("NOT synthetic AND neighbor_id IS NULL AND gap IS NULL")
-    assert_matches_sql(real.drop("synthetic", "neighbor_id", "gap"), sampling_sql.VECTORS, data)
+    assert_matches_sql(real.drop("synthetic", "neighbor_id", "gap"), sampling_sql.VECTORS, tables)
     rows = balanced.toPandas()
     assert (rows.target == 0).sum() == (rows.target == 1).sum()
     assert_between_near_neighbors(rows)
@@ -47,18 +52,18 @@ def test_approximate_oversampling_uses_the_approximate_neighbours(spark, data):
     assert set(zip(made.sk_id_curr, made.neighbor_id)) <= set(tuples(pairs))
 
 
-def test_undersampled_applications(spark, data):
-    everyone = run_sql(sampling_sql.VECTORS, data).to_pandas().groupby("target").sk_id_curr
-    kept = sampling.undersample_majority(spark, data).toPandas().groupby("target").sk_id_curr
+def test_undersampled_applications(spark, tables):
+    everyone = run_sql(sampling_sql.VECTORS, tables).to_pandas().groupby("target").sk_id_curr
+    kept = sampling.undersample_majority(spark, tables).toPandas().groupby("target").sk_id_curr
     assert sorted(kept.get_group(1)) == sorted(everyone.get_group(1))
     n_kept = kept.nunique()[0]
     assert n_kept == kept.size()[0] == 5 * kept.size()[1] // 4
     assert abs((kept.get_group(0) <= everyone.median()[0]).sum() - n_kept / 2) <= 2.5 * n_kept**0.5
 
 
-def test_rebalancing_leaves_the_test_rows_alone(spark, data):
-    sides = sampling.stratified_split(spark, data).toPandas().groupby("split")
-    rows = sampling.rebalance_training_set(spark, data).toPandas()
+def test_rebalancing_leaves_the_test_rows_alone(spark, tables):
+    sides = sampling.stratified_split(spark, tables).toPandas().groupby("split")
+    rows = sampling.rebalance_training_set(spark, tables).toPandas()
     training, held_out = rows[rows.split == "train"], rows[rows.split == "test"]
     assert sorted(held_out.sk_id_curr) == sorted(sides.get_group("test").sk_id_curr)
     assert not set(held_out.sk_id_curr) & {*training.sk_id_curr, *training.neighbor_id}

@@ -9,6 +9,7 @@ from riskframe.kernels.attribution import mean_margin, sampled_contributions, tr
 from riskframe.kernels.predictors import LEAF, Forest, Tree, probabilities
 from riskframe.models.release import load_release
 from riskframe.plans import explanations, scoring_sql
+from tests.odd_tables import IDS
 from tests.support import run_sql
 
 
@@ -131,6 +132,16 @@ def test_every_application_is_explained_exactly(release, exact, risks):
     np.testing.assert_allclose(found.values[17], expected, atol=1e-10)
 
 
+def test_odd_applications_are_explained_exactly(spark, odd_data, release):
+    rows = explanations.explain_model(spark, odd_data).toPandas()
+    names = release.preparation.names
+    inputs, found = wide(rows, "model_input", names), wide(rows, "contribution", names)
+    assert found.index.tolist() == IDS
+    for at in (0, -1):
+        expected = brute_force(release.boosted, inputs.values[at])
+        np.testing.assert_allclose(found.values[at], expected, atol=1e-10)
+
+
 def test_features_are_ranked_by_mean_absolute_contribution(spark, data, exact):
     means = exact.contribution.abs().groupby(exact.feature).mean()
     expected = means.sort_values(ascending=False, kind="stable")[:30]
