@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.sql import quoted
 
 # The filter is broadcast. It has at most this many 64-bit words, whatever it is built from.
-N_WORDS = 1 << 21
+N_WORDS = 1 << 20
 BITS_PER_ROW = 3
 
 
