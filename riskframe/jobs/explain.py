@@ -40,8 +40,8 @@ def run(
     tag: str | None = None,
 ) -> str:
     """Explain a release on a sample of the written ``application_final``; returns the folder."""
-    table = read_final_table(spark, data)
     release = _load_any_model(spark, model)
+    table = read_final_table(spark, data, release.preparation.column_types)
     with new_version(spark, output, tag) as folder:
         write_explanations(table, release, folder, as_trained=as_trained, sample_size=sample_size)
     return folder

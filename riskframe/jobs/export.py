@@ -31,7 +31,7 @@ def run(
 ) -> str:
     """Score the written ``application_final`` with a release; returns the written folder."""
     release = load_release(spark, model)
-    table = read_final_table(spark, data)
+    table = read_final_table(spark, data, release.preparation.column_types)
     with new_version(spark, output) as folder:
         write_predictions(table, release, folder, as_trained=as_trained, file_format=file_format)
     return folder

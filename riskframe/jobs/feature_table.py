@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.operators import features
 from riskframe.operators.cleaning import AuditedCleaning, clean_table, day_columns
 from riskframe.operators.counters import Counters
+from riskframe.operators.quantiles import RANK_ERROR
 from riskframe.operators.repair import ColumnRepair, apply_repairs, plan_repairs
 from riskframe.session import concurrently
 from riskframe.sources.schemas import KEY, LABEL, numeric_columns
@@ -104,7 +105,10 @@ def finish(joined: DataFrame, exact: bool = True) -> FinishedTable:
     else:
         (target,), repairs = concurrently(
             joined.sparkSession,
-            [partial(plan_repairs, joined, [LABEL]), partial(plan_repairs, joined, columns, False)],
+            [
+                partial(plan_repairs, joined, [LABEL]),
+                partial(plan_repairs, joined, columns, RANK_ERROR),
+            ],
         )
     if target.median is not None:
         target = replace(target, median=math.floor(target.median), q1=None, q3=None)

@@ -59,6 +59,11 @@ class Preparation:
     def scales(self) -> Mapping[str, Scale]:
         return {feature.name: feature.scale for feature in self.features}
 
+    @property
+    def column_types(self) -> dict[str, str]:
+        """The type of each feature's column: text if it has categories, else double."""
+        return {name: "string" if self.codes.size(name) else "double" for name in self.names}
+
     def standardized(self, values: DataFrame, columns: Sequence[str]) -> Preparation:
         """This preparation with the scales of ``columns`` measured on ``numeric`` rows."""
         scales = self.scales | fit_scales(values, columns)

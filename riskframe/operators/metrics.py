@@ -16,7 +16,6 @@ from riskframe.functions.numbers import ratio_or_zero
 from riskframe.functions.sql import array, literal, quoted, struct
 from riskframe.functions.text import map_values
 from riskframe.operators.frames import aggregate, aggregate_rows, with_columns
-from riskframe.operators.quantiles import estimated_quantiles
 from riskframe.operators.running import RANGE, running_totals, sorted_ranges, sum_so_far
 from riskframe.sources.schemas import LABEL
 from riskframe.sources.tables import small_table
@@ -110,14 +109,13 @@ def estimate_roc_auc(
 
     Each class is replaced by ``2 / tolerance`` evenly spaced quantiles of its scores. That moves
     the class's distribution function, and so the area, by at most a quarter of the tolerance, and
-    estimating the quantiles by another fifth, wherever the scores lie.
+    estimating the quantiles by another tenth, wherever the scores lie.
     """
     n_points = math.ceil(2 / tolerance)
-    grid = [(point + 0.5) / n_points for point in range(n_points)]
-    classes = aggregate(
-        _long_scores(df, scorers).groupBy("scorer", LABEL),
-        {"n_rows": "count(*)", "points": estimated_quantiles("score", grid, tolerance / 5)},
-    )
+    grid = array(literal((point + 0.5) / n_points) for point in range(n_points))
+    sketch = f"percentile_approx(score, {grid}, {math.ceil(10 / tolerance)})"
+    by_class = _long_scores(df, scorers).groupBy("scorer", LABEL)
+    classes = aggregate(by_class, {"n_rows": "count(*)", "points": sketch})
     counts = _count_by_score(
         classes.selectExpr("scorer", LABEL, "n_rows", "explode(points) AS score"),
         scorers,

@@ -1,4 +1,4 @@
-"""Medians and quartiles: exact with linear interpolation, or estimated in a single pass."""
+"""Medians and quartiles with linear interpolation, exact unless a rank error is allowed."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.sql import array, literal, quoted
-from riskframe.operators.frames import aggregate, union_all
+from riskframe.functions.sql import quoted
+from riskframe.operators.frames import union_all
 from riskframe.operators.ranks import RankedValues, as_series
 from riskframe.sources.tables import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
+# What estimates may be off by, as a share of the values.
 RANK_ERROR = 0.001
 
 _NAMES = {"table_name": "string", "column_name": "string"}
@@ -34,7 +35,7 @@ def interpolate(value_at: Callable[[int], float], n: int, p: float) -> float | N
     return low if low == high else low * (1 - weight) + high * weight
 
 
-def exact_quantiles(
+def series_quantiles(
     ranked: RankedValues, n_series: int, probabilities: Sequence[float]
 ) -> list[list[float | None]]:
     """The quantiles of the series 0 to ``n_series - 1``, all found in the same passes."""
@@ -55,39 +56,18 @@ def column_quantiles(
     df: DataFrame, values: Sequence[str], probabilities: Sequence[float]
 ) -> list[list[float | None]]:
     """Exact quantiles of the non-null values of each expression, which must not give NaN."""
-    return exact_quantiles(RankedValues(as_series(df, values)), len(values), probabilities)
+    return series_quantiles(RankedValues(as_series(df, values)), len(values), probabilities)
 
 
-def estimated_quantiles(
-    value: str, probabilities: Sequence[float], rank_error: float = RANK_ERROR
-) -> str:
-    """Aggregate: an array of values whose ranks are within ``rank_error`` of the wanted ones."""
-    # The sketch gets half of the allowance; the rest covers rounding when sketches are merged.
-    accuracy = math.ceil(2 / rank_error)
-    return f"percentile_approx({value}, {array(map(literal, probabilities))}, {accuracy})"
-
-
-def quartile_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact quartiles of every column of several numeric tables, which hold no NaN."""
+def quartile_report(tables: Mapping[str, DataFrame], rank_error: float = 0.0) -> DataFrame:
+    """The quartiles of every column of several numeric tables, which hold no NaN."""
     names, values = _all_series(tables)
-    ranked = RankedValues(values)
-    found = exact_quantiles(ranked, len(names), QUARTILES)
+    ranked = RankedValues(values, rank_error)
+    found = series_quantiles(ranked, len(names), QUARTILES)
     rows = [(*name, ranked.counts(at).present, *found[at]) for at, name in enumerate(names)]
     return small_table(values.sparkSession, rows, _NAMES | _FIGURES)
 
 
-def estimated_quartile_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``quartile_report`` from one pass, in which tasks exchange only small sketches."""
-    names, values = _all_series(tables)
-    figures = {"n": "count(value)", "q": estimated_quantiles("value", QUARTILES)}
-    sketched = aggregate(values.groupBy("series"), figures)
-    listed = [(at, *name) for at, name in enumerate(names)]
-    columns = small_table(values.sparkSession, listed, {"series": "int"} | _NAMES)
-    return columns.join(sketched, "series", "left").selectExpr(
-        *_NAMES, "coalesce(n, 0) AS n_values", "q[0] AS q1", "q[1] AS median", "q[2] AS q3"
-    )
-
-
 def _all_series(tables: Mapping[str, DataFrame]) -> tuple[list[tuple[str, str]], DataFrame]:
     """Every column as a series, and for each series its table and column name."""
     names, series = [], []

@@ -1,10 +1,12 @@
-"""Exact order statistics of many series at once, without sorting or shuffling the values.
+"""Order statistics of many series at once, without sorting or shuffling the values.
 
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here a pass counts the
 values per cell of a histogram instead, and further passes subdivide only the cells that hold a
 wanted rank. A cell knows its least and greatest value, so a run of equal values, however long,
 ends the search at once. Each pass narrows a cell several hundred to several thousand times, and
 returns a number of cells that does not depend on the number of rows.
+
+Exact answers take two to four passes. With a rank error allowed, one is mostly enough.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from riskframe.functions.sql import array, literal, struct
 from riskframe.operators.frames import aggregate
 
 CELLS_PER_DOUBLING = 64
+CELLS_PER_DOUBLING_TO_ESTIMATE = 512
 CELLS_PER_PASS = 1 << 18
 MIN_SUBDIVISION = 256
 MAX_SUBDIVISION = 8192
@@ -46,11 +49,12 @@ class _Cell(NamedTuple):
     least: float
     greatest: float
 
-    def value_at(self, rank: int) -> float | None:
-        """The value at a rank in this cell, if the cell's ends already tell it."""
-        if rank == self.first or self.least == self.greatest:
-            return self.least
-        return self.greatest if rank == self.first + self.size - 1 else None
+    def value_near(self, rank: int, tolerance: int) -> float | None:
+        """A value at most ``tolerance`` ranks from the wanted one, if the cell's ends tell one."""
+        below, above = rank - self.first, self.first + self.size - 1 - rank
+        if min(below, above) > tolerance and self.least != self.greatest:
+            return None
+        return self.least if below <= above else self.greatest
 
 
 class _Histogram(NamedTuple):
@@ -82,12 +86,14 @@ class RankedValues:
     """Ranks within each series of a ``(series int, value)`` frame.
 
     Values are doubles other than NaN, or 64-bit integers; nulls are counted but have no rank.
+    Answers may be off by the share ``rank_error`` of a series' values, but keep their order.
     The frame is read once per pass, so it should be a plain scan or materialized.
     """
 
-    def __init__(self, values: DataFrame):
-        self._values = values
-        magnitude = f"rint(log2(abs(double(value))) * {CELLS_PER_DOUBLING})"
+    def __init__(self, values: DataFrame, rank_error: float = 0.0):
+        self._values, self._rank_error = values, rank_error
+        n_cells = CELLS_PER_DOUBLING_TO_ESTIMATE if rank_error else CELLS_PER_DOUBLING
+        magnitude = f"rint(log2(abs(double(value))) * {n_cells})"
         self._overview = _histograms(values, "series", "signum(value)", magnitude)
 
     def counts(self, series: int) -> ValueCounts:
@@ -97,6 +103,7 @@ class RankedValues:
     def at(self, ranks: Mapping[int, Iterable[int]]) -> dict[int, dict[int, float]]:
         """For each series, the values at the given ranks, counted from 0 in ascending order."""
         found = {series: {} for series in ranks}
+        tolerance = {s: int(self._rank_error * self.counts(s).present) for s in ranks}
         searches = [
             (self._overview[series].cell_of(series, rank), rank)
             for series, wanted in ranks.items()
@@ -105,7 +112,7 @@ class RankedValues:
         while True:
             undecided = defaultdict(list)
             for cell, rank in searches:
-                value = cell.value_at(rank)
+                value = cell.value_near(rank, tolerance[cell.series])
                 if value is None:
                     undecided[cell].append(rank)
                 else:

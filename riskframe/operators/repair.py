@@ -7,15 +7,14 @@ all measured in the same few passes over the table.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import clip, finite, nan_to_null
 from riskframe.functions.sql import literal, quoted
-from riskframe.operators import quantiles
 from riskframe.operators.frames import aggregate, with_columns
 from riskframe.operators.profiling import MAX_MISSING_SHARE, missing_values
 from riskframe.operators.quantiles import column_quantiles, interpolate, quantile_ranks
@@ -106,13 +105,14 @@ class ColumnRepair:
         return f"count_if({quoted(self.name)} < {lower} OR {quoted(self.name)} > {upper})"
 
 
-def plan_repairs(df: DataFrame, columns: Sequence[str], exact: bool = True) -> list[ColumnRepair]:
-    """Measure how to finish the columns, which hold no NaN. ``df`` is read two or more times.
+def plan_repairs(
+    df: DataFrame, columns: Sequence[str], rank_error: float = 0.0
+) -> list[ColumnRepair]:
+    """Measure how to finish the columns, which hold no NaN.
 
-    With ``exact=False`` there are two passes at any size, and quantiles may be off by a
-    thousandth in rank.
+    ``df`` is read a few times, fewer if medians and quartiles may be off by ``rank_error``.
     """
-    repairs = (_exact_repairs if exact else _estimated_repairs)(df, columns)
+    repairs = _measure(RankedValues(as_series(df, map(quoted, columns)), rank_error), columns)
     unbounded = [repair for repair in repairs if repair.leaves_infinities]
     if not unbounded:
         return repairs
@@ -157,13 +157,12 @@ def repair_report(df: DataFrame, repairs: Sequence[ColumnRepair]) -> DataFrame:
     )
 
 
-def _exact_repairs(df: DataFrame, columns: Sequence[str]) -> list[ColumnRepair]:
+def _measure(ranked: RankedValues, columns: Sequence[str]) -> list[ColumnRepair]:
     """Filling only inserts a run of medians into the middle of the sorted values.
 
     The quartiles after filling thus sit at known ranks of the unfilled column, and are found
     together with the median.
     """
-    ranked = RankedValues(as_series(df, map(quoted, columns)))
     counts = [ranked.counts(series) for series in range(len(columns))]
     repairs = [ColumnRepair(name, c.rows, c.missing) for name, c in zip(columns, counts)]
     wanted = {
@@ -197,19 +196,3 @@ def _filled_lookup(
     values: Mapping[int, float], counts: ValueCounts, median: float
 ) -> Callable[[int], float]:
     return lambda rank: values.get(_rank_before_filling(rank, counts), median)
-
-
-def _estimated_repairs(df: DataFrame, columns: Sequence[str]) -> list[ColumnRepair]:
-    def sketch(values: Iterable[str], probabilities: Sequence[float]) -> list[Row]:
-        estimates = quantiles.estimated_quantiles("value", probabilities)
-        figures = {"n_rows": "count(*)", "n_present": "count(value)", "estimates": estimates}
-        return aggregate(as_series(df, values).groupBy("series"), figures).collect()
-
-    repairs = [ColumnRepair(name, 0, 0) for name in columns]
-    for series, n_rows, n_present, medians in sketch(map(quoted, columns), [0.5]):
-        repair = ColumnRepair(columns[series], n_rows, n_rows - n_present)
-        repairs[series] = repair if repair.dropped else replace(repair, median=medians[0])
-    kept = [series for series, repair in enumerate(repairs) if not repair.dropped]
-    for at, _, _, (q1, q3) in sketch([repairs[series].filled() for series in kept], [0.25, 0.75]):
-        repairs[kept[at]] = replace(repairs[kept[at]], q1=q1, q3=q3)
-    return repairs

@@ -9,7 +9,7 @@ from riskframe.jobs import explain
 from riskframe.models import shapley
 from riskframe.models.importance import gain_importance, most_important
 from riskframe.models.preparation import INPUTS, Preparation
-from riskframe.models.release import FEATURES, LOGISTIC, TREES, read_model_table
+from riskframe.models.release import FEATURES, LOGISTIC, TREES, Release, read_model_table
 from riskframe.operators.splits import sample_rows
 from riskframe.plans.scoring import table_and_release
 from riskframe.sources.schemas import KEY
@@ -65,9 +65,18 @@ def sampled_shapley_values(spark: SparkSession, data: str) -> DataFrame:
 
 def explain_model(spark: SparkSession, data: str) -> DataFrame:
     """Write the explanation job's tables, and return the contributions of its sample."""
-    table, release = table_and_release(spark, data)
+    return _explain_sample(*table_and_release(spark, data))
+
+
+def explain_model_as_trained(spark: SparkSession, data: str) -> DataFrame:
+    """``explain_model`` for the scores that ``export_predictions_as_trained`` gives."""
+    return _explain_sample(*table_and_release(spark, data, signed_days=True), as_trained=True)
+
+
+def _explain_sample(table: DataFrame, release: Release, **options) -> DataFrame:
+    spark = table.sparkSession
     with new_version(spark, scratch_folder(spark, "explanations")) as folder:
-        explain.write_explanations(table, release, folder)
+        explain.write_explanations(table, release, folder, **options)
     written = read_table(spark, folder, explain.SAMPLE_CONTRIBUTIONS, explain.CONTRIBUTION_TABLE)
     return written.drop("feature_value")
 

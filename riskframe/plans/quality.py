@@ -35,8 +35,8 @@ def amount_quartiles(spark: SparkSession, data: str) -> DataFrame:
 
 
 def amount_quartiles_approx(spark: SparkSession, data: str) -> DataFrame:
-    """``amount_quartiles`` from a single pass, off by at most a thousandth in rank."""
-    return quantiles.estimated_quartile_report(_valid_amounts(spark, data))
+    """``amount_quartiles`` from fewer passes, off by at most a thousandth in rank."""
+    return quantiles.quartile_report(_valid_amounts(spark, data), quantiles.RANK_ERROR)
 
 
 def standardize_categories(spark: SparkSession, data: str) -> DataFrame:

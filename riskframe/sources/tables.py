@@ -132,17 +132,14 @@ def with_outcomes(df: DataFrame) -> DataFrame:
     return df if LABEL in df.columns else df.selectExpr("*", f"int(NULL) AS {LABEL}")
 
 
-def read_final_table(spark: SparkSession, location: str) -> DataFrame:
-    """The training table that the feature job wrote. Any column but the id may be absent."""
-    optional = set(schemas.FINAL_TABLE) - {KEY}
-    return read_table(
-        spark,
-        location,
-        FINAL_TABLE_NAME,
-        schemas.FINAL_TABLE,
-        optional,
-        verbatim=schemas.CATEGORY_COLUMNS,
-    )
+def read_final_table(spark: SparkSession, location: str, extra: Schema | None = None) -> DataFrame:
+    """The training table that the feature job wrote. Any column but the id may be absent.
+
+    ``extra`` declares further columns that someone may have added.
+    """
+    schema = {**(extra or {}), **schemas.FINAL_TABLE}
+    texts = schemas.CATEGORY_COLUMNS
+    return read_table(spark, location, FINAL_TABLE_NAME, schema, {*schema} - {KEY}, verbatim=texts)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:

@@ -59,6 +59,12 @@ def assert_same_table(actual, expected):
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def assert_rank_error(values, p, estimate):
+    """The estimate is quantile ``p`` of the values, give or take a thousandth of them."""
+    assert (values < estimate).sum() <= (p + 0.001) * len(values) + 1
+    assert (values <= estimate).sum() >= (p - 0.001) * len(values) - 1
+
+
 def written(folder, name):
     """A Parquet table that a job wrote, read without Spark."""
     return pd.read_parquet(f"{folder}/{name}.parquet".removeprefix("file:"))

@@ -124,6 +124,13 @@ def test_export_without_outcomes_skips_the_evaluation(spark, tiny_data, tmp_path
     assert written(folder, "prediction_results").probability.between(0, 1).all()
 
 
+def test_a_feature_added_to_the_csv_is_read_as_a_number(spark, tiny_data, tmp_path):
+    (tmp_path / "application_final.csv").write_text("SK_ID_CURR,CREDIT_TERM\n1,0.25\n2,0.125\n")
+    folder = explain.run(spark, str(tmp_path), tiny_data, str(tmp_path / "out"))
+    terms = written(folder, "sample_contributions").query("feature == 'credit_term'")
+    assert dict(zip(terms.sk_id_curr, terms.feature_value)) == {1: 0.25, 2: 0.125}
+
+
 @pytest.mark.parametrize("changes", [{}, {"model_trees": None}], ids=["trees", "no trees"])
 def test_the_explanation_job_writes_its_three_tables(spark, tiny_data, built, tmp_path, changes):
     model = derive_tables(tiny_data, tmp_path / "model", **changes)

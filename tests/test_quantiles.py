@@ -5,7 +5,7 @@ from riskframe.operators.quantiles import QUARTILES, column_quantiles
 from riskframe.operators.ranks import RankedValues, ValueCounts, as_series
 from riskframe.operators.running import number_rows, running_totals
 from riskframe.plans import quality, quality_sql
-from tests.support import INF, frame, from_columns, run_sql
+from tests.support import INF, assert_rank_error, frame, from_columns, run_sql
 
 
 def test_quartiles_are_interpolated(spark):
@@ -14,7 +14,8 @@ def test_quartiles_are_interpolated(spark):
     assert column_quantiles(table, "abc", QUARTILES) == [[1.75, 3, 5.5], [None] * 3, [7] * 3]
 
 
-def test_any_rank_of_any_distribution_is_exact(spark):
+@pytest.mark.parametrize("tolerance", [0, 30])
+def test_any_rank_of_any_distribution_is_found(spark, tolerance):
     random, n = np.random.default_rng(0), 30_000
     columns = {
         "normal": random.normal(size=n),
@@ -24,10 +25,12 @@ def test_any_rank_of_any_distribution_is_exact(spark):
         "infinite": random.choice([-INF, -0.0, 0.0, 5e-324, 1.7e308, INF], n),
     }
     ranks = [0, 1, n - 1, *random.integers(0, n, 5).tolist()]
-    ranked = RankedValues(as_series(from_columns(spark, **columns), columns))
+    ranked = RankedValues(as_series(from_columns(spark, **columns), columns), tolerance / n)
     found = ranked.at(dict.fromkeys(range(len(columns)), ranks))
     for series, values in enumerate(columns.values()):
-        assert [found[series][rank] for rank in ranks] == np.sort(values)[ranks].tolist()
+        for rank in ranks:
+            allowed = np.sort(values)[max(0, rank - tolerance) : rank + tolerance + 1]
+            assert found[series][rank] in allowed
 
 
 def test_integers_keep_all_their_bits(spark):
@@ -51,8 +54,7 @@ def test_estimated_amount_quartiles_keep_their_rank_error(spark, data):
         values = by_column.get_group((table_name, column_name))
         assert n == len(values)
         for p, estimate in zip(QUARTILES, quartiles):
-            assert (values < estimate).sum() <= (p + 0.001) * n + 1
-            assert (values <= estimate).sum() >= (p - 0.001) * n - 1
+            assert_rank_error(values, p, estimate)
 
 
 @pytest.mark.usefixtures("uncoalesced")

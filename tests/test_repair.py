@@ -3,15 +3,15 @@ import pandas as pd
 import pytest
 
 from riskframe.operators import repair
-from tests.support import INF, NAN, frame, tuples
+from tests.support import INF, NAN, assert_rank_error, frame, tuples
 
 
 def column(spark, values):
     return frame(spark, zip(values), x="double")
 
 
-def finished(table, exact=True):
-    return repair.apply_repairs(table, repair.plan_repairs(table, table.columns, exact))
+def finished(table, rank_error=0.0):
+    return repair.apply_repairs(table, repair.plan_repairs(table, table.columns, rank_error))
 
 
 @pytest.mark.parametrize(
@@ -29,10 +29,10 @@ def test_finishing_a_column(spark, values, expected):
     assert [row.x for row in finished(column(spark, values)).collect()] == expected
 
 
-@pytest.mark.parametrize("exact", [True, False])
-def test_sparse_columns_are_dropped(spark, exact):
+@pytest.mark.parametrize("rank_error", [0.0, 0.001])
+def test_sparse_columns_are_dropped(spark, rank_error):
     table = frame(spark, [(1.0, None), (None, None), (None, None)], a="double", b="double")
-    assert finished(table, exact).columns == []
+    assert finished(table, rank_error).columns == []
 
 
 def test_one_set_of_passes_equals_the_steps_in_turn(spark):
@@ -49,6 +49,19 @@ def test_one_set_of_passes_equals_the_steps_in_turn(spark):
     np.testing.assert_allclose(found, expected, rtol=1e-12)
 
 
+def test_estimated_quartiles_belong_to_the_column_as_it_was_filled(spark):
+    # With about half of a column missing, a quartile lies at the very edge of the filled run.
+    shares = {f"c{n}": 0.49 + n / 500 for n in range(11)} | {"few": 0.1, "none": 0}
+    values = [f"IF(id < {p} * 20000, NULL, exp(id / 9e3)) AS {name}" for name, p in shares.items()]
+    table = spark.range(20_000).selectExpr(*values)
+    columns = table.toPandas()
+    for plan in repair.plan_repairs(table, table.columns, rank_error=0.001):
+        given = columns[plan.name]
+        assert_rank_error(given.dropna(), 0.5, plan.median)
+        assert_rank_error(given.fillna(plan.median), 0.25, plan.q1)
+        assert_rank_error(given.fillna(plan.median), 0.75, plan.q3)
+
+
 def test_the_report_counts_fills_and_caps(spark):
     table = column(spark, [1, 2, 3, None, 4, 5, 50, INF])
     report = repair.repair_report(table, repair.plan_repairs(table, ["x"]))

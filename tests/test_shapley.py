@@ -169,6 +169,13 @@ def test_the_explained_sample_has_the_exact_values(spark, data, exact):
     pd.testing.assert_frame_equal(found, exact.set_index(keys).loc[found.index])
 
 
+def test_explanations_as_trained_lead_to_the_scores_as_trained(spark, odd_data):
+    rows = explanations.explain_model_as_trained(spark, odd_data).toPandas().groupby("sk_id_curr")
+    scores = run_sql(scoring_sql.PREDICTIONS_AS_TRAINED, odd_data).sort_by("sk_id_curr")
+    margins = rows.base_value.first() + rows.contribution.sum()
+    np.testing.assert_allclose(sigmoid(margins), scores["probability"], atol=1e-12)
+
+
 def test_sampled_values_of_the_stored_model(spark, data, release, risks):
     rows = explanations.sampled_shapley_values(spark, data).toArrow().to_pandas()
     names, model = release.preparation.names, release.boosted
