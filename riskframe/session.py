@@ -44,6 +44,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to cut work into whose cost its size in bytes does not show."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """One or two tasks per core, for work whose cost its size in bytes does not show."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), 2 * cores)
