@@ -11,6 +11,8 @@ MISSING_CATEGORY = "Nan"
 _CASED = r"[a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _SPACE = r"\p{IsWhite_Space}"
 _OUTER_SPACE = rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z"
+# Marked with a code point that Unicode reserves for internal use, so it is never real text.
+_BORROWED_BLANK = "\ufdd0 "
 # Printable ASCII in which every run of letters starts the text or follows a blank.
 _PLAIN_WORDS = r"\A(?:[a-zA-Z]*+[!-@\[-`{-~]*+(?: ++|\z))*+\z"
 
@@ -25,8 +27,8 @@ def title_case(text: str) -> str:
 
     ``initcap`` only starts a word after a blank, so each run of letters borrows one.
     """
-    spaced = _replace(text, f"{_CASED}++", " $0")
-    return _replace(f"initcap({spaced})", f" (?={_CASED})", "")
+    spaced = _replace(text, f"{_CASED}++", f"{_BORROWED_BLANK}$0")
+    return f"replace(initcap({spaced}), {literal(_BORROWED_BLANK)}, '')"
 
 
 def standardize(text: str, missing: str | None = MISSING_CATEGORY) -> str:

@@ -2,7 +2,7 @@
 
 Category columns hold free text too, so their distinct values grow with the data while a few values
 fill most rows. Code tables are therefore DataFrames. Only a bounded head of the most frequent
-values is broadcast; the rare rest, which has no hot keys left, is looked up by a shuffle join.
+values is broadcast; that takes the hot keys out of the shuffle join that looks up the rest.
 """
 
 from __future__ import annotations

@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from riskframe.session import concurrently
 from riskframe.sources.tables import small_table
 
 NAN = float("nan")
@@ -30,6 +32,15 @@ def tuples(df):
     return sorted(map(tuple, df.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def results_of(spark, queries, data):
+    """Each query's rows in pandas. At this size, several at once take little longer than one."""
+
+    def run(query):
+        return query(spark, data).toArrow().to_pandas()
+
+    return dict(zip(queries, concurrently(spark, [partial(run, query) for query in queries])))
+
+
 def run_sql(sql, data):
     """A DuckDB result over the Parquet tables in a folder."""
     with duckdb.connect() as connection:

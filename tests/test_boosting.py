@@ -180,6 +180,12 @@ def test_models_too_large_for_a_task_are_refused(rows):
         rows.fit(Fit(Setting(max_depth=20)))
 
 
+@pytest.mark.parametrize("fields", [{"n_trees": 0}, {"row_share": 80}, {"leaf_penalty": -1}])
+def test_impossible_settings_are_refused(rows, fields):
+    with pytest.raises(ValueError, match="out of range"):
+        rows.fit(Fit(Setting(**fields)))
+
+
 def test_drawn_settings_differ_and_cover_their_ranges():
     settings = search.spread_settings()
     assert len(set(settings)) == 25

@@ -84,7 +84,7 @@ def test_standardize(spark):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, phases=[Phase.generate])
-@given(st.lists(st.text("aZéÖжЖßǆİı中😀3-'_ \t\n  ", max_size=12), min_size=100))
+@given(st.lists(st.text("aZéÖжЖßǆŉİı中😀3-'_ \t\n  ", max_size=12), min_size=100))
 def test_standardize_equals_strip_and_title(spark, texts):
     expected = [spelling.strip().title() for spelling in texts]
     assert evaluate(spark, text.standardize("a"), texts, "string") == expected

@@ -73,8 +73,20 @@ def release(spark, data):
 
 
 @pytest.fixture(scope="module")
-def exact(spark, data):
-    return explanations.tree_shapley_values(spark, data).toArrow().to_pandas()
+def results(spark, data):
+    queries = [
+        explanations.sampled_shapley_values,
+        explanations.tree_shapley_values,
+        explanations.shapley_feature_importance,
+        explanations.explain_one_application,
+        explanations.explain_model,
+    ]
+    return results_of(spark, queries, data)
+
+
+@pytest.fixture(scope="module")
+def exact(results):
+    return results[explanations.tree_shapley_values]
 
 
 @pytest.fixture(scope="module")
@@ -142,28 +154,28 @@ def test_odd_applications_are_explained_exactly(spark, odd_data, release):
         np.testing.assert_allclose(found.values[at], expected, atol=1e-10)
 
 
-def test_features_are_ranked_by_mean_absolute_contribution(spark, data, exact):
+def test_features_are_ranked_by_mean_absolute_contribution(results, exact):
     means = exact.contribution.abs().groupby(exact.feature).mean()
     expected = means.sort_values(ascending=False, kind="stable")[:30]
-    found = explanations.shapley_feature_importance(spark, data).toPandas()
+    found = results[explanations.shapley_feature_importance]
     assert found.importance_rank.tolist() == list(range(1, 31))
     assert found.feature.tolist() == expected.index.tolist()
     np.testing.assert_allclose(found.mean_abs_contribution, expected)
 
 
-def test_one_application_is_explained_in_order_of_effect(spark, data, exact, risks):
+def test_one_application_is_explained_in_order_of_effect(results, exact, risks):
     own = exact[exact.sk_id_curr == risks.index[0]].sort_values("feature")
     expected = own.sort_values("contribution", key=abs, ascending=False, kind="stable")
-    found = explanations.explain_one_application(spark, data).toPandas()
+    found = results[explanations.explain_one_application]
     assert found.contribution_rank.tolist() == list(range(1, len(own) + 1))
     assert found.feature.tolist() == expected.feature.tolist()
     np.testing.assert_allclose(found.contribution, expected.contribution)
     np.testing.assert_allclose(found.probability, risks.iloc[0])
 
 
-def test_the_explained_sample_has_the_exact_values(spark, data, exact):
+def test_the_explained_sample_has_the_exact_values(results, exact):
     keys = ["sk_id_curr", "feature"]
-    found = explanations.explain_model(spark, data).toArrow().to_pandas()
+    found = results[explanations.explain_model]
     assert (found.groupby("feature").sk_id_curr.nunique() == 1000).all()
     found = found.set_index(keys)
     pd.testing.assert_frame_equal(found, exact.set_index(keys).loc[found.index])
@@ -176,8 +188,8 @@ def test_explanations_as_trained_lead_to_the_scores_as_trained(spark, odd_data):
     np.testing.assert_allclose(sigmoid(margins), scores["probability"], atol=1e-12)
 
 
-def test_sampled_values_of_the_stored_model(spark, data, release, risks):
-    rows = explanations.sampled_shapley_values(spark, data).toArrow().to_pandas()
+def test_sampled_values_of_the_stored_model(results, release, risks):
+    rows = results[explanations.sampled_shapley_values]
     names, model = release.preparation.names, release.boosted
     inputs, found = wide(rows, "model_input", names), wide(rows, "contribution", names)
     background = wide(rows[rows.in_background], "model_input", names)
