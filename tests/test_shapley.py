@@ -10,7 +10,7 @@ from riskframe.kernels.predictors import LEAF, Forest, Tree, probabilities
 from riskframe.models.release import load_release
 from riskframe.plans import explanations, scoring_sql
 from tests.odd_tables import IDS
-from tests.support import run_sql
+from tests.support import results_of, run_sql
 
 
 def random_tree(random, depth, n_features, stop=0.15):
