@@ -40,12 +40,12 @@ def sampled_contributions(
     turns = np.random.default_rng(seed).permuted(np.tile(steps, (n_orders, 1)), axis=1)
     turns = np.vstack([turns, steps[-1] - turns])
 
-    switched = np.zeros((len(row), *turns.shape, 1), bool)
-    switched[varying] = turns.T[:, :, None, None] <= steps[:, None]
+    # By feature, walk and number of steps taken: whether the feature has had its turn.
+    switched = np.zeros((len(row), len(turns), len(steps) + 1, 1), bool)
+    switched[varying] = turns.T[:, :, None, None] < np.arange(len(steps) + 1)[:, None]
     mixed = np.where(switched, row[:, None, None, None], background.T.copy()[:, None, None, :])
-    worth = probabilities(model, mixed.reshape(len(row), -1).T).reshape(*turns.shape, -1).mean(2)
-    start = probabilities(model, background).mean()
-    gains = np.diff(worth, axis=1, prepend=start)
+    risks = probabilities(model, mixed.reshape(len(row), -1).T).reshape(mixed.shape[1:])
+    gains = np.diff(risks.mean(axis=2), axis=1)
     contributions[varying] = np.take_along_axis(gains, turns, axis=1).mean(axis=0)
     return contributions
 
@@ -61,23 +61,26 @@ def _add_tree(tree: Tree, columns: np.ndarray, contributions: np.ndarray) -> Non
     points, weights = np.polynomial.legendre.leggauss(max(1, (_most_features(tree) + 1) // 2))
     chance, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
     followed, follows = np.array([0, 1, 1]), np.array([0, 0, 1])
+    all_rows = np.ones(columns.shape[1], np.uint8)
 
     def expected_leaf(node: int, reach: np.ndarray, path: dict) -> np.ndarray:
         feature = tree.feature[node]
         if feature == LEAF:
             return reach * tree.value[node]
-        share, on_path = path.get(feature, (1.0, True))
+        share, on_path = path.get(feature, (1.0, all_rows))
         before = share * (1 - chance) + followed * chance
         below = columns[feature] < tree.threshold[node]
         total = 0.0
         for child, goes in ((tree.left[node], below), (tree.right[node], ~below)):
-            new_share, stays = share * tree.cover[child] / tree.cover[node], on_path & goes
+            new_share = share * tree.cover[child] / tree.cover[node]
+            stays = on_path & goes.view(np.uint8)
             after = new_share * (1 - chance) + follows * chance
             credit = weights * ((follows - new_share) / after - (followed - share) / before)
-            state = np.add(on_path, stays, dtype=np.intp)
-            onward = reach * (after / before).take(state, axis=1)
+            state = (on_path + stays).astype(np.intp)
+            onward = reach * (after / before).take(state, axis=1, mode="clip")
             expected = expected_leaf(child, onward, {**path, feature: (new_share, stays)})
-            contributions[feature] += np.einsum("pr,pr->r", expected, credit.take(state, axis=1))
+            credits = credit.take(state, axis=1, mode="clip")
+            contributions[feature] += np.einsum("pr,pr->r", expected, credits)
             total += expected
         return total
 

@@ -30,11 +30,12 @@ class Tree(NamedTuple):
         return self._select(columns, 0) if len(self.feature) <= 256 else self._descend(columns)
 
     def _select(self, columns: np.ndarray, node: int) -> np.ndarray:
-        if self.feature[node] == LEAF:
-            return np.array([node], np.uint8)
-        left = self._select(columns, self.left[node])
-        right = self._select(columns, self.right[node])
-        chosen = (columns[self.feature[node]] < self.threshold[node]).view(np.uint8)
+        feature = self.feature.item(node)
+        if feature == LEAF:
+            return np.uint8(node)
+        left = self._select(columns, self.left.item(node))
+        right = self._select(columns, self.right.item(node))
+        chosen = (columns[feature] < self.threshold[node]).view(np.uint8)
         chosen *= left ^ right
         chosen ^= right
         return chosen
