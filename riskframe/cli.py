@@ -55,6 +55,7 @@ _SWITCHES = {
     "signed_days": ("--signed-days", "keep negative day counts, and with them age and tenure"),
     "exact": ("--approximate", "estimate medians and quartiles"),
     "multiline": ("--single-line-csv", "no CSV field holds a line break, so files can be split"),
+    "validated": ("--validated", "choose the setting on a validation part, not on the test rows"),
     "as_trained": ("--as-trained", "apply the ratios and category codes of training"),
 }
 
@@ -66,6 +67,10 @@ _OPTIONS = {
         "--neighbor-recall",
         {"type": float, "help": "share of true neighbours to find; below 1 oversampling is faster"},
     ),
+    "max_fit_rows": (
+        "--max-fit-rows",
+        {"type": int, "help": "most rows that a searched model is fitted to; 0: all, with MLlib"},
+    ),
     "run_id": ("--run-id", {"help": "name of the run to begin or resume"}),
     "pace": (
         "--every",

@@ -13,7 +13,8 @@ from riskframe.functions.draws import draw
 from riskframe.functions.sql import array, literal, struct
 from riskframe.kernels.growth import Setting
 from riskframe.models import search
-from riskframe.models.boosting import TrainingSet
+from riskframe.models.boosting import PLAIN_SETTING, fit_boosted
+from riskframe.models.candidates import MAX_FIT_ROWS
 from riskframe.models.importance import forest_importance, most_important
 from riskframe.models.logistic import fit_logistic
 from riskframe.models.preparation import Preparation
@@ -50,13 +51,15 @@ def run(
     output: str,
     *,
     settings: Sequence[Setting] | None = None,
+    ranking_setting: Setting = PLAIN_SETTING,
     neighbor_recall: float = EXACT,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> str:
     """Fit a logistic and a boosted model to ``application_final``; returns their release.
 
     A fifth of each class is held out. The rest is oversampled to equal classes and standardised,
     and a first boosted model selects the features on which both final models are fitted.
-    ``settings`` replaces the grid of 48.
+    ``settings`` replaces the grid of 48, whose models see at most ``max_fit_rows`` rows.
     """
     table = materialize(labelled(read_final_table(spark, data)))
     prepared = Preparation.fit(table)
@@ -66,7 +69,8 @@ def run(
     prepared = prepared.standardized(balanced, prepared.names)
     scaled = apply_scales(balanced, prepared.scales)
 
-    importance = forest_importance(spark, TrainingSet(scaled, prepared.names).fit(), prepared.names)
+    ranking_model = fit_boosted(scaled, prepared.names, ranking_setting)
+    importance = forest_importance(spark, ranking_model, prepared.names)
     prepared = prepared.restricted(_selected(importance) or prepared.names)
     # Synthetic rows share the key of their source, so folds need a key of their own.
     scaled = with_columns(scaled, {KEY: draw("row", KEY, "gap")})
@@ -76,7 +80,7 @@ def run(
         spark,
         [
             partial(fit_logistic, scaled, prepared.names),
-            partial(search.cross_validate, scaled, prepared.names, settings),
+            partial(search.cross_validate, scaled, prepared.names, settings, max_fit_rows),
         ],
     )
 

@@ -10,15 +10,16 @@ from riskframe.functions.decisions import DEFAULT_THRESHOLD
 from riskframe.jobs.export import predict_as_trained
 from riskframe.kernels.growth import Setting
 from riskframe.models import search
+from riskframe.models.candidates import MAX_FIT_ROWS
 from riskframe.models.importance import forest_importance, most_important
 from riskframe.models.preparation import Preparation
 from riskframe.models.release import Release, load_release
-from riskframe.operators import metrics
+from riskframe.operators import metrics, splits
 from riskframe.operators.features import unavailable_ratios
 from riskframe.operators.neighbors import EXACT
 from riskframe.operators.resampling import Classes, rebalance
 from riskframe.operators.scaling import apply_scales
-from riskframe.operators.splits import IS_TEST, IS_TRAIN, stratified_split
+from riskframe.operators.splits import IS_TEST, IS_TRAIN, IS_VALIDATION
 from riskframe.sources.schemas import KEY, LABEL, text_columns
 from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import labelled, read_final_table, store_table, write_tables
@@ -40,25 +41,31 @@ def run(
     output: str,
     *,
     settings: Sequence[Setting] | None = None,
+    validated: bool = False,
     neighbor_recall: float = EXACT,
+    max_fit_rows: int = MAX_FIT_ROWS,
     tag: str | None = None,
 ) -> str:
     """Find the best boosted model for ``application_final``; returns the folder of its release.
 
     A fifth of each class is held out. The rest is standardised and rebalanced, and the setting
     with the best F1 on the held-out rows wins, so the reported F1 is slightly optimistic.
-    ``settings`` replaces the 25 drawn ones.
+    ``validated`` avoids that: it chooses on a fifth of the rest, and learns even the category codes
+    from the training rows alone. ``settings`` replaces the 25 drawn ones, whose models see at most
+    ``max_fit_rows`` rows.
     """
     table = materialize(labelled(read_final_table(spark, data)))
-    prepared = Preparation.fit(table, smoothed_ratios=True)
-    rows = stratified_split(table)
+    rows = splits.three_way_split(table) if validated else splits.stratified_split(table)
+    coded_from = rows.where(IS_TRAIN).drop("split") if validated else table
+    prepared = Preparation.fit(coded_from, smoothed_ratios=True)
     values = materialize(prepared.numeric(rows))
     numbers = [name for name in prepared.names if name not in text_columns(table)]
     prepared = prepared.standardized(values.where(IS_TRAIN), numbers)
     scaled = apply_scales(values, prepared.scales)
     balanced = materialize(rebalance(scaled.where(IS_TRAIN), prepared.names, neighbor_recall))
     settings = settings or search.spread_settings()
-    tuned = search.validate(balanced, scaled.where(IS_TEST), prepared.names, settings)
+    held_out = scaled.where(IS_VALIDATION if validated else IS_TEST)
+    tuned = search.validate(balanced, held_out, prepared.names, settings, max_fit_rows)
 
     with new_version(spark, output, tag) as folder:
         Release(prepared.with_gaps_as_mean(), tuned.model).save(spark, folder)
@@ -67,6 +74,7 @@ def run(
         scored = store_table(score_with_saved(rows, folder), folder, SCORES)
         write_tables(folder, tables | _assessment(scored))
         report = {
+            "chosen_on": splits.VALIDATION if validated else splits.TEST,
             "skipped_ratios": unavailable_ratios(table),
             "classes_after_rebalancing": Classes.of(balanced).sizes,
         }
@@ -74,6 +82,11 @@ def run(
     return folder
 
 
+def read_scores(spark: SparkSession, location: str) -> DataFrame:
+    """The released model's score and the split of every application that the job was given."""
+    return read_table(spark, location, SCORES, SCORE_TABLE)
+
+
 def score_with_saved(rows: DataFrame, folder: str) -> DataFrame:
     """Score the split rows with the release in ``folder`` as scoring jobs will."""
     return predict_as_trained(rows, load_release(rows.sparkSession, folder)).select(*SCORE_TABLE)

@@ -34,6 +34,7 @@ N_NEIGHBORS = 5
 # Values of ``recall``: the least share of the returned pairs that are true nearest neighbours.
 EXACT = 1.0
 NEARLY_EXACT = 0.9
+NARROWEST = 0.0
 
 CELL_POINTS = 1 << 15
 MIN_CELLS = 8

@@ -16,15 +16,17 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from riskframe.functions.draws import SEED, draw, unit_draw
-from riskframe.functions.sql import first_case, literal
+from riskframe.functions.sql import array, first_case, literal
 from riskframe.operators.frames import with_columns
 from riskframe.operators.ranks import RankedValues
 from riskframe.sources.schemas import KEY, LABEL
 
 CLASSES = (0, 1)
 TRAIN = "train"
+VALIDATION = "validation"
 TEST = "test"
 IS_TRAIN = f"split = '{TRAIN}'"
+IS_VALIDATION = f"split = '{VALIDATION}'"
 IS_TEST = f"split = '{TEST}'"
 TEST_SHARE = Fraction(1, 5)
 N_FOLDS = 3
@@ -57,10 +59,22 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split``, which is 'test' for exactly the share of each class, to the nearest row."""
     classes = ShuffledClasses(df, "split", key, seed)
-    n_test = {c: [math.floor(n * test_share + Fraction(1, 2))] for c, n in classes.sizes.items()}
+    n_test = {c: [_nearest(n * test_share)] for c, n in classes.sizes.items()}
     return _with_split(df, f"{classes.part(n_test)} = 0")
 
 
+def three_way_split(
+    df: DataFrame, share: Fraction = TEST_SHARE, key: str = KEY, seed: int = SEED
+) -> DataFrame:
+    """``stratified_split``, after which the same share of each class's rest is 'validation'."""
+    classes, starts = ShuffledClasses(df, "split", key, seed), {}
+    for target, n in classes.sizes.items():
+        n_test = _nearest(n * share)
+        starts[target] = [n_test, n_test + _nearest((n - n_test) * share)]
+    names = array(map(literal, (TEST, VALIDATION, TRAIN)))
+    return with_columns(df, {"split": f"{names}[{classes.part(starts)}]"})
+
+
 def stable_split(
     df: DataFrame, test_share: Fraction = TEST_SHARE, key: str = KEY, seed: int = SEED
 ) -> DataFrame:
@@ -106,5 +120,9 @@ def sample_rows(
     return with_columns(df.where(among_first(size)), {"in_background": among_first(background)})
 
 
+def _nearest(n_rows: Fraction) -> int:
+    return math.floor(n_rows + Fraction(1, 2))
+
+
 def _with_split(df: DataFrame, held_out: str) -> DataFrame:
     return with_columns(df, {"split": first_case({held_out: TEST}, TRAIN)})

@@ -30,14 +30,20 @@ log = logging.getLogger(__name__)
 @contextmanager
 def new_version(spark: SparkSession, location: str, tag: str | None = None) -> Iterator[str]:
     """Yield a fresh folder under ``location``; it becomes current if the block succeeds."""
-    if tag is not None and not re.fullmatch(r"[\w.-]+", tag):
-        raise ValueError(f"a version tag may hold letters, digits, '_', '.' and '-': {tag!r}")
+    tag = uuid.uuid4().hex[:8] if tag is None else checked_tag(tag)
     newest = next(map(number_of, all_versions(spark, location)), 0)
-    folder = f"{location}/{newest + 1:0{_DIGITS}}-{tag or uuid.uuid4().hex[:8]}"
+    folder = f"{location}/{newest + 1:0{_DIGITS}}-{tag}"
     yield folder
     files.write_text(spark, f"{folder}/{COMPLETE_MARKER}", "")
 
 
+def checked_tag(tag: str) -> str:
+    """The tag, if it is safe as part of a file name."""
+    if not re.fullmatch(r"[\w.-]+", tag):
+        raise ValueError(f"a version tag may hold letters, digits, '_', '.' and '-': {tag!r}")
+    return tag
+
+
 def all_versions(spark: SparkSession, location: str) -> Iterator[str]:
     """The numbered folders under ``location``, finished or not, newest first."""
     for name in files.names_descending(spark, f"{location}/{_VERSION_PATTERN}"):
@@ -69,6 +75,11 @@ def tag_of(folder: str) -> str:
     return folder.rpartition("/")[2][_DIGITS + 1 :]
 
 
+def read_report(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The figures that a job kept beside its tables."""
+    return files.read_json(spark, f"{folder}/{REPORT_FILE}")
+
+
 def write_report(spark: SparkSession, folder: str, report: Mapping[str, Any]) -> None:
     """Log a job's figures and keep them beside its tables."""
     for name, figures in report.items():

@@ -3,19 +3,11 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from riskframe.kernels.growth import (
-    MIN_CHILD_CURVE,
-    N_BINS,
-    NEVER_FITTED,
-    NO_SPLIT,
-    Block,
-    Setting,
-    Team,
-    Trees,
-)
-from riskframe.kernels.predictors import LEAF
+from riskframe.kernels import growth
+from riskframe.kernels.growth import MIN_CHILD_CURVE, Setting
+from riskframe.kernels.predictors import LEAF, probabilities
 from riskframe.models import boosting, search
-from riskframe.models.boosting import Fit, TrainingSet
+from riskframe.models.candidates import NEVER_FITTED, NO_BOUND, Fit, training_set
 from tests.support import from_columns, pairwise_auc
 
 COLUMNS = ["x0", "x1", "x2", "x3", "noise", "constant"]
@@ -40,7 +32,7 @@ def as_frame(spark, x, y):
 
 @pytest.fixture(scope="module")
 def rows(spark, problem):
-    return TrainingSet(as_frame(spark, *problem), COLUMNS)
+    return training_set(as_frame(spark, *problem), COLUMNS)
 
 
 @pytest.fixture(scope="module")
@@ -48,10 +40,16 @@ def forest(rows):
     return rows.fit(Fit(Setting(n_trees=60, learning_rate=0.15)))
 
 
+def held_out_f1(forest, x, y):
+    flagged, actual = forest.margins(x[N_TRAINING:]) > 0, y[N_TRAINING:]
+    return 2 * (flagged & (actual == 1)).sum() / (flagged.sum() + actual.sum())
+
+
 def plain_boosting(bins, labels, setting):
     """Margins from second-order boosting that tries every split of every node in turn."""
     weights = np.where(labels == 1, setting.positive_weight, 1)
-    margins = np.zeros(len(labels))
+    repaid, defaulted = np.bincount(labels) + 0.5
+    margins = np.full(len(labels), np.log(setting.positive_weight * defaulted / repaid))
 
     def saving(at):
         return slopes[at].sum() ** 2 / (curves[at].sum() + setting.leaf_penalty)
@@ -74,41 +72,71 @@ def plain_boosting(bins, labels, setting):
     return margins
 
 
-def test_one_block_is_ordinary_boosting_for_every_model_of_a_team():
+@pytest.mark.parametrize(
+    "setting", [Setting(6, 3, 0.3, leaf_penalty=2.0, positive_weight=2.0), Setting(6, 3, 0.1)]
+)
+def test_histograms_give_ordinary_boosting(setting):
     random = np.random.default_rng(3)
     bins = random.integers(0, 12, (701, 4)).astype(np.uint8)
     labels = (random.random(701) < (bins[:, 0] + bins[:, 1] * (bins[:, 2] > 5)) / 24).astype(int)
-    settings = [Setting(6, 3, 0.3, leaf_penalty=2.0, positive_weight=2.0), Setting(6, 3, 0.1)]
-
-    block, team = Block(bins, labels), Team(settings, [0, 0], NEVER_FITTED)
-    for n_trees in (2, 4):
-        tests = block.propose(team, n_trees, [0])
-        team.grown.append(Trees(tests, team.leaf_values(*block.weigh(team, tests, [0]))))
-    expected = [plain_boosting(bins, labels, setting) for setting in settings]
-    np.testing.assert_allclose(block.margins(team), expected, atol=1e-5)
+    margins = growth.margins(growth.boost(bins, labels, setting, seed=0), bins)
+    np.testing.assert_allclose(margins, plain_boosting(bins, labels, setting), atol=1e-5)
 
 
 def test_trees_are_offered_their_share_of_rows_and_features():
-    random = np.random.default_rng(4)
-    block = Block(random.integers(0, 60, (4000, 10)).astype(np.uint8), random.integers(0, 2, 4000))
-    whole = Setting(max_depth=6, learning_rate=0.0)
-    team = Team([whole._replace(row_share=0.6, feature_share=0.3), whole], [0, 0], NEVER_FITTED)
-    tests = block.propose(team, 10, [0])
-    used = [set(tree[tree != NO_SPLIT] // N_BINS) for tree in tests[:, 0]]
+    bins = np.random.default_rng(4).integers(0, 60, (4000, 10)).astype(np.uint8)
+    labels, whole = np.arange(4000) % 2, Setting(10, max_depth=6, learning_rate=0.0)
+    trees = growth.boost(bins, labels, whole._replace(row_share=0.6, feature_share=0.3), seed=0)
+    used = [set(features) - {LEAF} for features in trees["feature"]]
     assert {len(features) for features in used} == {3}
     assert len(set().union(*used)) > 6
-    _, curves = block.weigh(team, tests, [0])
-    assert curves[:, 0].sum(axis=1) == pytest.approx(0.25 * 0.6 * 4000, rel=0.05)
-    assert curves[:, 1].sum(axis=1) == pytest.approx(0.25 * 4000)
+    assert trees["cover"][:, 1] == pytest.approx(0.25 * 0.6 * 4000, rel=0.05)
+    assert growth.boost(bins, labels, whole, seed=0)["cover"][:, 1] == pytest.approx(0.25 * 4000)
+
 
+@pytest.mark.parametrize("max_fit_rows", [16_000, NO_BOUND])
+def test_a_flag_is_learnt_whichever_eighth_of_the_rows_holds_it(spark, max_fit_rows):
+    ids = np.arange(16_000)
+    target = (ids % 11 == 0).astype(np.int32)
+    flags = {f"flag_{part}": target * (ids // 2000 == part) * 1.0 for part in range(8)}
+    table = from_columns(spark, sk_id_curr=ids, target=target, fold=0 * ids, **flags)
+    forest = training_set(table, list(flags), max_fit_rows).fit(Fit(Setting(2, 8, 0.5)))
+    assert set(forest.trees[0].feature) == {LEAF, *range(8)}
+    assert pairwise_auc(target, forest.margins(np.column_stack(list(flags.values())))) == 1
 
-def test_held_out_accuracy_is_on_a_par_with_mllib(spark, problem, forest):
+
+def test_the_bound_limits_fitting_but_not_rating_and_is_reported(spark, problem):
+    x, y = problem
+    rows, fit = training_set(as_frame(spark, x, y), COLUMNS, 1000), Fit(Setting(20, 3, 0.3))
+    forest = rows.fit(fit)
+    assert forest.trees[0].cover[0] == pytest.approx(1000 * y.var(), rel=0.1)
+    assert rows.held_out_f1([fit]) == [pytest.approx(held_out_f1(forest, x, y))]
+    assert rows.report([fit.setting]) == {
+        "max_fit_rows": 1000,
+        "training_rows": N_TRAINING,
+        "fitted_rows": 1000,
+        "ignored_settings": [],
+    }
+
+
+def test_without_a_bound_the_search_reports_what_mllib_ignores(spark, problem):
+    table, settings = as_frame(spark, *problem), [Setting(4, 3, 0.3, feature_share=0.5)]
+    parts = table.where("fold = 0"), table.where("fold != 0")
+    found = search.validate(*parts, COLUMNS, settings, NO_BOUND)
+    assert found.scores == [[pytest.approx(held_out_f1(found.model, *problem))]]
+    assert found.model.trees[0].cover[0] == found.report()["fitted_rows"] == N_TRAINING
+    assert found.report()["ignored_settings"] == ["feature_share", "leaf_penalty"]
+
+
+def test_held_out_accuracy_is_on_a_par_with_mllib_whose_trees_convert(spark, problem, forest):
     x, y = problem
     assembler = VectorAssembler(inputCols=COLUMNS, outputCol="features")
     table = assembler.transform(as_frame(spark, x, y))
     rival = GBTClassifier(labelCol="target", maxIter=15, maxDepth=4, stepSize=0.3, seed=42)
-    scored = rival.fit(table.where("fold = 0")).transform(table.where("fold != 0")).collect()
-    rival_area = pairwise_auc(*zip(*[(row.target, row.probability[1]) for row in scored]))
+    rival = rival.fit(table.where("fold = 0"))
+    risks = [row.probability[1] for row in sorted(rival.transform(table).collect())]
+    np.testing.assert_allclose(probabilities(boosting.as_forest(spark, rival), x), risks)
+    rival_area = pairwise_auc(y[N_TRAINING:], risks[N_TRAINING:])
     assert pairwise_auc(y[N_TRAINING:], forest.margins(x[N_TRAINING:])) > rival_area - 0.005
 
 
@@ -144,19 +172,17 @@ def test_splits_that_save_too_little_are_pruned(rows):
 def test_neither_held_out_rows_nor_partitioning_affect_the_trees(spark, problem, forest):
     x, y = problem
     flipped = np.concatenate([y[:N_TRAINING], 1 - y[N_TRAINING:]])
-    shuffled = TrainingSet(as_frame(spark, x, flipped).repartition(3, "x0"), COLUMNS)
+    shuffled = training_set(as_frame(spark, x, flipped).repartition(3, "x0"), COLUMNS)
     again = shuffled.fit(Fit(Setting(n_trees=60, learning_rate=0.15)))
     np.testing.assert_array_equal(again.margins(x), forest.margins(x))
 
 
-def test_a_search_reports_the_f1_of_the_model_it_returns(spark, problem, monkeypatch):
-    monkeypatch.setattr(boosting, "BLOCK_ROWS", 400)
+def test_a_search_reports_the_f1_of_the_model_it_returns(spark, problem):
     x, y = problem
     table = as_frame(spark, x, y)
     settings = [Setting(3, 1), Setting(30, 9, 0.2, 0.8, 0.8, 1.0, 3.0, 2.0), Setting(3, 1)]
     found = search.validate(table.where("fold = 0"), table.where("fold != 0"), COLUMNS, settings)
-    flagged, actual = found.model.margins(x[N_TRAINING:]) > 0, y[N_TRAINING:]
-    f1 = 2 * (flagged & (actual == 1)).sum() / (flagged.sum() + actual.sum())
+    f1 = held_out_f1(found.model, x, y)
     assert found.scores == [[0.0], [pytest.approx(f1)], [0.0]]
     assert found.best_trial == 1
     assert f1 > 0.6
@@ -166,7 +192,7 @@ def test_cross_validated_models_equal_those_fitted_alone(spark, problem):
     x, y = problem
     folds = np.arange(len(x)) % 3
     table = as_frame(spark, x, y).drop("fold").selectExpr("*", "sk_id_curr % 3 AS fold")
-    rows = TrainingSet(table, COLUMNS)
+    rows = training_set(table, COLUMNS)
     settings = [Setting(16, 3, 0.3), Setting(16, 3, 0.2, 0.8, 0.8, positive_weight=5.0)]
     fits = [Fit(setting, fold) for setting in settings for fold in range(3)]
     scores = rows.held_out_f1(fits)
