@@ -38,7 +38,9 @@ def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 
     MLlib's ``StandardScaler`` is no substitute: it divides by the sample deviation.
     """
-    figures = {"mean": "avg(value)", "std": "stddev_pop(value)", "least": "min(value)"}
+    # Merging partitions can leave a constant column a tiny deviation, so its ends are compared.
+    std = "IF(min(value) = max(value), 0D, stddev_pop(value))"
+    figures = {"mean": "avg(value)", "std": std, "least": "min(value)"}
     measured = aggregate(as_series(df, map(quoted, columns)).groupBy("series"), figures)
     scales = dict.fromkeys(columns, Scale())
     for series, mean, std, least in measured.collect():

@@ -4,7 +4,8 @@ import pytest
 
 from riskframe.operators import encoding, scaling
 from riskframe.operators.encoding import MAX_HEAD_VALUE_BYTES, MAX_HEAD_VALUES, CodeBook
-from tests.support import frame, tuples
+from riskframe.plans.encoding import standard_scale_features
+from tests.support import derive_tables, frame, tuples
 
 
 def texts(spark, values):
@@ -82,3 +83,21 @@ def test_saved_scales_use_the_population_deviation(spark, tmp_path):
     assert x == pytest.approx((np.array([1, 2, 4]) - 7 / 3) / np.std([1, 2, 4]))
     assert not constant.any()
     assert scaling.apply_scales(table.select("x"), scales).columns == ["x"]
+
+
+def test_constants_over_many_partitions_scale_to_exactly_zero(spark):
+    drawn = np.random.default_rng(0).uniform(0, 1e6, 60).round(2).tolist()
+    constants = {f"c{at}": value for at, value in enumerate(drawn)}
+    table = spark.range(2003, numPartitions=16)
+    table = table.selectExpr(*[f"{value}D AS {name}" for name, value in constants.items()])
+    scales = scaling.fit_scales(table, table.columns)
+    assert scales == {name: (value, 1) for name, value in constants.items()}
+    assert not np.any(tuples(scaling.apply_scales(table, scales)))
+
+
+def test_a_constant_amount_is_standardised_to_zero(spark, data, tmp_path, uncoalesced):
+    def one_annuity(table):
+        return table.drop("amt_annuity").append_column("amt_annuity", [[256398.99] * len(table)])
+
+    sources = derive_tables(data, tmp_path, application_train=one_annuity)
+    assert tuples(standard_scale_features(spark, sources).select("amt_annuity").distinct()) == [(0,)]
