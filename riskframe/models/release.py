@@ -2,7 +2,9 @@
 
 ``model_features`` lists the inputs with their scales and categories, ``model_trees`` holds the
 boosted model and ``model_logistic`` the linear one. Releases trained here also have
-``model_codes``, which takes any number of categories, and ``preparation.json``.
+``model_codes``, which takes any number of categories, and ``preparation.json``. A text feature
+whose categories would not fit ``model_features`` has ``IN_CODE_TABLE`` as its list there. Only
+numbers have an empty one.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ LOGISTIC = "model_logistic"
 CODES = "model_codes"
 OPTIONS_FILE = "preparation.json"
 INTERCEPT = "(intercept)"
+IN_CODE_TABLE = [f"(listed in {CODES})"]
 
 # Models are sent to every task, so a stored table beyond this size is refused.
 MAX_TABLE_BYTES = 64 << 20
@@ -75,10 +78,10 @@ class Release:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write all pieces into a folder, which should be a version not yet marked complete."""
         prepared = self.preparation
-        rows = [
-            (name, ordinal, prepared.codes.listed(name), *scale)
-            for name, ordinal, scale in prepared.features
-        ]
+        rows, list_bytes = [], MAX_TABLE_BYTES // (2 * len(prepared.codes.sizes) + 1)
+        for name, ordinal, scale in prepared.features:
+            categories = prepared.codes.listed(name, list_bytes)
+            rows.append((name, ordinal, IN_CODE_TABLE if categories is None else categories, *scale))
         tables = {FEATURES: small_table(spark, rows, _SCHEMAS[FEATURES])}
         if self.boosted is not None:
             tables[TREES] = trees_table(spark, self.boosted, prepared.names)

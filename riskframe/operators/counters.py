@@ -24,21 +24,26 @@ class Counters:
     def __init__(self, df: DataFrame, counts: Mapping[str, str]):
         self._names = list(counts)
         self._observation = Observation()
-        self.rows = df.observe(self._observation, F.expr(f"{array(counts.values())} AS counts"))
+        figures = F.expr(f"{array(counts.values())} AS counts")
+        self.rows, self._recount = df.observe(self._observation, figures), df.agg(figures)
 
     def read(self) -> dict[str, int]:
         """The counts of the first action on ``rows``, which must have finished.
 
-        There are none if Spark answered that action without reading the rows, or if it was too
-        busy to deliver them. Neither is a reason to hold up the job.
+        Spark reports none if it answered that action without reading the rows, or was too busy to
+        deliver them. They are then counted in a pass of their own.
         """
-        counts = {}
+        counts = self._observed() or self._recount.first().counts
+        return dict(zip(self._names, counts, strict=True))
+
+    def _observed(self) -> list[int]:
+        counts = []
 
         def receive() -> None:
             with suppress(Py4JJavaError):
-                counts.update(zip(self._names, self._observation.get.get("counts", ())))
+                counts.extend(self._observation.get.get("counts", ()))
 
         receiver = Thread(target=receive, daemon=True)
         receiver.start()
         receiver.join(MAX_WAIT_SECONDS)
-        return dict(counts)
+        return list(counts)

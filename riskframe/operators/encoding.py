@@ -110,9 +110,14 @@ class CodeBook:
         """Whether the column has entries beyond the head."""
         return len(self.head.get(column, ())) < self.size(column)
 
-    def listed(self, column: str) -> list[str]:
-        """The column's values in the order of their codes; empty if they are too many to list."""
-        return [] if self.has_rare_values(column) else list(self.head.get(column, ()))
+    def listed(self, column: str, max_bytes: int) -> list[str] | None:
+        """The column's values in the order of their codes; None if they are too large to fetch."""
+        if not self.has_rare_values(column):
+            return list(self.head.get(column, ()))
+        own = self.table.where(F.col("column_name") == column)
+        if own.selectExpr("sum(octet_length(value) + 8)").first()[0] > max_bytes:
+            return None
+        return own.toArrow().sort_by("code")["value"].to_pylist()
 
     def encode(self, df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
         """Replace text by its code. Null stays null. ``key`` tells the rows of ``df`` apart."""

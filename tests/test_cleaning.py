@@ -1,4 +1,5 @@
 from riskframe.operators import cleaning, features, profiling
+from riskframe.operators.counters import Counters
 from riskframe.operators.summaries import Summary, merge_summaries, partial_summaries, summarize
 from tests.support import INF, NAN, frame, tuples
 
@@ -86,3 +87,15 @@ def test_a_ratio_without_its_columns_is_skipped_and_logged(spark, caplog):
         "credit_term": 0.5,
     }
     assert "skipping employed_to_age" in caplog.text
+
+
+def test_figures_that_spark_does_not_deliver_are_counted_again(spark, monkeypatch):
+    monkeypatch.setattr(Counters, "_observed", lambda _: [])
+    audit = cleaning.AuditedCleaning(frame(spark, [(-1,), (-1,), (None,)], amount="int"))
+    assert audit.figures() == {
+        "rows_in": 3,
+        "blank_rows": 1,
+        "repeats_removed": 1,
+        "rows_out": 1,
+        "negatives_nulled": {"amount": 1},
+    }

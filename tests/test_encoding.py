@@ -53,7 +53,8 @@ def test_free_text_beyond_the_head_is_coded_by_a_join(spark, tmp_path):
     book = CodeBook.load(spark, str(tmp_path / "codes"))
     assert sum(map(len, book.head.values())) == MAX_HEAD_VALUES
     assert "common" in book.head["free"]
-    assert (book.listed("flag"), book.listed("free")) == (["0", "1"], [])
+    assert (book.listed("flag", 10), book.listed("free", 10)) == (["0", "1"], None)
+    assert len(book.listed("free", 10**6)) == book.size("free")
     found = book.encode(table, columns, "id").fillna(-1).toPandas().set_index("id").sort_index()
     assert found.values.tolist() == expected.values.tolist()
 

@@ -105,6 +105,19 @@ def test_a_saved_release_treats_gaps_and_new_text_as_training_did(spark, tmp_pat
     ]
 
 
+def test_a_text_feature_never_looks_like_a_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(releases, "MAX_TABLE_BYTES", 1_000_000)
+    columns = "string(id) AS many", "repeat(string(id % 3), 100000) AS huge", "double(id) AS pay"
+    prepared = Preparation.fit(spark.range(5000).selectExpr("id AS sk_id_curr", *columns))
+    Release(prepared).save(spark, str(tmp_path))
+    saved = releases.read_model_table(spark, str(tmp_path), releases.FEATURES)
+    assert dict(saved.select("feature", "categories").collect()) == {
+        "many": sorted(map(str, range(5000))),
+        "huge": releases.IN_CODE_TABLE,
+        "pay": [],
+    }
+
+
 @pytest.mark.parametrize(
     ("changes", "error"),
     [
