@@ -27,6 +27,7 @@ def run(
     *,
     csv_files: str | None = None,
     file_format: str = "parquet",
+    multiline: bool = True,
 ) -> str:
     """Write a decision per applicant, and the broken lines; returns the written folder.
 
@@ -34,7 +35,7 @@ def run(
     filled or capped, so no score depends on who else applied.
     """
     release = load_release(spark, model)
-    histories = read_sources(spark, data, HISTORIES)
+    histories = read_sources(spark, data, HISTORIES, multiline)
     lines = read_text_lines(spark, csv_files) if csv_files else read_application_lines(spark, data)
     with new_version(spark, output) as folder:
         applications = _latest(accept_or_quarantine(lines, NEW_APPLICATION, folder))

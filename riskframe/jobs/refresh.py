@@ -27,9 +27,9 @@ from riskframe.sources.tables import read_sources, store_table
 from riskframe.sources.versions import complete_versions, new_version
 
 
-def run(spark: SparkSession, sources: str, store: str) -> None:
+def run(spark: SparkSession, sources: str, store: str, *, multiline: bool = True) -> None:
     """Merge a delivery, which is a folder with the five sources, into the table at ``store``."""
-    apply_delivery(spark, read_sources(spark, sources), store)
+    apply_delivery(spark, read_sources(spark, sources, multiline=multiline), store)
 
 
 def stored_features(spark: SparkSession, store: str) -> KeyedTable:

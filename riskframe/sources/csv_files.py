@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.numbers import nan_to_null
 from riskframe.functions.sql import literal, quoted
 from riskframe.operators.frames import with_columns, with_columns_once
+from riskframe.sources.inference import with_inferred_types
 from riskframe.sources.schemas import Schema, float_columns
 
 # The texts that mean "no value" in a CSV field: the default list of pandas.
@@ -64,12 +65,14 @@ def read_csv(
     *,
     verbatim: Sequence[str] = (),
     multiline: bool = True,
+    infer_undeclared: bool = False,
 ) -> DataFrame:
     """Read headed files, matching columns to ``schema`` by lower-case name.
 
-    Undeclared columns stay text. Missing-value tokens and numbers that do not parse become null,
-    except in the ``verbatim`` text columns. A record with the wrong number of fields fails the
-    read. Pass ``multiline=False`` if no field holds a line break: Spark can then split large files.
+    Undeclared columns stay text, unless ``infer_undeclared`` types them by all their values.
+    Missing-value tokens and numbers that do not parse become null, except in the ``verbatim`` text
+    columns. A record with the wrong number of fields fails the read. Pass ``multiline=False`` if no
+    field holds a line break: Spark can then split large files.
     """
     reader = spark.read.options(**_DIALECT, **_STRICT_READING)
     text = reader.csv(path, multiLine=True, lineSep="\n") if multiline else reader.csv(path)
@@ -78,7 +81,8 @@ def read_csv(
     names = [name.lower() for name in text.columns]
     columns = {name: _parse(quoted(name), schema.get(name, "string")) for name in names}
     columns |= {name: f"nvl({quoted(name)}, '')" for name in names if name in verbatim}
-    return with_columns_once(text.toDF(*names), columns)
+    untyped = [name for name in names if infer_undeclared and name not in schema]
+    return with_inferred_types(with_columns_once(text.toDF(*names), columns), untyped)
 
 
 def _parse(text: str, kind: str) -> str:

@@ -78,9 +78,14 @@ def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, location: str, name: str, multiline: bool = True) -> DataFrame:
-    """One of the five raw sources, as delivered."""
+    """One of the five raw sources, as delivered. Undeclared CSV columns are typed by their values.
+
+    ``multiline=False`` promises that no CSV field holds a line break, so that large files can be
+    split. A source without text columns is always read that way.
+    """
     schema = schemas.SOURCES[name]
-    return read_table(spark, location, name, schema, schemas.OPTIONAL_COLUMNS, multiline=multiline)
+    options = {"multiline": multiline and "string" in schema.values(), "infer_undeclared": True}
+    return read_table(spark, location, name, schema, schemas.OPTIONAL_COLUMNS, **options)
 
 
 def read_sources(

@@ -1,9 +1,13 @@
 from itertools import product
 
+import pytest
+
+from riskframe.operators.cleaning import AuditedCleaning
 from riskframe.sources import csv_lines
 from riskframe.sources.csv_files import MISSING_TOKENS
+from riskframe.sources.inference import infer_column_types
 from riskframe.sources.schemas import CSV_LINES
-from riskframe.sources.tables import read_table, write_table
+from riskframe.sources.tables import read_source, read_table, write_table
 from tests.support import INF, NAN, frame, tuples, written
 
 SCHEMA = {"id": "bigint", "name": "string", "amount": "double"}
@@ -69,7 +73,7 @@ def test_very_long_fields_are_read_whole(spark):
 
 def test_types_are_inferred_from_every_value(spark):
     split = csv_lines.split_lines(lines(spark, ["1,1,1,", f"NA,{2**63},x,"]), "abcd")
-    assert tuples(csv_lines.infer_column_types(csv_lines.accepted_lines(split), "abcd")) == [
+    assert tuples(infer_column_types(csv_lines.accepted_lines(split), "abcd")) == [
         ("a", 0, 1, 1, 0, 0, "bigint"),
         ("b", 1, 0, 1, 1, 0, "double"),
         ("c", 2, 0, 1, 0, 1, "string"),
@@ -107,3 +111,27 @@ def test_columns_are_matched_by_name(spark, tmp_path):
     table = read_table(spark, str(tmp_path), "t", SCHEMA)
     assert table.columns == ["amount", "extra", "id", "name"]
     assert tuples(table) == [(INF, "x", 3, None), (None, None, 4, "b")]
+
+
+@pytest.mark.parametrize(
+    ("name", "multiline", "is_split"),
+    [("installments_payments", True, True), ("bureau", False, True), ("bureau", True, False)],
+)
+def test_one_large_file_is_split_unless_it_may_hold_line_breaks(
+    spark, tiny_data, tmp_path, name, multiline, is_split
+):
+    (rows := written(tiny_data, name)).to_csv(tmp_path / f"{name}.csv", index=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    source = read_source(session, str(tmp_path), name, multiline)
+    tasks = tuples(source.selectExpr("spark_partition_id()"))
+    assert (len(tasks), len(set(tasks)) > 2) == (len(rows), is_split)
+
+
+def test_undeclared_numbers_of_a_source_are_typed_cleaned_and_reported(spark, tmp_path):
+    header = "SK_ID_CURR,AMT_BALANCE,AMT_CREDIT_LIMIT_ACTUAL,SK_DPD,Fee,Note\n"
+    records = "1,5,9,0,1,x\n1,5,9,0,1.0,x\n2,5,9,0,-3,-3\n3,5,9,0,NA,\n"
+    (tmp_path / "credit_card_balance.csv").write_text(header + records)
+    audit = AuditedCleaning(read_source(spark, str(tmp_path), "credit_card_balance"))
+    assert [row[-2:] for row in tuples(audit.cleaned)] == [(1.0, "x"), (None, "-3"), (None, None)]
+    assert audit.figures()["negatives_nulled"] == {"fee": 1}
