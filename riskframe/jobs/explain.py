@@ -66,7 +66,7 @@ def write_explanations(
     sample = sample_rows(rows, sample_size, keys=table).select(KEY, "in_background", VALUES, INPUTS)
     exact = release.boosted is not None
     if exact:
-        explained = materialize(shapley.tree_shapley(sample, release.boosted))
+        explained = materialize(shapley.tree_shapley(shapley.spread_sample(sample), release.model))
     else:
         explained = materialize(shapley.sampled_shapley(materialize(sample), release.model))
 

@@ -11,8 +11,7 @@ from riskframe.models.scoring import score
 from riskframe.operators.metrics import scorecard
 from riskframe.session import concurrently
 from riskframe.sources.schemas import CATEGORY_COLUMNS, FINAL_TABLE, KEY, LABEL
-from riskframe.sources.scratch import materialize
-from riskframe.sources.tables import labelled, read_final_table, read_table, write_table
+from riskframe.sources.tables import labelled, read_final_table, read_table, stored, write_table
 from riskframe.sources.versions import new_version, write_report
 
 PREDICTIONS = "prediction_results"
@@ -46,7 +45,7 @@ def write_predictions(
     file_format: str = "csv",
 ) -> None:
     """Write ``prediction_results`` and a report, which has an evaluation if outcomes are known."""
-    scored = materialize((predict_as_trained if as_trained else predict)(table, release))
+    scored = stored((predict_as_trained if as_trained else predict)(table, release), "scored")
     _, evaluation = concurrently(
         table.sparkSession,
         [

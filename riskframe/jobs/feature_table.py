@@ -16,8 +16,7 @@ from riskframe.operators.quantiles import RANK_ERROR
 from riskframe.operators.repair import ColumnRepair, apply_repairs, plan_repairs
 from riskframe.session import concurrently
 from riskframe.sources.schemas import KEY, LABEL, numeric_columns
-from riskframe.sources.scratch import materialize
-from riskframe.sources.tables import FINAL_TABLE_NAME, read_sources, write_table
+from riskframe.sources.tables import FINAL_TABLE_NAME, read_sources, stored, write_table
 from riskframe.sources.versions import new_version, write_report
 
 
@@ -98,7 +97,7 @@ def finish(joined: DataFrame, exact: bool = True) -> FinishedTable:
 
     The target is always measured exactly, filled with a whole number and never capped.
     """
-    joined = materialize(joined)
+    joined = stored(joined, "joined")
     columns = [name for name in numeric_columns(joined) if name not in (KEY, LABEL)]
     if exact:
         target, *repairs = plan_repairs(joined, [LABEL, *columns])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,8 @@ from riskframe.jobs.export import PREDICTIONS, predict_as_trained
 from riskframe.jobs.feature_table import join_sources
 from riskframe.models.release import load_release
 from riskframe.operators.features import HISTORIES
-from riskframe.sources.csv_lines import (
-    accept_or_quarantine,
-    read_application_lines,
-    read_text_lines,
-)
+from riskframe.operators.prefilter import possible_matches
+from riskframe.sources.csv_lines import accept_or_quarantine, read_application_lines
 from riskframe.sources.schemas import APPLICATIONS, KEY, NEW_APPLICATION
 from riskframe.sources.tables import read_sources, write_table
 from riskframe.sources.versions import new_version
@@ -36,16 +35,21 @@ def run(
     """
     release = load_release(spark, model)
     histories = read_sources(spark, data, HISTORIES, multiline)
-    lines = read_text_lines(spark, csv_files) if csv_files else read_application_lines(spark, data)
+    lines = read_application_lines(spark, data, csv_files)
     with new_version(spark, output) as folder:
-        applications = _latest(accept_or_quarantine(lines, NEW_APPLICATION, folder))
-        tables = {APPLICATIONS: applications, **histories}
-        joined = join_sources(tables, signed_days=True, keep=["line_id"])
+        joined = with_histories(accept_or_quarantine(lines, NEW_APPLICATION, folder), histories)
         write_table(predict_as_trained(joined, release), folder, PREDICTIONS, file_format)
     return folder
 
 
-def _latest(records: DataFrame) -> DataFrame:
+def with_histories(records: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
+    """Each applicant's joined features. Other people's histories are dropped as they are read."""
+    own = {name: possible_matches(rows, records, [KEY]) for name, rows in histories.items()}
+    tables = {APPLICATIONS: latest_lines(records), **own}
+    return join_sources(tables, signed_days=True, keep=["line_id"])
+
+
+def latest_lines(records: DataFrame) -> DataFrame:
     """The last line of each applicant. Tasks drop earlier ones before the shuffle as well."""
     age = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("line_id")))
     return records.where(F.isnotnull(KEY)).withColumn("_age", age).where("_age = 1").drop("_age")

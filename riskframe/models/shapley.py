@@ -29,7 +29,7 @@ MAX_BACKGROUND_ROWS = 1000
 N_MOST_INFLUENTIAL = 30
 
 
-def tree_shapley(df: DataFrame, forest: Forest, key: str = KEY) -> DataFrame:
+def tree_shapley(df: DataFrame, forest: Forest) -> DataFrame:
     """Exact values in margin units, where an unknown feature follows the training cover."""
 
     @F.arrow_udf("array<double>")
@@ -37,7 +37,7 @@ def tree_shapley(df: DataFrame, forest: Forest, key: str = KEY) -> DataFrame:
         return to_lists(tree_contributions(forest, to_matrix(inputs)))
 
     explained = {CONTRIBUTIONS: attribute(INPUTS), "base_value": F.lit(mean_margin(forest))}
-    return _spread(df, key).withColumns(explained)
+    return df.withColumns(explained)
 
 
 def linear_shapley(df: DataFrame, linear: Linear, n_features: int) -> DataFrame:
@@ -74,7 +74,7 @@ def sampled_shapley(
         return to_lists(np.array(found))
 
     base = float(probabilities(model, background).mean()) if flagged else None
-    return _spread(df, key).withColumns(
+    return spread_sample(df, key).withColumns(
         {
             CONTRIBUTIONS: attribute(INPUTS, F.expr(draw("orders", key, seed=seed))),
             "base_value": F.lit(base).cast("double"),
@@ -110,6 +110,6 @@ def single_explanation(
     )
 
 
-def _spread(df: DataFrame, key: str) -> DataFrame:
-    """Explaining a row costs far more than moving it, so even few rows go to all cores."""
+def spread_sample(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Deal a small sample out to all cores: explaining a row costs far more than moving it."""
     return df.repartition(task_count(df.sparkSession), key)

@@ -17,7 +17,7 @@ from riskframe.operators.frames import with_columns, with_columns_once
 from riskframe.operators.running import number_rows
 from riskframe.sources.csv_files import unless_missing
 from riskframe.sources.schemas import CSV_LINES, Schema
-from riskframe.sources.tables import read_table, write_table
+from riskframe.sources.tables import read_table, stored, write_table
 
 REJECTED_LINES = "rejected_lines"
 
@@ -30,8 +30,12 @@ BAD_NUMBER = "bad_number"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 
-def read_application_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The table of raw lines in which new applications arrive."""
+def read_application_lines(
+    spark: SparkSession, location: str, csv_files: str | None = None
+) -> DataFrame:
+    """The raw lines in which new applications arrive: those of ``csv_files``, else the table."""
+    if csv_files:
+        return read_text_lines(spark, csv_files)
     return read_table(spark, location, "application_csv", CSV_LINES)
 
 
@@ -83,7 +87,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def accept_or_quarantine(lines: DataFrame, schema: Schema, folder: str) -> DataFrame:
     """Return the sound records, after writing the broken lines to a table in ``folder``."""
-    parsed = parse_lines(lines, schema)
+    kept_text = {"line_text": "nvl2(reason, line_text, NULL)"}
+    parsed = stored(with_columns(parse_lines(lines, schema), kept_text), "parsed-lines")
     write_table(rejected_lines(parsed), folder, REJECTED_LINES)
     return accepted_lines(parsed)
 

@@ -16,6 +16,7 @@ from riskframe.session import concurrently
 from riskframe.sources import files, schemas
 from riskframe.sources.csv_files import read_csv, write_csv
 from riskframe.sources.schemas import KEY, LABEL, Schema
+from riskframe.sources.scratch import scratch_folder
 from riskframe.sources.versions import current_version
 
 FINAL_TABLE_NAME = "application_final"
@@ -77,6 +78,14 @@ def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}.parquet")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute a frame once into a Parquet table in the shared folder, and go on from there.
+
+    Unlike a checkpoint, this lets each later pass read only the columns that it needs.
+    """
+    return store_table(df, scratch_folder(df.sparkSession, purpose), purpose)
+
+
 def read_source(spark: SparkSession, location: str, name: str, multiline: bool = True) -> DataFrame:
     """One of the five raw sources, as delivered. Undeclared CSV columns are typed by their values.
 

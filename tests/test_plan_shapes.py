@@ -2,7 +2,11 @@
 
 import pytest
 
-from riskframe.plans import evaluation, features, intake, quality, sampling
+from riskframe.jobs import feature_table, new_applications
+from riskframe.operators.features import HISTORIES
+from riskframe.operators.ranks import as_series
+from riskframe.plans import evaluation, explanations, features, intake, quality, sampling
+from riskframe.sources.tables import read_sources
 
 
 @pytest.fixture
@@ -35,6 +39,28 @@ def test_only_needed_columns_and_rows_are_scanned(plan_of):
     assert "In(target, [0,1])" in plan
 
 
+def test_quantile_passes_read_only_their_columns(plan_of):
+    def one_pass(spark, data):
+        joined = feature_table.finish(features.joined_features(spark, data)).joined
+        return as_series(joined, ["amt_credit"])
+
+    assert "ReadSchema: struct<amt_credit:double>" in plan_of(one_pass)
+
+
+def test_explaining_every_row_adds_no_shuffle(plan_of):
+    assert "- Exchange" not in plan_of(explanations.tree_shapley_values)
+
+
+def test_histories_are_thinned_out_before_their_repeats_are_shuffled(plan_of):
+    def joined(spark, data):
+        histories = read_sources(spark, data, HISTORIES)
+        return new_applications.with_histories(intake.read_application_csv(spark, data), histories)
+
+    plan = plan_of(joined)
+    for name in HISTORIES:
+        assert "LeftSemi" in plan.partition(f"{name}.parquet")[0].rpartition("- Exchange")[2]
+
+
 def test_neighbours_are_cut_down_before_they_are_shuffled(plan_of):
     plan = plan_of(sampling.smote_oversample)
     assert "Partial" in plan.partition("WindowGroupLimit")[2]
