@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models import shapley
 from riskframe.models.preparation import INPUTS, VALUES
-from riskframe.models.release import LOGISTIC, Release, load_release
+from riskframe.models.release import LOGISTIC, TREES, Release, load_any_model
 from riskframe.operators.splits import SAMPLE_SIZE, sample_rows
 from riskframe.sources.schemas import KEY
 from riskframe.sources.scratch import materialize
@@ -40,7 +40,7 @@ def run(
     tag: str | None = None,
 ) -> str:
     """Explain a release on a sample of the written ``application_final``; returns the folder."""
-    release = _load_any_model(spark, model)
+    release = load_any_model(spark, model)
     table = read_final_table(spark, data, release.preparation.column_types)
     with new_version(spark, output, tag) as folder:
         write_explanations(table, release, folder, as_trained=as_trained, sample_size=sample_size)
@@ -81,14 +81,6 @@ def write_explanations(
         "example_explanation": shapley.single_explanation(example, prepared, exact),
     }
     write_tables(folder, tables)
-    report = {"n_sampled": n_sampled, "exact": exact, "unit": "margin" if exact else "probability"}
+    model, unit = (TREES, "margin") if exact else (LOGISTIC, "probability")
+    report = {"explained_model": model, "n_sampled": n_sampled, "exact": exact, "unit": unit}
     write_report(table.sparkSession, folder, report)
-
-
-def _load_any_model(spark: SparkSession, location: str) -> Release:
-    """A release with its trees or, if it has none, its logistic model. Fails without either."""
-    try:
-        return load_release(spark, location)
-    except FileNotFoundError as missing:
-        log.warning("%s; looking for a model without trees", missing)
-        return load_release(spark, location, [LOGISTIC])

@@ -9,6 +9,7 @@ numbers have an empty one.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.kernels.predictors import LEAF, Forest, Linear, Tree
@@ -61,6 +64,8 @@ _SCHEMAS = {
     LOGISTIC: {"term": "string", "weight": "double"},
 }
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Release:
@@ -106,6 +111,15 @@ def load_release(spark: SparkSession, location: str, models: Sequence[str] = (TR
     )
 
 
+def load_any_model(spark: SparkSession, location: str) -> Release:
+    """A release with its trees or, if these are absent or unreadable, with its logistic model."""
+    try:
+        return load_release(spark, location)
+    except (FileNotFoundError, ValueError) as fault:
+        log.warning("%s; looking for a model without trees", fault)
+        return load_release(spark, location, [LOGISTIC])
+
+
 def read_model_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One of a release's tables, for analysis."""
     return spark.read.schema(ddl(_SCHEMAS[name])).parquet(find_table(spark, location, name))
@@ -140,7 +154,12 @@ def _load(spark: SparkSession, folder: str, name: str) -> pa.Table:
     path = find_table(spark, folder, name)
     if files.size_in_bytes(spark, path) > MAX_TABLE_BYTES:
         raise ValueError(f"{path} is larger than the {MAX_TABLE_BYTES} bytes that a task may load")
-    table = spark.read.schema(ddl(_SCHEMAS[name])).parquet(path).toArrow()
+    try:
+        table = spark.read.schema(ddl(_SCHEMAS[name])).parquet(path).toArrow()
+    except (Py4JJavaError, PySparkException) as fault:
+        if "FAILED_READ_FILE" not in str(fault):
+            raise
+        raise ValueError(f"{path} cannot be read as a table of its kind") from fault
     if not len(table) or any(column.null_count for column in table.columns):
         raise ValueError(f"{path} must have rows with all of {', '.join(_SCHEMAS[name])}")
     return table

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.jobs import explain
+from riskframe.jobs.feature_table import final_table
 from riskframe.models import shapley
 from riskframe.models.importance import gain_importance, most_important
 from riskframe.models.preparation import INPUTS, Preparation
-from riskframe.models.release import FEATURES, LOGISTIC, TREES, Release, read_model_table
+from riskframe.models.release import FEATURES, LOGISTIC, TREES, load_any_model, read_model_table
 from riskframe.operators.splits import sample_rows
 from riskframe.plans.scoring import table_and_release
+from riskframe.session import concurrently
 from riskframe.sources.schemas import KEY
 from riskframe.sources.scratch import materialize, scratch_folder
 from riskframe.sources.tables import read_table
@@ -65,18 +69,19 @@ def sampled_shapley_values(spark: SparkSession, data: str) -> DataFrame:
 
 def explain_model(spark: SparkSession, data: str) -> DataFrame:
     """Write the explanation job's tables, and return the contributions of its sample."""
-    return _explain_sample(*table_and_release(spark, data))
+    return _explain_sample(spark, data, as_trained=False)
 
 
 def explain_model_as_trained(spark: SparkSession, data: str) -> DataFrame:
     """``explain_model`` for the scores that ``export_predictions_as_trained`` gives."""
-    return _explain_sample(*table_and_release(spark, data, signed_days=True), as_trained=True)
+    return _explain_sample(spark, data, as_trained=True)
 
 
-def _explain_sample(table: DataFrame, release: Release, **options) -> DataFrame:
-    spark = table.sparkSession
+def _explain_sample(spark: SparkSession, data: str, as_trained: bool) -> DataFrame:
+    build = partial(final_table, spark, data, signed_days=as_trained)
+    table, release = concurrently(spark, [build, partial(load_any_model, spark, data)])
     with new_version(spark, scratch_folder(spark, "explanations")) as folder:
-        explain.write_explanations(table, release, folder, **options)
+        explain.write_explanations(table, release, folder, as_trained=as_trained)
     written = read_table(spark, folder, explain.SAMPLE_CONTRIBUTIONS, explain.CONTRIBUTION_TABLE)
     return written.drop("feature_value")
 

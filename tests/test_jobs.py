@@ -13,6 +13,7 @@ from riskframe import cli
 from riskframe.jobs import explain, export, feature_table, new_applications, requests
 from riskframe.plans import (
     encoding,
+    explanations,
     features,
     features_sql,
     intake_sql,
@@ -136,6 +137,7 @@ def test_the_explanation_job_writes_its_three_tables(spark, tiny_data, built, tm
     model = derive_tables(tiny_data, tmp_path / "model", **changes)
     folder = explain.run(spark, built, model, str(tmp_path / "out"), sample_size=50)
     assert report_of(folder)["exact"] == (not changes)
+    assert report_of(folder)["explained_model"] == ("model_logistic" if changes else "model_trees")
 
     sample = written(folder, "sample_contributions")
     assert sample.sk_id_curr.nunique() == 50
@@ -148,6 +150,23 @@ def test_the_explanation_job_writes_its_three_tables(spark, tiny_data, built, tm
     assert example.probability[0] == pytest.approx(total if changes else 1 / (1 + np.exp(-total)))
 
 
+@pytest.mark.parametrize("damage", ["empty", "corrupt"])
+def test_unreadable_trees_fall_back_to_sampled_attributions(spark, tiny_data, tmp_path, damage):
+    tables = derive_tables(tiny_data, tmp_path, model_trees=lambda trees: trees[:0])
+    if damage == "corrupt":
+        # Made up for the test: these bytes are no Parquet file.
+        (tmp_path / "model_trees.parquet").write_bytes(b"cut off halfway through")
+    found = explanations.explain_model(spark, tables).toPandas().groupby("sk_id_curr")
+    risks = found.base_value.first() + found.contribution.sum()
+    assert len(risks) > 100 and risks.between(0, 1).all() and risks.nunique() > 100
+
+
+def test_nothing_is_explained_without_any_model(spark, tiny_data, tmp_path):
+    tables = derive_tables(tiny_data, tmp_path, model_trees=None, model_logistic=None)
+    with pytest.raises(FileNotFoundError, match="no table model_"):
+        explanations.explain_model(spark, tables)
+
+
 def test_nothing_is_explained_without_a_shared_feature(spark, tiny_data, tmp_path):
     bare = final_table_folder(tiny_data, tmp_path, ["sk_id_curr", "target"])
     with pytest.raises(ValueError, match="is a feature of the model"):
