@@ -10,15 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.jobs import (
+    calibrate,
     compare_models,
     explain,
     export,
     feature_table,
+    monitor,
     new_applications,
     refresh,
     requests,
     retrain,
     tune_model,
+    untyped_csv,
 )
 from riskframe.session import build_session
 from riskframe.sources.tables import FILE_FORMATS
@@ -35,6 +38,10 @@ COMMANDS = {
     "explain": explain.run,
     "retrain": retrain.run,
     "score-new": new_applications.run,
+    "calibrate": calibrate.run,
+    "monitor-drift": monitor.run,
+    "clean-csv": untyped_csv.clean,
+    "explain-csv": untyped_csv.explain,
     "replay-requests": requests.run,
     "stream-answers": start_answering,
     "stream-decisions": start_deciding,

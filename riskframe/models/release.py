@@ -120,6 +120,15 @@ def load_any_model(spark: SparkSession, location: str) -> Release:
         return load_release(spark, location, [LOGISTIC])
 
 
+def load_bare_trees(spark: SparkSession, location: str, columns: Sequence[str]) -> Release:
+    """Trees without a feature list. Their inputs are ``columns`` and all they split on, unscaled."""
+    trees = _load(spark, location, TREES)
+    used = set(pc.struct_field(pc.list_flatten(trees["nodes"]), "feature").drop_null().to_pylist())
+    names = [*columns, *sorted(used.difference(columns))]
+    features = [Feature(name, ordinal) for ordinal, name in enumerate(names)]
+    return Release(Preparation(features, CodeBook.from_lists(spark, {})), _forest(trees, names))
+
+
 def read_model_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One of a release's tables, for analysis."""
     return spark.read.schema(ddl(_SCHEMAS[name])).parquet(find_table(spark, location, name))

@@ -59,9 +59,14 @@ def clean_table(df: DataFrame, signed: Collection[str] = ()) -> DataFrame:
     return blank_invalid_numbers(distinct_rows(df), signed)
 
 
-def count_copies(df: DataFrame) -> DataFrame:
-    """The distinct rows, the blank one included, each with the number of times it occurs."""
-    return aggregate(nans_to_null(df).groupBy(*map(quoted, df.columns)), {COPIES: "count(*)"})
+def count_copies(df: DataFrame, first: str | None = None) -> DataFrame:
+    """The distinct rows, the blank one included, each with the number of times it occurs.
+
+    ``first`` may name a column that is not compared, and of which the least value stays.
+    """
+    figures = {COPIES: "count(*)"} | ({first: f"min({quoted(first)})"} if first else {})
+    compared = [quoted(name) for name in df.columns if name != first]
+    return aggregate(nans_to_null(df).groupBy(*compared), figures)
 
 
 def row_accounts(columns: Collection[str]) -> dict[str, str]:
@@ -83,14 +88,16 @@ def count_negative(value: str) -> str:
 class AuditedCleaning:
     """``clean_table`` with its figures counted along the way, at no extra pass over the table.
 
-    The reports in ``profiling`` give the same figures as query results.
+    The reports in ``profiling`` give the same figures as query results. ``first`` may name an id of
+    the rows that is no part of their content; of equal rows, the one with the least id stays.
     """
 
-    def __init__(self, df: DataFrame, signed: Collection[str] = ()):
-        self._accounts = row_accounts(df.columns)
+    def __init__(self, df: DataFrame, signed: Collection[str] = (), first: str | None = None):
+        content = [name for name in df.columns if name != first]
+        self._accounts = row_accounts(content)
         negatives = {name: count_negative(quoted(name)) for name in _unsigned_columns(df, signed)}
-        self._counters = Counters(count_copies(df), self._accounts | negatives)
-        rows = drop_blank_rows(self._counters.rows.drop(COPIES))
+        self._counters = Counters(count_copies(df, first), self._accounts | negatives)
+        rows = self._counters.rows.drop(COPIES).dropna("all", subset=list(map(quoted, content)))
         self.cleaned = blank_invalid_numbers(rows, signed)
 
     def figures(self) -> Mapping[str, object]:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.jobs import explain
+from riskframe.jobs import explain, untyped_csv
 from riskframe.jobs.feature_table import final_table
 from riskframe.models import shapley
 from riskframe.models.importance import gain_importance, most_important
@@ -77,6 +77,12 @@ def explain_model_as_trained(spark: SparkSession, data: str) -> DataFrame:
     return _explain_sample(spark, data, as_trained=True)
 
 
+def explain_untyped_csv(spark: SparkSession, data: str) -> DataFrame:
+    """Every raw CSV line's margin under the stored trees, attributed exactly to the features."""
+    folder = untyped_csv.explain(spark, data, data, scratch_folder(spark, "explanations"))
+    return read_table(spark, folder, untyped_csv.CONTRIBUTIONS, untyped_csv.CONTRIBUTION_TABLE)
+
+
 def _explain_sample(spark: SparkSession, data: str, as_trained: bool) -> DataFrame:
     build = partial(final_table, spark, data, signed_days=as_trained)
     table, release = concurrently(spark, [build, partial(load_any_model, spark, data)])

@@ -116,6 +116,7 @@ PREVIOUS_APPLICATION_FEATURES = summary("previous_application")
 INSTALLMENT_FEATURES = summary("installments_payments")
 CARD_FEATURES = summary("credit_card_balance")
 JOINED_FEATURES = joined(cleaned("application_train"))
+JOINED_FEATURES_SIGNED_DAYS = joined(cleaned("application_train", True), signed_days=True)
 APPLICATION_FINAL = _final_table(signed_days=False)
 APPLICATION_FINAL_SIGNED_DAYS = _final_table(signed_days=True)
 

@@ -57,6 +57,26 @@ CSV_COLUMN_TYPES = f"WITH records AS ({CSV_RECORDS}) " + union(
     for ordinal, name in enumerate(NEW_APPLICATION)
 )
 
+CLEANED_UNTYPED_CELLS = f"""
+WITH cells AS (
+    SELECT line_id, column_name, ordinal, inferred_type, x,
+           if(inferred_type = 'bigint', try_cast(trim(x) AS BIGINT), NULL) AS whole,
+           if(inferred_type = 'double', try_cast(trim(x) AS DOUBLE), NULL) AS number,
+           if(inferred_type = 'string', x, NULL) AS string_value
+    FROM (FROM ({CSV_RECORDS})
+          UNPIVOT INCLUDE NULLS (x FOR column_name IN ({", ".join(NEW_APPLICATION)})))
+    JOIN ({CSV_COLUMN_TYPES}) USING (column_name)),
+contents AS (
+    SELECT line_id, list((whole, number, string_value) ORDER BY ordinal) AS content
+    FROM cells GROUP BY line_id HAVING count(x) > 0)
+SELECT line_id, column_name, inferred_type,
+       if(whole >= 0 OR column_name LIKE '%id%', whole, NULL) AS bigint_value,
+       if(isfinite(number) AND (number >= 0 OR column_name LIKE '%id%'), number, NULL)
+           AS double_value,
+       string_value
+FROM cells WHERE line_id IN (SELECT min(line_id) FROM contents GROUP BY content)
+"""
+
 _DOUBLES = [name for name, kind in SOURCES[APPLICATIONS].items() if kind == "double"]
 
 APPLICATIONS_AFTER_HANDOVER = f"""

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.jobs import export, new_applications, requests
+from riskframe.jobs import calibrate, export, monitor, new_applications, requests
 from riskframe.jobs.feature_table import final_table
 from riskframe.models.preparation import INPUTS, VALUES
 from riskframe.models.release import TREES, Release, load_release
@@ -16,6 +16,7 @@ from riskframe.session import concurrently
 from riskframe.sources.requests import REQUEST_KEY
 from riskframe.sources.schemas import KEY, LABEL, conform
 from riskframe.sources.scratch import scratch_folder
+from riskframe.sources.tables import read_table
 from riskframe.sources.versions import new_version
 
 _AS_TRAINED = {
@@ -61,6 +62,18 @@ def score_requests_batch(spark: SparkSession, data: str) -> DataFrame:
     return requests.read_responses(spark, folder).select(REQUEST_KEY, "status", *requests.ANSWER)
 
 
+def calibrate_default_probabilities(spark: SparkSession, data: str) -> DataFrame:
+    """Each application's score, and the default rate that is observed at such scores."""
+    folder = calibrate.run(spark, data, data, scratch_folder(spark, "calibration"))
+    return read_table(spark, folder, calibrate.PREDICTIONS, calibrate.PREDICTION_TABLE)
+
+
+def monitor_applicant_drift(spark: SparkSession, data: str) -> DataFrame:
+    """How differently new and known applicants are spread, in every feature and in the score."""
+    folder = monitor.run(spark, data, data, scratch_folder(spark, "drift"))
+    return read_table(spark, folder, monitor.REPORT, monitor.REPORT_TABLE)
+
+
 def table_and_release(
     spark: SparkSession, data: str, models: Sequence[str] = (TREES,), signed_days: bool = False
 ) -> tuple[DataFrame, Release]:

@@ -97,16 +97,52 @@ USING (sk_id_curr)
 _UNLESS_NEGATIVE = "if(isfinite($::DOUBLE) AND $ >= 0, $, NULL) AS $"
 _UNSIGNED = [name for name in NUMBER_COLUMNS if not name.startswith("days_")]
 
+_LATEST_LINES = f"""
+SELECT * REPLACE ({each(_UNLESS_NEGATIVE, _UNSIGNED)}), NULL AS target
+FROM ({TYPED_CSV_RECORDS}) WHERE sk_id_curr IS NOT NULL
+QUALIFY line_id = max(line_id) OVER (PARTITION BY sk_id_curr)
+"""
+
 NEW_APPLICATION_PREDICTIONS = f"""
-WITH latest AS (
-    SELECT * REPLACE ({each(_UNLESS_NEGATIVE, _UNSIGNED)}), NULL AS target
-    FROM ({TYPED_CSV_RECORDS}) WHERE sk_id_curr IS NOT NULL
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY sk_id_curr)),
+WITH latest AS ({_LATEST_LINES}),
 applicants AS ({features_sql.joined("FROM latest", signed_days=True)})
 SELECT sk_id_curr, line_id, probability, prediction
 FROM latest JOIN ({tree_risk(_application_inputs("applicants"), "sk_id_curr")}) USING (sk_id_curr)
 """
 
+APPLICANT_DRIFT = f"""
+WITH applicants AS (
+    SELECT * REPLACE ({{'id': sk_id_curr, 'is_new': false}} AS sk_id_curr)
+    FROM ({features_sql.JOINED_FEATURES_SIGNED_DAYS})
+    UNION ALL
+    SELECT * REPLACE ({{'id': sk_id_curr, 'is_new': true}} AS sk_id_curr)
+    FROM ({features_sql.joined(_LATEST_LINES, signed_days=True)})),
+inputs AS ({_application_inputs("applicants")}),
+watched AS (
+    SELECT sk_id_curr.is_new, feature, if(isfinite(x), x, NULL) AS x, code FROM inputs
+    UNION ALL
+    SELECT sk_id_curr.is_new, 'probability', probability, NULL
+    FROM ({tree_risk("FROM inputs", "sk_id_curr")})),
+deciles AS (
+    SELECT feature, [known[(k * len(known) + 9) // 10] FOR k IN range(1, 10)] AS cuts
+    FROM (SELECT feature, list(x ORDER BY x) AS known
+          FROM watched WHERE NOT is_new AND x IS NOT NULL GROUP BY feature)),
+counts AS (
+    SELECT feature,
+           if(x IS NULL, -1, coalesce(code, len([c FOR c IN cuts IF x - c > 1e-6]), 0))::INT AS bin,
+           count(*) FILTER (NOT is_new) AS n_known, count(*) FILTER (is_new) AS n_new
+    FROM watched LEFT JOIN deciles USING (feature) GROUP BY ALL),
+shares AS (
+    SELECT *, (n_known + 0.5) / sum(n_known + 0.5) OVER bins AS known_share,
+           (n_new + 0.5) / sum(n_new + 0.5) OVER bins AS new_share
+    FROM counts WINDOW bins AS (PARTITION BY feature))
+SELECT feature, bin, n_known, n_new,
+       if(sum(n_known) OVER bins > 0 AND sum(n_new) OVER bins > 0,
+          sum((new_share - known_share) * ln(new_share / known_share)) OVER bins, NULL)
+           AS stability_index
+FROM shares WINDOW bins AS (PARTITION BY feature)
+"""
+
 _ANSWER = """
 ['Low Risk', 'High Risk'][prediction + 1] AS prediction, round(probability, 4) AS probability
 """

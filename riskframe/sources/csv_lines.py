@@ -16,9 +16,10 @@ from riskframe.functions.sql import array, first_case, literal, quoted
 from riskframe.operators.frames import with_columns, with_columns_once
 from riskframe.operators.running import number_rows
 from riskframe.sources.csv_files import unless_missing
-from riskframe.sources.schemas import CSV_LINES, Schema
+from riskframe.sources.schemas import CSV_LINES, KEY, NEW_APPLICATION, Schema
 from riskframe.sources.tables import read_table, stored, write_table
 
+LINE_ID = "line_id"
 REJECTED_LINES = "rejected_lines"
 
 BAD_QUOTING = "bad_quoting"
@@ -54,14 +55,27 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Empty lines and headers, known by the upper-case name of the first column, are left out.
     Missing-value tokens become null.
     """
-    header = rf'\A("?){re.escape(columns[0].upper())}\1(?:,|\z)'
-    records = lines.where(f"line_text != '' AND NOT rlike(line_text, {literal(header)})")
+    records = lines.where(f"line_text != '' AND NOT {_is_header(columns[0])}")
     faults = {"_fields IS NULL": BAD_QUOTING, f"size(_fields) != {len(columns)}": WRONG_FIELD_COUNT}
     fields = {name: unless_missing(f"get(_fields, {at})") for at, name in enumerate(columns)}
     split = with_columns_once(records, {"_fields": _fields("line_text")})
     return with_columns(split, {"reason": first_case(faults), **fields}).drop("_fields")
 
 
+def untyped_records(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The lines that fit the header as text columns, and the header's names in lower case.
+
+    The header is the first line that begins with the id column. Without one, the lines are taken to
+    have the usual columns of an application.
+    """
+    headers = lines.where(_is_header(KEY)).selectExpr(LINE_ID, f"{_fields('line_text')} AS names")
+    (names,) = headers.dropna().selectExpr(f"min_by(names, {LINE_ID})").first()
+    columns = [name.lower() for name in names or NEW_APPLICATION]
+    if len({*columns} - {*CSV_LINES, "reason"}) < len(columns):
+        raise ValueError(f"the header {','.join(names)} repeats a name or uses a reserved one")
+    return accepted_lines(split_lines(lines, columns)), columns
+
+
 def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """``split_lines`` in the declared types; a number that does not fit is a further ``reason``."""
     kinds = {name: kind for name, kind in schema.items() if kind != "string"}
@@ -93,6 +107,11 @@ def accept_or_quarantine(lines: DataFrame, schema: Schema, folder: str) -> DataF
     return accepted_lines(parsed)
 
 
+def _is_header(first_column: str) -> str:
+    pattern = rf'\A("?){re.escape(first_column.upper())}\1(?:,|\z)'
+    return f"rlike(line_text, {literal(pattern)})"
+
+
 def _fields(line: str) -> str:
     """The unquoted fields of a line; null if a quote is left open or followed by more text."""
     whole_line, next_field = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), literal(rf"\G({_FIELD}),")

@@ -32,6 +32,14 @@ def find_table(spark: SparkSession, location: str, name: str) -> str:
     raise FileNotFoundError(f"no table {name} in {folder}")
 
 
+def has_table(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether ``find_table`` finds a table."""
+    try:
+        return bool(find_table(spark, location, name))
+    except FileNotFoundError:
+        return False
+
+
 def read_table(
     spark: SparkSession,
     location: str,
