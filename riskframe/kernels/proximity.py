@@ -17,6 +17,14 @@ class Boxes:
     def __init__(self, points: np.ndarray, capacity: int):
         self.count = 0
         self._root = self._cut(points, capacity)
+        lows, highs = self.no_extents(points.shape[1])
+        np.minimum.at(lows, homes := self.locate(points), points)
+        np.maximum.at(highs, homes, points)
+        self.shrink_to(lows, highs)
+
+    def no_extents(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The corners of boxes without points."""
+        return np.full((self.count, width), np.inf), np.full((self.count, width), -np.inf)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The box of each point."""
@@ -32,24 +40,34 @@ class Boxes:
                 pending += [(lower, rows[below]), (upper, rows[~below])]
         return boxes
 
+    def shrink_to(self, lows: np.ndarray, highs: np.ndarray) -> None:
+        """Learn the corners (box, axis) between which each box's points really lie.
+
+        A box is cut along only a few axes, but its points are confined along all of them.
+        """
+
+        def extent(node: tuple | int) -> tuple:
+            if isinstance(node, int):
+                return lows[node], highs[node], node
+            lower, upper = extent(node[2]), extent(node[3])
+            return np.minimum(lower[0], upper[0]), np.maximum(lower[1], upper[1]), (lower, upper)
+
+        self._extents = extent(self._root)
+
     def within(self, points: np.ndarray, ranges: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each box with the points that have it in range. Ranges may shrink between boxes."""
-        everywhere = np.full(points.shape[1], np.inf)
-        pending = [(self._root, np.arange(len(points)), -everywhere, everywhere)]
+        pending = [(self._extents, np.arange(len(points)))]
         while pending:
-            node, rows, low, high = pending.pop()
+            (low, high, inside), rows = pending.pop()
             nearby = points.take(rows, axis=0)
             gaps = nearby - np.minimum(np.maximum(nearby, low), high)
             rows = rows[np.sqrt(np.einsum("ij,ij->i", gaps, gaps)) <= ranges[rows] * (1 + SLACK)]
             if not len(rows):
                 continue
-            if isinstance(node, int):
-                yield node, rows
+            if isinstance(inside, int):
+                yield inside, rows
             else:
-                axis, cut, lower, upper = node
-                on_axis = np.arange(len(low)) == axis
-                pending.append((lower, rows, low, np.where(on_axis, cut, high)))
-                pending.append((upper, rows, np.where(on_axis, cut, low), high))
+                pending += [(half, rows) for half in inside]
 
     def _cut(self, points: np.ndarray, capacity: int) -> tuple | int:
         if len(points) <= capacity or (points == points[0]).all():

@@ -3,8 +3,8 @@
 1. Of equal vectors only the ``k + 1`` smallest keys can be anyone's neighbour. The other copies
    are answered by a join, so a vector that fills much of the table never reaches the search.
 2. Space is cut into cells that each fit a task, from a sample as in a range partitioning.
-3. Within its own cell, every point gets a radius that holds at least ``k`` others.
-4. Every point is sent to just the cells that this ball touches; each returns its ``k`` nearest.
+3. Within its own cell, every point gets the least radius that holds ``k`` others.
+4. Every point is sent to just the cells whose points this ball may touch; each returns ``k``.
 5. A window keeps the ``k`` nearest of these answers.
 
 With a few dimensions a ball rarely leaves its cell. With dozens it touches many. A lower recall
@@ -70,8 +70,8 @@ def nearest_neighbors(
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     leaders = materialize(points.withColumn("copy", copy).where(f"copy <= {k + 1}"))
 
-    space = _Space(leaders.drop("copy"), len(columns), k)
-    reach = EXACT_REACH if recall >= EXACT else space.least_reach(recall + RECALL_MARGIN)
+    space = Space(leaders.drop("copy"), len(columns), k, exact := recall >= EXACT)
+    reach = EXACT_REACH if exact else space.least_reach(recall + RECALL_MARGIN)
     found = space.search(space.residents.withColumn("reach", F.lit(reach))).drop("reach")
     return found.unionByName(_further_copies(points, leaders, k)).withColumnRenamed("id", key)
 
@@ -90,14 +90,15 @@ def _further_copies(points: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
     )
 
 
-class _Space:
+class Space:
     """Points shared out over cells. ``residents`` holds each with its ``cell`` and ``radius``."""
 
-    def __init__(self, points: DataFrame, width: int, k: int):
+    def __init__(self, points: DataFrame, width: int, k: int, exact: bool):
         self._k = k
         self._n_points = max(1, points.count())
         self._cells = self._cut_cells(points, width)
-        self.residents = materialize(self._with_radius(self._with_cell(points)))
+        self.residents = materialize(self._with_radius(self._with_cell(points), exact))
+        self._cells.shrink_to(*self._extents(width))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Ranked neighbours of some residents, each searched as far as its ``reach`` says."""
@@ -125,7 +126,7 @@ class _Space:
                 )
 
         # Residents have no reach and sort first. Only they are held; the visitors stream past.
-        meetings = self.residents.unionByName(self._visits(queries), allowMissingColumns=True)
+        meetings = self.residents.unionByName(self.visits(queries), allowMissingColumns=True)
         answers = (
             meetings.repartitionById(self._cells.count, "cell")
             .sortWithinPartitions("reach")
@@ -168,8 +169,8 @@ class _Space:
 
         return points.withColumn("cell", locate("vector"))
 
-    def _with_radius(self, located: DataFrame) -> DataFrame:
-        k, reach = self._k, min(TRIED_REACHES)
+    def _with_radius(self, located: DataFrame, exact: bool) -> DataFrame:
+        k, reach = self._k, EXACT_REACH if exact else min(TRIED_REACHES)
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
@@ -183,7 +184,15 @@ class _Space:
         by_cell = located.repartitionById(self._cells.count, "cell")
         return by_cell.mapInArrow(measure, f"{located.schema.toDDL()}, radius double")
 
-    def _visits(self, queries: DataFrame) -> DataFrame:
+    def _extents(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The residents' least and greatest values, by cell and axis: fewer than the sample held."""
+        values = self.residents.selectExpr("cell", "posexplode(vector)").groupBy("cell", "pos")
+        cells, axes, *ends = map(np.asarray, values.agg(F.min("col"), F.max("col")).toArrow().columns)
+        lows, highs = self._cells.no_extents(width)
+        lows[cells, axes], highs[cells, axes] = ends
+        return lows, highs
+
+    def visits(self, queries: DataFrame) -> DataFrame:
         """A copy of each query for every cell that it has in reach.
 
         At home a query has no radius, so that even a narrow search finds ``k`` neighbours.

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from riskframe.kernels.batches import to_lists
 from riskframe.kernels.proximity import Boxes
 from riskframe.operators import neighbors
 from riskframe.plans import sampling, sampling_sql
@@ -74,3 +75,16 @@ def test_a_point_visits_few_of_the_cells():
     visits = sum(len(rows) for _, rows in cells.within(points, np.full(len(points), 0.04)))
     assert cells.count >= 100
     assert visits < 3 * len(points)
+
+
+def test_a_point_of_27_related_features_visits_few_of_the_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_POINTS", 400)
+    random = np.random.default_rng(6)
+    causes, effects = random.normal(size=(12_000, 4)), random.normal(size=(4, 27))
+    vectors = to_lists(causes @ effects + 0.1 * random.normal(size=(12_000, 27)))
+    points = from_columns(spark, id=np.arange(12_000), vector=vectors)
+    space = neighbors.Space(points, width=27, k=5, exact=True)
+    visits = space.visits(space.residents.selectExpr("*", "1D AS reach"))
+    n_visits, n_cells = visits.selectExpr("count(*)", "count(DISTINCT cell)").first()
+    assert n_cells >= 30
+    assert n_visits < 6 * 12_000
