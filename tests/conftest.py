@@ -15,22 +15,34 @@ TEST_OPTIONS = {
 }
 
 
+def shared_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
     return build_session("riskframe-tests", "local[*]", TEST_OPTIONS | shared)
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    """Tables with about 20,000 applications."""
+    return shared_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def data():
     """Tables with about 2,000 applications."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data():
     """Tables with about 200 applications."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
