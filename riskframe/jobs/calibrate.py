@@ -18,7 +18,9 @@ PREDICTIONS = "calibrated_predictions"
 PREDICTION_TABLE = {KEY: "bigint", "outcome": "int", "score": "double", CALIBRATED: "double"}
 
 
-def run(spark: SparkSession, sources: str, model: str, output: str, *, multiline: bool = True) -> str:
+def run(
+    spark: SparkSession, sources: str, model: str, output: str, *, multiline: bool = True
+) -> str:
     """Map a release's scores to the default rates observed with them; returns the written folder.
 
     It starts from the raw sources, because the training table has its unknown outcomes filled in.

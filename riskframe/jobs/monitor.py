@@ -48,7 +48,8 @@ def run(
     scored = score(prepared.as_trained(applicants, "applicant"), release.model)
     values = stored(conform(scored, {"is_new": "boolean", **monitored}), "monitored")
     coded = [name for name in text_columns(applicants) if name in monitored]
-    cuts = decile_cuts(values.where("NOT is_new"), [name for name in monitored if name not in coded])
+    numbers = [name for name in monitored if name not in coded]
+    cuts = decile_cuts(values.where("NOT is_new"), numbers)
     with new_version(spark, output) as folder:
         report = stability(values, "is_new", cuts, coded)
         write_tables(folder, {REPORT: report, CUTS: small_table(spark, cuts.items(), CUT_TABLE)})

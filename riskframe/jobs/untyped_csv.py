@@ -54,9 +54,9 @@ def explain(
 ) -> str:
     """Attribute the score of every CSV line to a release's features; returns the written folder.
 
-    The data alone decides what a column is: numeric if most lines hold a number in it, else coded by
-    first appearance. A feature without a column is 0. Trees that come without a feature list take
-    the data's columns, unscaled.
+    The data alone decides what a column is: numeric if most lines hold a number in it, else coded
+    by first appearance. A feature without a column is 0. Trees that come without a feature list
+    take the data's columns, unscaled.
     """
     records, columns = untyped_records(read_application_lines(spark, data, csv_files))
     is_listed = has_table(spark, model, FEATURES)

@@ -85,8 +85,8 @@ class Release:
         prepared = self.preparation
         rows, list_bytes = [], MAX_TABLE_BYTES // (2 * len(prepared.codes.sizes) + 1)
         for name, ordinal, scale in prepared.features:
-            categories = prepared.codes.listed(name, list_bytes)
-            rows.append((name, ordinal, IN_CODE_TABLE if categories is None else categories, *scale))
+            listed = prepared.codes.listed(name, list_bytes)
+            rows.append((name, ordinal, IN_CODE_TABLE if listed is None else listed, *scale))
         tables = {FEATURES: small_table(spark, rows, _SCHEMAS[FEATURES])}
         if self.boosted is not None:
             tables[TREES] = trees_table(spark, self.boosted, prepared.names)
@@ -121,7 +121,7 @@ def load_any_model(spark: SparkSession, location: str) -> Release:
 
 
 def load_bare_trees(spark: SparkSession, location: str, columns: Sequence[str]) -> Release:
-    """Trees without a feature list. Their inputs are ``columns`` and all they split on, unscaled."""
+    """Trees without a feature list, which take ``columns`` and all they split on, unscaled."""
     trees = _load(spark, location, TREES)
     used = set(pc.struct_field(pc.list_flatten(trees["nodes"]), "feature").drop_null().to_pylist())
     names = [*columns, *sorted(used.difference(columns))]

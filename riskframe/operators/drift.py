@@ -31,16 +31,17 @@ def stability(
 ) -> DataFrame:
     """Per ``feature`` and occupied ``bin``: ``n_known``, ``n_new`` and the ``stability_index``.
 
-    A value's bin is the number of its column's ``cuts`` that it passes, or in a ``coded`` column the
-    code itself. Every bin counts half a row more on both sides, so that the index stays finite. It is
-    null if either population is empty.
+    A value's bin is the number of its column's ``cuts`` that it passes, or in a ``coded`` column
+    the code itself. Every bin counts half a row more on both sides, so that the index stays finite.
+    It is null if either population is empty.
     """
     names = [*cuts, *coded]
     values = array(finite(f"double({quoted(name)})") for name in names)
     own_cuts = f"get({array(array(map(literal, own)) for own in cuts.values())}, series)"
     passed = f"size(filter({own_cuts}, cut -> value - cut > {literal(CUT_TOLERANCE)}))"
     cells = df.selectExpr(f"{is_new} AS is_new", f"posexplode({values}) AS (series, value)")
-    bins = with_columns(cells, {"bin": f"nvl2(value, nvl({passed}, try_cast(value AS int)), {NO_VALUE})"})
+    place = f"IF(series < {len(cuts)}, {passed}, int(value))"
+    bins = with_columns(cells, {"bin": f"nvl2(value, {place}, {NO_VALUE})"})
     sizes = {"n_known": "count_if(NOT is_new)", "n_new": "count_if(is_new)"}
     counts = aggregate(bins.groupBy("series", "bin"), sizes)
     # Both populations' shares add up to 1, so their totals cancel out of the logarithm.

@@ -185,9 +185,10 @@ class Space:
         return by_cell.mapInArrow(measure, f"{located.schema.toDDL()}, radius double")
 
     def _extents(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The residents' least and greatest values, by cell and axis: fewer than the sample held."""
+        """The least and greatest values by cell and axis, which are fewer than were sampled."""
         values = self.residents.selectExpr("cell", "posexplode(vector)").groupBy("cell", "pos")
-        cells, axes, *ends = map(np.asarray, values.agg(F.min("col"), F.max("col")).toArrow().columns)
+        measured = values.agg(F.min("col"), F.max("col")).toArrow()
+        cells, axes, *ends = map(np.asarray, measured.columns)
         lows, highs = self._cells.no_extents(width)
         lows[cells, axes], highs[cells, axes] = ends
         return lows, highs

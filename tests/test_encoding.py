@@ -101,4 +101,5 @@ def test_a_constant_amount_is_standardised_to_zero(spark, data, tmp_path, uncoal
         return table.drop("amt_annuity").append_column("amt_annuity", [[256398.99] * len(table)])
 
     sources = derive_tables(data, tmp_path, application_train=one_annuity)
-    assert tuples(standard_scale_features(spark, sources).select("amt_annuity").distinct()) == [(0,)]
+    scaled = standard_scale_features(spark, sources)
+    assert tuples(scaled.select("amt_annuity").distinct()) == [(0,)]

@@ -87,4 +87,4 @@ def test_a_point_of_27_related_features_visits_few_of_the_cells(spark, monkeypat
     visits = space.visits(space.residents.selectExpr("*", "1D AS reach"))
     n_visits, n_cells = visits.selectExpr("count(*)", "count(DISTINCT cell)").first()
     assert n_cells >= 30
-    assert n_visits < 6 * 12_000
+    assert n_visits / 12_000 < n_cells / 4

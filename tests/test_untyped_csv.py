@@ -55,8 +55,9 @@ def test_every_line_is_explained_exactly(spark, tiny_data):
     assert len(found.merge(matrix)) == len(matrix) == (found.kind != "absent").sum()
     assert not found.feature_value[found.kind == "absent"].any()
 
+    wide = found.pivot(index="line_id", columns="feature")
     values, inputs, contributions = (
-        found.pivot(index="line_id", columns="feature", values=column)[release.preparation.names].values
+        wide[column][release.preparation.names].values
         for column in ("feature_value", "model_input", "contribution")
     )
     means, deviations = np.transpose(list(release.preparation.scales.values()))
@@ -66,7 +67,7 @@ def test_every_line_is_explained_exactly(spark, tiny_data):
     np.testing.assert_allclose(contributions[0], brute_force(release.boosted, inputs[0]), atol=1e-9)
 
 
-def test_trees_without_a_feature_list_take_the_columns_unscaled(spark, tiny_data, csv_file, tmp_path):
+def test_trees_without_a_feature_list_take_the_columns(spark, tiny_data, csv_file, tmp_path):
     model = derive_tables(tiny_data, tmp_path / "model", model_features=None)
     folder = untyped_csv.explain(spark, "", model, f"{tmp_path}/out", csv_files=csv_file)
     report, found = report_of(folder), written(folder, untyped_csv.CONTRIBUTIONS)
