@@ -1,8 +1,8 @@
 """From raw documents to a packed training corpus, in five stages.
 
 A stage takes ``(spark, docs, folder)``, where the folder holds the corpus tables. Its result is
-written as Parquet and is the next stage's ``docs``. All but the last keep the columns of their input,
-extra ones included, and every stage turns an empty table into an empty one.
+written as Parquet and is the next stage's ``docs``. All but the last keep the columns of their
+input, extra ones included, and every stage turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import language, queries
 from riskframe.llm.decontamination import without_contamination
-from riskframe.llm.frames import stored
 from riskframe.llm.near_duplicates import without_near_duplicates
 from riskframe.llm.personal_data import mask_personal_data
+from riskframe.sources.scratch import scratch_folder
+from riskframe.sources.tables import store_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop each row that holds ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop each row with ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     return without_contamination(docs, queries.read(spark, folder, "benchmark"))
 
 
@@ -58,9 +62,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+def run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the last one's result.
+
+    Each stage's table is kept under its name in ``output``, by default in the shared folder.
+    """
     docs = queries.read(spark, folder, "documents")
+    output = output or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name)
+        docs = store_table(stage(spark, docs, folder), output, name)
     return docs
