@@ -1,7 +1,8 @@
 """Learning which wordings announce personal data, and through them which strings are such data.
 
-A pattern is the word or two words before a mention, or the two after it. Patterns and the values they
-announce form a graph, over which trust spreads from the seeds in rounds (Riloff and Jones, 1999):
+A pattern is the word or two words before a mention, or the two after it. Patterns and the values
+they announce form a graph, over which trust spreads from the seeds in rounds (Riloff and Jones,
+1999):
 
 - A pattern's confidence is the share of *all* its occurrences in the corpus that announce a value,
   times the mean trust of those values. A common phrase that happens to precede some seeds thus
@@ -17,10 +18,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import literal
-from riskframe.llm.frames import join_hot_keys, stored
+from riskframe.llm.frames import join_hot_keys
 from riskframe.llm.mentions import words_of
 from riskframe.operators.frames import aggregate
 from riskframe.operators.prefilter import possible_matches
+from riskframe.sources.tables import stored
 
 
 class Bootstrap(NamedTuple):

@@ -7,9 +7,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskframe.llm.frames import stored
 from riskframe.llm.kernels.graphs import stars
 from riskframe.operators.frames import aggregate
+from riskframe.sources.tables import stored
 
 EDGE = "id long, root long"
 

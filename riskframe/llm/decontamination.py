@@ -4,8 +4,8 @@ Both sides keep the least k-gram hash of every window. The fingerprints are join
 extended word by word to both sides. No shared window can be missed, and a hit counts only if it
 extends to a whole one. Words are compared by their 64-bit hashes.
 
-The corpus is read once. A bit filter of bounded size holds back nearly all fingerprints that no item
-has, so little is shuffled. The benchmark itself is joined, and may be of any size.
+The corpus is read once. A bit filter of bounded size holds back nearly all fingerprints that no
+item has, so little is shuffled. The benchmark itself is joined, and may be of any size.
 """
 
 from __future__ import annotations
@@ -14,14 +14,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskframe.llm.frames import TEXT_KEY, broadcast, join_hot_keys, map_texts, stored, stored_with_row_numbers
+from riskframe.llm.frames import (
+    TEXT_KEY,
+    broadcast,
+    join_hot_keys,
+    map_texts,
+    stored_with_row_numbers,
+)
 from riskframe.llm.kernels.ragged import Ragged
 from riskframe.llm.kernels.winnowing import guarantees, winnow, with_surroundings
 from riskframe.llm.kernels.words import ALPHANUMERIC, find_words
 from riskframe.operators.frames import aggregate
+from riskframe.sources.tables import stored
 
 MAX_FILTER_WORDS = 1 << 22
-PRINTS = "prints array<struct<fingerprint long, place long, before array<long>, onward array<long>>>"
+PRINT = "fingerprint long, place long, before array<long>, onward array<long>"
+PRINTS = f"prints array<struct<{PRINT}>>"
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -34,15 +42,15 @@ def without_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 1
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Per row: ``doc_id``, ``n_words``, ``n_hit``, the sorted ``items`` found and the hit ``spans``.
+    """Per row: ``doc_id``, ``n_words``, ``n_hit``, the sorted ``items`` found, and hit ``spans``.
 
     Words are runs of digits, letters (A to Z in lower case) and characters beyond ASCII. A word is
-    hit if it lies in ``window`` consecutive words of an item of ``benchmark (item_id, text)``, or in
-    all the words of a shorter item. A span has a ``start`` and an exclusive ``end``, in words.
+    hit if it lies in ``window`` consecutive words of an item of ``benchmark (item_id, text)``, or
+    in all the words of a shorter item. A span has a ``start`` and an exclusive ``end``, in words.
 
     Null texts have no words, on either side. Repeated rows and rows without an id each get their
-    result. An item is listed once, and one without an id hits words but is not listed. With an empty
-    benchmark nothing is hit. Other columns are ignored.
+    result. An item is listed once, and one without an id hits words but is not listed. With an
+    empty benchmark nothing is hit. Other columns are ignored.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 from riskframe.functions.sql import quoted
 from riskframe.llm.kernels.ragged import slices
 from riskframe.operators.frames import aggregate
-from riskframe.sources.scratch import scratch_folder
-from riskframe.sources.tables import store_table
+from riskframe.sources.tables import stored
 
 Model = TypeVar("Model")
 
@@ -40,11 +39,6 @@ class _WithCode(NamedTuple):
         return pickle.loads, (self.pickled,)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute a frame once into a Parquet table in the shared folder, and go on from there."""
-    return store_table(df, scratch_folder(df.sparkSession, purpose), purpose)
-
-
 def stored_with_row_numbers(df: DataFrame, purpose: str) -> DataFrame:
     """``stored`` with a column ``_row`` that tells even equal rows apart."""
     return stored(df.selectExpr("*", "monotonically_increasing_id() AS _row"), purpose)

@@ -24,7 +24,7 @@ class Codes(NamedTuple):
 
 
 class Quantizer(NamedTuple):
-    """``rotation`` has orthonormal rows: it pads a vector with zeros to the code length and turns it."""
+    """``rotation`` has orthonormal rows: it pads a vector to the code length and turns it."""
 
     centre: np.ndarray
     rotation: np.ndarray

@@ -1,7 +1,7 @@
 """Prediction by partial matching over bytes, with escape method C and exclusion (Moffat, 1990).
 
-A node of a context tree is a string of bytes, held as an integer: a 1 bit, then the bytes in reading
-order. Dropping the last byte of a *gram* leaves its context, and the empty context is 1.
+A node of a context tree is a string of bytes, held as an integer: a 1 bit, then the bytes in
+reading order. Dropping the last byte of a *gram* leaves its context, and the empty context is 1.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ N_SYMBOLS = 256
 
 
 def grams_of(texts: Ragged, order: int) -> Ragged:
-    """Every byte with the ``order`` bytes before it. Texts begin after FF, which UTF-8 never uses."""
+    """Every byte with the ``order`` bytes before it. Texts begin after FF, unused in UTF-8."""
     eight_up_to = np.ndarray(len(texts.values), ">i8", bytes(7) + texts.values.tobytes(), strides=1)
     grams = eight_up_to.astype(np.int64)
     for place in range(order):

@@ -26,7 +26,8 @@ def plausibly_similar(sketches: pa.Array, percent: int) -> Linked:
         likelihood = JointLikelihood(records[one], records[others])
         estimate = np.minimum(likelihood.estimate(), threshold)
         doubt = likelihood.log_at(estimate) - likelihood.log_at(threshold)
-        return _sizes_allow(sizes[one], sizes[others], percent) & (doubt <= MAX_LOG_LIKELIHOOD_RATIO)
+        possible = _sizes_allow(sizes[one], sizes[others], percent)
+        return possible & (doubt <= MAX_LOG_LIKELIHOOD_RATIO)
 
     return linked
 

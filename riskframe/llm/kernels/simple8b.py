@@ -1,9 +1,9 @@
 """Simple-8b coding of unsigned integers (Anh and Moffat, 2010).
 
-A 64-bit word holds a selector in its top 4 bits and, from bit 0 upwards, as many equally wide values
-as the selector says. No word reaches across a block of ``BLOCK_VALUES`` values, so blocks are coded
-side by side and each can be decoded alone. The word of all ones is an escape: it stands for the
-next entry of a separate list of values that 60 bits cannot hold.
+A 64-bit word holds a selector in its top 4 bits and, from bit 0 upwards, as many equally wide
+values as the selector says. No word reaches across a block of ``BLOCK_VALUES`` values, so blocks
+are coded side by side and each can be decoded alone. The word of all ones is an escape: it stands
+for the next entry of a separate list of values that 60 bits cannot hold.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def _layout(selector: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _densest_selectors(values: np.ndarray) -> np.ndarray:
-    """For a word beginning at each value, the selector that packs most without leaving the block."""
+    """For a word beginning at each value, the selector that packs most within the block."""
     n_blocks = -(-len(values) // BLOCK_VALUES)
     widest = np.full(n_blocks * BLOCK_VALUES, 255, np.uint8)
     widest[: len(values)] = np.frexp(values.view(np.int64))[1]

@@ -1,9 +1,9 @@
 """Finding short templates inside long texts with MinHash bands over overlapping windows.
 
-A template *matches* a stretch of text, at most a quarter longer than itself, that contains enough of
-its distinct shingles. Templates are grouped by length. Each group slides windows of two strides over
-the text, so that every such stretch lies whole in one window. A match therefore has a known least
-Jaccard similarity with some window, and from that follows the number of bands.
+A template *matches* a stretch of text, at most a quarter longer than itself, that contains enough
+of its distinct shingles. Templates are grouped by length. Each group slides windows of two strides
+over the text, so that every such stretch lies whole in one window. A match therefore has a known
+least Jaccard similarity with some window, and from that follows the number of bands.
 """
 
 from __future__ import annotations
@@ -163,7 +163,7 @@ def _verified(template: Template, text: np.ndarray) -> Iterator[Match]:
 
 
 def _best_of_overlapping(rivals: list[Match]) -> list[Match]:
-    """Of similar wordings in one place, the one with most shingles found and fewest missing wins."""
+    """Of similar wordings in one place, that with most shingles found, less missing, wins."""
 
     def rank(match: Match) -> tuple:
         n_missing = len(match.template.shingles) - match.n_shared

@@ -106,7 +106,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 
 def _cuts_at_word_ends(definition: dict) -> bool:
-    """Whether no token of this tokenizer can reach across, or look across, a ``_word_ends`` mark."""
+    """Whether no token of this tokenizer can reach or look across a ``_word_ends`` mark."""
 
     def steps(part: str, plural: str) -> list[dict]:
         step = definition.get(part)
@@ -116,7 +116,7 @@ def _cuts_at_word_ends(definition: dict) -> bool:
         return step["type"] == "ByteLevel" and not step["add_prefix_space"]
 
     def stays_whole(token: dict) -> bool:
-        looks_around = any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized"))
+        looks_around = any(map(token.get, ["lstrip", "rstrip", "single_word", "normalized"]))
         content = np.frombuffer(f"a{token['content']}".encode(), np.uint8)
         return not looks_around and not _word_ends(content).any()
 

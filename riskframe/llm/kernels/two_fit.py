@@ -45,7 +45,7 @@ class _Unpacked:
         return self.lengths[n_fitting - 1] if n_fitting else None
 
     def best_pair(self, room: int) -> tuple[int, ...]:
-        """The lengths of the two items with the greatest sum within ``room``; none if no two fit."""
+        """The two waiting lengths with the greatest sum within ``room``; none if no two fit."""
         lengths = np.array(self.lengths[: bisect_right(self.lengths, room)], int)
         shorter = np.flatnonzero(2 * lengths <= room)
         longer = lengths.searchsorted(room - lengths[shorter], side="right") - 1

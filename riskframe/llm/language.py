@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import array, literal, quoted
-from riskframe.llm.frames import broadcast, map_texts, stored, with_group_figures
+from riskframe.llm.frames import broadcast, map_texts, with_group_figures
 from riskframe.llm.kernels import ppm
 from riskframe.llm.kernels.ragged import Ragged, slices
 from riskframe.operators.frames import aggregate
 from riskframe.operators.ranks import RankedValues, as_series
+from riskframe.sources.tables import stored
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, bits_per_byte double"
@@ -77,8 +78,10 @@ def identify_languages(
     return map_texts(docs, describe, PREDICTION, keep)
 
 
-def in_known_languages(docs: DataFrame, models: LanguageModels, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose language is identified with at least ``min_score``."""
+def in_known_languages(
+    docs: DataFrame, models: LanguageModels, min_score: float = 0.5
+) -> DataFrame:
+    """The rows, with all their columns, that get a language with at least ``min_score``."""
     others = ", ".join(quoted(name) for name in docs.columns if name != "text")
     rows = docs.selectExpr(f"struct({others}) AS others", "text")
     judged = identify_languages(rows, models, keep=rows.columns)

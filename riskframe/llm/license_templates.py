@@ -49,7 +49,12 @@ GNU_LICENSES = {
     "AGPL-3.0": ("Affero General", "3"),
 }
 
-COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 COMMONS_LICENSES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 COMMONS_VERSIONS = ["2.0", "3.0", "4.0"]
 

@@ -25,11 +25,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``notices`` in reading order, and their sorted ``licenses``.
 
-    A notice is a stretch of the text that holds at least ``percent`` of the word pairs of one of the
-    ``(license, wording)`` templates, whatever its case, punctuation and line breaks. It has the
-    exact ``containment``, and a ``start`` and exclusive ``end`` in code points. MinHash bands miss it
-    with at most ``miss_probability``. Where wordings overlap, the closest one is reported, and on a
-    tie the first license by name.
+    A notice is a stretch of the text that holds at least ``percent`` of the word pairs of one of
+    the ``(license, wording)`` templates, whatever its case, punctuation and line breaks. It has the
+    exact ``containment``, and a ``start`` and exclusive ``end`` in code points. MinHash bands miss
+    it with at most ``miss_probability``. Where wordings overlap, the closest one is reported, and
+    on a tie the first license by name.
 
     Nothing is shuffled. Null and empty texts have no notices, repeated rows and rows without an id
     stay, and other columns are ignored.

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.llm.components import EDGE
-from riskframe.llm.frames import stored, with_group_figures
+from riskframe.llm.frames import with_group_figures
 from riskframe.llm.kernels.graphs import Linked, roots_by_first, roots_by_search
+from riskframe.sources.tables import stored
 
 BLOCK_BYTES = 4 << 20
 EDGES_PER_BATCH = 10_000
@@ -104,7 +105,7 @@ def _compare(
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted batches by cell. Most cells hold two rows, too few for a grouped map to pay."""
+    """Regroup sorted batches by cell. Most cells hold two rows, too few for a grouped map."""
 
     def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
         for batch in filter(len, batches):

@@ -1,4 +1,4 @@
-"""Mentions of personal data, and of strings that might be, with their places and neighbouring words.
+"""Mentions of personal data, and of strings that might be, with their places and contexts.
 
 The patterns give the leftmost, longest matches of the plain forms in their comments. They never
 backtrack and never restart inside a run, so even a text that is one endless run takes linear time.
@@ -19,7 +19,7 @@ CONTEXT_CHARACTERS = 80
 
 
 class Kind(NamedTuple):
-    """A match needs ``hint`` (SQL over ``text``) to exist, and ``check`` (over ``value``) to count."""
+    """Only texts that meet the SQL ``hint`` are searched, and a match must meet ``check``."""
 
     name: str
     hint: str
@@ -82,10 +82,10 @@ def words_of(text: str) -> str:
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:
-    """From ``(key, text)``: ``key, kind, value, start, end`` and the words ``before`` and ``after``.
+    """From ``(key, text)``: ``key, kind, value, start, end`` and words ``before`` and ``after``.
 
-    Places count code points. Rows of one key must be equal, and count once. A candidate that touches
-    a base mention is left out. Only mentions are shuffled, never texts.
+    Places count code points. Rows of one key must be equal, and count once. A candidate that
+    touches a base mention is left out. Only mentions are shuffled, never texts.
     """
     of_each_kind = array(map(_matches_with_gaps, KINDS))
     found = texts.where("text RLIKE '[0-9@_]'").selectExpr("key", f"inline({of_each_kind})")
@@ -113,8 +113,8 @@ def _matches_with_gaps(kind: Kind) -> str:
     """Spark reports no places of matches, so they are summed up from the text between them."""
     pattern = literal(kind.pattern)
     zipped = f"arrays_zip(regexp_extract_all(text, {pattern}, 0), gaps, slice(gaps, 2, size(gaps)))"
-    matches = f"transform(array(split(text, {pattern})), gaps -> IF(size(gaps) > 1, {zipped}, NULL))"
-    named = f"CAST({matches}[0] AS array<struct<value string, gap string, next_gap string>>)"
+    found = f"transform(array(split(text, {pattern})), gaps -> IF(size(gaps) > 1, {zipped}, NULL))"
+    named = f"CAST({found}[0] AS array<struct<value string, gap string, next_gap string>>)"
     return struct({"kind": literal(kind.name), "matches": f"IF({kind.hint}, {named}, NULL)"})
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.frames import join_hot_keys, map_texts, stored
+from riskframe.llm.frames import join_hot_keys, map_texts
 from riskframe.llm.kernels.ragged import Ragged
 from riskframe.llm.kernels.set_sketch import N_REGISTERS, RECORD, REGISTER_TYPE, sketch
 from riskframe.llm.kernels.similarity import plausibly_similar, similar
@@ -26,6 +26,7 @@ from riskframe.llm.kernels.words import NOT_SPACE, find_words, mix, shingles
 from riskframe.llm.linking import seat, spanning_links
 from riskframe.operators.frames import aggregate
 from riskframe.operators.prefilter import possible_matches
+from riskframe.sources.tables import stored
 
 
 def near_duplicate_groups(
@@ -40,7 +41,8 @@ def near_duplicate_groups(
     Words are runs without ASCII white space, with A to Z in lower case. A text of fewer than
     ``shingle_words`` words is one shingle. Documents are linked if their shingles' intersection is
     at least ``percent`` of their union, and a component is named after its least id, which is kept.
-    A pair right at the threshold shares no band with at most ``miss_probability``; no link is false.
+    A pair right at the threshold shares no band with at most ``miss_probability``; no link is
+    false.
 
     Null texts and texts without words are linked with nothing. So are rows without an id, which are
     kept and have no component. Rows of one id share a component. Other columns are ignored.
@@ -112,8 +114,8 @@ def _families(sketches: DataFrame, width: int, percent: int, block_rows: int) ->
     seated = possible_matches(sketches.select("id", "payload"), seats, ["id"])
     seated = stored(seated.join(seats, "id", "left_semi"), "seated-sketches")
     links = spanning_links(seats, seated, partial(plausibly_similar, percent=percent))
-    members = connected_components(links).selectExpr("root AS grp", "explode(array(id, root)) AS id")
-    return stored(members.distinct(), "families")
+    stars = connected_components(links).selectExpr("root AS grp", "explode(array(id, root)) AS id")
+    return stored(stars.distinct(), "families")
 
 
 def _confirmed_links(

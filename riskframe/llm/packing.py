@@ -79,7 +79,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 10
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per sequence: ``sequence_id``, its pieces' ``doc_ids`` and ``offsets``, and all their ``ids``."""
+    """Per sequence: ``sequence_id``, its pieces' ``doc_ids`` and ``offsets``, and the ``ids``."""
     in_order = {"pieces": "array_sort(collect_list(struct(offset, doc_id, ids)))"}
     return aggregate(placed.groupBy("sequence_id"), in_order).selectExpr(
         "sequence_id",

@@ -1,7 +1,8 @@
 """Finding and masking personal data, in DataFrame operations alone.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are known by their form. They are also
-the seeds from which ``bootstrapping`` learns the wordings that announce identifiers of any form.
+E-mail addresses, IP addresses, card numbers and phone numbers are known by their form. They are
+also the seeds from which ``bootstrapping`` learns the wordings that announce identifiers of any
+form.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import array, literal, quoted
 from riskframe.llm.bootstrapping import Bootstrap, learn_patterns
-from riskframe.llm.frames import TEXT_KEY, join_hot_keys, stored
+from riskframe.llm.frames import TEXT_KEY, join_hot_keys
 from riskframe.llm.mentions import CANDIDATE, KINDS, find_mentions
 from riskframe.operators.frames import aggregate
+from riskframe.sources.tables import stored
 
 
 def find_personal_data(
@@ -38,7 +40,7 @@ def find_personal_data(
 def mask_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """The same rows and columns, with each span of ``text`` replaced by its kind, as in ``<EMAIL>``.
+    """The same rows and columns, with each span of ``text`` replaced by a tag like ``<EMAIL>``.
 
     Overlapping spans are masked as one, under the kind of the first. A null text stays null.
     """
@@ -66,9 +68,9 @@ def _spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> Dat
     mentions = mentions.selectExpr("*", f"kind != '{CANDIDATE}' AS seed")
     base, candidates = mentions.where("seed"), mentions.where("NOT seed")
     if seeds is not None:
-        known = seeds.selectExpr("string(value) AS value", "true AS known").distinct()
-        marked = candidates.join(stored(known, "seeds"), "value", "left").drop("seed")
-        mentions = base.unionByName(marked.fillna({"known": False}).withColumnRenamed("known", "seed"))
+        known = seeds.selectExpr("string(value) AS value", "true AS seed").distinct()
+        marked = candidates.drop("seed").join(stored(known, "seeds"), "value", "left")
+        mentions = base.unionByName(marked.fillna({"seed": False}))
     trusted = learn_patterns(texts, mentions, settings).values.select("value")
     discovered = join_hot_keys(candidates, trusted, "value", "key")
     return base.unionByName(discovered).select("key", "kind", "start", "end")

@@ -17,9 +17,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import array, literal
-from riskframe.llm.frames import map_texts, stored
+from riskframe.functions.numbers import sigmoid
+from riskframe.functions.sql import array, first_case, literal
+from riskframe.llm.frames import map_texts
 from riskframe.llm.kernels.text_statistics import NAMES, text_statistics
+from riskframe.sources.tables import stored
 
 BRANCH = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", re.MULTILINE)
 
@@ -47,8 +49,8 @@ class RuleEnsemble(NamedTuple):
 
     def score(self) -> Column:
         """The probability of label 1, from the columns of ``statistics``."""
-        terms = [f"IF({rule.sql()}, {literal(weight)}, 0D)" for rule, weight in self.weights.items()]
-        return F.expr(f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))")
+        terms = [first_case({rule.sql(): weight}, 0.0) for rule, weight in self.weights.items()]
+        return F.expr(sigmoid(" + ".join([literal(self.intercept), *terms])))
 
 
 def statistics(docs: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def fit_rules(
     Rows with another label or none are left out. Where nothing separates the classes, as with one
     class or no rows, there are no rules and every text gets the smoothed share of label 1.
     """
-    usable = labelled.where("label IN (0, 1)").selectExpr("doc_id", "double(label) AS label", *NAMES)
+    usable = labelled.where("label IN (0, 1)").select("doc_id", "label", *NAMES)
     drawn = usable.orderBy(F.xxhash64("doc_id", F.lit(seed)), *usable.columns).limit(max_fit_rows)
     # The forest's random draws follow the partitioning, so the bounded sample has a fixed one.
     sample = stored(drawn, "quality-sample").coalesce(1)

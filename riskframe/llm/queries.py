@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm import language, packing, quality, token_files, vector_search
 from riskframe.llm.decontamination import find_contamination
-from riskframe.llm.frames import stored
 from riskframe.llm.licenses import scan_licenses
 from riskframe.llm.mentions import BASE_KINDS, CANDIDATE
 from riskframe.llm.near_duplicates import near_duplicate_groups
@@ -17,6 +16,7 @@ from riskframe.llm.personal_data import find_personal_data
 from riskframe.llm.tokenizing import load_encoder
 from riskframe.llm.url_filter import UrlRule, filter_urls
 from riskframe.sources.scratch import scratch_folder
+from riskframe.sources.tables import stored
 
 QUALITY_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
@@ -38,8 +38,8 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by rules learned from the labels, with a quarter held out."""
     statistics = stored(quality.statistics(read(spark, folder, "documents")), "text-statistics")
-    labels = read(spark, folder, "labels").where(f"NOT {QUALITY_HELD_OUT}")
-    model = quality.fit_rules(statistics.join(labels.selectExpr("doc_id", "quality label"), "doc_id"))
+    labels = read(spark, folder, "labels").selectExpr("doc_id", "quality AS label")
+    model = quality.fit_rules(statistics.join(labels, "doc_id").where(f"NOT {QUALITY_HELD_OUT}"))
     return statistics.withColumn("score", model.score()).selectExpr(
         "doc_id",
         f"{QUALITY_HELD_OUT} AS held_out",
@@ -71,7 +71,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest inner products among all rows, for every row whose id is divisible by 20."""
     vectors = read(spark, folder, "embeddings")
-    return vector_search.search(vector_search.build_index(vectors), vectors.where("vec_id % 20 = 0"))
+    index = vector_search.build_index(vectors)
+    return vector_search.search(index, vectors.where("vec_id % 20 = 0"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +81,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's personal data as ``kind:start:end``, with counts and a digest of the base."""
+    """Every document's personal data as ``kind:start:end``, with counts and a digest."""
     count = "bigint(size(filter(spans, span -> span.kind = '{0}'))) AS n_{0}"
     base = f"filter(spans, span -> span.kind != '{CANDIDATE}')"
     return find_personal_data(read(spark, folder, "documents")).selectExpr(

@@ -38,8 +38,8 @@ def write_tokens(docs: DataFrame, encoder: Encoder, folder: str) -> None:
     """Encode the whole ``text`` of every row, and write a new token folder.
 
     A null or empty text is the end id alone. Rows without ``doc_id`` come first, and rows that
-    share one are all written, in the order of their texts. Other columns are ignored. An empty table
-    gives a folder without documents.
+    share one are all written, in the order of their texts. Other columns are ignored. An empty
+    table gives a folder without documents.
     """
     spark = docs.sparkSession
     shared = broadcast(spark, encoder)

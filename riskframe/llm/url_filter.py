@@ -67,7 +67,7 @@ def _with_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict))[::-1]
     cases = [(rule.sql(), literal(rule.name), literal(rule.verdict)) for rule in ranked]
     cases.append(("true", "string(NULL)", "string(NULL)"))
-    branches = " ".join(f"WHEN {fits} THEN array({name}, {verdict})" for fits, name, verdict in cases)
+    branches = " ".join("WHEN {} THEN array({}, {})".format(*case) for case in cases)
     return parts.selectExpr("*", f"CASE {branches} END AS fit").selectExpr(
         *parts.columns, "host || path AS address", "fit[0] AS rule", "fit[1] AS verdict"
     )

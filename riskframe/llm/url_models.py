@@ -1,8 +1,8 @@
 """Character language models of allowed and of blocked addresses, in DataFrame operations alone.
 
 Both are Markov models of variable order with Witten-Bell smoothing: a context is trusted the more,
-the more often it was seen and the fewer different characters followed it, and leaves the rest to the
-next shorter context. The counts stay a table, so the models may grow with the crawl.
+the more often it was seen and the fewer different characters followed it, and leaves the rest to
+the next shorter context. The counts stay a table, so the models may grow with the crawl.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import literal
-from riskframe.llm.frames import join_hot_keys, stored
+from riskframe.llm.frames import join_hot_keys
 from riskframe.operators.frames import aggregate
+from riskframe.sources.tables import stored
 
 CLASSES = ("allow", "block")
 # The chance of a character where no context knows better.
@@ -41,9 +42,9 @@ class UrlModels(NamedTuple):
 def fit_url_models(examples: DataFrame, order: int = 4) -> UrlModels:
     """Count over all distinct ``(address, verdict)`` examples, and calibrate on a fifth of them.
 
-    For the calibration that fifth is scored by models that have not seen it. The two classes' ratios
-    are taken as normal, of equal variance and equally likely, so the larger class gains nothing by
-    its size. With too few examples for that, or no separation, the threshold is 0.
+    For the calibration that fifth is scored by models that have not seen it. The two classes'
+    ratios are taken as normal, of equal variance and equally likely, so the larger class gains
+    nothing by its size. With too few examples for that, or no separation, the threshold is 0.
     """
     usable = examples.select("address", "verdict").dropna().distinct()
     held_out = f"pmod(xxhash64(address), {CALIBRATION_FOLDS}) = 0"

@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, through one-bit codes and an exact rerank.
 
-The index and the queries are each cut into blocks by a hash of their id, so equal vectors are spread
-like any others. A task searches one block of the index for one block of queries, and returns ``k``
-rows per query. Neither side is broadcast, so both may be of any size.
+The index and the queries are each cut into blocks by a hash of their id, so equal vectors are
+spread like any others. A task searches one block of the index for one block of queries, and returns
+``k`` rows per query. Neither side is broadcast, so both may be of any size.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.kernels.batches import to_matrix
-from riskframe.llm.frames import broadcast, stored
+from riskframe.llm.frames import broadcast
 from riskframe.llm.kernels.one_bit_codes import Codes, Quantizer, rerank
 from riskframe.llm.kernels.ragged import Ragged
 from riskframe.operators.frames import aggregate
+from riskframe.sources.tables import stored
 
 # The rotation is broadcast, and takes 64 MB at this dimension.
 MAX_DIMENSION = 4096
@@ -26,7 +27,7 @@ NEIGHBOR = "query_id long, vec_id long, score double"
 
 
 class VectorIndex(NamedTuple):
-    """``rows`` has each ``vec_id`` and ``embedding`` with its ``bits``, ``scale`` and ``spread``."""
+    """``rows`` has ``vec_id`` and ``embedding`` with their ``bits``, ``scale`` and ``spread``."""
 
     quantizer: Quantizer
     rows: DataFrame
@@ -35,9 +36,9 @@ class VectorIndex(NamedTuple):
 def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 42) -> VectorIndex:
     """Encode every usable ``embedding`` with one bit per dimension, and at least ``min_bits``.
 
-    Vectors that are null or zero, hold a null or non-finite component, or have no ``vec_id`` take no
-    part. Shorter vectors are padded with zeros to the longest. Rows of one id count once, with their
-    least vector. Other columns are ignored.
+    Vectors that are null or zero, hold a null or non-finite component, or have no ``vec_id`` take
+    no part. Shorter vectors are padded with zeros to the longest. Rows of one id count once, with
+    their least vector. Other columns are ignored.
     """
     usable = stored(_usable(vectors), "vectors")
     components = usable.selectExpr("posexplode(embedding)").where(f"pos <= {MAX_DIMENSION}")
@@ -68,10 +69,10 @@ def search(
     confidence: float = 2.5,
     block_components: int = 1 << 21,
 ) -> DataFrame:
-    """Each query's ``k`` nearest other rows: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
+    """Each query's ``k`` nearest other rows: ``query_id``, ``rank``, ``vec_id``, exact ``score``.
 
-    ``queries`` has the columns and rules of ``build_index``. A query never finds its own id, ties go
-    to the smaller id, and with fewer than ``k`` other rows it gets them all. The error bound is
+    ``queries`` has the columns and rules of ``build_index``. A query never finds its own id, ties
+    go to the smaller id, and with fewer than ``k`` other rows it gets them all. The error bound is
     ``confidence`` standard deviations; a larger one reranks more and misses less. A block holds
     about ``block_components`` numbers.
     """

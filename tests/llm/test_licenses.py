@@ -49,8 +49,8 @@ def test_the_bands_reach_the_promised_collision_probability():
 
 def test_odd_rows(spark):
     twice = "ALL RIGHTS\u00a0RESERVED! " + ODD_TEXTS[-1] + "“the mit\nlicense”; all rights reserved"
-    rows = scan_licenses(documents(spark, [*ODD_TEXTS, twice, twice], ids=[1] * 9 + [None])).collect()
-    names = [[notice.license for notice in row.notices] for row in rows]
+    rows = scan_licenses(documents(spark, [*ODD_TEXTS, twice, twice], ids=[1] * 9 + [None]))
+    names = [[notice.license for notice in row.notices] for row in rows.collect()]
     assert sorted(names) == [[]] * 8 + [["All-Rights-Reserved", "MIT", "All-Rights-Reserved"]] * 2
     assert scan_licenses(documents(spark, [])).collect() == []
 

@@ -17,14 +17,16 @@ def digits(value):
     return [int(digit) for digit in re.findall("[0-9]", value)]
 
 
-def passes_luhn(number):
-    return (sum(number[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in number[-2::-2])) % 10 == 0
+def is_card_number(value):
+    number = digits(value)
+    doubled = [sum(divmod(2 * digit, 10)) for digit in number[-2::-2]]
+    return 16 <= len(number) <= 19 and sum(number[::-2] + doubled) % 10 == 0
 
 
 PLAIN_FORMS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card_number),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
 }
 
@@ -55,7 +57,8 @@ def test_base_spans_equal_plain_regular_expressions(spark):
 
 
 def test_endless_runs_and_very_many_mentions(spark):
-    runs = ["a" * 300_000 + " @", "1" * 300_000, "1 " * 100_000, "+1" + "(" * 100_000, "a." * 100_000]
+    runs = ["a" * 300_000 + " @", "1" * 300_000, "1 " * 100_000]
+    runs += ["+1" + "(" * 100_000, "a." * 100_000]
     texts = [*runs, "a@b" + ".c" * 100_000, "é 10.0.0.1 " * 20_000]
     masked = by_id(mask_personal_data(documents(spark, texts)))
     assert [masked[n].text for n in range(7)] == [*runs, "<EMAIL>", "é <IP> " * 20_000]
@@ -69,7 +72,7 @@ def test_trust_spreads_from_seeds_through_patterns_to_unseen_forms(spark):
     sentences += ["somebody wrote K-99-ZZ", "order 2024-118", "order 2024-119", "order 2024-120"]
     # A common phrase must not become a pattern, although most values that follow it are seeds.
     sentences += [f"of the 10.0.0.{n}" for n in range(20)] + ["of the ISO-9001"] + ["of the"] * 60
-    texts = [f"{prose(n, 5)} {middle} {prose(-n - 1, 5, 'east')}" for n, middle in enumerate(sentences)]
+    texts = [f"{prose(n, 5)} {part} {prose(n, 5, 'east')}" for n, part in enumerate(sentences)]
     docs = documents(spark, texts)
     after_one_round = find_personal_data(docs, settings=Bootstrap(rounds=1))
     assert identifiers(after_one_round, texts) == sorted(handles * 2)

@@ -3,8 +3,8 @@ import zlib
 import corpus_pipeline
 import pytest
 
-from riskframe.llm.frames import stored
 from riskframe.llm.tokenizing import load_encoder
+from riskframe.sources.tables import stored
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.llm.test_packing import assert_gapless, plain_pieces
 from tests.support import frame, tuples
@@ -13,8 +13,8 @@ COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string"}
 
 
 def documents(spark, rows):
-    known = frame(spark, rows, **COLUMNS)
-    return with_clashing_columns(known.selectExpr("*", "string(NULL) source", "bigint(NULL) n_chars"))
+    unknown = "string(NULL) AS source", "bigint(NULL) AS n_chars"
+    return with_clashing_columns(frame(spark, rows, **COLUMNS).selectExpr("*", *unknown))
 
 
 @pytest.fixture
@@ -46,7 +46,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
         assert [doc_id for (doc_id,) in tuples(docs.select("doc_id"))] == ids
 
     texts = [prose(1, 200), prose(3, 5000, "south"), f"{prose(5, 40)} <EMAIL>", prose(9, 40)]
-    assert tuples(docs.select("doc_id", "text", "n_chars")) == list(zip(ids, texts, map(len, texts)))
+    assert tuples(docs.select("doc_id", "text", "n_chars")) == [*zip(ids, texts, map(len, texts))]
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     pieces = plain_pieces(load_encoder("word_bpe_49k.json", 0), ids, texts, 2048)
     assert [row[:5] for row in tuples(packed)] == [(*p[:4], zlib.crc32(p[4])) for p in pieces]

@@ -15,7 +15,7 @@ def pages(spark, urls, ids=None):
     return with_clashing_columns(rows).repartition(3)
 
 
-def mean_log_chance(address, examples, order):
+def mean_log_chance(address, examples, order=3):
     def steps(text):
         padded = "\x02" * order + text + "\x03"
         return [(padded[at - order : at], padded[at]) for at in range(order, len(padded))]
@@ -39,7 +39,7 @@ def test_ratios_equal_the_plain_recursion(spark):
     models = fit_url_models(frame(spark, examples, address="string", verdict="string"), order=3)
     addresses = ["news.example/win", "bets.example/😀\n漢", "", "zzz"]
     found = log_ratios(frame(spark, zip(addresses * 2), address="string"), models)
-    expected = {a: mean_log_chance(a, allowed, 3) - mean_log_chance(a, blocked, 3) for a in addresses}
+    expected = {a: mean_log_chance(a, allowed) - mean_log_chance(a, blocked) for a in addresses}
     assert dict(found.collect()) == pytest.approx(expected)
 
 
