@@ -78,7 +78,7 @@ def _announced_values(graph: DataFrame, patterns: DataFrame, settings: Bootstrap
 
 
 def _pattern_graph(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Edges ``(pattern, value, seed, weight)``; full trust in the value adds ``weight`` to the pattern.
+    """Edges ``(pattern, value, seed, weight)``; a seed adds ``weight`` to its pattern.
 
     Patterns that could not become confident even if all their values were seeds are left out.
     """

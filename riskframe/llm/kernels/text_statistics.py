@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from riskframe.llm.kernels.ragged import Ragged
+from riskframe.llm.kernels.ragged import Ragged, bounds_of, ranges
 from riskframe.llm.kernels.words import NOT_SPACE, byte_class, find_words, in_class, shingles
 
+STRETCH_WORDS = 100
 CHARACTER_START = byte_class(rb"[^\x80-\xBF]")
 NOT_LINE_END = byte_class(rb"[^\r\n]")
 SENTENCE_END = byte_class(rb"[.!?\"]")
@@ -42,7 +43,7 @@ def text_statistics(texts: pa.Array) -> list[np.ndarray]:
         "n_words": n_words.astype(float),
         "bytes_per_word": _ratio(words.hashes.reduce(words.ends - words.starts), n_words),
         "words_per_line": _ratio(n_words, n_lines),
-        "repeated_word_share": _repeated_share(words.hashes),
+        "repeated_word_share": _ratio(_nearby_repeats(words.hashes), n_words),
         "top_word_share": _ratio(_greatest_count(words.hashes), n_words),
         "stutter_share": _ratio(words.hashes.reduce(~words.hashes.run_starts()), n_words),
         "repeated_trigram_share": _repeated_share(shingles(words.hashes, 3)),
@@ -62,6 +63,15 @@ def _repeated_share(items: Ragged) -> np.ndarray:
     return _ratio(items.sizes - items.distinct().sizes, items.sizes)
 
 
+def _nearby_repeats(words: Ragged) -> np.ndarray:
+    """Repeats within stretches of equal length, since any long text repeats most of its words."""
+    counts = -(-words.sizes // STRETCH_WORDS)
+    starts = np.repeat(words.bounds[:-1], counts) + STRETCH_WORDS * ranges(0, counts)
+    stretches = Ragged(words.values, np.append(starts, len(words.values)))
+    repeats = Ragged(stretches.sizes - stretches.distinct().sizes, bounds_of(counts))
+    return repeats.reduce(repeats.values)
+
+
 def _greatest_count(items: Ragged) -> np.ndarray:
     firsts = np.flatnonzero(items.sorted().run_starts())
     counts = Ragged(np.diff(firsts, append=len(items.values)), firsts.searchsorted(items.bounds))

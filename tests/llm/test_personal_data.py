@@ -47,8 +47,8 @@ def identifiers(found, texts):
 
 def test_base_spans_equal_plain_regular_expressions(spark):
     draw = random.Random(0)
-    parts = ["a@b.c", "_x", "@", ".", "-", " ", "+1", "(0)", "25", "6", "007", "1.2.3.4", "é😀", "\n"]
-    parts += ["4111 1111-1111 1111", "4111111111111112", "+49 30 123456", "10.0.0.256"]
+    parts = ["a@b.c", "_x", "@", ".", "-", " ", "+1", "(0)", "25", "6", "007", "1.2.3.4"]
+    parts += ["é😀", "\n", "4111 1111-1111 1111", "4111111111111112", "+49 30 123456", "10.0.0.256"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(1500)]
     texts += ODD_TEXTS[:6]
     found = by_id(find_personal_data(documents(spark, texts), settings=Bootstrap(rounds=1)))
