@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from riskframe.models.calibration import Calibration
 from riskframe.operators.drift import decile_cuts, stability
