@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from riskframe.llm.kernels.ragged import Ragged
 from riskframe.llm.kernels.words import byte_class, in_class
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 16 << 20
+CACHE_BYTES = 192 << 20
+BYTES_PER_ENTRY = 120
 WORDS_PER_CALL = 4096
 
 # The split of vocabularies that drop white space and mark word ends, and the normalisers they use.
@@ -48,7 +49,8 @@ class Encoder:
     def __init__(self, definition: str, end_id: int):
         self.definition, self.end_id = definition, end_id
         self._may_cut = _cuts_at_word_ends(json.loads(definition))
-        self._forget()
+        self._cache: dict[bytes, bytes] = {}
+        self._cached_bytes = 0
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Null is the empty text."""
@@ -67,30 +69,26 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self.definition)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = Ragged(np.empty(0, ID_TYPE), np.zeros(1, np.int64))
-
     def _look_up(self, words: pa.Array) -> Ragged:
-        if self._words.nbytes > CACHE_BYTES:
-            self._forget()
-        # Codes are given in order of appearance, so the known words keep theirs.
-        n_known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._learn(coded.dictionary[n_known:])
-        self._words = coded.dictionary
-        return self._ids.take(coded.indices[n_known:].to_numpy())
-
-    def _learn(self, words: pa.Array) -> None:
-        values, bounds = [self._ids.values], [self._ids.bounds]
-        for first in range(0, len(words), WORDS_PER_CALL):
-            raw = words[first : first + WORDS_PER_CALL].to_pylist()
-            texts = [word.decode(errors="replace") for word in raw]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            values.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
-            bounds.append(bounds[-1][-1] + np.cumsum(list(map(len, ids))))
-        self._ids = Ragged(np.concatenate(values), np.concatenate(bounds))
+        if self._cached_bytes > CACHE_BYTES:
+            self._cache, self._cached_bytes = {}, 0
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
+        unknown = np.flatnonzero(np.equal(ids, None))
+        for first in range(0, len(unknown), WORDS_PER_CALL):
+            some = unknown[first : first + WORDS_PER_CALL]
+            ids[some] = self._learn(distinct[some])
+        of_distinct = Ragged.from_binary(pa.array(ids, pa.binary()), ID_TYPE)
+        return of_distinct.take(coded.indices.to_numpy())
+
+    def _learn(self, words: np.ndarray) -> np.ndarray:
+        texts = [word.decode(errors="replace") for word in words]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter((array("I", encoding.ids).tobytes() for encoding in encodings), object)
+        self._cache.update(zip(words, ids))
+        self._cached_bytes += sum(map(len, chain(words, ids))) + BYTES_PER_ENTRY * len(words)
+        return ids
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
