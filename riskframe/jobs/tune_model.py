@@ -22,7 +22,13 @@ from riskframe.operators.scaling import apply_scales
 from riskframe.operators.splits import IS_TEST, IS_TRAIN, IS_VALIDATION
 from riskframe.sources.schemas import KEY, LABEL, text_columns
 from riskframe.sources.scratch import materialize
-from riskframe.sources.tables import labelled, read_final_table, store_table, write_tables
+from riskframe.sources.tables import (
+    labelled,
+    read_final_table,
+    read_table,
+    store_table,
+    write_tables,
+)
 from riskframe.sources.versions import new_version, write_report
 
 SCORES = "scores"

@@ -27,12 +27,6 @@ def spark(tmp_path_factory):
     return build_session("riskframe-tests", "local[*]", TEST_OPTIONS | shared)
 
 
-@pytest.fixture(scope="session")
-def large_data():
-    """Tables with about 20,000 applications."""
-    return shared_tables("sf0.1")
-
-
 @pytest.fixture(scope="session")
 def data():
     """Tables with about 2,000 applications."""
