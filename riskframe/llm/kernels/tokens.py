@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import codecs
 import json
-import os
+import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
 
 from riskframe.llm.kernels.ragged import Ragged
 from riskframe.llm.kernels.words import byte_class, in_class
@@ -18,25 +20,29 @@ from riskframe.llm.kernels.words import byte_class, in_class
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 192 << 20
 BYTES_PER_ENTRY = 120
-WORDS_PER_CALL = 4096
-
-# The split of vocabularies that drop white space and mark word ends, and the normalisers they use.
-WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+
+# The two common pre-tokenizers of byte-level vocabularies, and the normalisers used with them.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SPACE_KEEPING = [{**_BYTE_LEVEL, "use_regex": True}]
+SPACE_DROPPING = [
+    {"type": "Split", "pattern": {"Regex": _WORDS}, "behavior": "Removed", "invert": True},
+    {**_BYTE_LEVEL, "use_regex": False},
+]
+LOWERCASE = {"type": "Lowercase"}
 LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
+    LOWERCASE,
 ]
+# Such vocabularies write visible bytes as themselves, and the others as characters from 256 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN.index(n) if n in _HIDDEN else n) for n in range(256))
+# Latin and Cyrillic letters that NFC leaves alone and that have a one-letter lower case.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+")
 
-BLANK = byte_class(rb"[\x20\n]")
-STOP = byte_class(rb"[.,!?;:]")
 LETTER = byte_class(rb"[A-Za-z]")
-VISIBLE = byte_class(rb"[\x21-\xFF]")
+SIGN = byte_class(rb"[!-/:;=?@]")
 
 
 class Encoder:
@@ -48,14 +54,14 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int):
         self.definition, self.end_id = definition, end_id
-        self._may_cut = _cuts_at_word_ends(json.loads(definition))
+        self._spelling = _known_spelling(json.loads(definition))
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Null is the empty text."""
         data = Ragged.from_binary(texts)
-        cuts = _word_ends(data.values) if self._may_cut else np.zeros(len(data.values) + 1, bool)
+        cuts = _word_ends(data.values) if self._spelling else np.zeros(len(data.values) + 1, bool)
         cuts[data.bounds] = True
         places = np.flatnonzero(cuts)
         ids = self._look_up(Ragged(data.values, places).to_binary())
@@ -65,10 +71,12 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # A task owns one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self.definition)
 
+    @cached_property
+    def _tokenize(self) -> Callable[[str], list[Token]]:
+        return self._tokenizer.model.tokenize
+
     def _look_up(self, words: pa.Array) -> Ragged:
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
@@ -76,53 +84,66 @@ class Encoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
         unknown = np.flatnonzero(np.equal(ids, None))
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            some = unknown[first : first + WORDS_PER_CALL]
-            ids[some] = self._learn(distinct[some])
+        ids[unknown] = np.fromiter(map(self._learn, distinct[unknown]), object, len(unknown))
         of_distinct = Ragged.from_binary(pa.array(ids, pa.binary()), ID_TYPE)
         return of_distinct.take(coded.indices.to_numpy())
 
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        texts = [word.decode(errors="replace") for word in words]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter((array("I", encoding.ids).tobytes() for encoding in encodings), object)
-        self._cache.update(zip(words, ids))
-        self._cached_bytes += sum(map(len, chain(words, ids))) + BYTES_PER_ENTRY * len(words)
-        return ids
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._spelling and PLAIN_WORD.fullmatch(text):
+            # This is one pre-token for sure, and the model alone is four times as fast.
+            ids = [token.id for token in self._tokenize(self._spelling.of(text))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self._cache[word] = array("I", ids).tobytes()
+        self._cached_bytes += len(word) + len(packed) + BYTES_PER_ENTRY
+        return packed
+
+
+class _Spelling(NamedTuple):
+    """What a tokenizer does to a plain word before its model sees it."""
+
+    keeps_space: bool
+    keeps_case: bool
+
+    def of(self, word: str) -> str:
+        word = word if self.keeps_space else word.lstrip()
+        word = word if self.keeps_case else word.lower()
+        return codecs.charmap_decode(word.encode(), "strict", BYTE_CHARACTERS)[0]
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks blanks that follow a visible character, and stops that follow a letter."""
-    ends_visible = in_class(data, VISIBLE).copy()
+    """Marks a blank after a visible character, a sign after a letter, and a line's first letter."""
+    ends_visible = data > ord(" ")
     # All white space beyond ASCII is two bytes from C2, or three bytes from E1, E2 or E3.
     ends_visible[1:] &= data[:-1] != 0xC2
     ends_visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_break, is_letter = data == ord("\n"), in_class(data, LETTER)
     marks = np.zeros(len(data) + 1, bool)
-    marks[1:-1] = ends_visible[:-1] & in_class(data, BLANK)[1:]
-    marks[1:-1] |= in_class(data, LETTER)[:-1] & in_class(data, STOP)[1:]
+    marks[1:-1] = ends_visible[:-1] & (is_break | (data == ord(" ")))[1:]
+    marks[1:-1] |= is_letter[:-1] & in_class(data, SIGN)[1:]
+    marks[2:-1] |= ends_visible[:-2] & is_break[1:-1] & is_letter[2:]
     return marks
 
 
-def _cuts_at_word_ends(definition: dict) -> bool:
-    """Whether no token of this tokenizer can reach or look across a ``_word_ends`` mark."""
+def _known_spelling(definition: dict) -> _Spelling | None:
+    """None unless no token of this tokenizer can reach or look across a ``_word_ends`` mark."""
 
     def steps(part: str, plural: str) -> list[dict]:
         step = definition.get(part)
         return step.get(plural, [step]) if step else []
 
-    def is_byte_level(step: dict) -> bool:
-        return step["type"] == "ByteLevel" and not step["add_prefix_space"]
-
     def stays_whole(token: dict) -> bool:
         looks_around = any(map(token.get, ["lstrip", "rstrip", "single_word", "normalized"]))
-        content = np.frombuffer(f"a{token['content']}".encode(), np.uint8)
-        return not looks_around and not _word_ends(content).any()
+        is_cut = _word_ends(np.frombuffer(f"a{token['content']}".encode(), np.uint8)).any()
+        return not (looks_around or is_cut or PLAIN_WORD.fullmatch(token["content"]))
 
+    normalizers = steps("normalizer", "normalizers")
     splitters = steps("pre_tokenizer", "pretokenizers")
-    return (
-        not (definition.get("truncation") or definition.get("padding"))
-        and all(step in LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all(step == WORD_SPLIT or is_byte_level(step) for step in splitters)
-        and any(step == WORD_SPLIT or step.get("use_regex", True) for step in splitters)
+    is_known = (
+        splitters in (SPACE_KEEPING, SPACE_DROPPING)
+        and all(step in LOCAL_NORMALIZERS for step in normalizers)
         and all(map(stays_whole, definition.get("added_tokens", [])))
+        and not (definition.get("truncation") or definition.get("padding"))
     )
+    return _Spelling(splitters == SPACE_KEEPING, LOWERCASE not in normalizers) if is_known else None

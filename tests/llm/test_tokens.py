@@ -34,7 +34,7 @@ def test_cached_words_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 100_000)
     draw, encoder = random.Random(0), load_encoder(name, end_id=2)
     parts = [*"  \n\n\t\r.,!:'sté1Σİ漢😀\u0301\x85\xa0\u2028\u3000\u1680\x1f\x7f\x00", "'ll", "Word"]
-    parts.append("<|endoftext|>")
+    parts += ["<|endoftext|>", "##", "-"]
     for _ in range(4):
         texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(2000)]
         texts += ODD_TEXTS
@@ -42,6 +42,13 @@ def test_cached_words_give_the_ids_of_whole_texts(name, monkeypatch):
         assert ids.to_lists().to_pylist() == plain_ids(encoder, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_letter_that_goes_straight_to_the_model(name):
+    encoder = load_encoder(name, end_id=2)
+    texts = [f"{c} {c}a a{c}{c}, e{c}" for c in map(chr, range(0x20, 0x530))]
+    assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == plain_ids(encoder, texts)
+
+
 def test_texts_stay_whole_for_a_tokenizer_that_looks_across_words():
     definition = json.loads(load_encoder("byte_bpe_50k.json", end_id=2).definition)
     definition["pre_tokenizer"]["add_prefix_space"] = True
