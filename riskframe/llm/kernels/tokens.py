@@ -18,7 +18,7 @@ from riskframe.llm.kernels.ragged import Ragged
 from riskframe.llm.kernels.words import byte_class, in_class
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 192 << 20
+CACHE_BYTES = 96 << 20
 BYTES_PER_ENTRY = 120
 
 # The two common pre-tokenizers of byte-level vocabularies, and the normalisers used with them.
