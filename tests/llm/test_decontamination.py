@@ -6,10 +6,10 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from riskframe.llm import queries
+from riskframe.llm import queries, queries_sql
 from riskframe.llm.decontamination import find_contamination, without_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tests.support import frame, tuples
+from tests.support import assert_matches_sql, frame, tuples
 
 
 def benchmark(spark, items):
@@ -80,7 +80,8 @@ def test_empty_tables(spark):
 
 def test_the_shared_tables(spark, data):
     docs, items = (pd.read_parquet(f"{data}/{name}.parquet") for name in ("documents", "benchmark"))
-    found = by_id(queries.benchmark_overlap(spark, data))
+    found = by_id(overlap := queries.benchmark_overlap(spark, data))
+    assert_matches_sql(overlap, queries_sql.BENCHMARK_OVERLAP, data)
     expected = brute_force(docs.text, zip(items.item_id, items.text))
     for doc_id, (n_words, hit, owners) in zip(docs.doc_id, expected):
         digest = hashlib.sha256(",".join(sorted(map(str, owners))).encode()).hexdigest()
