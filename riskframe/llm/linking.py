@@ -19,22 +19,24 @@ from pyspark.sql import DataFrame
 from riskframe.llm.components import EDGE
 from riskframe.llm.frames import with_group_figures
 from riskframe.llm.kernels.graphs import Linked, roots_by_first, roots_by_search
+from riskframe.operators.frames import aggregate
 from riskframe.sources.tables import stored
 
 BLOCK_BYTES = 4 << 20
+ANCHOR_CELLS_PER_BLOCK = 16
 EDGES_PER_BATCH = 10_000
 CELL = ["grp", "block", "partner"]
 
 
-def seat(members: DataFrame, block_rows: int) -> DataFrame:
-    """Of members ``(grp, id, n_bytes)``, those that share their group, with its anchor and load.
+def weight(n_bytes: str, block_rows: int) -> str:
+    """SQL for the share of a block that a member fills, by count or by its payload's size."""
+    return f"greatest(1D / {block_rows}, {n_bytes} / {BLOCK_BYTES}D) AS weight"
 
-    A ``weight`` is the share of a block that a member fills, by count or by its payload's bytes.
-    """
-    weight = f"greatest(1D / {block_rows}, n_bytes / {BLOCK_BYTES}D) AS weight"
+
+def seat(members: DataFrame) -> DataFrame:
+    """Of members ``(grp, id, weight)``, those that share their group, with its anchor and load."""
     figures = {"anchor": "min(id)", "load": "sum(weight)", "n_members": "count(*)"}
-    weighed = members.selectExpr("grp", "id", weight)
-    seats = with_group_figures(weighed, "grp", "id", figures, having="n_members > 1")
+    seats = with_group_figures(members, "grp", "id", figures, having="n_members > 1")
     return stored(seats.drop("n_members"), "seats")
 
 
@@ -45,13 +47,7 @@ def spanning_links(
 
     ``seats`` comes from ``seat``, and ``payloads`` has the ``id`` and binary ``payload`` to test.
     """
-    before_anchor = seats.where("id != anchor").selectExpr(
-        "anchor AS grp",
-        f"{_block_among('ceil(load)')} AS block",
-        "0L AS partner",
-        "explode(array(anchor, id)) AS id",
-    )
-    anchored = _compare(before_anchor.distinct(), payloads, test, roots_by_first)
+    anchored = _compare(_anchor_cells(seats), payloads, test, roots_by_first)
     return anchored.unionByName(_compare(_tiles(seats, anchored), payloads, test, roots_by_search))
 
 
@@ -59,6 +55,14 @@ def _block_among(n_blocks: str) -> str:
     return f"pmod(xxhash64(id), {n_blocks})"
 
 
+def _anchor_cells(seats: DataFrame) -> DataFrame:
+    """Each member once with each of its anchors. Only anchors are copied, so cells can be small."""
+    others = seats.where("id != anchor").groupBy("anchor", "id")
+    pairs = aggregate(others, {"n_cells": f"ceil({ANCHOR_CELLS_PER_BLOCK} * max(load))"})
+    block, both = f"{_block_among('n_cells')} AS block", "explode(array(anchor, id)) AS id"
+    return pairs.selectExpr("anchor AS grp", block, "0L AS partner", both).distinct()
+
+
 def _tiles(seats: DataFrame, anchored: DataFrame) -> DataFrame:
     """Pair each block of loose members with every block. Loose blocks are numbered first."""
     passed = anchored.selectExpr("id", "root AS anchor", "true AS passed").distinct()

@@ -23,7 +23,7 @@ from riskframe.llm.kernels.ragged import Ragged
 from riskframe.llm.kernels.set_sketch import N_REGISTERS, RECORD, REGISTER_TYPE, sketch
 from riskframe.llm.kernels.similarity import plausibly_similar, similar
 from riskframe.llm.kernels.words import NOT_SPACE, find_words, mix, shingles
-from riskframe.llm.linking import seat, spanning_links
+from riskframe.llm.linking import seat, spanning_links, weight
 from riskframe.operators.frames import aggregate
 from riskframe.operators.prefilter import possible_matches
 from riskframe.sources.tables import stored
@@ -57,8 +57,12 @@ def near_duplicate_groups(
     originals = unequal.where("n_copies > 1").selectExpr("digest", "id AS root")
     copies = join_hot_keys(filled.select("digest", "id"), originals, "digest", "id").drop("digest")
 
-    families = _families(unequal, band_width(percent, miss_probability), percent, block_rows)
-    links = _confirmed_links(docs, families, shingle_words, percent, block_rows)
+    width = band_width(percent, miss_probability)
+    buckets = _buckets(unequal, width, block_rows)
+    sets = _full_sets(docs, _families(unequal, buckets, percent), shingle_words)
+    families = seat(sets.selectExpr("grp", "id", weight("n_bytes", block_rows)))
+    groups = _groups_to_confirm(families, buckets, N_REGISTERS // width)
+    links = spanning_links(groups, sets.select("id", "payload"), partial(similar, percent=percent))
     components = connected_components(links.unionByName(stored(copies, "copies")))
     return sketched.join(components, "id", "left").selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(root, id) AS component_id", "root IS NULL AS kept"
@@ -105,27 +109,41 @@ def _sketched(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(docs, describe, "n_shingles long, digest binary, payload binary", ["id"])
 
 
-def _families(sketches: DataFrame, width: int, percent: int, block_rows: int) -> DataFrame:
-    """``(grp, id)`` for the sets that plausibly have a near duplicate."""
+def _buckets(sketches: DataFrame, width: int, block_rows: int) -> DataFrame:
+    """A seat for each band of ``width`` registers in which a set agrees with another."""
     n_bytes = width * REGISTER_TYPE.itemsize
     bands = sketches.selectExpr("*", f"explode(sequence(0, {N_REGISTERS // width - 1})) AS band")
     bucket = f"xxhash64(band, substring(payload, band * {n_bytes} + 1, {n_bytes})) AS grp"
-    seats = seat(bands.selectExpr(bucket, "id", f"{RECORD.itemsize} AS n_bytes"), block_rows)
-    seated = possible_matches(sketches.select("id", "payload"), seats, ["id"])
-    seated = stored(seated.join(seats, "id", "left_semi"), "seated-sketches")
-    links = spanning_links(seats, seated, partial(plausibly_similar, percent=percent))
+    return seat(bands.selectExpr(bucket, "id", weight(str(RECORD.itemsize), block_rows)))
+
+
+def _families(sketches: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
+    """``(grp, id)`` for the sets that plausibly have a near duplicate."""
+    seated = possible_matches(sketches.select("id", "payload"), buckets, ["id"])
+    seated = stored(seated.join(buckets, "id", "left_semi"), "seated-sketches")
+    links = spanning_links(buckets, seated, partial(plausibly_similar, percent=percent))
     stars = connected_components(links).selectExpr("root AS grp", "explode(array(id, root)) AS id")
     return stored(stars.distinct(), "families")
 
 
-def _confirmed_links(
-    docs: DataFrame, families: DataFrame, shingle_words: int, percent: int, block_rows: int
-) -> DataFrame:
+def _full_sets(docs: DataFrame, families: DataFrame, shingle_words: int) -> DataFrame:
     def describe(texts: pa.Array) -> list:
         sets = _shingle_sets(texts, shingle_words)
         return [sets.sizes * sets.values.itemsize, sets.to_binary()]
 
     texts = possible_matches(docs, families, ["id"]).join(families, "id")
-    sets = stored(map_texts(texts, describe, "n_bytes long, payload binary", ["grp", "id"]), "sets")
-    test = partial(similar, percent=percent)
-    return spanning_links(seat(sets, block_rows), sets.select("id", "payload"), test)
+    return stored(map_texts(texts, describe, "n_bytes long, payload binary", ["grp", "id"]), "sets")
+
+
+def _groups_to_confirm(families: DataFrame, buckets: DataFrame, n_bands: int) -> DataFrame:
+    """A family as a whole, or its buckets one by one, whichever at worst copies its sets less.
+
+    Either way, all pairs that share a band meet. Buckets keep a sprawling family, such as a long
+    chain of revisions, from costing the square of its size.
+    """
+    sprawling = families.where(f"load > {n_bands}").selectExpr("grp AS family", "id", "weight")
+    if sprawling.isEmpty():
+        return families
+    members = sprawling.join(buckets.select("grp", "id"), "id")
+    parts = seat(members.selectExpr("xxhash64(family, grp) AS grp", "id", "weight"))
+    return families.where(f"load <= {n_bands}").unionByName(parts)
