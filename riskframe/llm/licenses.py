@@ -11,7 +11,7 @@ from riskframe.llm.frames import broadcast, map_texts
 from riskframe.llm.kernels.template_index import TemplateIndex
 from riskframe.llm.license_templates import TEMPLATES
 
-# The index is broadcast. These bounds keep it within about 150 MB, and admit every known license.
+# The index is broadcast: about 1 MB for the usual templates, and under 500 MB at these bounds.
 MAX_TEMPLATES = 4096
 MAX_TEMPLATE_CHARACTERS = 1 << 20
 NOTICES = "notices array<struct<license string, containment double, start long, end long>>"

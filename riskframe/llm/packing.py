@@ -1,7 +1,7 @@
 """Packing documents into training sequences of a fixed capacity, with little padding.
 
 ``cut_pieces`` tokenises, ``place_pieces`` decides where each piece goes, and ``assemble_sequences``
-joins the ids. Only lengths take part in the placing, so the ids move once.
+joins the ids. Only lengths take part in the placing, so a task never holds a shard's ids.
 """
 
 from __future__ import annotations

@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.draws import unit_draw
 from riskframe.functions.numbers import sigmoid
 from riskframe.functions.sql import array, first_case, literal
 from riskframe.llm.frames import map_texts
@@ -72,14 +73,13 @@ def fit_rules(
 ) -> RuleEnsemble:
     """Learn from rows of ``statistics`` that also have a ``label`` of 0 or 1.
 
-    At most ``max_fit_rows`` rows are used, drawn by a hash of their id. ``penalty`` is the lasso's.
+    At most ``max_fit_rows`` rows are used, drawn by a seeded hash. ``penalty`` is the lasso's.
     Rows with another label or none are left out. Where nothing separates the classes, as with one
     class or no rows, there are no rules and every text gets the smoothed share of label 1.
     """
     usable = labelled.where("label IN (0, 1)").select("doc_id", "label", *NAMES)
-    drawn = usable.orderBy(F.xxhash64("doc_id", F.lit(seed)), *usable.columns).limit(max_fit_rows)
     # The forest's random draws follow the partitioning, so the bounded sample has a fixed one.
-    sample = stored(drawn, "quality-sample").coalesce(1)
+    sample = stored(_drawn(usable, max_fit_rows, seed), "quality-sample").coalesce(1)
     n_good, n_bad = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     rules = _forest_rules(sample, n_trees, depth, seed) if n_good and n_bad else []
     if not rules:
@@ -92,6 +92,13 @@ def fit_rules(
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
 
+def _drawn(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The rows with the least draws. A filter spares the final sort all but about twice as many."""
+    ticket = F.expr(unit_draw("quality", *rows.columns, seed=seed))
+    hopeful = rows.where(ticket * rows.count() < 2 * size + 100)
+    return hopeful.orderBy(ticket, *rows.columns).limit(size)
+
+
 def _vectors(sample: DataFrame, features: list[str]) -> DataFrame:
     return sample.select("label", array_to_vector(F.expr(array(features))).alias("features"))
 
