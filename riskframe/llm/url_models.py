@@ -75,7 +75,8 @@ def log_ratios(addresses: DataFrame, models: UrlModels) -> DataFrame:
     # An address's grams travel with its hash, or a long one would be copied once per character.
     keyed = stored(distinct.selectExpr("address", "unhex(md5(address)) AS key"), "addresses")
     grams = keyed.selectExpr("key", f"explode({_grams(models.order)}) AS gram")
-    steps = join_hot_keys(grams, _gram_ratios(grams, models), "gram", "key")
+    # Spark estimates exploded rows by their source's size, and might take them to be broadcastable.
+    steps = join_hot_keys(grams.hint("merge"), _gram_ratios(grams, models), "gram", "key")
     means = aggregate(steps.groupBy("key"), {"log_ratio": "round(avg(log_ratio), 9)"})
     return keyed.join(means, "key").drop("key")
 
