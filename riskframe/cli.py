@@ -24,6 +24,7 @@ from riskframe.jobs import (
     untyped_csv,
 )
 from riskframe.session import build_session
+from riskframe.sources.scratch import scratch_scope
 from riskframe.sources.tables import FILE_FORMATS
 from riskframe.streaming import installments
 from riskframe.streaming.requests import start_answering, start_counting, start_deciding
@@ -102,15 +103,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print the folder that it wrote."""
+    """Run one job, print the folder that it wrote, and remove its intermediate tables."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
-    outcome = arguments.pop("job")(build_session(), **arguments)
-    if isinstance(outcome, StreamingQuery):
-        outcome.awaitTermination()
-    elif outcome:
-        print(outcome)
+    spark = build_session()
+    with scratch_scope(spark):
+        outcome = arguments.pop("job")(spark, **arguments)
+        if isinstance(outcome, StreamingQuery):
+            outcome.awaitTermination()
+        elif outcome:
+            print(outcome)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -38,8 +39,9 @@ def build_session(
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent actions at once, so they share the cluster; results keep their order."""
+    targets = (inheritable_thread_target(spark)(action) for action in actions)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in started]
 
 

@@ -11,25 +11,25 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _open(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
-    system, location = _open(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of all files below a folder."""
-    system, location = _open(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """Names of the entries that match a glob pattern, last in name order first."""
-    system, location = _open(spark, pattern)
+    system, location = locate(spark, pattern)
     entries = system.globStatus(location) or []
     for place in reversed(range(len(entries))):
         yield entries[place].getPath().getName()
@@ -37,7 +37,7 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. Fails if it exists."""
-    system, location = _open(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -52,7 +52,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    system, location = _open(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -60,6 +60,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,3 +1,5 @@
+import os
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,9 +12,10 @@ from riskframe.models import release as releases
 from riskframe.models.preparation import Preparation
 from riskframe.models.release import LOGISTIC, TREES, Release, load_release
 from riskframe.operators import prefilter
+from riskframe.session import concurrently
 from riskframe.sources import scratch
 from riskframe.sources.keyed_table import KeyedTable
-from riskframe.sources.tables import read_table, write_table
+from riskframe.sources.tables import read_table, stored, write_table
 from riskframe.sources.versions import new_version
 from tests.support import INF, derive_tables, frame, tuples
 
@@ -62,6 +65,23 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_folder(spark, "x")
 
 
+def test_a_scope_removes_just_the_tables_made_within_it_even_on_failure(spark):
+    def tables():
+        names = os.listdir(scratch.shared_folder(spark).removeprefix("file:"))
+        return {name.split("-")[1] for name in names if name.startswith("scoped-")}
+
+    earlier = stored(spark.range(3), "scoped-earlier")
+    with pytest.raises(InterruptedError), scratch.scratch_scope(spark):
+        concurrently(spark, [partial(stored, earlier, "scoped-threaded")])
+        with scratch.scratch_scope(spark):
+            stored(earlier, "scoped-inner")
+            scratch.scratch_folder(spark, "scoped-unused")
+        assert tables() == {"earlier", "threaded"}
+        raise InterruptedError
+    assert tables() == {"earlier"}
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
