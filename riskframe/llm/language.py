@@ -79,13 +79,19 @@ def identify_languages(
 
 
 def in_known_languages(
-    docs: DataFrame, models: LanguageModels, min_score: float = 0.5
+    docs: DataFrame, models: LanguageModels, min_score: float = 0.5, max_excess_bits: float = 64.0
 ) -> DataFrame:
-    """The rows, with all their columns, that get a language with at least ``min_score``."""
+    """The rows, with all their columns, that get a language with at least ``min_score``.
+
+    The score only compares the learned languages, so a foreign script or random signs may still
+    have a clear winner. A text is therefore also rejected if that winner needs over
+    ``max_excess_bits`` more than the text's plain bytes. This allowance spares very short texts.
+    """
     others = ", ".join(quoted(name) for name in docs.columns if name != "text")
     rows = docs.selectExpr(f"struct({others}) AS others", "text")
     judged = identify_languages(rows, models, keep=rows.columns)
-    known = judged.where(f"bits_per_byte IS NOT NULL AND score >= {literal(min_score)}")
+    compresses = f"(bits_per_byte - 8) * octet_length(text) <= {literal(max_excess_bits)}"
+    known = judged.where(f"{compresses} AND score >= {literal(min_score)}")
     return known.select("others.*", "text").select(*map(quoted, docs.columns))
 
 

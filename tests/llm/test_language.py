@@ -85,6 +85,14 @@ def test_odd_rows(spark, models):
     assert identify_languages(documents(spark, []), models).collect() == []
 
 
+def test_texts_in_no_learned_language_are_rejected_despite_a_clear_winner(spark, models):
+    foreign = ["漢字とかなで書かれた文章です。" * 5, "Zx9Qk7Vj+Wp3Yf/Kq8Xz" * 10]
+    familiar = ["en", f"{prose(1, 40)} 漢字 Zx9Qk7Vj", prose(2, 40, "east")]
+    docs = documents(spark, [*foreign, *familiar])
+    assert set(by_id(in_known_languages(docs, models, max_excess_bits=1e9))) == {0, 1, 2, 3, 4}
+    assert set(by_id(in_known_languages(docs, models))) == {2, 3, 4}
+
+
 def test_ties_go_to_the_first_name_and_no_examples_leave_all_undetermined(spark):
     docs = documents(spark, ["same"])
     twins = fit_languages(training(spark, [("b", "same text"), ("a", "same text")]))
