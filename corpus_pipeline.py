@@ -7,6 +7,10 @@ input, extra ones included, and every stage turns an empty table into an empty o
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +18,23 @@ from riskframe.llm import language, queries
 from riskframe.llm.decontamination import without_contamination
 from riskframe.llm.near_duplicates import without_near_duplicates
 from riskframe.llm.personal_data import mask_personal_data
+from riskframe.session import build_session
 from riskframe.sources.scratch import scratch_folder
+from riskframe.sources.staged_run import StagedRun
 from riskframe.sources.tables import store_table
+from riskframe.sources.versions import new_version, write_report
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+RESULT = "result"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit no language better than the others together.
+    """Drop texts that are null, have no letter, or are not clearly in one of the known languages.
 
-    The languages are learned from all rows that state one, so without such rows nothing stays. A
-    row's own ``lang`` may be null, and has no say in its fate. Repeated rows all stay or all go.
+    That language must compress the text, and fit it better than the others together. The languages
+    are learned from all rows that state one, so without such rows nothing stays. A row's own
+    ``lang`` may be null, and has no say in its fate. Repeated rows all stay or all go.
     """
     return language.in_known_languages(docs, language.fit_languages(docs))
 
@@ -65,10 +77,30 @@ STAGES = [
 def run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result.
 
-    Each stage's table is kept under its name in ``output``, by default in the shared folder.
+    Each stage writes a new version under its name in ``output``, by default in the shared folder:
+    its ``result`` table, and a report of the rows that came in and went out. A run over the same
+    folder that was stopped is resumed after its last finished stage.
     """
+    names = [name for name, _ in STAGES]
+    staged = StagedRun(spark, output or scratch_folder(spark, "corpus"), names, {"folder": folder})
     docs = queries.read(spark, folder, "documents")
-    output = output or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, folder), output, name)
+        version = staged.stage(name, partial(_write_stage, stage, docs, folder))
+        docs = queries.read(spark, version, RESULT)
     return docs
+
+
+def _write_stage(stage: Stage, docs: DataFrame, folder: str, output: str, tag: str) -> str:
+    spark = docs.sparkSession
+    with new_version(spark, output, tag) as version:
+        result = store_table(stage(spark, docs, folder), version, RESULT)
+        write_report(spark, version, {"rows_in": docs.count(), "rows_out": result.count()})
+    return version
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder with the tables documents and benchmark")
+    parser.add_argument("output", help="folder to write under")
+    arguments = vars(parser.parse_args())
+    run(build_session("corpus-pipeline"), **arguments)
