@@ -1,10 +1,13 @@
+import os
 import zlib
 
 import corpus_pipeline
 import pytest
 
 from riskframe.llm.tokenizing import load_encoder
+from riskframe.sources.scratch import shared_folder
 from riskframe.sources.tables import stored
+from riskframe.sources.versions import current_version, read_report
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.llm.test_packing import assert_gapless, plain_pieces
 from tests.support import frame, tuples
@@ -53,6 +56,31 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert_gapless(packed.toPandas(), 2048)
 
 
+def test_a_stopped_run_resumes_and_leaves_no_intermediate_tables(spark, folder, monkeypatch):
+    calls, output = [], f"{folder}/out"
+
+    def thin(spark, docs, folder):
+        calls.append("thin")
+        return stored(docs, "unthinned").where("doc_id > 1")
+
+    def fail_once(spark, docs, folder):
+        calls.append("fail_once")
+        if calls.count("fail_once") == 1:
+            raise InterruptedError
+        return docs.select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("thin", thin), ("fail_once", fail_once)])
+    documents(spark, [(1, "a", None), (2, "b", None)]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, output)
+    assert tuples(corpus_pipeline.run(spark, folder, output)) == [(2,)]
+    assert calls == ["thin", "fail_once", "fail_once"]
+    report = read_report(spark, current_version(spark, f"{output}/thin"))
+    assert report == {"rows_in": 2, "rows_out": 1}
+    left = os.listdir(shared_folder(spark).removeprefix("file:"))
+    assert not any(name.startswith("unthinned") for name in left)
+
+
 def test_an_empty_corpus(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
