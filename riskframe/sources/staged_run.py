@@ -43,7 +43,7 @@ class StagedRun:
             raise ValueError(f"{self.id} was begun with other arguments: {earlier}")
 
     def stage(self, name: str, job: Callable[..., str], **options) -> str:
-        """The folder that ``job(location, tag=...)`` writes, unless this run has finished it before.
+        """The folder that ``job(location, tag=...)`` writes, or that it wrote earlier in this run.
 
         The job's intermediate tables are removed as soon as it ends.
         """
