@@ -11,55 +11,53 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import array, literal, quoted
-from riskframe.llm.frames import broadcast, map_texts, with_group_figures
+from riskframe.llm import language_tables
+from riskframe.llm.frames import broadcast, map_texts, stored_with_row_numbers
 from riskframe.llm.kernels import ppm
 from riskframe.llm.kernels.ragged import Ragged, slices
 from riskframe.operators.frames import aggregate
-from riskframe.operators.ranks import RankedValues, as_series
 from riskframe.sources.tables import stored
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, bits_per_byte double"
+LETTER = r"\pL"
+MAX_NODES = 2_000_000
 
 
 class LanguageModels(NamedTuple):
-    """A context tree for each language, in the order of their names."""
+    """``nodes`` has the count ``n`` of every ``lang`` and ``gram``; ``languages`` are sorted.
+
+    ``trees`` holds the same statistics for each language, if they are few enough to broadcast.
+    """
 
     order: int
-    trees: dict[str, ppm.ContextTree]
+    languages: list[str]
+    nodes: DataFrame
+    trees: dict[str, ppm.ContextTree] | None
 
 
-def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageModels:
+def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = MAX_NODES) -> LanguageModels:
     """Count byte contexts of up to ``order`` bytes over every whole ``text`` that has a ``lang``.
 
-    The trees are broadcast, so together they have at most ``max_nodes`` nodes of at most 32 bytes.
-    Beyond that, the grams that are rarest within their language are pruned, and are coded through
-    an escape like unseen ones. Repeated rows count each time.
+    Trees with up to ``max_nodes`` nodes together, of at most 32 bytes each, are broadcast. Larger
+    ones stay a table that the texts' grams are joined to, which is far slower and gives the same
+    results. Repeated rows count each time.
     """
-    if not 0 <= order <= ppm.MAX_ORDER:
-        raise ValueError(f"the order must be 0 to {ppm.MAX_ORDER}")
-    leads = [1 << 8 * (length + 1) for length in range(order + 1)]
-    suffixes = array(f"gram & {lead - 1}L | {lead}L" for lead in leads)
-    nodes = _gram_counts(docs, order).selectExpr("lang", f"explode({suffixes}) AS gram", "n")
-    nodes = stored(aggregate(nodes.groupBy("lang", "gram"), {"n": "sum(n)"}), "byte-grams")
-    table = _pruned(nodes, max_nodes).toArrow().sort_by("gram").to_pandas()
-    trees = {
-        lang: ppm.ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
-        for lang, own in table.groupby("lang")
-    }
-    return LanguageModels(order, trees)
+    return _models(_node_counts(docs, order), order, max_nodes)
 
 
 def identify_languages(
     docs: DataFrame, models: LanguageModels, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Each row's ``keep`` columns, ``lang_pred``, ``score`` and ``bits_per_byte``, with no shuffle.
+    """Each row's ``keep`` columns, ``lang_pred``, ``score`` and ``bits_per_byte``.
 
     ``score`` is the language's probability if all are equally likely beforehand; a tie goes to the
     first name. A text that is null or has no letter is ``und`` with score 0 and no code length, as
     is every text if no language was learned. Kept columns named like the new ones are replaced.
     """
-    shared = broadcast(docs.sparkSession, models)
+    if models.trees is None:
+        return _identify_by_joins(docs, models, keep)
+    shared = broadcast(docs.sparkSession, (models.order, models.trees))
 
     def describe(texts: pa.Array) -> list:
         order, trees = shared.value
@@ -68,7 +66,7 @@ def identify_languages(
         data = Ragged.from_binary(texts)
         bits = ppm.code_lengths(data, list(trees.values()), order)
         least = bits.min(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+        has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False)
         return [
             pc.if_else(has_letter, pa.array(list(trees)).take(bits.argmin(axis=1)), UNDETERMINED),
             pc.if_else(has_letter, 1 / np.exp2(least[:, None] - bits).sum(axis=1), 0.0),
@@ -95,6 +93,14 @@ def in_known_languages(
     return known.select("others.*", "text").select(*map(quoted, docs.columns))
 
 
+def _node_counts(docs: DataFrame, order: int) -> DataFrame:
+    if not 0 <= order <= ppm.MAX_ORDER:
+        raise ValueError(f"the order must be 0 to {ppm.MAX_ORDER}")
+    suffixes = array(map(language_tables.suffix, range(order + 1)))
+    nodes = _gram_counts(docs, order).selectExpr("lang", f"explode({suffixes}) AS gram", "n")
+    return stored(aggregate(nodes.groupBy("lang", "gram"), {"n": "sum(n)"}), "byte-grams")
+
+
 def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,11 +116,36 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     return aggregate(partial.groupBy("lang", "gram"), {"n": "sum(n)"})
 
 
-def _pruned(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """No gram is more frequent than its suffix, so what remains is still a tree."""
-    if nodes.count() <= max_nodes:
-        return nodes
-    shares = stored(with_group_figures(nodes, "lang", "gram", {"total": "sum(n)"}), "gram-shares")
-    ranked = RankedValues(as_series(shares, ["n / total"]))
-    rank = ranked.counts(0).present - max_nodes - 1
-    return shares.where(f"n / total > {literal(ranked.at({0: [rank]})[0][rank])}").drop("total")
+def _models(nodes: DataFrame, order: int, max_nodes: int) -> LanguageModels:
+    if nodes.count() > max_nodes:
+        languages = sorted(lang for (lang,) in nodes.select("lang").distinct().collect())
+        return LanguageModels(order, languages, nodes, None)
+    trees = {
+        lang: ppm.ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
+        for lang, own in nodes.toArrow().sort_by("gram").to_pandas().groupby("lang")
+    }
+    return LanguageModels(order, list(trees), nodes, trees)
+
+
+def _identify_by_joins(docs: DataFrame, models: LanguageModels, keep: Sequence[str]) -> DataFrame:
+    names = array(map(literal, models.languages))
+    winner = f"get({names}, int(array_position(bits, fewest)) - 1)"
+    odds = "aggregate(bits, 0D, (total, own) -> total + pow(2, fewest - own))"
+    prediction = {
+        "lang_pred": f"nvl({winner}, {literal(UNDETERMINED)})",
+        "score": f"nvl(1 / {odds}, 0D)",
+        "bits_per_byte": "fewest / greatest(octet_length(text), 1)",
+    }
+    # Kept columns travel under numbers, so that their names cannot clash with those used here.
+    kept = {
+        name: "text" if name == "text" else f"kept_{place}"
+        for place, name in enumerate(keep)
+        if name.lower() not in prediction
+    }
+    numbered = [f"{quoted(name)} AS {alias}" for name, alias in kept.items() if name != "text"]
+    rows = stored_with_row_numbers(docs.selectExpr(*numbered, "string(text) AS text"), "texts")
+    lettered = rows.where(f"text RLIKE {literal(LETTER)}")
+    bits = language_tables.code_lengths(lettered, models.nodes, models.languages, models.order)
+    coded = rows.join(bits.selectExpr("*", "array_min(bits) AS fewest"), "_row", "left")
+    columns = kept | prediction
+    return coded.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in columns.items()])

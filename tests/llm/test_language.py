@@ -62,10 +62,32 @@ def test_code_lengths_are_those_of_the_textbook_coder(spark, models):
         assert found[n].score == pytest.approx(1 / sum(2 ** (least - b) for b in bits.values()))
 
 
-def test_pruned_trees_keep_their_bound_and_stay_distributions(spark):
-    pruned = fit_languages(training(spark, TRAINING), max_nodes=300)
-    assert 200 < sum(len(tree.grams) for tree in pruned.trees.values()) <= 300
-    for tree in pruned.trees.values():
+@pytest.mark.parametrize("order", [0, 3])
+def test_a_tiny_broadcast_bound_leaves_the_results_unchanged(spark, order):
+    twins = [("twin", text) for lang, text in TRAINING if lang == "north"]
+    examples = training(spark, TRAINING + twins)
+    sent, joined = (fit_languages(examples, order, bound) for bound in (10**6, 10))
+    texts = [*ODD_TEXTS, "thorña ка", *[prose(99, 20, lang) for lang in SYLLABLES]]
+    docs, keep = documents(spark, texts), ("doc_id", "_row", "score", "key")
+    expected, found = (identify_languages(docs, own, keep) for own in (sent, joined))
+    assert found.dtypes == expected.dtypes
+    found = by_id(found)
+    for n, row in by_id(expected).items():
+        assert found[n][:-2] == row[:-2]
+        assert found[n].score == pytest.approx(row.score, rel=1e-9)
+        assert found[n].bits_per_byte == pytest.approx(row.bits_per_byte, abs=1e-9)
+    assert joined.trees is None
+
+
+def test_repeated_rows_and_null_ids_stay_under_a_tiny_broadcast_bound(spark, models):
+    docs = documents(spark, [None, "12", *[prose(1, 30)] * 3], ids=[1, 2, 3, 3, None])
+    joined = fit_languages(training(spark, TRAINING), max_nodes=10)
+    expected = Counter(in_known_languages(docs, models).collect())
+    assert Counter(in_known_languages(docs, joined).collect()) == expected
+
+
+def test_trees_are_distributions(models):
+    for tree in models.trees.values():
         for context in (b"tho", b"que", b"\xff\xff\xff", b"zzz"):
             grams = int.from_bytes(b"\x01" + context + b"\x00", "big") + np.arange(256)
             assert np.exp2(-tree.bits(grams, 3)).sum() == pytest.approx(1)
