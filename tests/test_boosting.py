@@ -119,6 +119,16 @@ def test_the_bound_limits_fitting_but_not_rating_and_is_reported(spark, problem)
     }
 
 
+def test_the_best_setting_is_refitted_to_all_rows_beyond_the_bound(spark, problem):
+    table, settings = as_frame(spark, *problem), [Setting(4, 3, 0.3, feature_share=0.5)]
+    parts = table.where("fold = 0"), table.where("fold != 0")
+    found = search.validate(*parts, COLUMNS, settings, max_fit_rows=1000)
+    assert found.model.trees[0].cover[0] == N_TRAINING
+    report = found.report()
+    assert (report["fitted_rows"], report["refit"]["fitted_rows"]) == (1000, N_TRAINING)
+    assert report["refit"]["ignored_settings"] == ["feature_share", "leaf_penalty"]
+
+
 def test_without_a_bound_the_search_reports_what_mllib_ignores(spark, problem):
     table, settings = as_frame(spark, *problem), [Setting(4, 3, 0.3, feature_share=0.5)]
     parts = table.where("fold = 0"), table.where("fold != 0")
