@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import language, queries
+from riskframe.llm import language, packing, queries
 from riskframe.llm.decontamination import without_contamination
 from riskframe.llm.near_duplicates import without_near_duplicates
 from riskframe.llm.personal_data import mask_personal_data
@@ -61,8 +61,11 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A null text is the end id alone."""
-    return queries.packing_plan(docs)
+    """Every piece of every row, with its token ``ids`` and its place in a sequence.
+
+    A null text is the end id alone. ``packing.assemble_sequences`` joins the result into sequences.
+    """
+    return packing.place_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -99,11 +99,16 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The places of the documents' pieces, each with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(docs, load_encoder("word_bpe_49k.json", end_id=0), SEQUENCE_TOKENS)
+    pieces = token_pieces(docs)
     summed = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
     return packing.place_pieces(summed, SEQUENCE_TOKENS)
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids, in pieces that fit into a sequence."""
+    return packing.cut_pieces(docs, load_encoder("word_bpe_49k.json", end_id=0), SEQUENCE_TOKENS)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page, by four rules and by likeness to the pages they decide."""
     return filter_urls(read(spark, folder, "pages"), URL_RULES)

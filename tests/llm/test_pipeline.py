@@ -1,9 +1,9 @@
 import os
-import zlib
 
 import corpus_pipeline
 import pytest
 
+from riskframe.llm.packing import assemble_sequences
 from riskframe.llm.tokenizing import load_encoder
 from riskframe.sources.scratch import shared_folder
 from riskframe.sources.tables import stored
@@ -52,10 +52,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert tuples(docs.select("doc_id", "text", "n_chars")) == [*zip(ids, texts, map(len, texts))]
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     pieces = plain_pieces(load_encoder("word_bpe_49k.json", 0), ids, texts, 2048)
-    assert [row[:5] for row in tuples(packed)] == [(*p[:4], zlib.crc32(p[4])) for p in pieces]
+    assert [row[:5] for row in tuples(packed)] == [piece[:5] for piece in pieces]
     assert_gapless(packed.toPandas(), 2048)
 
 
+def test_the_packed_corpus_holds_the_ids_of_its_sequences(spark, folder):
+    text = prose(1, 30)
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, [(1, text, None)]), folder)
+    (piece,) = plain_pieces(load_encoder("word_bpe_49k.json", 0), [1], [text], 2048)
+    assert [row.ids for row in assemble_sequences(packed).collect()] == [piece[4]]
+
+
 def test_a_stopped_run_resumes_and_leaves_no_intermediate_tables(spark, folder, monkeypatch):
     calls, output = [], f"{folder}/out"
 
