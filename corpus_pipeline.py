@@ -33,10 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop texts that are null, have no letter, or are not clearly in one of the known languages.
 
     That language must compress the text, and fit it better than the others together. The languages
-    are learned from all rows that state one, so without such rows nothing stays. A row's own
-    ``lang`` may be null, and has no say in its fate. Repeated rows all stay or all go.
+    are learned from the rows that state one, less the text's own fold, so without other such rows
+    nothing stays. A row's own ``lang`` may be null, and has no say in its fate. Repeated rows all
+    stay or all go.
     """
-    return language.in_known_languages(docs, language.fit_languages(docs))
+    return language.in_languages_of_others(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,7 @@ UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, bits_per_byte double"
 LETTER = r"\pL"
 MAX_NODES = 2_000_000
+N_FOLDS = 5
 
 
 class LanguageModels(NamedTuple):
@@ -43,7 +46,7 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = MAX_NODES) -
     ones stay a table that the texts' grams are joined to, which is far slower and gives the same
     results. Repeated rows count each time.
     """
-    return _models(_node_counts(docs, order), order, max_nodes)
+    return _models(_node_counts(docs, order).drop("fold"), order, max_nodes)
 
 
 def identify_languages(
@@ -93,27 +96,48 @@ def in_known_languages(
     return known.select("others.*", "text").select(*map(quoted, docs.columns))
 
 
-def _node_counts(docs: DataFrame, order: int) -> DataFrame:
+def in_languages_of_others(
+    docs: DataFrame, order: int = 3, max_nodes: int = MAX_NODES
+) -> DataFrame:
+    """``in_known_languages`` for rows that are also the examples, so no text vouches for itself.
+
+    Texts are dealt into folds by their hash, copies together, and each fold is judged by the counts
+    of all the others. A language must therefore have examples in two folds for these to stay.
+    """
+    fold = f"pmod(xxhash64(string(text)), {N_FOLDS})"
+    counts = _node_counts(docs, order, fold)
+
+    def judged(number: int) -> DataFrame:
+        others = counts.where(f"fold != {number}").groupBy("lang", "gram")
+        models = _models(aggregate(others, {"n": "sum(n)"}), order, max_nodes)
+        return in_known_languages(docs.where(f"{fold} = {number}"), models)
+
+    return reduce(DataFrame.union, map(judged, range(N_FOLDS)))
+
+
+def _node_counts(docs: DataFrame, order: int, fold: str = "0") -> DataFrame:
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"the order must be 0 to {ppm.MAX_ORDER}")
     suffixes = array(map(language_tables.suffix, range(order + 1)))
-    nodes = _gram_counts(docs, order).selectExpr("lang", f"explode({suffixes}) AS gram", "n")
-    return stored(aggregate(nodes.groupBy("lang", "gram"), {"n": "sum(n)"}), "byte-grams")
+    grams = _gram_counts(docs, order, fold)
+    nodes = grams.selectExpr("lang", "fold", f"explode({suffixes}) AS gram", "n")
+    return stored(aggregate(nodes.groupBy("lang", "fold", "gram"), {"n": "sum(n)"}), "byte-grams")
 
 
-def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
+def _gram_counts(docs: DataFrame, order: int, fold: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang in batch["lang"].unique():
-                for part in slices(batch.filter(pc.equal(batch["lang"], lang)), "text"):
+            for lang, number in product(batch["lang"].unique(), batch["fold"].unique()):
+                own = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["fold"], number))
+                for part in slices(batch.filter(own), "text"):
                     grams = ppm.grams_of(Ragged.from_binary(part["text"]), order).values
                     grams, counts = np.unique(grams, return_counts=True)
-                    columns = {"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts}
-                    yield pa.record_batch(columns)
+                    group = [pa.repeat(value, len(grams)) for value in (lang, number)]
+                    yield pa.record_batch([*group, grams, counts], ["lang", "fold", "gram", "n"])
 
-    rows = docs.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
-    partial = rows.mapInArrow(count, "lang string, gram long, n long")
-    return aggregate(partial.groupBy("lang", "gram"), {"n": "sum(n)"})
+    rows = docs.selectExpr("string(lang) AS lang", f"int({fold}) AS fold", "string(text) AS text")
+    partial = rows.dropna().mapInArrow(count, "lang string, fold int, gram long, n long")
+    return aggregate(partial.groupBy("lang", "fold", "gram"), {"n": "sum(n)"})
 
 
 def _models(nodes: DataFrame, order: int, max_nodes: int) -> LanguageModels:

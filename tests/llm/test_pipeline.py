@@ -39,10 +39,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
         (6, None, "north"),
         (7, "", None),
         (8, "1234 ###", "north"),
+        # No text vouches for itself, so a language needs a second example.
+        (10, f"{prose(3, 5000, 'south')} lo que", "south"),
         (None, prose(9, 40), "north"),
     ]
     docs = first = documents(spark, rows)
-    survivors = [[1, 1, 2, 3, 4, 5, None], [1, 3, 4, 5, None], [1, 3, 5, None], [1, 3, 5, None]]
+    survivors = [[1, 1, 2, 3, 4, 5, 10, None], [1, 3, 4, 5, None], [1, 3, 5, None], [1, 3, 5, None]]
     for (name, stage), ids in zip(corpus_pipeline.STAGES, survivors):
         docs = stored(stage(spark, docs, folder), name)
         assert docs.dtypes == first.dtypes
@@ -56,6 +58,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert_gapless(packed.toPandas(), 2048)
 
 
+@pytest.mark.parametrize("label", ["en", "own", None])
+def test_a_foreign_text_goes_whatever_its_label(spark, folder, label):
+    rows = [(n, prose(n, 60), "en") for n in range(12)]
+    # The foreign text and the gibberish are made up for the test.
+    foreign = ["漢字とかなで書かれた文章です。" * 5, "Zx9Qk7Vj+Wp3Yf/Kq8Xz" * 10] * 2
+    rows += [(100 + n, text, label) for n, text in enumerate(foreign)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(12))
+
+
 def test_the_packed_corpus_holds_the_ids_of_its_sequences(spark, folder):
     text = prose(1, 30)
     packed = corpus_pipeline.pack_sequences(spark, documents(spark, [(1, text, None)]), folder)
