@@ -24,6 +24,13 @@ from riskframe.operators.frames import aggregate
 from riskframe.operators.prefilter import possible_matches
 from riskframe.sources.tables import stored
 
+PATTERNS = """array(
+    IF(size(before) > 0, element_at(before, -1) || ' _', NULL),
+    IF(size(before) > 1, concat_ws(' ', before, '_'), NULL),
+    IF(size(after) > 1, concat_ws(' ', '_', after), NULL)
+)"""
+PHRASE = "xxhash64(array_remove(split(pattern, ' '), '_')) AS phrase"
+
 
 class Bootstrap(NamedTuple):
     """A pattern is confident from ``min_confidence`` on, given ``min_support`` trusted values."""
@@ -82,17 +89,12 @@ def _pattern_graph(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -
 
     Patterns that could not become confident even if all their values were seeds are left out.
     """
-    patterns = """array(
-        IF(size(before) > 0, element_at(before, -1) || ' _', NULL),
-        IF(size(before) > 1, concat_ws(' ', before, '_'), NULL),
-        IF(size(after) > 1, concat_ws(' ', '_', after), NULL)
-    )"""
-    uses = mentions.selectExpr(f"explode({patterns}) AS pattern", "value", "seed").dropna()
-    edges = aggregate(uses.groupBy("pattern", "value"), {"n": "count(*)", "seed": "max(seed)"})
+    uses = mentions.selectExpr(f"explode({PATTERNS}) AS pattern", "value", "seed", "copies")
+    figures = {"n": "sum(copies)", "seed": "max(seed)"}
+    edges = aggregate(uses.dropna().groupBy("pattern", "value"), figures)
     edges = stored(edges, "pattern-uses")
     sizes = aggregate(edges.groupBy("pattern"), {"n_uses": "sum(n)", "n_values": "count(*)"})
-    phrase = "xxhash64(array_remove(split(pattern, ' '), '_')) AS phrase"
-    varied = sizes.where(f"n_values >= {settings.min_support}").selectExpr("*", phrase)
+    varied = sizes.where(f"n_values >= {settings.min_support}").selectExpr("*", PHRASE)
     varied = stored(varied, "varied-patterns")
     counted = varied.join(_phrase_counts(texts, varied), "phrase")
     rated = counted.selectExpr("*", "least(n_uses / n_occurrences, 1D) AS precision")
@@ -103,10 +105,15 @@ def _pattern_graph(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often each wanted word or pair of words occurs in all texts, by its hash."""
-    split = texts.selectExpr(f"explode(array({words_of('text')})) AS words")
-    words = split.selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) (word, next)")
+    found = possible_matches(phrases_of(texts).select("phrase"), wanted, ["phrase"])
+    return aggregate(found.groupBy("phrase"), {"n_occurrences": "count(*)"})
+
+
+def phrases_of(texts: DataFrame) -> DataFrame:
+    """Each text's ``key`` with the hash, as ``phrase``, of every word and pair of words in it."""
+    split = texts.selectExpr("key", f"explode(array({words_of('text')})) AS words")
+    neighbours = "inline(arrays_zip(words, slice(words, 2, size(words)))) (word, next)"
+    words = split.selectExpr("key", neighbours)
     # An array hashes like its elements given one by one.
     pair = "nvl2(next, xxhash64(word, next), NULL)"
-    phrases = words.selectExpr(f"stack(2, xxhash64(word), {pair}) AS phrase")
-    found = possible_matches(phrases, wanted, ["phrase"])
-    return aggregate(found.groupBy("phrase"), {"n_occurrences": "count(*)"})
+    return words.selectExpr("key", f"stack(2, xxhash64(word), {pair}) AS phrase")

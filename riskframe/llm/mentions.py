@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import array, literal, struct
+from riskframe.operators.frames import aggregate
 
 CANDIDATE = "identifier"
 WORD = r"[\p{L}\p{N}]++"
@@ -69,12 +70,22 @@ BASE_KINDS = (
 CANDIDATE_KIND = Kind(
     CANDIDATE,
     "true",
-    r"(?<![A-Za-z0-9])(?=[A-Za-z./+-]{0,64}+[0-9@_])(?<!\p{L})"
+    r"(?<![A-Za-z0-9])(?<![A-Za-z][./+-])(?=(?:[A-Za-z]++[./+-]?+)*+[0-9@_])(?<!\p{L})"
     r"@?[A-Za-z0-9]++(?:[._@/+-][A-Za-z0-9]++|(?<=[0-9]) [0-9]++)*+",
-    "length(value) BETWEEN 5 AND 128",
+    "length(value) >= 5",
 )
 KINDS = (*BASE_KINDS, CANDIDATE_KIND)
 
+# Any letters and digits, with the signs between them. Spaces (except between digit groups),
+# brackets, double quotes and separators such as commas, colons and equals signs end a token.
+TOKEN_KIND = Kind(
+    CANDIDATE,
+    "true",
+    r"@?[\p{L}\p{M}\p{N}]++"
+    r"(?:(?:[._@/+!#$%&*?~^'’\\-]++|(?<=[0-9]) (?=[0-9]))[\p{L}\p{M}\p{N}]++)*+",
+    "true",
+)
+
 
 def words_of(text: str) -> str:
     """SQL for the lower-case words of a text."""
@@ -84,8 +95,9 @@ def words_of(text: str) -> str:
 def find_mentions(texts: DataFrame) -> DataFrame:
     """From ``(key, text)``: ``key, kind, value, start, end`` and words ``before`` and ``after``.
 
-    Places count code points. Rows of one key must be equal, and count once. A candidate that
-    touches a base mention is left out. Only mentions are shuffled, never texts.
+    Places count code points. Rows of one key must be equal, and give one mention with the number
+    of ``copies``. A candidate that touches a base mention is left out. Only mentions are shuffled,
+    never texts.
     """
     of_each_kind = array(map(_matches_with_gaps, KINDS))
     found = texts.where("text RLIKE '[0-9@_]'").selectExpr("key", f"inline({of_each_kind})")
@@ -104,11 +116,44 @@ def find_mentions(texts: DataFrame) -> DataFrame:
         f"slice({words_of(after)}, 1, 2) AS after",
     )
     end = "sum(step) OVER (PARTITION BY key, kind ORDER BY number) AS end"
-    placed = described.distinct().repartition("key").selectExpr("*", end).where("valid")
+    placed = _counted_once(described).repartition("key").selectExpr("*", end).where("valid")
     placed = placed.selectExpr("*", "end - length(value) AS start").drop("number", "step", "valid")
     return _without_covered_candidates(placed)
 
 
+def find_tokens(texts: DataFrame, base: DataFrame) -> DataFrame:
+    """Like ``find_mentions``, for every token that touches none of the ``base`` mentions.
+
+    All tokens are shuffled, so ``texts`` should be narrowed down first.
+    """
+    found = texts.selectExpr("key", f"inline(array({_matches_with_gaps(TOKEN_KIND)}))")
+    each = found.selectExpr("key", "kind", "posexplode(matches) AS (number, hit)")
+    step = "length(hit.gap) + length(hit.value) AS step"
+    each = each.selectExpr("key", "kind", "number", "hit.value", step).where("value IS NOT NULL")
+    each = _counted_once(each).selectExpr("*", f"{words_of('value')} AS words")
+    in_order = "OVER (PARTITION BY key ORDER BY number)"
+    before, after = (
+        " || ".join(f"nvl({side}(words, {distance}) {in_order}, array())" for distance in distances)
+        for side, distances in (("lag", (2, 1)), ("lead", (1, 2)))
+    )
+    placed = each.selectExpr(
+        "key",
+        "kind",
+        "value",
+        "copies",
+        f"sum(step) {in_order} - length(value) AS start",
+        f"sum(step) {in_order} AS end",
+        f"reverse(slice(reverse({before}), 1, 2)) AS before",
+        f"slice({after}, 1, 2) AS after",
+    )
+    both = placed.union(base.select(placed.columns))
+    return _without_covered_candidates(both).where(f"kind = '{CANDIDATE}'")
+
+
+def _counted_once(rows: DataFrame) -> DataFrame:
+    return aggregate(rows.groupBy(rows.columns), {"copies": "count(*)"})
+
+
 def _matches_with_gaps(kind: Kind) -> str:
     """Spark reports no places of matches, so they are summed up from the text between them."""
     pattern = literal(kind.pattern)

@@ -2,7 +2,9 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are known by their form. They are
 also the seeds from which ``bootstrapping`` learns the wordings that announce identifiers of any
-form.
+form. The wordings are learned from strings that look like identifiers: five or more ASCII
+characters with a digit, @ or _. Other tokens count against a wording, as ordinary words must. Once
+it is confident, a wording takes the token in its slot whatever its form (see ``slots``).
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ from riskframe.functions.sql import array, literal, quoted
 from riskframe.llm.bootstrapping import Bootstrap, learn_patterns
 from riskframe.llm.frames import TEXT_KEY, join_hot_keys
 from riskframe.llm.mentions import CANDIDATE, KINDS, find_mentions
+from riskframe.llm.slots import announced_tokens
 from riskframe.operators.frames import aggregate
 from riskframe.sources.tables import stored
 
+SPAN = ("key", "kind", "start", "end")
+
 
 def find_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
@@ -24,8 +29,8 @@ def find_personal_data(
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. The kinds are
     ``email``, ``ip``, ``card`` and ``phone``, which may overlap each other, and ``identifier`` for
-    every mention of a discovered value that touches none of those. ``seeds`` may name identifiers
-    known beforehand, in a column ``value``.
+    every announced token and every mention of a discovered value that touches none of those.
+    ``seeds`` may name identifiers known beforehand, in a column ``value``.
 
     Null and empty texts have no spans. Repeated rows and rows without an id each get their result,
     and other columns are ignored.
@@ -71,6 +76,16 @@ def _spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> Dat
         known = seeds.selectExpr("string(value) AS value", "true AS seed").distinct()
         marked = candidates.drop("seed").join(stored(known, "seeds"), "value", "left")
         mentions = base.unionByName(marked.fillna({"seed": False}))
-    trusted = learn_patterns(texts, mentions, settings).values.select("value")
-    discovered = join_hot_keys(candidates, trusted, "value", "key")
-    return base.unionByName(discovered).select("key", "kind", "start", "end")
+    patterns, trusted = learn_patterns(texts, mentions, settings)
+    discovered = join_hot_keys(candidates, trusted.select("value"), "value", "key").select(*SPAN)
+    if not patterns.isEmpty():
+        announced = announced_tokens(texts, base, patterns, settings.min_confidence)
+        discovered = _outermost(discovered.union(announced.select(*SPAN)))
+    return base.select(*SPAN).union(discovered)
+
+
+def _outermost(spans: DataFrame) -> DataFrame:
+    """Each span once, unless it lies within another."""
+    earlier = "ORDER BY start, end DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = spans.selectExpr("*", f"max(end) OVER (PARTITION BY key {earlier}) AS reach")
+    return reached.where("reach IS NULL OR reach < end").drop("reach")

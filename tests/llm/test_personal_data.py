@@ -79,6 +79,19 @@ def test_trust_spreads_from_seeds_through_patterns_to_unseen_forms(spark):
     assert identifiers(find_personal_data(docs), texts) == sorted([*handles, "K-99-ZZ"] * 2)
 
 
+def test_a_confident_pattern_takes_tokens_of_any_form_and_length(spark):
+    tokens = ["john.smith", "4711", "k9" * 100, "x" * 70 + "1", "иван.петров", "p@$$w0rd", "home"]
+    sentences = [f"reach me at p{n}@example.org" for n in range(20)]
+    sentences += [f"😀 reach me at: {token}," for token in tokens]
+    sentences += ["ask john.smith", "go home", "stay home"]
+    texts = [f"{prose(n, 5)} {part} {prose(n, 5, 'east')}" for n, part in enumerate(sentences)]
+    docs, settings = documents(spark, texts), Bootstrap(rounds=1)
+    found = find_personal_data(docs, settings=settings)
+    assert identifiers(found, texts) == sorted([*tokens, "john.smith"])
+    masked = mask_personal_data(docs.union(docs), settings=settings).where("doc_id = 20")
+    assert tuples(masked.select("text")) == [(texts[20].replace(tokens[0], "<IDENTIFIER>"),)] * 2
+
+
 def test_own_seeds(spark):
     texts = [f"{prose(n, 4)} badge B-100{n}" for n in range(5)] + ["room R-1000"]
     seeds = frame(spark, [("B-1000",), ("B-1001",), ("B-1002",), (None,)], value="string")
