@@ -105,6 +105,16 @@ def test_a_flag_is_learnt_whichever_eighth_of_the_rows_holds_it(spark, max_fit_r
     assert pairwise_auc(target, forest.margins(np.column_stack(list(flags.values())))) == 1
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_rare_amounts_are_told_from_a_dominant_zero_despite_an_outlier(spark, sign):
+    ids = np.arange(5000)
+    target = (ids % 100 == 0).astype(np.int32)
+    amount = sign * target * np.where(ids == 0, 1e6, 1000.0 + ids)
+    table = from_columns(spark, sk_id_curr=ids, target=target, fold=0 * ids, amount=amount)
+    forest = training_set(table, ["amount"]).fit(Fit(Setting(2, 2, 0.5, positive_weight=5.0)))
+    assert pairwise_auc(target, forest.margins(amount[:, None])) == 1
+
+
 def test_the_bound_limits_fitting_but_not_rating_and_is_reported(spark, problem):
     x, y = problem
     rows, fit = training_set(as_frame(spark, x, y), COLUMNS, 1000), Fit(Setting(20, 3, 0.3))
