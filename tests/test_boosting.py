@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from riskframe.kernels import growth
+from riskframe.kernels import growth, histograms
 from riskframe.kernels.growth import MIN_CHILD_CURVE, Setting
 from riskframe.kernels.predictors import LEAF, probabilities
 from riskframe.models import boosting, search
@@ -83,6 +83,41 @@ def test_histograms_give_ordinary_boosting(setting):
     np.testing.assert_allclose(margins, plain_boosting(bins, labels, setting), atol=1e-5)
 
 
+def test_bundled_features_give_ordinary_boosting_over_several_blocks(monkeypatch):
+    monkeypatch.setattr(histograms, "BLOCK_ROWS", 3000)
+    random, setting = np.random.default_rng(5), Setting(3, 3, 0.3, positive_weight=2.0)
+    bins = random.integers(0, [64, 2, 30, 1, 5, 9], (20_000, 6)).astype(np.uint8)
+    labels = (random.random(20_000) < (bins[:, 0] + bins[:, 2] * bins[:, 1]) / 99).astype(int)
+    margins = growth.margins(growth.boost(bins, labels, setting, seed=0), bins)
+    np.testing.assert_allclose(margins, plain_boosting(bins, labels, setting), atol=1e-5)
+
+
+def test_histograms_count_only_the_offered_rows_and_features():
+    random, features = np.random.default_rng(6), np.array([0, 2, 3])
+    bins = random.integers(0, [64, 64, 3, 7, 40], (50_000, 5)).astype(np.uint8)
+    (slopes, curves), offered = random.normal(size=(2, 50_000)), random.random(50_000) < 0.8
+    parts = np.split(np.arange(50_000), [0, 100, 7000])
+    found = histograms.Histograms(bins).up_to(slopes + 1j * curves, offered, features, parts)
+    for at, rows in enumerate(parts):
+        below = np.hstack([bins[rows, feature, None] <= np.arange(64) for feature in features])
+        expected = (np.stack([slopes, curves]) * offered)[:, rows] @ below
+        np.testing.assert_allclose(found[:, at], expected, atol=1e-8)
+
+
+@pytest.mark.parametrize("rare_bin", [0, 1])
+def test_the_much_larger_child_is_never_summed(monkeypatch, rare_bin):
+    summed, up_to = [], histograms.Histograms.up_to
+
+    def recording(*arguments):
+        summed.extend(map(len, arguments[-1]))
+        return up_to(*arguments)
+
+    monkeypatch.setattr(histograms.Histograms, "up_to", recording)
+    labels = (np.arange(20_000) % 20 == 0).astype(int)
+    growth.boost((labels == rare_bin).astype(np.uint8)[:, None], labels, Setting(1, 2), seed=0)
+    assert summed == [20_000, 1000]
+
+
 def test_trees_are_offered_their_share_of_rows_and_features():
     bins = np.random.default_rng(4).integers(0, 60, (4000, 10)).astype(np.uint8)
     labels, whole = np.arange(4000) % 2, Setting(10, max_depth=6, learning_rate=0.0)
