@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from riskframe.kernels import growth, histograms
+from riskframe.kernels.batches import gathered
 from riskframe.kernels.growth import MIN_CHILD_CURVE, Setting
 from riskframe.kernels.predictors import LEAF, probabilities
 from riskframe.models import boosting, search
@@ -118,6 +120,28 @@ def test_the_much_larger_child_is_never_summed(monkeypatch, rare_bin):
     assert summed == [20_000, 1000]
 
 
+@pytest.mark.parametrize("setting", [Setting(3, 4), Setting(3, 10), Setting(1, 9, 0.1, 1, 1, 1e9)])
+def test_margins_follow_the_path_of_each_row(monkeypatch, setting):
+    monkeypatch.setattr(histograms, "BLOCK_ROWS", 1500)
+    bins = np.random.default_rng(7).integers(0, 64, (4000, 5)).astype(np.uint8)
+    trees = growth.boost(bins, np.arange(4000) % 2, setting, seed=0)
+
+    def value(tree, row, node=1):
+        while tree["feature"][node] != LEAF:
+            node = 2 * node + int(row[tree["feature"][node]] > tree["cut"][node])
+        return float(tree["value"][node])
+
+    expected = [sum(value(tree, row) for tree in trees) for row in bins]
+    np.testing.assert_allclose(growth.margins(trees, bins), expected, atol=1e-12)
+
+
+def test_small_batches_are_gathered_without_losing_a_row():
+    batches = [pa.record_batch({"id": ids}) for ids in np.split(np.arange(70), 7)]
+    tables = list(gathered(batches, 25))
+    assert list(map(len, tables)) == [30, 30, 10]
+    assert pa.concat_tables(tables)["id"].to_pylist() == list(range(70))
+
+
 def test_trees_are_offered_their_share_of_rows_and_features():
     bins = np.random.default_rng(4).integers(0, 60, (4000, 10)).astype(np.uint8)
     labels, whole = np.arange(4000) % 2, Setting(10, max_depth=6, learning_rate=0.0)
