@@ -8,7 +8,7 @@ from riskframe.kernels import growth, histograms
 from riskframe.kernels.batches import gathered
 from riskframe.kernels.growth import MIN_CHILD_CURVE, Setting
 from riskframe.kernels.predictors import LEAF, probabilities
-from riskframe.models import boosting, search
+from riskframe.models import boosting, candidates, search
 from riskframe.models.candidates import NEVER_FITTED, NO_BOUND, Fit, training_set
 from tests.support import from_columns, pairwise_auc
 
@@ -280,6 +280,14 @@ def test_cross_validated_models_equal_those_fitted_alone(spark, problem):
     assert scores[4] == pytest.approx(2 * actual[flagged].sum() / (flagged.sum() + actual.sum()))
 
 
+def test_long_fits_start_first_and_keep_their_own_scores(rows):
+    fits = [Fit(Setting(4, 2, 0.5)), Fit(Setting(9, 6, 0.5)), Fit(Setting(9, 2, 0.5))]
+    assert candidates._longest_first(fits) == [1, 2, 0]
+    scores = rows.held_out_f1(fits)
+    assert len(set(scores)) == 3
+    assert scores == [rows.held_out_f1([fit])[0] for fit in fits]
+
+
 def test_models_too_large_for_a_task_are_refused(rows):
     with pytest.raises(ValueError, match="too many"):
         rows.fit(Fit(Setting(max_depth=20)))
