@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from riskframe.kernels import growth, histograms
 from riskframe.kernels.batches import gathered
 from riskframe.kernels.growth import MIN_CHILD_CURVE, Setting
-from riskframe.kernels.predictors import LEAF, probabilities
+from riskframe.kernels.predictors import LEAF, Tree, probabilities
 from riskframe.models import boosting, candidates, search
 from riskframe.models.candidates import NEVER_FITTED, NO_BOUND, Fit, training_set
 from tests.support import from_columns, pairwise_auc
@@ -135,6 +135,26 @@ def test_margins_follow_the_path_of_each_row(monkeypatch, setting):
     np.testing.assert_allclose(growth.margins(trees, bins), expected, atol=1e-12)
 
 
+def test_a_deep_tree_is_followed_row_by_row_only_below_its_first_levels(monkeypatch):
+    random, nodes, starts, descend = np.random.default_rng(8), np.arange(1501), [], Tree._descend
+    features = np.where(nodes < 750, random.integers(0, 9, 1501), LEAF)
+    tree = Tree(features, random.normal(size=1501), 2 * nodes + 1, 2 * nodes + 2, *[nodes] * 3)
+    columns = random.choice([*tree.threshold[:30], np.nan, np.inf, -np.inf], (9, 2000))
+
+    def recording(*arguments):
+        starts.extend(arguments[-1])
+        return descend(*arguments)
+
+    def leaf(row, node=0):
+        while features[node] != LEAF:
+            node = (tree.left if row[features[node]] < tree.threshold[node] else tree.right)[node]
+        return node
+
+    monkeypatch.setattr(Tree, "_descend", recording)
+    assert tree.leaves(columns).tolist() == list(map(leaf, columns.T))
+    assert np.min(starts) >= 63
+
+
 def test_small_batches_are_gathered_without_losing_a_row():
     batches = [pa.record_batch({"id": ids}) for ids in np.split(np.arange(70), 7)]
     tables = list(gathered(batches, 25))
