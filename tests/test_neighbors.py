@@ -1,8 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from riskframe.kernels.batches import to_lists
-from riskframe.kernels.proximity import Boxes
+from riskframe.kernels.proximity import Boxes, Cell
 from riskframe.operators import neighbors
 from riskframe.plans import sampling, sampling_sql
 from tests.support import from_columns, run_sql, tuples
@@ -69,6 +71,17 @@ def test_approximate_minority_neighbors(spark, data):
     assert recall(found, sorted(tuple(pair.values()) for pair in exact)) >= 0.9
 
 
+def test_many_queries_never_hold_all_their_distances_to_a_leaf():
+    points, queries = np.split(np.random.default_rng(7).normal(size=(30_256, 4)), [256])
+    cell, ids, ones = Cell(np.arange(256), points), np.arange(256, 30_256), np.ones(30_000)
+    tracemalloc.start()
+    found, _ = cell.nearest(ids, queries, np.inf * ones, ones, 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found[:, 0].tolist() == [np.square(points - q).sum(axis=1).argmin() for q in queries]
+    assert peak < 30_000 * 256 * 8 / 2
+
+
 def test_a_point_visits_few_of_the_cells():
     points = np.random.default_rng(2).random((20_000, 3))
     cells = Boxes(points, capacity=200)
