@@ -1,15 +1,20 @@
+from contextlib import redirect_stdout
+from io import StringIO
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from riskframe.kernels import growth, histograms
-from riskframe.kernels.batches import gathered
+from riskframe.kernels.batches import gathered, to_lists
 from riskframe.kernels.growth import MIN_CHILD_CURVE, Setting
 from riskframe.kernels.predictors import LEAF, Tree, probabilities
 from riskframe.models import boosting, candidates, search
 from riskframe.models.candidates import NEVER_FITTED, NO_BOUND, Fit, training_set
+from riskframe.models.preparation import INPUTS
 from tests.support import from_columns, pairwise_auc
 
 COLUMNS = ["x0", "x1", "x2", "x3", "noise", "constant"]
@@ -194,6 +199,25 @@ def test_rare_amounts_are_told_from_a_dominant_zero_despite_an_outlier(spark, si
     assert pairwise_auc(target, forest.margins(amount[:, None])) == 1
 
 
+def test_bins_end_at_sparks_percentiles_without_a_row_per_value(spark, problem, monkeypatch):
+    x = np.column_stack([problem[0], problem[0][:, 0].round(1), problem[0][:, 1] > 2])
+    table, shares = from_columns(spark, **{INPUTS: to_lists(x)}), np.linspace(0, 1, 64).tolist()
+    expected = table.select([F.percentile(F.col(INPUTS)[at], shares) for at in range(8)]).first()
+    plans, collect = [], type(table).collect
+
+    def recording(df):
+        with redirect_stdout(StringIO()) as plan:
+            df.explain()
+        plans.append(plan.getvalue())
+        return collect(df)
+
+    monkeypatch.setattr(type(table), "collect", recording)
+    for edges, quantiles in zip(candidates._bin_edges(table.repartition(3), 8), expected):
+        distinct, repeats = np.unique(quantiles, return_counts=True)
+        assert {*edges} == {*np.nextafter(distinct[:-1], np.inf), *distinct[repeats > 1]}
+    assert plans and not any("explode" in plan for plan in plans)
+
+
 def test_the_bound_limits_fitting_but_not_rating_and_is_reported(spark, problem):
     x, y = problem
     rows, fit = training_set(as_frame(spark, x, y), COLUMNS, 1000), Fit(Setting(20, 3, 0.3))
