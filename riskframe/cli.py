@@ -77,7 +77,11 @@ _OPTIONS = {
     ),
     "max_fit_rows": (
         "--max-fit-rows",
-        {"type": int, "help": "most rows that a searched model is fitted to; 0: all, with MLlib"},
+        {
+            "type": int,
+            "help": "most rows that a searched model is fitted to; 0: all, with MLlib. "
+            "--validated always fits all, with MLlib if there are more",
+        },
     ),
     "run_id": ("--run-id", {"help": "name of the run to begin or resume"}),
     "pace": (

@@ -1,3 +1,4 @@
+import tracemalloc
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -242,6 +243,56 @@ def test_the_best_setting_is_refitted_to_all_rows_beyond_the_bound(spark, proble
     assert report["refit"]["ignored_settings"] == ["feature_share", "leaf_penalty"]
 
 
+@pytest.mark.parametrize(
+    ("task_bytes", "ignored"), [(1 << 20, []), (1 << 16, ["leaf_penalty"])], ids=["tasks", "mllib"]
+)
+def test_a_kept_model_saw_all_rows_and_has_its_f1(spark, problem, monkeypatch, task_bytes, ignored):
+    monkeypatch.setattr(search, "MAX_FIT_ROWS", 1000)
+    monkeypatch.setattr(candidates, "TASK_BYTES", task_bytes)
+    table, settings = as_frame(spark, *problem), [Setting(2, 1), Setting(6, 3, 0.5), Setting(3, 1)]
+    parts = table.where("fold = 0"), table.where("fold != 0")
+    found = search.validate(*parts, COLUMNS, settings, refit=False)
+    assert (found.best_trial, len(found.model.trees)) == (1, 6)
+    report = found.report()
+    assert report["best_f1"] == pytest.approx(held_out_f1(found.model, *problem))
+    assert (report["fitted_rows"], report["ignored_settings"]) == (N_TRAINING, ignored)
+    cover_per_row = 1 if ignored else problem[1][:N_TRAINING].var()
+    assert found.model.trees[0].cover[0] == pytest.approx(N_TRAINING * cover_per_row, rel=1e-3)
+
+
+def test_training_rows_are_never_collected(spark, problem, monkeypatch):
+    table, sizes = as_frame(spark, *problem), []
+
+    def recording(fetch):
+        def fetch_and_count(df):
+            sizes.append(len(fetched := fetch(df)))
+            return fetched
+
+        return fetch_and_count
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(type(table), name, recording(getattr(type(table), name)))
+    training_set(table, COLUMNS).fit(Fit(Setting(2, 2)))
+    assert max(sizes) <= len(COLUMNS) * histograms.N_BINS
+
+
+def test_a_search_without_training_rows_gives_a_constant(spark, problem):
+    table = as_frame(spark, *problem)
+    found = search.validate(table.where("false"), table, COLUMNS, [Setting(2, 2)] * 2, refit=False)
+    assert (found.best_trial, found.scores) == (0, [[0.0], [0.0]])
+    assert not found.model.margins(problem[0]).any()
+
+
+def test_a_fit_needs_no_more_memory_than_it_states():
+    random = np.random.default_rng(9)
+    bins, labels = random.integers(0, 64, (400_000, 27), np.uint8), random.integers(0, 2, 400_000)
+    tracemalloc.start()
+    growth.boost(bins, labels, Setting(2, 5, row_share=0.9), seed=0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert bins.nbytes + peak < 400_000 * growth.bytes_per_row(27)
+
+
 def test_without_a_bound_the_search_reports_what_mllib_ignores(spark, problem):
     table, settings = as_frame(spark, *problem), [Setting(4, 3, 0.3, feature_share=0.5)]
     parts = table.where("fold = 0"), table.where("fold != 0")
